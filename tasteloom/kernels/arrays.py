@@ -104,9 +104,9 @@ def group_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield GroupBlock(rows.slice(cut[0], cut[-1] - cut[0]), cut[:-1] - cut[0])
 
     unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        last_start = starts_of(batch)[-1] if len(batch) else 0
-        if last_start:
+    for batch in filter(len, batches):
+        last_start = starts_of(batch)[-1]
+        if last_start or (unfinished and any(batch[k][0] != unfinished[0][k][0] for k in keys)):
             yield from blocks_of([*unfinished, batch.slice(0, last_start)])
             unfinished = []
         unfinished.append(batch.slice(last_start))

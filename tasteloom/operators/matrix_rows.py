@@ -14,7 +14,7 @@ from tasteloom.kernels.arrays import GroupBlock, as_lists
 from tasteloom.kernels.least_squares import equation_terms, solve_explicit, solve_implicit
 from tasteloom.limits import Limits
 from tasteloom.operators.groups import Groups
-from tasteloom.operators.skew import SALT, KeyProfile
+from tasteloom.operators.skew import KeyProfile
 from tasteloom.operators.vector_table import (
     VectorTable,
     gram_matrix,
@@ -48,9 +48,9 @@ class MatrixRows:
         if self.profile.hot is None:
             self._ordinary, self._hot = Groups(rows, ["id"], n_tasks, reused), None
         else:
-            salted = self.profile.salted(rows)
-            self._ordinary = Groups(salted.where(F.col(SALT) == 0), ["id"], n_tasks, reused)
-            self._hot = Groups(salted.where(F.col(SALT) > 0), ["id", SALT], n_tasks, reused)
+            salted = self.profile.salted(rows, "shard")
+            self._ordinary = Groups(salted.where(F.col("shard") == 0), ["id"], n_tasks, reused)
+            self._hot = Groups(salted.where(F.col("shard") > 0), ["id", "shard"], n_tasks, reused)
 
     def solve(self, fixed: VectorTable, reg_param: float) -> VectorTable:
         """Each id's best vector against the ``fixed`` other side: half a step of ALS."""

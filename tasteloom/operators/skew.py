@@ -13,8 +13,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from tasteloom.limits import Limits
 from tasteloom.session import materialize, small_table
 
-SALT = "salt"
-
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows, and
 # is simply processed unsplit.
 _MAX_HOT_KEYS = 100_000
@@ -65,25 +63,26 @@ class KeyProfile:
         """The most that a table with one row per key, holding this many numbers, can take."""
         return self.n_keys * (ROW_OVERHEAD_BYTES + self.key_bytes + 8 * n_numbers)
 
-    def salted(self, rows: DataFrame) -> DataFrame:
-        """Add a ``salt``: 0 for an ordinary key, and the row's shard, from 1, for a hot one."""
+    def salted(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a salt: 0 for an ordinary key, and the row's shard, from 1, for a hot one."""
         if self.hot is None:
-            return rows.withColumn(SALT, F.lit(0))
+            return rows.withColumn(name, F.lit(0))
         salt = F.coalesce(scatter(rows.columns, F.col("shards")) + 1, F.lit(0))
-        return self.with_shards(rows).withColumn(SALT, salt).drop("shards")
+        return self.with_shards(rows).withColumn(name, salt).drop("shards")
 
-    def replicated(self, table: DataFrame) -> DataFrame:
-        """Repeat each row once for every ``salt`` that its key can have."""
+    def replicated(self, table: DataFrame, name: str) -> DataFrame:
+        """Repeat each row once for every salt that its key can have."""
         if self.hot is None:
-            return table.withColumn(SALT, F.lit(0))
+            return table.withColumn(name, F.lit(0))
         salts = F.coalesce(F.sequence(F.lit(1), "shards"), F.array(F.lit(0)))
-        return self.with_shards(table).withColumn(SALT, F.explode(salts)).drop("shards")
+        return self.with_shards(table).withColumn(name, F.explode(salts)).drop("shards")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """A shuffle join in which each hot key's rows are spread over its shards."""
         if self.hot is None:
             return rows.join(table, self.keys, how)
-        return self.salted(rows).join(self.replicated(table), [*self.keys, SALT], how).drop(SALT)
+        rows, table = self.salted(rows, "_salt"), self.replicated(table, "_salt")
+        return rows.join(table, [*self.keys, "_salt"], how).drop("_salt")
 
     def with_shards(self, rows: DataFrame) -> DataFrame:
         """Add the number of ``shards`` of each row's key; null for an ordinary key."""
