@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.times import utc_month
@@ -18,42 +18,32 @@ _SKETCH_BITS = 13
 
 def profile_matrices(ratings: DataFrame, by: str) -> DataFrame:
     """Size, density, scale, conflicting repeats and skew of the matrix of each value of ``by``."""
-    ratings = materialize(ratings.select(by, *PAIR, "rating"))
-    values = ratings.groupBy(by).agg(
-        F.count("*").alias("n_ratings"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("sd_rating"),
+    levels = [[by], [by, "user_id"], [by, "item_id"], [by, *PAIR]]
+    figures = ratings.groupingSets(levels, by, *PAIR).agg(
+        F.count("*").alias("n"),
+        F.min("rating").alias("min"),
+        F.max("rating").alias("max"),
+        F.avg("rating").alias("mean"),
+        F.stddev_pop("rating").alias("sd"),
     )
-    counts = ratings.groupingSets([[by, "user_id"], [by, "item_id"], [by, *PAIR]], by, *PAIR).agg(
-        F.count("*").alias("n"), (F.min("rating") < F.max("rating")).alias("varies")
-    )
-    is_user, is_item = F.col("item_id").isNull(), F.col("user_id").isNull()
-    is_pair = ~is_user & ~is_item
-    shape = counts.groupBy(by).agg(
+    has_user, has_item = F.col("user_id").isNotNull(), F.col("item_id").isNotNull()
+    is_whole, is_pair = ~has_user & ~has_item, has_user & has_item
+    is_user, is_item = has_user & ~has_item, ~has_user & has_item
+
+    def highest(level: Column, figure: str) -> Column:
+        return F.max(F.when(level, F.col(figure)))
+
+    n_cells = F.count_if(is_user).cast("double") * F.count_if(is_item)
+    return figures.groupBy(by).agg(
+        highest(is_whole, "n").alias("n_ratings"),
         F.count_if(is_user).alias("n_users"),
         F.count_if(is_item).alias("n_items"),
         F.count_if(is_pair).alias("n_pairs"),
-        F.count_if(is_pair & F.col("varies")).alias("n_conflicts"),
-        F.max(F.when(is_user, F.col("n"))).alias("max_per_user"),
-        F.max(F.when(is_item, F.col("n"))).alias("max_per_item"),
-    )
-    density = F.col("n_pairs") / (F.col("n_users").cast("double") * F.col("n_items"))
-    return values.join(shape, by).select(
-        by,
-        "n_ratings",
-        "n_users",
-        "n_items",
-        "n_pairs",
-        "n_conflicts",
-        density.alias("density"),
-        "min_rating",
-        "max_rating",
-        "mean_rating",
-        "sd_rating",
-        "max_per_user",
-        "max_per_item",
+        F.count_if(is_pair & (F.col("min") < F.col("max"))).alias("n_conflicts"),
+        (F.count_if(is_pair) / n_cells).alias("density"),
+        *(highest(is_whole, name).alias(f"{name}_rating") for name in ("min", "max", "mean", "sd")),
+        highest(is_user, "n").alias("max_per_user"),
+        highest(is_item, "n").alias("max_per_item"),
     )
 
 

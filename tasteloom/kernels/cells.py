@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from tasteloom.kernels.arrays import as_array, as_matrix
+from tasteloom.kernels.top_k import Matcher, Ranking, keep_best, with_floors
 
 _SCORES_AT_ONCE = 2**18
 _CENTERING_STEPS = 6
@@ -13,8 +18,11 @@ _HOME_CELLS = 2
 # Relative slack that keeps the bounds valid under floating-point rounding.
 _BOUND_MARGIN = 1e-7
 
+# Marks, in a matrix of queries by cells, where each query is to go.
+ChooseCells = Callable[["CellMap", pa.RecordBatch], np.ndarray]
+
 
-def row_slices(n_rows: int, n_cells: int) -> list[slice]:
+def _row_slices(n_rows: int, n_cells: int) -> list[slice]:
     """Slices of a batch, each small enough to be compared with all cells at once."""
     step = max(1, _SCORES_AT_ONCE // n_cells)
     return [slice(first, first + step) for first in range(0, n_rows, step)]
@@ -25,7 +33,7 @@ def nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.concatenate(
         [
             (points[part] @ centers.T - half_lengths).argmax(axis=1)
-            for part in row_slices(len(points), len(centers))
+            for part in _row_slices(len(points), len(centers))
         ]
     )
 
@@ -71,32 +79,8 @@ class CellMap:
     longest: np.ndarray
     id_order: np.ndarray
 
-    def home(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """Marks each query's most promising cells, preferring those that can fill a list."""
-        promise = np.where(self.sizes > k, queries @ self.shapes.centers.T, -np.inf)
-        n_home = min(_HOME_CELLS, len(self.sizes))
-        marks = np.zeros(promise.shape, dtype=bool)
-        np.put_along_axis(marks, np.argpartition(promise, -n_home)[:, -n_home:], True, axis=1)
-        return marks
-
-    def reaching(
-        self, queries: np.ndarray, floors: np.ndarray, reach: float, usable_ties: float
-    ) -> np.ndarray:
-        """Marks the cells in which a query may find a score as high as its floor.
-
-        With an infinite ``reach``, only cells that provably hold none are left out. Otherwise
-        so are those whose mean lies more than ``reach`` standard deviations below the floor.
-        A zero query ties everywhere, and needs only the cells with the lowest ids.
-        """
-        mean, deviation = self.shapes.score_moments(queries)
-        marks = self._ceilings(queries, mean) >= floors[:, None]
-        if np.isfinite(reach):
-            marks &= mean + reach * deviation >= floors[:, None]
-        marks[~queries.any(axis=1)] = self.id_order < usable_ties
-        return marks
-
-    def _ceilings(self, queries: np.ndarray, center_scores: np.ndarray) -> np.ndarray:
-        """The tightest of three bounds: by length, by the cell's ball and by distance to it."""
+    def ceilings(self, queries: np.ndarray, center_scores: np.ndarray) -> np.ndarray:
+        """A score that no member exceeds, judged by length, by the cell's ball and by distance."""
         length = np.linalg.norm(queries, axis=1, keepdims=True)
         to_center = length**2 + (self.shapes.centers**2).sum(axis=1) - 2 * center_scores
         to_ball = (np.sqrt(to_center.clip(min=0)) - self.radii).clip(min=0)
@@ -105,5 +89,75 @@ class CellMap:
         return np.minimum(ceilings, (squares - to_ball**2) / 2) + _BOUND_MARGIN * squares
 
 
+@dataclass(frozen=True)
+class Itinerary:
+    """Which cells a query visits: first its home cells, then those that can reach its floor.
+
+    With an infinite ``reach``, only cells that provably cannot are left out. Otherwise so are
+    those whose mean score lies more than ``reach`` standard deviations below the floor. A zero
+    query ties everywhere, and needs only the ``usable_ties`` cells with the lowest ids.
+    """
+
+    ranking: Ranking
+    reach: float
+    usable_ties: float
+
+    def home(self, cells: CellMap, queries: pa.RecordBatch) -> np.ndarray:
+        """Marks each query's most promising cells, preferring those that can fill a list."""
+        scores = as_matrix(queries["features"]) @ cells.shapes.centers.T
+        promise = np.where(cells.sizes > self.ranking.k, scores, -np.inf)
+        n_home = min(_HOME_CELLS, len(cells.sizes))
+        marks = np.zeros(promise.shape, dtype=bool)
+        np.put_along_axis(marks, np.argpartition(promise, -n_home)[:, -n_home:], True, axis=1)
+        return marks
+
+    def further(self, cells: CellMap, queries: pa.RecordBatch) -> np.ndarray:
+        """Marks the other cells that are worth a visit, given each query's ``floor``."""
+        vectors = as_matrix(queries["features"])
+        floors = as_array(queries["floor"].fill_null(-np.inf))[:, None] - self.ranking.tie_width
+        mean, deviation = cells.shapes.score_moments(vectors)
+        marks = cells.ceilings(vectors, mean) >= floors
+        if np.isfinite(self.reach):
+            marks &= mean + self.reach * deviation >= floors
+        marks[~vectors.any(axis=1)] = cells.id_order < self.usable_ties
+        return marks & ~self.home(cells, queries)
+
+
+def chosen_cells(cells: CellMap, queries: pa.RecordBatch, choose: ChooseCells) -> pa.ListArray:
+    """For each query, the list of cells that ``choose`` marks."""
+    lists = []
+    for part in _row_slices(len(queries), len(cells.sizes)):
+        marks = choose(cells, queries[part])
+        offsets = np.r_[0, marks.sum(axis=1).cumsum()].astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(offsets, marks.nonzero()[1].astype(np.int32)))
+    return pa.concat_arrays(lists)
+
+
+@dataclass(frozen=True)
+class CellMatcher:
+    """Follows itineraries inside one task, for an index that is small enough to broadcast."""
+
+    cells: CellMap
+    itinerary: Itinerary
+    matchers: Sequence[Matcher]
+
+    def match(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        ranking = self.itinerary.ranking
+        first = keep_best(self._visit(queries, self.itinerary.home), ranking)
+        rest = self._visit(with_floors(queries, first, ranking.k), self.itinerary.further)
+        return keep_best([first, *rest], ranking)
+
+    def _visit(self, queries: pa.RecordBatch, choose: ChooseCells) -> list[pa.RecordBatch]:
+        chosen = chosen_cells(self.cells, queries, choose)
+        visitor, cell = as_array(chosen.value_parent_indices()), as_array(chosen.flatten())
+        by_cell = np.argsort(cell, kind="stable")
+        crowds = np.split(visitor[by_cell], np.bincount(cell).cumsum())
+        return [
+            matcher.match(queries.take(crowd))
+            for matcher, crowd in zip(self.matchers, crowds)
+            if len(crowd)
+        ]
+
+
 def _cell_sums(cell: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(cell, values) for values in rows.T])

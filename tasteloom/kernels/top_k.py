@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +11,12 @@ import pyarrow.compute as pc
 
 from tasteloom.kernels.arrays import VectorBlock, as_array, as_matrix, places_in_runs
 
-# The shape of one matrix product, chosen to stay in the processor's cache.
-_QUERIES_AT_ONCE = 128
+# The size of one matrix product, chosen to stay in the processor's cache.
+_SCORES_AT_ONCE = 2**18
 _CANDIDATES_AT_ONCE = 4096
 
 # Far more than the relative rounding error of a dot product.
-ROUNDING_MARGIN = 1e-12
+_ROUNDING_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,8 @@ class Matcher:
         ``floor`` is a score that it is known to reach elsewhere.
         """
         table = pa.table(queries)
-        parts = [
-            self._match_few(table.slice(first, _QUERIES_AT_ONCE))
-            for first in range(0, max(len(table), 1), _QUERIES_AT_ONCE)
-        ]
+        step = _SCORES_AT_ONCE // np.clip(len(self._candidates.ids), 1, _CANDIDATES_AT_ONCE)
+        parts = [self._match_few(table.slice(at, step)) for at in range(0, len(table) or 1, step)]
         return pa.concat_batches(parts)
 
     def _match_few(self, queries: pa.Table) -> pa.RecordBatch:
@@ -74,7 +73,7 @@ class Matcher:
         # Of candidates that are bound to tie, a query can only ever use this many.
         usable_ties = k + np.bincount(barred_rows, minlength=len(vectors))
         is_zero = ~vectors.any(axis=1)
-        margin = ROUNDING_MARGIN * np.linalg.norm(vectors, axis=1) * self._longest
+        margin = _ROUNDING_MARGIN * np.linalg.norm(vectors, axis=1) * self._longest
         margin += self._ranking.tie_width
         floor = np.full(len(vectors), np.finfo(float).min / 2)
         if "floor" in queries.schema.names:
@@ -121,6 +120,23 @@ class Matcher:
         return rows[columns >= 0], columns[columns >= 0]
 
 
+def keep_best(parts: Sequence[pa.RecordBatch], ranking: Ranking) -> pa.RecordBatch:
+    """One list per query from its matches in several blocks of candidates."""
+    matches = pa.concat_batches(parts)
+    keyed = matches.append_column("key", pa.array(-ranking.key(as_array(matches["score"]))))
+    ordered = keyed.sort_by([(name, "ascending") for name in ("query_id", "key", "match_id")])
+    places = places_in_runs(as_array(ordered["query_id"])).astype(np.int32)
+    ranked = ordered.drop_columns("key").set_column(1, "match_rank", pa.array(places + 1))
+    return ranked.filter(places < ranking.k)
+
+
+def with_floors(queries: pa.RecordBatch, matches: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Add each query's ``floor``: its k-th score so far, or null while its list is not full."""
+    last = matches.filter(pc.field("match_rank") == k)
+    floors = last["score"].take(pc.index_in(queries["id"], last["query_id"]))
+    return queries.append_column("floor", floors)
+
+
 def _score_reached_by(k: int, scores: np.ndarray) -> np.ndarray:
     """Per row, a value close below the k-th largest: the k-th among the maxima of some lanes."""
     n_rows, width = scores.shape

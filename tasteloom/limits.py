@@ -24,8 +24,10 @@ class Limits:
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
+        """The session's limits. One that has turned Spark's broadcasts off gets none by default."""
+        is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         return cls(
-            broadcast_bytes=int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20))),
+            broadcast_bytes=int(spark.conf.get(BROADCAST_BYTES, str(0 if is_off else 64 * 2**20))),
             task_rows=int(spark.conf.get(TASK_ROWS, "500000")),
             cores=spark.sparkContext.defaultParallelism,
         )

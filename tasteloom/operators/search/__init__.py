@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tasteloom.kernels.top_k import Ranking
+from tasteloom.kernels.top_k import Matcher, Ranking
 from tasteloom.operators.search.cell_index import CellIndex
 from tasteloom.operators.search.scans import no_matches, scan_for_block, scan_queries
 from tasteloom.operators.vector_table import VectorTable
@@ -35,9 +35,11 @@ def top_matches(
         raise ValueError(f"The recall must be above 0 and at most 1, not {recall}")
     if not queries.max_rows or not candidates.max_rows:
         return no_matches(queries, candidates)
-    if recall == 1 and candidates.is_small:
-        return scan_queries(queries, candidates, ranking, barred)
-    if recall == 1 and queries.is_small and barred is None:
+    # Lists need no merging if the candidates are broadcast, so that is preferred for like sizes.
+    prefer_queries = not candidates.is_small or 8 * queries.max_rows < candidates.max_rows
+    if recall == 1 and queries.is_small and prefer_queries and barred is None:
         return scan_for_block(queries.shared_block, queries, candidates, ranking)
+    if recall == 1 and candidates.is_small:
+        return scan_queries(queries, candidates, Matcher(candidates.block, ranking), barred)
     index = CellIndex(candidates, ranking, keep_all_copies=barred is not None)
     return index.search(queries, barred, recall)

@@ -1,14 +1,15 @@
 """Search between two large sets of vectors, through an index that divides one into cells.
 
 A query first visits its most promising cells. The k-th score that it finds there is its floor,
-and it then visits only the cells that can reach the floor. Visits are shuffled to tiles: one
-shard of a cell with one block of its visitors, so a crowded or popular cell spans many tasks.
+and it then visits only the cells that can reach the floor. Unless the index can be broadcast,
+visits are shuffled to tiles: one shard of a cell with one block of its visitors, so that a crowded
+or popular cell spans many tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.kernels.arrays import VectorBlock, as_array, as_matrix
-from tasteloom.kernels.cells import CellMap, CellShapes, nearest_centers, row_slices
+from tasteloom.kernels.cells import (
+    CellMap,
+    CellMatcher,
+    CellShapes,
+    ChooseCells,
+    Itinerary,
+    chosen_cells,
+    nearest_centers,
+)
 from tasteloom.kernels.shared import Shared
 from tasteloom.kernels.top_k import Matcher, Ranking
 from tasteloom.limits import Limits
 from tasteloom.operators.groups import apply_to_tiles
 from tasteloom.operators.ordering import top_per_group
-from tasteloom.operators.search.scans import match_schema, merge_matches, scan_for_block
+from tasteloom.operators.search.scans import (
+    match_schema,
+    merge_matches,
+    scan_for_block,
+    scan_queries,
+)
 from tasteloom.operators.skew import lookup_join
 from tasteloom.operators.vector_table import VectorTable
 from tasteloom.session import materialize, small_table
@@ -36,8 +50,6 @@ _CALIBRATION_QUERIES = 512
 # A vector in a tile stands for this many ordinary rows of work.
 _ROWS_PER_TILE_VECTOR = 10
 
-ChooseCells = Callable[[CellMap, pa.RecordBatch], np.ndarray]
-
 
 class CellIndex:
     """Candidates, each placed in the cell with the nearest center.
@@ -55,7 +67,7 @@ class CellIndex:
 
         rows = candidates.rows
         if not keep_all_copies:
-            rows = top_per_group(rows, ["features"], ["id"], self._usable_ties, "copy").drop("copy")
+            rows = _first_copies(rows, self._usable_ties)
         n_cells = min(_MAX_CELLS, math.isqrt(candidates.max_rows))
         sample = as_matrix(_sample(rows, n_cells * _SAMPLE_PER_CELL)["features"])
         if not len(sample):
@@ -75,25 +87,29 @@ class CellIndex:
         self, queries: VectorTable, barred: DataFrame | None = None, recall: float = 1.0
     ) -> DataFrame:
         """The queries' best matches: exact ones, unless ``recall`` is below 1."""
-        ranking, usable_ties = self._ranking, self._usable_ties
         reach = math.inf if recall == 1 else self._calibrate(queries, recall)
-
-        def home(cells: CellMap, batch: pa.RecordBatch) -> np.ndarray:
-            return cells.home(as_matrix(batch["features"]), ranking.k)
-
-        def further(cells: CellMap, batch: pa.RecordBatch) -> np.ndarray:
-            floors = as_array(batch["floor"].fill_null(-math.inf)) - ranking.tie_width
-            reaching = cells.reaching(as_matrix(batch["features"]), floors, reach, usable_ties)
-            return reaching & ~home(cells, batch)
+        ranking, itinerary = self._ranking, Itinerary(self._ranking, reach, self._usable_ties)
+        if self._candidates.is_small:
+            return scan_queries(queries, self._candidates, self._whole_matcher(itinerary), barred)
 
         barred_sets = None if barred is None else materialize(self._barred_per_shard(barred))
-        first = self._visit(queries, queries.rows, home, barred_sets)
+        first = self._visit(queries, queries.rows, itinerary.home, barred_sets)
         first = materialize(merge_matches(first, ranking))
         floors = first.where(F.col("match_rank") == ranking.k).select("query_id", "score")
         with_floors = queries.rows.join(floors.toDF("id", "floor"), "id", "left")
-        rest = self._visit(queries, with_floors, further, barred_sets)
+        rest = self._visit(queries, with_floors, itinerary.further, barred_sets)
         return merge_matches(first.union(rest), ranking)
 
+    def _whole_matcher(self, itinerary: Itinerary) -> CellMatcher:
+        """The index of small candidates as one object, which takes their visitors in place."""
+        members = self._placed.toArrow().sort_by("cell")
+        sizes = self._map.value.sizes.astype(int)
+        matchers = [
+            Matcher(VectorBlock(members.slice(end - size, size)), self._ranking)
+            for size, end in zip(sizes, sizes.cumsum())
+        ]
+        return CellMatcher(self._map.value, itinerary, matchers)
+
     def _place(self, rows: DataFrame, shapes: CellShapes) -> DataFrame:
         shared = Shared(self._spark, shapes.centers)
 
@@ -149,11 +165,7 @@ class CellIndex:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in row_slices(len(batch), len(shared.value.sizes)):
-                    marks = choose(shared.value, batch[part])
-                    offsets = np.r_[0, marks.sum(axis=1).cumsum()].astype(np.int32)
-                    cells = pa.ListArray.from_arrays(offsets, marks.nonzero()[1].astype(np.int32))
-                    yield batch[part].append_column("cells", cells)
+                yield batch.append_column("cells", chosen_cells(shared.value, batch, choose))
 
         spread = rows.repartition(self._limits.tasks_for(n_rows, _ROWS_PER_TILE_VECTOR), "id")
         return spread.mapInArrow(route, f"{rows.schema.toDDL()}, cells array<int>")
@@ -193,6 +205,12 @@ class CellIndex:
         return math.ceil(n_vectors / self._tile_side)
 
 
+def _first_copies(rows: DataFrame, n_copies: int) -> DataFrame:
+    """The lowest ids of each distinct vector. Spark sorts text much faster than arrays."""
+    keyed = rows.withColumn("text", F.col("features").cast("string"))
+    return top_per_group(keyed, ["text"], ["id"], n_copies, "copy").select(*rows.columns)
+
+
 def _sample(rows: DataFrame, size: int) -> pa.Table:
     """A repeatable random sample, in random order. It shapes the index; every row is searched."""
     return rows.orderBy(F.xxhash64("id")).limit(size).toArrow()

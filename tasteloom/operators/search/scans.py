@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.kernels.arrays import VectorBlock, as_lists
+from tasteloom.kernels.cells import CellMatcher
 from tasteloom.kernels.shared import Shared
-from tasteloom.kernels.top_k import Matcher, Ranking
+from tasteloom.kernels.top_k import Matcher, Ranking, keep_best, with_floors
 from tasteloom.limits import Limits
 from tasteloom.operators.ordering import top_per_group
 from tasteloom.operators.vector_table import VectorTable
@@ -43,10 +44,13 @@ def spread_for_scoring(vectors: VectorTable, n_partners: int) -> DataFrame:
 
 
 def scan_queries(
-    queries: VectorTable, candidates: VectorTable, ranking: Ranking, barred: DataFrame | None
+    queries: VectorTable,
+    candidates: VectorTable,
+    matcher: Matcher | CellMatcher,
+    barred: DataFrame | None,
 ) -> DataFrame:
-    """Broadcast the candidates. Each query's list is then complete within its own task."""
-    shared = candidates.shared_block
+    """Broadcast a matcher of small candidates. Each list is then completed within one task."""
+    shared = Shared(queries.rows.sparkSession, matcher)
     rows = spread_for_scoring(queries, candidates.max_rows)
     if barred is not None:
         # A query's set is no larger than the candidates, whose size has been checked.
@@ -59,7 +63,7 @@ def scan_queries(
         rows = rows.join(sets, "id", "left")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(Matcher(shared.value, ranking).match, batches)
+        return map(shared.value.match, batches)
 
     return rows.mapInArrow(match, match_schema(queries, candidates))
 
@@ -67,7 +71,7 @@ def scan_queries(
 def scan_for_block(
     shared: Shared[VectorBlock], queries: VectorTable, candidates: VectorTable, ranking: Ranking
 ) -> DataFrame:
-    """Rank each batch of candidates for a broadcast block of the queries, and merge the lists."""
+    """Rank each task's candidates for a broadcast block of the queries, and merge the lists."""
     n_queries = len(shared.value.ids)
     if not n_queries:
         return no_matches(queries, candidates)
@@ -75,8 +79,12 @@ def scan_for_block(
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = shared.value
         asking = pa.record_batch({"id": block.ids, "features": as_lists(block.matrix)})
+        best: list[pa.RecordBatch] = []
         for batch in batches:
-            yield Matcher(VectorBlock(batch), ranking).match(asking)
+            informed = with_floors(asking, *best, ranking.k) if best else asking
+            found = Matcher(VectorBlock(batch), ranking).match(informed)
+            best = [keep_best([*best, found], ranking)]
+        yield from best
 
     is_light = n_queries <= _PAIRS_PER_ROW
     rows = candidates.rows if is_light else spread_for_scoring(candidates, n_queries)

@@ -78,11 +78,15 @@ class VectorTable:
         return Limits.of(self.rows.sparkSession).can_broadcast(self.n_bytes)
 
     @cached_property
-    def shared_block(self) -> Shared[VectorBlock]:
-        """The whole table as a broadcast matrix. Only a small table has one."""
+    def block(self) -> VectorBlock:
+        """The whole table as a matrix, to be broadcast. Only a small table has one."""
         if not self.is_small:
             raise ValueError(f"{self.n_bytes} bytes of vectors are too many to broadcast")
-        return Shared(self.rows.sparkSession, VectorBlock(self.rows.toArrow()))
+        return VectorBlock(self.rows.toArrow())
+
+    @cached_property
+    def shared_block(self) -> Shared[VectorBlock]:
+        return Shared(self.rows.sparkSession, self.block)
 
     def with_rows(self, rows: DataFrame) -> VectorTable:
         """A table of the same rank whose ids are among this one's."""
