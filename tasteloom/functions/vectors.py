@@ -17,11 +17,12 @@ def dot(left: str, right: str, rank: int) -> Column:
     """The dot product of two columns, summed from left to right.
 
     Spelled-out terms compile, and are several times faster than Spark's interpreted array
-    functions. Long vectors leave their tail to those functions all the same: that takes the
+    functions. Long vectors leave their last term to those functions all the same: that takes the
     projection out of whole-stage code generation, which lets Spark cut it into small methods.
     """
-    spelled = rank if rank <= _WHOLE_STAGE_TERMS else min(rank - 1, _MAX_SPELLED_TERMS)
-    terms = [f"get({left}, {dim}) * get({right}, {dim})" for dim in range(max(spelled, 1))]
+    rank = max(rank, 1)
+    spelled = rank - (rank > _WHOLE_STAGE_TERMS) if rank <= _MAX_SPELLED_TERMS else 0
+    terms = [f"get({left}, {dim}) * get({right}, {dim})" for dim in range(spelled)]
     if spelled < rank:
         terms.append(
             f"aggregate(sequence({spelled}, {rank - 1}), 0d, "

@@ -62,7 +62,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
 def load_factor_model(spark: SparkSession, path: str) -> FactorModel:
     model = load_model(spark, path)
     if not isinstance(model, FactorModel):
-        raise TypeError(f"{path} holds a {model.kind!r} model, which has no vectors")
+        raise ValueError(f"{path} holds a {model.kind!r} model, which has no vectors")
     return model
 
 

@@ -67,7 +67,7 @@ def continue_training(
         model = load_factor_model(spark, progress)
     by_user, by_item = both_sides(ratings)
     for iteration in range(done + 1, iterations + 1):
-        stepped = _iterate(model, by_user, by_item, reg_param).noting(iterations_done=iteration)
+        stepped = als_iteration(model, by_user, by_item, reg_param).noting(iterations_done=iteration)
         model = save_and_reload(spark, stepped, progress)
     return save_and_reload(spark, model, model_path(base_path))
 
@@ -78,13 +78,14 @@ def retrain_briefly(
     """A few ALS iterations from the model's vectors, with nothing recorded or saved."""
     by_user, by_item = both_sides(ratings)
     for _ in range(iterations):
-        model = _iterate(model, by_user, by_item, reg_param)
+        model = als_iteration(model, by_user, by_item, reg_param)
         model = FactorModel(model.users.materialized(), model.items)
     return model
 
 
-def _iterate(
+def als_iteration(
     model: FactorModel, by_user: MatrixRows, by_item: MatrixRows, reg_param: float
 ) -> FactorModel:
+    """Solve all items, then all users. An id without usable ratings keeps its vector."""
     items = model.items.updated_with(by_item.solve(model.users, reg_param)).materialized()
     return FactorModel(model.users.updated_with(by_user.solve(items, reg_param)), items)

@@ -25,7 +25,6 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """A session for the library's jobs. Master and resources come from ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(name)

@@ -157,7 +157,7 @@ def _delimited(random: Random, delimiter: str, prefix: str) -> list[str]:
 
 
 def _reviews(random: Random) -> list[str]:
-    names = ["a", "A", "a ", "é", "é", "￮", "🎲", "null", *(f"n{n}" for n in range(20))]
+    names = ["a", "A", "a ", "e\u0301", "\u00e9", "\uffee", "🎲", "null", *(f"n{n}" for n in range(20))]
     reviews = [
         {"reviewer": _skewed(random, names), "game": _skewed(random, names), "stars": n % 9 / 2 + 1}
         for n in range(300)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.limits import BROADCAST_BYTES, TASK_ROWS
+from tasteloom.models import FactorModel
+from tasteloom.session import small_table
 
 
 def data_folder(scale: str) -> str:
@@ -46,6 +49,41 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def ratings_table(spark: SparkSession, rows: Sequence[tuple], id_type: str = "bigint") -> DataFrame:
+    return small_table(spark, rows, f"user_id {id_type}, item_id {id_type}, rating double")
+
+
+def factor_rows(spark: SparkSession, vectors: Mapping, id_type: str = "bigint") -> DataFrame:
+    rows = [(key, list(map(float, vector))) for key, vector in vectors.items()]
+    return small_table(spark, rows, f"id {id_type}, features array<double>")
+
+
+def factor_model(spark: SparkSession, users: Mapping, items: Mapping) -> FactorModel:
+    return FactorModel.from_tables(factor_rows(spark, users), factor_rows(spark, items))
+
+
+def toy_model(spark: SparkSession) -> FactorModel:
+    """Small enough to score by hand. Items 20 and 40 are equal."""
+    users = {1: [1, 0], 2: [0, 2], 3: [1, 1]}
+    return factor_model(spark, users, {10: [4, 1], 20: [2, 2], 30: [1, 0.5], 40: [2, 2]})
+
+
+def planted_rating(user: int, item: int) -> float:
+    """A cell of a rank-3 matrix with values from 1 to 5."""
+    return 3.0 + (user % 3 - 1) * (item % 3 - 1) + (2 * (user % 2) - 1) * (2 * (item % 2) - 1)
+
+
+def rows_of(table: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, table.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as database:
@@ -65,16 +103,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected)
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
+        if _is_inexact(field.type):
             assert left.is_null() == right.is_null(), field.name
+            left, right = left.drop_null().to_pylist(), right.drop_null().to_pylist()
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=field.name)
         else:
             differing = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
             assert not differing, f"{field.name}: {len(differing)} differ, as in {differing[:3]}"
 
 
+def _is_inexact(kind: pa.DataType) -> bool:
+    return pa.types.is_floating(kind) or pa.types.is_list(kind)
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [(f.name, pa.int64() if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
+    exact_first = sorted(fields, key=lambda field: _is_inexact(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
