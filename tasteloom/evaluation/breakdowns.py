@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.metrics import RMSE, SQUARED_ERROR
 from tasteloom.functions.times import utc_month
+from tasteloom.functions.vectors import dot
 from tasteloom.models.factors import FactorModel
 from tasteloom.operators.ordering import with_position
-from tasteloom.operators.skew import lookup_join
+from tasteloom.operators.skew import KeyProfile, lookup_join
 from tasteloom.session import materialize
 
 # Quantiles are off by at most one part in this many of a month's rows.
@@ -20,7 +21,8 @@ _QUANTILE_ACCURACY = 2000
 
 def coverage_by_month(model: FactorModel, events: DataFrame) -> DataFrame:
     """Per month of arrival, the ratings that are scored and those that lack a user, item or both."""
-    flagged = model.items.flag(model.users.flag(events, "user_id", "has_user"), "item_id", "has_item")
+    flagged = model.items.flag(events, "item_id", "has_item")
+    flagged = model.users.flag(flagged, "user_id", "has_user")
     status = (
         F.when(F.col("has_user") & F.col("has_item"), "scored")
         .when(F.col("has_item"), "cold_user")
@@ -62,12 +64,15 @@ def activity_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
     Band 0 stands for all users or all items.
     """
     power_of_ten = F.rpad(F.lit("1"), F.length(F.count("*").cast("string")), "0").cast("long")
-    banded = ratings
-    for side in ("user", "item"):
-        bands = ratings.groupBy(f"{side}_id").agg(power_of_ten.alias(f"{side}_band"))
-        banded = lookup_join(banded, bands, f"{side}_id")
+    joined = ratings
+    for side, vectors in (("user", model.users), ("item", model.items)):
+        # An id's band and its vector reach the ratings in a single join.
+        key = f"{side}_id"
+        bands = ratings.groupBy(key).agg(power_of_ten.alias(f"{side}_band"))
+        known = bands.join(vectors.rows.toDF(key, f"{side}_vector"), key, "left")
+        joined = lookup_join(joined, known, key, profile=KeyProfile(ratings, key))
     return (
-        model.predict(banded)
+        joined.withColumn("prediction", dot("user_vector", "item_vector", model.rank))
         .cube("user_band", "item_band")
         .agg(
             F.count("*").alias("n_input"),

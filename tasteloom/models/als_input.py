@@ -89,7 +89,7 @@ class CodedSide:
 
     @classmethod
     def of(cls, ratings: DataFrame, key: str) -> CodedSide:
-        profile = KeyProfile.of(ratings, key)
+        profile = KeyProfile(ratings, key)
         if profile.hot is None and _fits_32_bits(ratings, key):
             return cls(profile, ScrambledIds(key, type_of(ratings, key)))
         return cls(profile, NumberedIds(ratings, profile))

@@ -97,7 +97,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
         ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     )
     mean = _mean_of(pairs)
-    profiles = {key: KeyProfile.of(pairs, key) for key in PAIR}
+    profiles = {key: KeyProfile(pairs, key) for key in PAIR}
 
     def refit(key: str, rows: DataFrame, other_bias: Column) -> DataFrame:
         residual = F.sum(F.col("total") - F.col("n") * (F.lit(mean) + other_bias))

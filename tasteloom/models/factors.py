@@ -35,10 +35,12 @@ class FactorModel(Model):
 
     def with_vectors(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_vector`` and ``item_vector``. An inner join drops rows that lack either."""
-        # Hot items are looked for in the bare rows, which spares running the first join twice.
-        item_profile = None if self.items.is_small else KeyProfile.of(rows, "item_id")
-        with_user = self.users.join_to(rows, "user_id", "user_vector", how)
-        return self.items.join_to(with_user, "item_id", "item_vector", how, item_profile)
+        sides, joined = {"user": self.users, "item": self.items}, rows
+        # A side that needs a shuffle goes first, while the rows are still narrow.
+        for side in sorted(sides, key=lambda side: sides[side].is_small):
+            key = f"{side}_id"
+            joined = sides[side].join_to(joined, key, f"{side}_vector", how, KeyProfile(rows, key))
+        return joined
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         return self._scored(rows, name, "left")

@@ -34,7 +34,7 @@ def join_next_event(
         events.select(*keys, F.col(event_order[0]).alias("_at"), F.struct(*fields).alias("_event")),
         allowMissingColumns=True,
     )
-    has_hot_key = KeyProfile.of(timeline, *keys).hot is not None
+    has_hot_key = KeyProfile(timeline, *keys).hot is not None
     followed = (_next_across_tasks if has_hot_key else _next_within_key)(timeline, list(keys))
     in_time = ~is_later_than(f"_next.{event_order[0]}", time, within)
     found = [F.when(in_time, F.col(f"_next.{field}")).alias(field) for field in fields]

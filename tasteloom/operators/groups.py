@@ -48,9 +48,8 @@ class Groups:
         """
         if vectors.is_small:
             return self._apply_with_shared(vectors, key, kernel, schema)
-        if key not in self._profiles:
-            self._profiles[key] = KeyProfile.of(self._rows, key)
-        joined = vectors.join_to(self._rows, key, "_vector", profile=self._profiles[key])
+        profile = self._profiles.setdefault(key, KeyProfile(self._rows, key))
+        joined = vectors.join_to(self._rows, key, "_vector", profile=profile)
         return _run(
             self._arrange(joined),
             self._keys,

@@ -43,7 +43,7 @@ class MatrixRows:
             F.col(side).alias("id"), F.col(_OTHER_SIDE[side]).alias("other_id"), "rating"
         )
         self._id_type = type_of(rows, "id")
-        self.profile = KeyProfile.of(rows, "id")
+        self.profile = KeyProfile(rows, "id")
         n_tasks = Limits.of(rows.sparkSession).tasks_for(self.profile.n_rows)
         if self.profile.hot is None:
             self._ordinary, self._hot = Groups(rows, ["id"], n_tasks, reused), None

@@ -18,7 +18,7 @@ from tasteloom.operators.vector_table import type_of
 def count_concordant_pairs(rows: DataFrame, key: str, x: str, y: str) -> DataFrame:
     """Per key, ``n_concordant``: its pairs in which one row is strictly lower in both x and y."""
     points = rows.select(key, x, y).toDF("key", "x", "y")
-    profile, limits = KeyProfile.of(points, "key"), Limits.of(rows.sparkSession)
+    profile, limits = KeyProfile(points, "key"), Limits.of(rows.sparkSession)
     marked, is_hot = profile.with_shards(points), F.col("shards").isNotNull()
 
     problems = _problem(marked.where(~is_hot), F.lit(0), "x", "y", F.lit(1))

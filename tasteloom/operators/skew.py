@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -21,43 +21,54 @@ _MAX_HOT_KEYS = 100_000
 ROW_OVERHEAD_BYTES = 32
 
 
-@dataclass(frozen=True)
 class KeyProfile:
-    """How a table's rows spread over a key.
-
-    ``hot`` lists the keys that have more rows than one task should get, each with the number of
-    ``shards`` it is to be split into. It is None if there are no such keys.
-    """
-
-    keys: list[str]
-    n_rows: int
-    n_keys: int
-    key_bytes: int
-    hot: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> KeyProfile:
-        """Count the rows of every key, in one pass with map-side aggregation."""
-        spark, key_type = rows.sparkSession, rows.select(*keys).schema
-        limit = Limits.of(spark).task_rows
-        counted = rows.groupBy(*keys).agg(F.count("*").alias("n"))
-        summary = (
-            counted.withColumn("hot_key", F.when(F.col("n") > limit, F.struct(*keys)))
+    """How a table's rows spread over a key. They are counted once, when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.keys = list(keys)
+        self._rows = rows.select(*keys)
+        self._task_rows = Limits.of(rows.sparkSession).task_rows
+
+    @property
+    def n_rows(self) -> int:
+        return self._counts[0].n_rows
+
+    @property
+    def n_keys(self) -> int:
+        return self._counts[0].n_keys
+
+    @property
+    def key_bytes(self) -> int:
+        """The size of the longest key."""
+        return self._counts[0].key_bytes
+
+    @cached_property
+    def hot(self) -> DataFrame | None:
+        """The keys with more rows than a task should get, and their number of ``shards``, if any."""
+        shards = [
+            (*row.hot_key, math.ceil(row.n_rows / self._task_rows))
+            for row in self._counts
+            if row.hot_key
+        ]
+        schema = f"{self._rows.schema.toDDL()}, shards int"
+        return small_table(self._rows.sparkSession, shards, schema) if shards else None
+
+    @cached_property
+    def _counts(self) -> list[Row]:
+        """The grand total first, then one row per hot key and one for all other keys together."""
+        counted = self._rows.groupBy(*self.keys).agg(F.count("*").alias("n"))
+        key = F.struct(*self.keys)
+        return (
+            counted.withColumn("hot_key", F.when(F.col("n") > self._task_rows, key))
             .rollup("hot_key")
             .agg(
                 F.sum("n").alias("n_rows"),
                 F.count("*").alias("n_keys"),
-                F.max(value_bytes(F.struct(*keys), key_type)).alias("key_bytes"),
+                F.max(value_bytes(key, self._rows.schema)).alias("key_bytes"),
             )
             .orderBy(F.desc("n_rows"))
             .take(_MAX_HOT_KEYS)
-        )
-        if not summary:
-            return cls(list(keys), 0, 0, 0, None)
-        shards = [(*row.hot_key, math.ceil(row.n_rows / limit)) for row in summary if row.hot_key]
-        hot = small_table(spark, shards, f"{key_type.toDDL()}, shards int") if shards else None
-        total = summary[0]
-        return cls(list(keys), total.n_rows, total.n_keys, total.key_bytes, hot)
+        ) or [Row(hot_key=None, n_rows=0, n_keys=0, key_bytes=0)]
 
     def table_bytes(self, n_numbers: int) -> int:
         """The most that a table with one row per key, holding this many numbers, can take."""
@@ -111,8 +122,8 @@ def lookup_join(
     """Join ``rows``, however skewed, to a ``table`` that has at most one row per key.
 
     The table is broadcast if it is small enough; otherwise hot keys are salted. ``table_bytes``
-    is an upper bound of its size, and ``profile`` that of the rows' keys. Both are measured
-    here unless the caller already knows them.
+    is an upper bound of its size, which is measured unless given. A ``profile`` of the same keys
+    in a cheaper table spares computing ``rows`` a second time to find the hot ones.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if table_bytes is None:
@@ -120,7 +131,7 @@ def lookup_join(
         table_bytes = measure_bytes(table)
     if Limits.of(rows.sparkSession).can_broadcast(table_bytes):
         return rows.join(F.broadcast(table), keys, how)
-    return (profile or KeyProfile.of(rows, *keys)).join(rows, table, how)
+    return (profile or KeyProfile(rows, *keys)).join(rows, table, how)
 
 
 def measure_bytes(table: DataFrame) -> int:

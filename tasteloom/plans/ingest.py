@@ -47,29 +47,29 @@ def load_ratings(
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"Unknown policy {on_malformed!r}; choose from {MALFORMED_POLICIES}")
     is_bad = F.col("reason").isNotNull()
-    complaint = F.format_string(f"{_COMPLAINT} in %s (%s): '%s'", "source_file", "reason", "raw_line")
-    if_bad = F.raise_error(complaint) if on_malformed == "fail" else F.lit("malformed")
+    evidence = ("source_file", "reason", "raw_line")
+    complaint = F.format_string(f"{_COMPLAINT} in %s (%s): '%s'", *evidence)
+    if_bad = F.raise_error(complaint) if on_malformed == "fail" else F.lit(True)
     checked = parser(lines).select(
         "line_id",
         *PAIR,
         "rating",
-        *(F.when(is_bad, F.col(name)).alias(name) for name in ("source_file", "raw_line", "reason")),
-        F.when(is_bad, if_bad).otherwise("rating").alias("outcome"),
+        *(F.when(is_bad, F.col(name)).alias(name) for name in evidence),
+        F.when(is_bad, if_bad).otherwise(False).alias("malformed"),
     )
 
     path = fresh_path(checkpoint_path(base_path), "ratings")
     try:
-        checked.write.partitionBy("outcome").parquet(path)
+        checked.write.partitionBy("malformed").parquet(path)
     except SparkRuntimeException as error:
         message = (error.getMessageParameters() or {}).get("errorMessage", "")
         if message.startswith(_COMPLAINT):
             raise MalformedLineError(message) from None
         raise
     stored = lines.sparkSession.read.schema(checked.schema).parquet(path)
-    is_rating = F.col("outcome") == "rating"
     return LoadedRatings(
-        stored.where(is_rating).select("line_id", *PAIR, "rating"),
-        stored.where(~is_rating).select("line_id", "source_file", "raw_line", "reason"),
+        stored.where(~F.col("malformed")).select("line_id", *PAIR, "rating"),
+        stored.where(F.col("malformed")).select("line_id", *evidence),
     )
 
 

@@ -7,19 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.evaluation.comparison import promote_best
 from tasteloom.evaluation.resampling import backtest, cross_validate
 from tasteloom.functions.metrics import MAE
-from tasteloom.models.baselines import fit_biases
+from tasteloom.models.baselines import fit_biases, fit_item_means
 from tasteloom.models.factors import by_side
 from tasteloom.models.store import model_path, save_and_reload
 from tasteloom.models.tuning import GridSearch, als_grid, tuning_trials
 from tasteloom.operators.ratings import PAIR
+from tasteloom.operators.splits import random_split
 from tasteloom.plans.algorithms import LIGHT_ALS, Algorithm, register_algorithm
 from tasteloom.plans.games import register_game_algorithms
 from tasteloom.plans.jobs import Training, publish_lists, run_training
 from tasteloom.queries.sql_parts import GAME_REVIEWS_SQL
 from tasteloom.queries.tables import Tables
-from tasteloom.session import materialize, work_folder
+from tasteloom.session import map_concurrently, materialize, work_folder
 from tasteloom.sources.parsers import BOOKS
 
 _GAME_COLUMNS = {"user_id": "reviewer", "item_id": "game", "rating": "stars"}
@@ -102,6 +104,14 @@ def train_games_text_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.predictions().withColumnsRenamed(_GAME_COLUMNS)
 
 
+def recommend_games_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From JSON reviews to a stored top ten for every player, with names in and names out."""
+    register_game_algorithms()
+    base_path = _train(spark, sf_dir, "games-v1", "game_review_lines", hold_out=False).base_path
+    published = publish_lists(spark, base_path, f"{base_path}/lists")
+    return published.lists.withColumnsRenamed(_GAME_COLUMNS)
+
+
 def custom_domain_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run a domain's own parser, split, trainer and tester; the held-out reviews and their error."""
     register_game_algorithms()
@@ -150,3 +160,11 @@ def bias_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = save_and_reload(spark, fitted, model_path(work_folder(spark, "biases")))
     mean = F.lit(model.global_mean).cast("double")
     return by_side(model.users, model.items).withColumn("global_mean", mean)
+
+
+def compare_with_baselines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether a factor model earns its cost: its held-out error beside that of simpler models."""
+    train, test = random_split(Tables(spark, sf_dir).ratings())
+    trainers = {"item_means": fit_item_means, "biases": fit_biases, "factors": LIGHT_ALS}
+    models = map_concurrently(spark, lambda trainer: trainer(train), trainers.values())
+    return promote_best(dict(zip(trainers, models)), test, work_folder(spark, "baselines"))

@@ -28,7 +28,7 @@ def explain_lists(lists: DataFrame, likes: DataFrame, items: VectorTable) -> Dat
     )
     liked = directions.join_to(likes.toDF("user_id", "because_item_id"), "because_item_id", "vector")
     compared = (
-        KeyProfile.of(likes, "user_id")
+        KeyProfile(likes, "user_id")
         .join(liked, listed)
         .select("user_id", "because_item_id", "vector", F.inline("listed"))
         .where(F.col("because_item_id") != F.col("item_id"))

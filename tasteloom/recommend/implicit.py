@@ -10,7 +10,7 @@ from tasteloom.operators.ratings import PAIR
 from tasteloom.recommend.lists import LIST_LENGTH, recommend_items
 from tasteloom.session import materialize
 
-CHOICE_MODEL = Als(rank=8, iterations=10, reg_param=0.1, implicit_alpha=4.0)
+CHOICE_MODEL = Als(rank=8, iterations=10, reg_param=0.1, implicit_alpha=1.0)
 
 
 def recommend_next_items(

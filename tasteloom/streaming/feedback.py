@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tasteloom.functions.times import micros
 from tasteloom.operators.as_of import join_next_event
 from tasteloom.operators.ratings import EVENT_ORDER, PAIR, usable
-from tasteloom.operators.skew import lookup_join
+from tasteloom.operators.skew import ROW_OVERHEAD_BYTES, lookup_join
 from tasteloom.session import materialize
 from tasteloom.sources import feeds
 from tasteloom.sources.stored_table import StoredTable
@@ -59,12 +59,20 @@ class ScoreFeedback(TableJob):
     def _near(
         self, table: StoredTable, time: str, anchors: DataFrame, anchor_time: str, direction: int
     ) -> DataFrame:
-        """The stored rows of the anchors' pairs in their time slot, or the next in ``direction``."""
-        slot, anchor_slot = (
-            F.floor(F.unix_micros(column) / micros(self._within)) for column in (time, anchor_time)
-        )
-        slots = F.explode(F.array(anchor_slot, anchor_slot + direction)).alias("slot")
-        wanted = anchors.select(*PAIR, slots).distinct()
-        return table.read(
-            lambda rows: lookup_join(rows.withColumn("slot", slot), wanted, wanted.columns, "left_semi")
-        )
+        """The stored rows of the anchors' pairs in their time slot or the next in ``direction``.
+
+        The tables grow roughly in time order, so the overall time range skips most of their files.
+        """
+        width = micros(self._within)
+        slot, own_slot = (F.floor(F.unix_micros(name) / width) for name in (time, anchor_time))
+        slots = F.explode(F.array(own_slot, own_slot + direction)).alias("slot")
+        wanted = materialize(anchors.select(*PAIR, slots).distinct())
+        n_wanted, *edges = wanted.agg(F.count("*"), F.min("slot"), F.max("slot") + 1).first()
+        start, end = (F.timestamp_micros(F.lit((edge or 0) * width)) for edge in edges)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            recent = rows.where(F.col(time).between(start, end)).withColumn("slot", slot)
+            n_bytes = n_wanted * (ROW_OVERHEAD_BYTES + 8 * len(wanted.columns))
+            return lookup_join(recent, wanted, wanted.columns, "left_semi", n_bytes)
+
+        return table.read(narrow)

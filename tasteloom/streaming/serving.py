@@ -27,8 +27,10 @@ _REQUEST = ["request_id", "mode_flag", "raw_id"]
 class RequestServer(TableJob):
     """Writes each valid request's list to ``answers``, and the others to ``rejected``."""
 
-    def __init__(self, spark: SparkSession, base_path: str, model: FactorModel):
-        super().__init__(spark, base_path)
+    def __init__(
+        self, spark: SparkSession, base_path: str, model: FactorModel, horizon: str | None = None
+    ):
+        super().__init__(spark, base_path, horizon)
         self._model = model
         self.answers = self.table("answers", _ANSWER)
         self.rejected = self.table(
@@ -77,8 +79,9 @@ class RetrainingServer(TableJob):
         base_path: str,
         retrain: Callable[[FactorModel, DataFrame], FactorModel] = retrain_briefly,
         growth: float = 1.25,
+        horizon: str | None = None,
     ):
-        super().__init__(spark, base_path)
+        super().__init__(spark, base_path, horizon)
         self._retrain, self._growth = retrain, growth
         self.ratings = self.table("ratings", "user_id bigint, item_id bigint, rating double")
         self.contests = self.table("contests", _CONTEST)

@@ -111,6 +111,25 @@ def test_recommended_books_are_ones_that_readers_rate_highly(spark, folder):
         assert rmse(rated.score - rated.rating) < 0.9
 
 
+def test_recommended_games_are_ones_that_players_rate_highly(spark, folder):
+    lists = frame(training.recommend_games_by_name(spark, folder))
+    reviews = frame(run_sql(folder, GAME_REVIEWS_SQL))
+    assert lists.groupby("reviewer").game.nunique().to_dict() == dict.fromkeys(reviews.reviewer, 10)
+    assert set(lists.game) <= set(reviews.game)
+    rated = reviews.merge(lists)
+    assert rated.stars.mean() > reviews.stars.mean()
+    assert rmse(rated.score - rated.stars) < 0.5 * reviews.stars.std()
+
+
+def test_richer_models_beat_simpler_ones_on_held_out_ratings(spark, folder):
+    report = frame(training.compare_with_baselines(spark, folder)).set_index("model")
+    assert report.n_common.nunique() == 1
+    assert report.n_scored["item_means"] >= report.n_scored["factors"] == report.n_common["factors"]
+    assert list(report.index[report.chosen]) == [report.common_rmse.idxmin()]
+    if report.n_common["factors"] >= 5000:
+        assert report.common_rmse[["item_means", "biases", "factors"]].is_monotonic_decreasing
+
+
 def test_fitted_user_vectors_are_optimal(spark, folder):
     fitted = frame(training.als_fit_factors(spark, folder))
     ratings = frame(run_sql(folder, USABLE_RATINGS_SQL))

@@ -55,7 +55,7 @@ def test_a_large_lookup_table_is_shuffled_and_the_hot_key_spread(spark, half_cop
 
 def test_key_profile_counts_rows_keys_and_shards(spark, half_copies):
     with settings(spark, cluster_sized(task_rows=300)):
-        profile = KeyProfile.of(half_copies, "key")
+        profile = KeyProfile(half_copies, "key")
     assert (profile.n_rows, profile.n_keys, rows_of(profile.hot)) == (4000, 2001, [(0, 7)])
 
 
