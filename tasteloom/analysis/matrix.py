@@ -82,7 +82,9 @@ def audience_sizes(events: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("raters")
     )
     so_far = (
-        Window.partitionBy("item_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("item_id")
+        .orderBy("month_start")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return months.select(
         "item_id",

@@ -31,7 +31,8 @@ def singular_values(matrix: DataFrame, count: int = 10, tolerance: float = 0.01)
     Frobenius norm, against which the values show how much of the matrix a rank captures.
     """
     spark = matrix.sparkSession
-    n_cells, mean, deviation = matrix.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).first()
+    moments = matrix.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating"))
+    n_cells, mean, deviation = moments.first()
     by_user, by_item = both_sides(matrix.withColumn("rating", F.col("rating") - F.lit(mean)))
     count = min(count, by_user.profile.n_keys, by_item.profile.n_keys)
     values = np.zeros(count)

@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +68,8 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _answer(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Answer a Parquet table of requests from the saved model, into a new table."""
     requests = spark.read.schema(feeds.REQUESTS).parquet(options.requests_path)
-    jobs.run_recommend(spark, options.base_path, requests, options.k).write.parquet(options.output_path)
+    answers = jobs.run_recommend(spark, options.base_path, requests, options.k)
+    answers.write.parquet(options.output_path)
     firsts = spark.read.parquet(options.output_path).where("rec_rank <= 1")
     return _records(firsts.groupBy("status").count())
 
@@ -93,14 +94,15 @@ def _argument_parser() -> argparse.ArgumentParser:
         "source_path": {"help": "the folder of the model to copy"},
         "output_path": {"help": "the table to write"},
     }
-    parser = argparse.ArgumentParser(prog="tasteloom", description="Collaborative filtering on Spark.")
+    parser = argparse.ArgumentParser("tasteloom", description="Collaborative filtering on Spark.")
     commands = parser.add_subparsers(dest="job", required=True)
 
-    def add_job(run, *names: str) -> argparse.ArgumentParser:
-        job = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    def add_job(run: Callable, *arguments: str) -> argparse.ArgumentParser:
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        job = commands.add_parser(name, help=purpose, description=purpose)
         job.set_defaults(run=run)
-        for name in names:
-            job.add_argument(name, **positionals[name])
+        for argument in arguments:
+            job.add_argument(argument, **positionals[argument])
         return job
 
     check = add_job(_check, "algorithm", "data_path", "output_path")

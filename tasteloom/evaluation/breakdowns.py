@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def coverage_by_month(model: FactorModel, events: DataFrame) -> DataFrame:
-    """Per month of arrival, the ratings that are scored and those that lack a user, item or both."""
+    """Per month of arrival, the ratings that are scored, or lack their user, item or both."""
     flagged = model.items.flag(events, "item_id", "has_item")
     flagged = model.users.flag(flagged, "user_id", "has_user")
     status = (
@@ -84,7 +84,7 @@ def activity_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 
 def calibration_deciles(model: FactorModel, events: DataFrame) -> DataFrame:
-    """Predicted against actual ratings in ten equally large groups, from low predictions to high."""
+    """Predicted against actual ratings in ten equally large groups, lowest predictions first."""
     scored = model.predict_known(events).select("prediction", "event_id", "rating")
     numbered = with_position(scored, ["prediction", "event_id"], "position")
     decile = F.expr(f"1 + (10 * position) div {max(numbered.count(), 1)}").cast("int")

@@ -54,7 +54,8 @@ def evaluate_by(
     """The metrics of the predicted rows for each value of a text column, and for ``all``."""
     predicted = tester(model, ratings).where(F.col("prediction").isNotNull())
     figures = [metric.of().alias(metric.name) for metric in metrics]
-    return predicted.rollup(label).agg(F.count("*").alias("n_rows"), *figures).fillna("all", [label])
+    totals = predicted.rollup(label).agg(F.count("*").alias("n_rows"), *figures)
+    return totals.fillna("all", [label])
 
 
 def error_by_pair(ratings: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def compare_blocks(left: pa.Table, right: pa.Table, ranking: Ranking, min_common
         qualifies = (n_common + aside_common >= min_common) & (cosine > 0)
         best = np.flatnonzero(is_other & ~is_partial & qualifies)
         best = best[np.lexsort((j[best], -ranking.key(cosine[best]), i[best]))]
-        kept = np.r_[best[places_in_runs(i[best]) < ranking.k], np.flatnonzero(is_other & is_partial)]
+        best = best[places_in_runs(i[best]) < ranking.k]
+        kept = np.r_[best, np.flatnonzero(is_other & is_partial)]
         parts.append(
             pa.record_batch(
                 {

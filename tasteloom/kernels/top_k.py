@@ -68,7 +68,8 @@ class Matcher:
         return pa.concat_batches(parts)
 
     def _match_few(self, queries: pa.Table) -> pa.RecordBatch:
-        k, matrix, vectors = self._ranking.k, self._candidates.matrix, as_matrix(queries["features"])
+        k, matrix = self._ranking.k, self._candidates.matrix
+        vectors = as_matrix(queries["features"])
         barred_rows, barred_columns = self._barred(queries)
         # Of candidates that are bound to tie, a query can only ever use this many.
         usable_ties = k + np.bincount(barred_rows, minlength=len(vectors))

@@ -79,7 +79,7 @@ def save_and_reload(spark: SparkSession, model: Model, path: str) -> Model:
 
 
 def convert_model(spark: SparkSession, source: str, target: str) -> Model:
-    """Copy a model in any known layout to ``target`` in the current one. The source is only read."""
+    """Copy a model in any known layout to ``target`` in the current one. The source stays."""
     return save_and_reload(spark, load_model(spark, source), target)
 
 

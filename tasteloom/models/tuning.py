@@ -76,5 +76,5 @@ class GridSearch:
 
 
 def tuning_trials(spark: SparkSession, model: Model) -> DataFrame:
-    """One row per setting that was tried for a model, which may have been saved and loaded since."""
+    """One row per setting that was tried for a model, even if it has been reloaded since."""
     return small_table(spark, model.notes.get("trials", []), _TRIALS)

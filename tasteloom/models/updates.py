@@ -67,8 +67,8 @@ def continue_training(
         model = load_factor_model(spark, progress)
     by_user, by_item = both_sides(ratings)
     for iteration in range(done + 1, iterations + 1):
-        stepped = als_iteration(model, by_user, by_item, reg_param).noting(iterations_done=iteration)
-        model = save_and_reload(spark, stepped, progress)
+        stepped = als_iteration(model, by_user, by_item, reg_param)
+        model = save_and_reload(spark, stepped.noting(iterations_done=iteration), progress)
     return save_and_reload(spark, model, model_path(base_path))
 
 

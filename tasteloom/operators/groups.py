@@ -87,7 +87,8 @@ def apply_to_tiles(
     """Call the kernel once per tile, with the rows of both sides that have the tile's ``keys``."""
     # Fresh column identities let both sides stem from one DataFrame.
     left, right = (
-        side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right)
+        side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys)
+        for side in (left, right)
     )
     return left.cogroup(right).applyInArrow(kernel, schema)
 

@@ -91,7 +91,7 @@ class MatrixRows:
 
 
 def both_sides(ratings: DataFrame) -> list[MatrixRows]:
-    """The ratings by user and by item, each laid out once for a job that alternates between them."""
+    """The ratings by user and by item, each laid out once for a job that takes them in turns."""
     by_side = partial(MatrixRows, ratings, reused=True)
     return list(map_concurrently(ratings.sparkSession, by_side, ("user_id", "item_id")))
 

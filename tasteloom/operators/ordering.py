@@ -36,7 +36,8 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def with_running_sum(rows: DataFrame, order: Order, count: str, name: str) -> DataFrame:
     """Add the sum of the integer column ``count`` up to and including each row in ``order``."""
     ranges = _with_offsets(_sorted_ranges(rows, order), F.col(count))
-    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("_range").orderBy("_place")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranges.select(*rows.columns, (F.col("_offset") + F.sum(count).over(so_far)).alias(name))
 
 

@@ -127,7 +127,8 @@ class CellIndex:
                     }
                 )
 
-        return rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell int, radius double, length double")
+        schema = f"{rows.schema.toDDL()}, cell int, radius double, length double"
+        return rows.mapInArrow(place, schema)
 
     def _visit(
         self, queries: VectorTable, rows: DataFrame, choose: ChooseCells, barred: DataFrame | None
@@ -156,7 +157,8 @@ class CellIndex:
 
         sizes = self._map.value.sizes
         n_visits = sum(count * self._pieces(sizes[cell]) for cell, count in crowds)
-        n_tasks = self._limits.tasks_for(n_visits + self._candidates.max_rows, _ROWS_PER_TILE_VECTOR)
+        n_vectors = n_visits + self._candidates.max_rows
+        n_tasks = self._limits.tasks_for(n_vectors, _ROWS_PER_TILE_VECTOR)
         schema = match_schema(queries, self._candidates)
         return apply_to_tiles(visits, residents, tile, n_tasks, rank_tile, schema)
 
@@ -182,7 +184,7 @@ class CellIndex:
     def _calibrate(self, queries: VectorTable, recall: float) -> float:
         """The reach at which a sample of the queries finds the share ``recall`` of its matches.
 
-        Real floors are at most the true k-th scores used here, so the estimate errs on the safe side.
+        Real floors are at most the true k-th scores used here, so this errs on the safe side.
         """
         nonzero = queries.rows.where(F.exists("features", lambda value: value != 0))
         sample = VectorBlock(_sample(nonzero, _CALIBRATION_QUERIES))
@@ -198,7 +200,8 @@ class CellIndex:
         np.minimum.at(floors, query, as_array(found["score"]))
         mean, deviation = self._map.value.shapes.score_moments(sample.matrix)
         shortfall, deviation = floors[query] - mean[query, cell], deviation[query, cell]
-        needed = np.divide(shortfall, deviation, out=np.full(len(cell), np.inf), where=deviation > 0)
+        needed = np.full(len(cell), np.inf)
+        np.divide(shortfall, deviation, out=needed, where=deviation > 0)
         return float(np.quantile(needed, recall, method="higher")) + 1e-6
 
     def _pieces(self, n_vectors: int) -> int:

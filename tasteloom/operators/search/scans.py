@@ -22,7 +22,8 @@ _PAIRS_PER_ROW = 100
 
 
 def match_schema(queries: VectorTable, candidates: VectorTable) -> str:
-    return f"query_id {queries.id_type}, match_rank int, match_id {candidates.id_type}, score double"
+    query_type, match_type = queries.id_type, candidates.id_type
+    return f"query_id {query_type}, match_rank int, match_id {match_type}, score double"
 
 
 def no_matches(queries: VectorTable, candidates: VectorTable) -> DataFrame:

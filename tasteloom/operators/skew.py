@@ -44,7 +44,7 @@ class KeyProfile:
 
     @cached_property
     def hot(self) -> DataFrame | None:
-        """The keys with more rows than a task should get, and their number of ``shards``, if any."""
+        """The keys that have too many rows for a task, if any, with their number of ``shards``."""
         shards = [
             (*row.hot_key, math.ceil(row.n_rows / self._task_rows))
             for row in self._counts

@@ -76,7 +76,7 @@ def load_ratings(
 def quarantine_lines(inputs: Mapping[str, tuple[DataFrame, Parser]], path: str) -> DataFrame:
     """Write every malformed line of each domain's lines to a new table, and return it.
 
-    A row tells where to look: the ``source_file``, the ``line_no`` in it from 1, and the ``reason``.
+    A row holds the ``source_file``, the ``line_no`` in it from 1, and the ``reason``.
     """
     is_bad, file = F.col("reason").isNotNull(), ["domain", "source_file"]
     judged = [
@@ -106,7 +106,9 @@ def number_text_ids(ratings: DataFrame, path: str) -> DataFrame:
     the new folder ``path``.
     """
     dictionaries = map_concurrently(
-        ratings.sparkSession, lambda key: _written(build_dictionary(ratings, key), f"{path}/{key}"), PAIR
+        ratings.sparkSession,
+        lambda key: _written(build_dictionary(ratings, key), f"{path}/{key}"),
+        PAIR,
     )
     coded = ratings.withColumnsRenamed({"user_id": "user", "item_id": "item"})
     for side, dictionary in zip(("user", "item"), dictionaries):

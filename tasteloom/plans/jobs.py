@@ -23,6 +23,7 @@ from tasteloom.recommend.list_table import ListTable
 from tasteloom.recommend.lists import LIST_LENGTH, recommend_items
 from tasteloom.recommend.requests import answer_requests
 from tasteloom.session import small_table
+from tasteloom.sources import feeds
 from tasteloom.sources.lines import read_lines
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,8 @@ class Training:
 
     def predictions(self) -> DataFrame:
         """Every rating with its ``side`` of the split and its ``prediction``."""
-        train, test = (rows.withColumn("side", F.lit(side)) for side, rows in self.split._asdict().items())
+        train = self.split.train.withColumn("side", F.lit("train"))
+        test = self.split.test.withColumn("side", F.lit("test"))
         return self.algorithm.tester(self.model, train.union(test))
 
 
@@ -108,7 +110,7 @@ def run_recommend(
         return answer_requests(model, requests, k)
 
     flag, raw_id = requests
-    single = small_table(spark, [(0, flag, str(raw_id))], "request_id long, mode_flag string, raw_id string")
+    single = small_table(spark, [(0, flag, str(raw_id), None)], feeds.REQUESTS)
     answers = answer_requests(model, single, k)
     rows = sorted(answers.collect())
     if rows and rows[0].status != "ok":

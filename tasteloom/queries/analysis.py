@@ -31,7 +31,8 @@ MATRIX_PROFILES_SQL = f"""
            count(DISTINCT (user_id, item_id)) FILTER (rating > lowest) AS n_conflicts,
            n_pairs / (n_users * n_items) AS density,
            min(rating) AS min_rating, max(rating) AS max_rating, avg(rating) AS mean_rating,
-           stddev_pop(rating) AS sd_rating, max(of_user) AS max_per_user, max(of_item) AS max_per_item
+           stddev_pop(rating) AS sd_rating,
+           max(of_user) AS max_per_user, max(of_item) AS max_per_item
     FROM (SELECT *, count(*) OVER (PARTITION BY domain, user_id) AS of_user,
                  count(*) OVER (PARTITION BY domain, item_id) AS of_item,
                  min(rating) OVER (PARTITION BY domain, user_id, item_id) AS lowest

@@ -83,7 +83,8 @@ MONTHLY_COVERAGE_SQL = f"""
 def rmse_by_pair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error of an outside service: each rating against the last score shown for its pair."""
     tables = Tables(spark, sf_dir)
-    shown = latest_per_pair(usable(tables.shown_scores(), "score"), ["shown_at", "score_id"], "score")
+    showings = usable(tables.shown_scores(), "score")
+    shown = latest_per_pair(showings, ["shown_at", "score_id"], "score")
     return errors.error_by_pair(tables.ratings(), shown.withColumnRenamed("score", "prediction"))
 
 
@@ -214,7 +215,9 @@ def ranking_metrics_at_10(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 RANKING_METRICS_SQL = f"""
-    WITH seen AS (SELECT user_id, item_id FROM ({USABLE_RATINGS_SQL}) WHERE rated_at < {CUTOFF_SQL}),
+    WITH seen AS (
+        SELECT user_id, item_id FROM ({USABLE_RATINGS_SQL}) WHERE rated_at < {CUTOFF_SQL}),
+    lists AS ({top_lists_sql("user_id", "item_id", barred="FROM seen")}),
     relevant AS (
         SELECT user_id, item_id FROM ({USABLE_RATINGS_SQL})
         WHERE rated_at IS NOT NULL AND rating >= 4 EXCEPT FROM seen),
@@ -222,7 +225,7 @@ RANKING_METRICS_SQL = f"""
         SELECT user_id, count(*) AS n_relevant, count(rec_rank) AS n_hits,
                min(rec_rank) AS first_hit, sum(1 / log2(rec_rank + 1)) AS gain
         FROM relevant
-        LEFT JOIN ({top_lists_sql("user_id", "item_id", barred="FROM seen")}) USING (user_id, item_id)
+        LEFT JOIN lists USING (user_id, item_id)
         WHERE user_id IN (SELECT id FROM user_factors) GROUP BY user_id)
     SELECT user_id, n_relevant, n_hits, n_hits / 10 AS precision_at_10,
            n_hits / n_relevant AS recall_at_10, coalesce(1 / first_hit, 0) AS reciprocal_rank,

@@ -81,6 +81,7 @@ REQUEST_ANSWERS_SQL = f"""
                 WHEN has_vector THEN 'ok' ELSE 'unknown_id' END AS status,
            user_id, item_id, score
     FROM requests LEFT JOIN known USING (flag, id) LEFT JOIN lists USING (flag, id)
+    WHERE has_vector IS NULL OR score IS NOT NULL
 """
 
 
@@ -96,7 +97,8 @@ def recommend_for_cold_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 COLD_USER_LISTS_SQL = f"""
     WITH matrix AS ({CURRENT_RATINGS_SQL}),
     chart AS (
-        SELECT item_id, (sum(rating) + 10 * (SELECT avg(rating) FROM matrix)) / (count(*) + 10) AS score
+        SELECT item_id,
+               (sum(rating) + 10 * (SELECT avg(rating) FROM matrix)) / (count(*) + 10) AS score
         FROM matrix GROUP BY item_id),
     cold AS (SELECT user_id FROM rating_events WHERE user_id IS NOT NULL
              EXCEPT SELECT id FROM user_factors)
@@ -135,7 +137,8 @@ def similar_items_by_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
 SIMILAR_ITEMS_SQL = f"""
     SELECT item_id,
            CAST(row_number() OVER (
-               PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbor_id) AS INT) AS sim_rank,
+               PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbor_id
+           ) AS INT) AS sim_rank,
            neighbor_id, similarity
     FROM (SELECT a.id AS item_id, b.id AS neighbor_id,
                  {cosine_sql("a.features", "b.features")} AS similarity
@@ -186,7 +189,8 @@ _BOOK_NEIGHBORS_SQL = f"""
         SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS n_common,
                sum(a.rating * b.rating) / nullif(max(a.norm * b.norm), 0) AS similarity,
                CAST(row_number() OVER (
-                   PARTITION BY a.item_id ORDER BY round(similarity, 9) DESC, b.item_id) AS INT) AS sim_rank
+                   PARTITION BY a.item_id ORDER BY round(similarity, 9) DESC, b.item_id
+               ) AS INT) AS sim_rank
         FROM matrix a JOIN matrix b ON a.user_id = b.user_id AND a.item_id <> b.item_id
         GROUP BY a.item_id, b.item_id HAVING n_common >= 3 AND similarity > 0)
 """

@@ -113,7 +113,7 @@ def recommend_games_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def custom_domain_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run a domain's own parser, split, trainer and tester; the held-out reviews and their error."""
+    """Run a domain's own parser, split, trainer and tester; the held-out reviews' errors."""
     register_game_algorithms()
     training = _train(spark, sf_dir, "games-mean", "game_review_lines")
     tested = training.algorithm.tester(training.model, training.split.test)

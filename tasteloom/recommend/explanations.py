@@ -26,14 +26,16 @@ def explain_lists(lists: DataFrame, likes: DataFrame, items: VectorTable) -> Dat
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("item_id", "listed_vector")).alias("listed"))
     )
-    liked = directions.join_to(likes.toDF("user_id", "because_item_id"), "because_item_id", "vector")
+    reasons = likes.toDF("user_id", "because_item_id")
+    liked = directions.join_to(reasons, "because_item_id", "vector")
+    cosine = dot("vector", "listed_vector", items.rank)
     compared = (
         KeyProfile(likes, "user_id")
         .join(liked, listed)
         .select("user_id", "because_item_id", "vector", F.inline("listed"))
         .where(F.col("because_item_id") != F.col("item_id"))
-        .select(*PAIR, "because_item_id", dot("vector", "listed_vector", items.rank).alias("similarity"))
+        .select(*PAIR, "because_item_id", cosine.alias("similarity"))
     )
     order = [tie_key("similarity").desc(), "because_item_id"]
-    reasons = top_per_group(compared, PAIR, order, 1, "reason_rank")
-    return lists.join(reasons, PAIR, "left").select(*lists.columns, "because_item_id", "similarity")
+    closest = top_per_group(compared, PAIR, order, 1, "reason_rank")
+    return lists.join(closest, PAIR, "left").select(*lists.columns, "because_item_id", "similarity")

@@ -65,7 +65,7 @@ def item_neighbors(matrix: DataFrame, k: int = LIST_LENGTH, min_common: int = 3)
 def recommend_by_neighbors(
     matrix: DataFrame, neighbors: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each user's best unrated items, by the sum of rating times similarity over their own items."""
+    """Each user's best unrated items, by rating times similarity summed over their own items."""
     lists = neighbors.groupBy("item_id").agg(
         F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors")
     )
@@ -81,7 +81,8 @@ def recommend_by_neighbors(
         .agg(F.sum("vote").alias("score"), F.max("is_rated").alias("is_rated"))
         .where(~F.col("is_rated"))
     )
-    best = top_per_group(candidates, ["user_id"], [tie_key("score").desc(), "item_id"], k, "rec_rank")
+    order = [tie_key("score").desc(), "item_id"]
+    best = top_per_group(candidates, ["user_id"], order, k, "rec_rank")
     return best.select("user_id", "rec_rank", "item_id", "score")
 
 

@@ -41,7 +41,8 @@ def answer_requests(model: FactorModel, requests: DataFrame, k: int = LIST_LENGT
         .select("request_id", "mode", "id", status.alias("status"), F.inline_outer("matches"))
         .where((F.col("status") != "ok") | F.col("match_rank").isNotNull())
     )
-    asker, wants_items = F.when(F.col("status") == "ok", F.col("id")), F.col("mode") == ITEMS_FOR_USER
+    asker = F.when(F.col("status") == "ok", F.col("id"))
+    wants_items = F.col("mode") == ITEMS_FOR_USER
     return rows.select(
         "request_id",
         F.zeroifnull("match_rank").alias("rec_rank"),

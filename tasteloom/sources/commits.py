@@ -2,7 +2,7 @@
 
 Data goes to a new folder under ``<path>/data``, and counts only once a numbered entry under
 ``<path>/commits`` names it. A stopped writer therefore leaves nothing that a reader would see, and
-a running reader keeps its files. Nothing is overwritten or deleted. A path has one writer at a time.
+a running reader keeps its files. Nothing is overwritten or deleted. Writers must take turns.
 """
 
 from __future__ import annotations
@@ -84,4 +84,5 @@ class CommitLog:
     def stale_folders(self) -> list[str]:
         """Superseded and abandoned data, which a retention job may remove while no job runs."""
         current = set((self.latest() or {}).get("folders", ()))
-        return [self.location(name) for name in self._folder.names_in("data") if name not in current]
+        names = self._folder.names_in("data")
+        return [self.location(name) for name in names if name not in current]

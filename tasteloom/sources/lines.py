@@ -47,7 +47,7 @@ def stream_lines(spark: SparkSession, path: str, line_format: str = "text", **op
 
 
 def count_lines(spark: SparkSession, path: str) -> DataFrame:
-    """How often each distinct ``raw_line`` occurs in text files, to reconcile them with a source."""
+    """How often each distinct ``raw_line`` occurs in text files, to check a delivery of them."""
     return read_lines(spark, path).groupBy("raw_line").agg(F.count("*").alias("n_read"))
 
 

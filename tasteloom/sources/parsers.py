@@ -59,7 +59,11 @@ class JsonParser:
             F.col("_object")[name] for name in (self.user_field, self.item_field, self.rating_field)
         )
         parsed = self._with_object(lines).withColumns(
-            {"user_id": _json_text(user), "item_id": _json_text(item), "rating": _json_number(rating)}
+            {
+                "user_id": _json_text(user),
+                "item_id": _json_text(item),
+                "rating": _json_number(rating),
+            }
         )
         return _judged(lines, parsed, F.col("_object").isNull(), "bad_json")
 

@@ -33,7 +33,8 @@ class ScoreFeedback(TableJob):
         super().__init__(spark, base_path)
         self._within = within
         self.events = self.table("events", f"user_id bigint, item_id bigint, {_ANSWER_SCHEMA}")
-        self.matches = self.table("matches", f"{feeds.SHOWN_SCORES}, {_ANSWER_SCHEMA}", ["score_id"])
+        match_schema = f"{feeds.SHOWN_SCORES}, {_ANSWER_SCHEMA}"
+        self.matches = self.table("matches", match_schema, ["score_id"])
 
     def prepare(self, showings: DataFrame, events: DataFrame) -> DataFrame:
         showings = usable(showings, "score").select(*_SHOWING).dropna()

@@ -32,7 +32,9 @@ def _dated(events: DataFrame) -> DataFrame:
 class DailyError(TableJob):
     """Per UTC day of rating: the late events, those the model cannot score, and its error."""
 
-    def __init__(self, spark: SparkSession, base_path: str, model: Model, horizon: str | None = None):
+    def __init__(
+        self, spark: SparkSession, base_path: str, model: Model, horizon: str | None = None
+    ):
         super().__init__(spark, base_path, horizon)
         self._model = model
         self.days = self.table(
@@ -86,7 +88,8 @@ class TrendingItems(TableJob):
         self._days, self._k = days, k
         self.leaders = self.table(
             "leaders",
-            "period_start date, trend_rank int, item_id bigint, n_events bigint, mean_rating double",
+            "period_start date, trend_rank int, item_id bigint, "
+            "n_events bigint, mean_rating double",
             ["period_start", "trend_rank"],
         )
 

@@ -60,7 +60,8 @@ class Contest(NamedTuple):
 
 
 _CONTEST = (
-    "batch_id bigint, n_ratings bigint, serving_rmse double, challenger_rmse double, swapped boolean"
+    "batch_id bigint, n_ratings bigint, "
+    "serving_rmse double, challenger_rmse double, swapped boolean"
 )
 
 

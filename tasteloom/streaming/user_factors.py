@@ -34,7 +34,9 @@ class LiveUserFactors(TableJob):
         self._items = items
         self._solve = partial(solve_explicit, reg_param=reg_param)
         self.users = self.table(
-            "users", "id bigint, features array<double>, n_events bigint, terms array<double>", ["id"]
+            "users",
+            "id bigint, features array<double>, n_events bigint, terms array<double>",
+            ["id"],
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ def as_vectors(table: pd.DataFrame) -> Vectors:
 def packed(entries: pd.DataFrame, key: str) -> Vectors:
     """Vectors from one row per id and ``dim``."""
     assert not entries.duplicated([key, "dim"]).any()
-    return {name: rows["factor"].to_numpy() for name, rows in entries.sort_values("dim").groupby(key)}
+    return {name: own.to_numpy() for name, own in entries.sort_values("dim").groupby(key).factor}
 
 
-def assert_same_vectors(actual: Vectors, expected: Vectors) -> None:
+def assert_same_vectors(actual: Vectors, expected: Vectors, tolerance: float = 1e-8) -> None:
     assert actual.keys() == expected.keys()
     if expected:
-        np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), atol=1e-8)
+        in_same_order = [actual[key] for key in expected]
+        np.testing.assert_allclose(in_same_order, list(expected.values()), atol=tolerance)
 
 
 def rmse(errors) -> float:
@@ -35,7 +36,8 @@ def solve_side(ratings: pd.DataFrame, side: str, fixed: Vectors, reg_param: floa
     for key, rows in ratings[ratings[other].isin(fixed)].groupby(side):
         design = np.array([fixed[name] for name in rows[other]])
         penalty = reg_param * len(rows) * np.eye(design.shape[1])
-        solved[key] = np.linalg.solve(design.T @ design + penalty, design.T @ rows["rating"].to_numpy())
+        moments = design.T @ rows["rating"].to_numpy()
+        solved[key] = np.linalg.solve(design.T @ design + penalty, moments)
     return solved
 
 
@@ -58,7 +60,7 @@ def diverse_picks(user: np.ndarray, items: Vectors) -> list:
     pool = {item: score for _, _, item, score in top_matches({0: user}, items, 50)}
     picks, cosines = [], {item: [] for item in pool}
     while len(picks) < 10 and cosines:
-        gains = {item: round(pool[item] - 2 * max(own, default=0), 9) for item, own in cosines.items()}
+        gains = {item: round(pool[item] - 2 * max(cosines[item], default=0), 9) for item in cosines}
         picks.append(min(gains, key=lambda item: (-gains[item], item)))
         del cosines[picks[-1]]
         for item, own in cosines.items():

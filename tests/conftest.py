@@ -12,7 +12,7 @@ from tests.support import cluster_sized, data_folder, settings
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--scale", default="sf0.01", help="the tables' folder under TEST_DATA_DIR")
-    parser.addoption("--task-rows", type=int, help="run everything as if it were too large to broadcast")
+    parser.addoption("--task-rows", type=int, help="broadcast nothing, and split keys at this size")
 
 
 @pytest.fixture(scope="session")

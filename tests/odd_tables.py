@@ -151,18 +151,21 @@ def _factors(random: Random, ids: list[int], rank: int) -> pa.Table:
 def _delimited(random: Random, delimiter: str, prefix: str) -> list[str]:
     users, items = list(range(100)), list(range(60))
     rows = [
-        (_skewed(random, users), _skewed(random, items), random.randrange(-1, 6)) for _ in range(900)
+        (_skewed(random, users), _skewed(random, items), random.randrange(-1, 6))
+        for _ in range(900)
     ]
     return [prefix + delimiter.join(map(str, fields)) for fields in rows + _ODD_FIELDS * 2]
 
 
 def _reviews(random: Random) -> list[str]:
-    names = ["a", "A", "a ", "e\u0301", "\u00e9", "\uffee", "🎲", "null", *(f"n{n}" for n in range(20))]
+    names = ["a", "A", "a ", "e\u0301", "\u00e9", "\uffee", "🎲", "null"]
+    names += [f"n{n}" for n in range(20)]
     reviews = [
         {"reviewer": _skewed(random, names), "game": _skewed(random, names), "stars": n % 9 / 2 + 1}
         for n in range(300)
     ]
-    return [json.dumps(review, ensure_ascii=random.random() < 0.5) for review in reviews] + _ODD_REVIEWS
+    lines = [json.dumps(review, ensure_ascii=random.random() < 0.5) for review in reviews]
+    return lines + _ODD_REVIEWS
 
 
 def _lines(random: Random, texts: list[str]) -> pa.Table:

@@ -57,7 +57,8 @@ def test_warm_start(spark, any_folder):
 
 
 def test_streamed_user_factors(spark, any_folder):
-    items, events = vectors_of(any_folder, "item"), ratings_of(any_folder).drop_duplicates("event_id")
+    items = vectors_of(any_folder, "item")
+    events = ratings_of(any_folder).drop_duplicates("event_id")
     rows = frame(streaming.stream_user_factors(spark, any_folder))
     assert_same_vectors(packed(rows, "user_id"), solve_side(events, "user_id", items, 0.1))
     counts = events.user_id[events.item_id.isin(items)].value_counts()
@@ -76,13 +77,15 @@ def test_retraining_answers_every_request_once(spark, folder):
 
 def test_blend(spark, any_folder):
     both = f"SELECT *, rated_at < {CUTOFF_SQL} AS is_past FROM ({SCORED_RATINGS_SQL})"
-    rows = frame(run_sql(any_folder, f"{both} WHERE prior_prediction + epoch(rated_at) IS NOT NULL"))
+    rows = frame(run_sql(any_folder, f"{both} WHERE rated_at IS NOT NULL"))
+    rows = rows.dropna(subset="prior_prediction")
     rows, terms = rows.assign(one=1.0), ["one", "prediction", "prior_prediction"]
     fit, test = rows[rows.is_past], rows[~rows.is_past]
     weights = np.linalg.lstsq(fit[terms], fit.rating)[0]
     guesses = (test[terms] @ weights, test.prediction, test.prior_prediction)
     expected = (len(fit), len(test), *weights, *(rmse(guess - test.rating) for guess in guesses))
-    assert tuple(evaluation.blend_saved_models(spark, any_folder).first()) == pytest.approx(expected)
+    [blend] = evaluation.blend_saved_models(spark, any_folder).collect()
+    assert tuple(blend) == pytest.approx(expected)
 
 
 def test_diverse_lists(spark, any_folder):
@@ -122,11 +125,15 @@ def test_approximate_lists(spark, any_folder, query, owners, listed, recall):
 
 
 def test_implicit_lists_rival_the_most_popular_items(spark, folder):
-    chosen = "SELECT DISTINCT user_id, item_id FROM rating_events WHERE user_id + item_id IS NOT NULL"
+    chosen = """
+        SELECT DISTINCT user_id, item_id FROM rating_events
+        WHERE user_id IS NOT NULL AND item_id IS NOT NULL
+    """
     history = frame(run_sql(folder, f"{chosen} AND rated_at < {CUTOFF_SQL}"))
     later = frame(run_sql(folder, f"{chosen} AND rated_at >= {CUTOFF_SQL}"))
     lists = frame(recommendation.implicit_feedback_recommend(spark, folder))
-    assert lists.groupby("user_id").item_id.nunique().to_dict() == dict.fromkeys(history.user_id, 10)
+    lengths = lists.groupby("user_id").item_id.nunique()
+    assert lengths.to_dict() == dict.fromkeys(history.user_id, 10)
     assert set(lists.item_id) <= set(history.item_id)
     assert lists.merge(history).empty
 
@@ -185,7 +192,8 @@ def test_audience_sizes(spark, any_folder):
     found = frame(analysis.approx_audience_sizes(spark, any_folder)).set_index(cell).sort_index()
     assert found.n_rows.to_dict() == months.size().to_dict()
     to_date = months.is_new.sum().groupby("item_id").cumsum()
-    for estimate, true in ((found.month_users, months.user_id.nunique()), (found.users_to_date, to_date)):
+    in_month = months.user_id.nunique()
+    for estimate, true in ((found.month_users, in_month), (found.users_to_date, to_date)):
         assert (abs(estimate - true) <= np.maximum(0.05 * true, 2)).all()
 
 
@@ -197,7 +205,8 @@ def test_taste_clusters(spark, folder):
     points, labels = np.array(list(users.values())), rows.cluster_id.to_numpy()
     means = np.array([points[labels == label].mean(axis=0) for label in range(8)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    np.testing.assert_allclose(rows.sq_distance, distances[np.arange(len(points)), labels], atol=1e-9)
+    to_own_mean = distances[np.arange(len(points)), labels]
+    np.testing.assert_allclose(rows.sq_distance, to_own_mean, atol=1e-9)
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
     assert rows.sq_distance.sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
     assert len(np.unique(np.c_[points, labels], axis=0)) == len(np.unique(points, axis=0))

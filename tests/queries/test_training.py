@@ -21,7 +21,8 @@ def assert_share(marks: pd.Series, share: float, standard_errors: float = 5) ->
 
 
 def assert_same_lines(rows: pd.DataFrame, lines: pd.DataFrame) -> None:
-    actual, expected = (t[lines.columns].sort_values("line_id", ignore_index=True) for t in (rows, lines))
+    actual = rows[lines.columns].sort_values("line_id", ignore_index=True)
+    expected = lines.sort_values("line_id", ignore_index=True)
     pd.testing.assert_frame_equal(actual, expected)
 
 
@@ -141,7 +142,8 @@ def test_fitted_user_vectors_are_optimal(spark, folder):
         matrices.append(np.stack(ids.map(as_vectors(own))))
     users, items = matrices
     residuals = ratings.rating.to_numpy() - (users * items).sum(axis=1)
-    gradients = pd.DataFrame(residuals[:, None] * items - 0.05 * users).groupby(ratings.user_id).mean()
+    pulls = pd.DataFrame(residuals[:, None] * items - 0.05 * users)
+    gradients = pulls.groupby(ratings.user_id).mean()
     assert gradients.abs().max(axis=None) < 1e-3
     assert rmse(residuals) < 0.55 * ratings.rating.std(ddof=0)
 

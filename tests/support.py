@@ -108,7 +108,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             left, right = left.drop_null().to_pylist(), right.drop_null().to_pylist()
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=field.name)
         else:
-            differing = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
+            differing = [(a, b) for a, b in zip(left.to_pylist(), right.to_pylist()) if a != b]
             assert not differing, f"{field.name}: {len(differing)} differ, as in {differing[:3]}"
 
 
@@ -118,6 +118,9 @@ def _is_inexact(kind: pa.DataType) -> bool:
 
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    fields = [(f.name, pa.int64() if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    fields = [
+        (field.name, pa.int64() if pa.types.is_timestamp(field.type) else field.type)
+        for field in table.schema
+    ]
     exact_first = sorted(fields, key=lambda field: _is_inexact(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])

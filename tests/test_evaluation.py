@@ -13,6 +13,7 @@ from tasteloom.evaluation.breakdowns import item_errors
 from tasteloom.evaluation.testers import AsServed
 from tasteloom.functions.metrics import R2
 from tasteloom.models import fit_item_means
+from tasteloom.operators.ratings import PAIR
 from tasteloom.session import small_table
 from tests.support import factor_model, ratings_table, rows_of, toy_model
 
@@ -34,7 +35,7 @@ def test_pairing_by_position_shifts_after_a_missing_prediction(spark):
 
 def test_repeated_ratings_of_a_pair_are_each_scored_once(spark):
     ratings = ratings_table(spark, [(1, 1, 1.0), (1, 1, 1.0), (1, 1, 5.0), (2, 2, 3.0)])
-    guesses = ratings_table(spark, [(1, 1, 2.0), (3, 3, 1.0)]).withColumnRenamed("rating", "prediction")
+    guesses = ratings_table(spark, [(1, 1, 2.0), (3, 3, 1.0)]).toDF(*PAIR, "prediction")
     totals = errors.error_by_pair(ratings, guesses)
     assert tuple(totals.first()) == pytest.approx((4, 2, 3, 11.0, (11 / 3) ** 0.5))
 
@@ -48,7 +49,8 @@ def test_metrics_are_null_without_scored_rows(spark):
 
 
 def test_ratios_without_a_denominator_are_null(spark):
-    model, perfect = toy_model(spark), ratings_table(spark, [(1, 10, 4.0), (2, 20, 4.0), (9, 9, 1.0)])
+    model = toy_model(spark)
+    perfect = ratings_table(spark, [(1, 10, 4.0), (2, 20, 4.0), (9, 9, 1.0)])
     assert errors.evaluate(model, perfect, [R2]).first().metric_value is None
     assert [row.error_share for row in item_errors(model, perfect).collect()] == [None, None]
 

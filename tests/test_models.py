@@ -29,6 +29,9 @@ from tests.support import (
 
 PLANTED = [(user, item, planted_rating(user, item)) for user, item in product(range(30), range(24))]
 
+# Spark's ALS keeps its vectors as 32-bit floats.
+SINGLE_PRECISION = 1e-5
+
 
 def error_of(model, ratings) -> float:
     return model.predict(ratings).agg(RMSE.of()).first()[0]
@@ -106,14 +109,14 @@ def test_the_grid_winner_is_the_earliest_best_and_is_not_refitted(spark):
     assert -trials[1].validation_value == pytest.approx(error_of(model, validation), abs=1e-3)
     users, items = vectors_in(model)
     expected = solve_side(frame(fit_rows), "user_id", items, 0.02)
-    np.testing.assert_allclose([users[user] for user in expected], list(expected.values()), atol=1e-5)
+    assert_same_vectors(users, expected, SINGLE_PRECISION)
 
 
 def test_a_refitted_winner_has_seen_the_validation_rows(spark):
     ratings = ratings_table(spark, PLANTED)
     users, items = vectors_in(GridSearch(als_grid((3,), (3,), (0.02,)), refit=True)(ratings))
     expected = solve_side(frame(ratings), "user_id", items, 0.02)
-    np.testing.assert_allclose([users[user] for user in expected], list(expected.values()), atol=1e-5)
+    assert_same_vectors(users, expected, SINGLE_PRECISION)
 
 
 def test_tuning_needs_a_grid_and_something_to_judge_by(spark):

@@ -35,7 +35,7 @@ def largest_share(table) -> float:
 @pytest.fixture
 def half_copies(spark):
     """4,000 rows, of which half are exact copies with key 0."""
-    return spark.range(4000, numPartitions=16).select((F.col("id") * (F.col("id") % 2)).alias("key"))
+    return spark.range(4000, numPartitions=16).selectExpr("id * (id % 2) AS key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -90,7 +90,7 @@ def test_concordant_pairs(spark, either_way):
     random = Random(1)
     sizes = {"hot": 300, "warm": 90, "small": 7, "single": 1}
     points = [
-        (key, random.choice([0.0, -0.0, 1.0, random.random()]), float(random.randrange(n // 20 + 2)))
+        (key, random.choice([0.0, -0.0, 1.0, random.random()]), random.randrange(n // 20 + 2))
         for key, n in sizes.items()
         for _ in range(n)
     ]
@@ -103,7 +103,8 @@ def test_concordant_pairs(spark, either_way):
 
 def test_next_event_join(spark, either_way):
     random = Random(2)
-    shown = [(n, random.choice("aaab"), random.randrange(300)) for n in range(200)] + [(200, "c", 0)]
+    shown = [(n, random.choice("aaab"), random.randrange(300)) for n in range(200)]
+    shown.append((200, "c", 0))
     events = [(n, random.choice("aabd"), random.randrange(0, 300, 5)) for n in range(90)]
 
     def first_answer(key: str, start: int) -> int | None:
@@ -116,7 +117,8 @@ def test_next_event_join(spark, either_way):
         )
         for name, table in (("row", shown), ("event", events))
     )
-    joined = join_next_event(rows, stream, ["key"], "row_at", ["event_at", "event"], timedelta(0, 7))
+    within = timedelta(seconds=7)
+    joined = join_next_event(rows, stream, ["key"], "row_at", ["event_at", "event"], within)
     assert rows_of(joined["row", "event"]) == [(n, first_answer(key, at)) for n, key, at in shown]
 
 
@@ -131,7 +133,8 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, either_way):
 
 def test_splits_ignore_partitioning_and_id_width_but_not_the_seed(spark):
     rows = [(n % 50, n // 50, 1.0) for n in range(1000)] * 2
-    wide, narrow = ratings_table(spark, rows), ratings_table(spark, rows[::-1], "int").repartition(7)
+    wide = ratings_table(spark, rows)
+    narrow = ratings_table(spark, rows[::-1], "int").repartition(7)
     parts = list(map(rows_of, tuning_split(wide)))
     assert parts == list(map(rows_of, tuning_split(narrow)))
     assert sorted(row for part in parts for row in part) == sorted(rows)
@@ -140,7 +143,8 @@ def test_splits_ignore_partitioning_and_id_width_but_not_the_seed(spark):
 
 
 def test_leave_last_out_keeps_a_single_rating_for_training(spark, either_way):
-    rows = small_table(spark, [(5, "a"), (9, "a"), (7, "a"), (8, "b")], "line_id long, user_id string")
+    lines = [(5, "a"), (9, "a"), (7, "a"), (8, "b")]
+    rows = small_table(spark, lines, "line_id long, user_id string")
     train, test = leave_last_out(rows)
     assert (rows_of(train), rows_of(test)) == ([(5, "a"), (7, "a"), (8, "b")], [(9, "a")])
 

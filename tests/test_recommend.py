@@ -33,7 +33,8 @@ def test_diversity_passes_over_a_twin_of_an_earlier_pick(spark, either_way):
 
 
 def test_each_request_gets_a_list_or_the_first_reason_against_one(spark, either_way):
-    requests = [(1, " -I\t", "+01 "), (2, "-u", "20"), (3, "-x", "?"), (4, "-i", "1.0"), (5, "-u", "1")]
+    typed = [(" -I\t", "+01 "), ("-u", "20"), ("-x", "?"), ("-i", "1.0"), ("-u", "1")]
+    requests = [(number, *request) for number, request in enumerate(typed, 1)]
     answers = answer_requests(toy_model(spark), small_table(spark, requests * 2, REQUEST), k=1)
     assert rows_of(answers) == [
         (1, 1, "ok", 1, 10, 4.0),
@@ -79,7 +80,8 @@ def test_neighbors_count_every_user_and_split_hot_items(spark, either_way, min_c
 
 
 def test_a_refresh_ends_with_exactly_the_new_lists_however_often_it_runs(spark, tmp_path):
-    table, schema = ListTable(spark, str(tmp_path)), "user_id long, rec_rank int, item_id long, score double"
+    table = ListTable(spark, str(tmp_path))
+    schema = "user_id long, rec_rank int, item_id long, score double"
     old = [(1, 1, 10, 5.0), (1, 2, 20, 4.0), (2, 1, 10, 3.0)]
     new = [(1, 1, 10, 4.5), (1, 2, 30, 4.2), (1, 3, 20, 4.0)]
     table.refresh(small_table(spark, old, schema))

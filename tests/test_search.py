@@ -95,7 +95,8 @@ def test_equal_vectors_tie_wherever_they_lie_in_a_large_block():
     random = np.random.default_rng(3)
     candidates, twins = random.normal(size=(10_001, 33)), [0, 4095, 4096, 7777, 10_000]
     candidates[twins] = 5 + random.random(33)
-    found = Matcher(VectorBlock(as_batch(candidates)), Ranking(4)).match(as_batch(random.random((70, 33))))
+    matcher = Matcher(VectorBlock(as_batch(candidates)), Ranking(4))
+    found = matcher.match(as_batch(random.random((70, 33))))
     assert found["match_id"].to_pylist() == twins[:4] * 70
 
 

@@ -78,7 +78,8 @@ def test_a_model_of_the_older_spark_package_converts(spark, tmp_path):
 
 def test_a_model_of_the_newer_spark_package_loads(spark, tmp_path):
     ratings = ratings_table(spark, RATINGS)
-    fitted = ALS(rank=2, maxIter=2, userCol="user_id", itemCol="item_id").setNumBlocks(1).fit(ratings)
+    als = ALS(rank=2, maxIter=2, userCol="user_id", itemCol="item_id").setNumBlocks(1)
+    fitted = als.fit(ratings)
     fitted.save(f"{tmp_path}/model")
     ours = rows_of(load_model(spark, f"{tmp_path}/model").predict(ratings))
     assert ours == [pytest.approx(row, rel=1e-5) for row in rows_of(fitted.transform(ratings))]
@@ -112,7 +113,8 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     random, expected = Random(4), {}
     for batch_id in range(18):
         changes = [(key, batch_id, random.random() < 0.3) for key in random.sample(range(30), 4)]
-        table.write(small_table(spark, changes, "key int, value int, gone boolean"), batch_id, "gone")
+        batch = small_table(spark, changes, "key int, value int, gone boolean")
+        table.write(batch, batch_id, delete_if="gone")
         expected |= {key: None if gone else value for key, value, gone in changes}
     assert rows_of(table.read()) == sorted(row for row in expected.items() if row[1] is not None)
     assert len(table.log.latest()["folders"]) == 4

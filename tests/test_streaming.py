@@ -40,7 +40,7 @@ JOBS = {
 
 
 def stop_after_every_commit(monkeypatch: pytest.MonkeyPatch) -> list[str]:
-    """Make jobs die as soon as any table or model is committed, and start again. Lists the stops."""
+    """Make jobs die after each commit of a table or model, and start again. Lists the stops."""
     commit, run_available, stops = CommitLog.commit, StreamJob.run_available, []
 
     def commit_and_stop(*arguments, **details):
@@ -124,7 +124,8 @@ def test_a_better_challenger_is_swapped_in_once_despite_stops(
     stop_after_every_commit(monkeypatch)
     job = RetrainingServer(spark, str(tmp_path))
     answers = backfill(job, *planted_feeds, n_deliveries=2)
-    assert rows_of(answers.groupBy("request_id", "model_version").count()) == [(1, 1, 10), (2, 2, 10)]
+    lengths = answers.groupBy("request_id", "model_version").count()
+    assert rows_of(lengths) == [(1, 1, 10), (2, 2, 10)]
     contests = sorted(job.contests.read().collect())
     assert [(row.batch_id, row.swapped) for row in contests] == [(0, True), (1, True)]
     assert contests[-1].n_ratings == 360
