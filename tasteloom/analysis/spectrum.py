@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.operators.matrix_rows import MatrixRows, both_sides
+from tasteloom.operators.splits import DEFAULT_SEED
 from tasteloom.operators.vector_table import VectorTable, gram_matrix, map_vectors
 from tasteloom.session import materialize, small_table
 
@@ -37,19 +38,13 @@ def singular_values(matrix: DataFrame, count: int = 10, tolerance: float = 0.01)
     count = min(count, by_user.profile.n_keys, by_item.profile.n_keys)
     values = np.zeros(count)
     if deviation:
-        start = _random_block(matrix, by_item, count + _EXTRA_DIRECTIONS)
+        start = by_item.random_vectors(count + _EXTRA_DIRECTIONS, DEFAULT_SEED)
         found = _top_eigenvalues(by_user, by_item, start, count, tolerance)
         values[: len(found)] = np.sqrt(found)
     rows = [(rank, float(value), deviation * n_cells**0.5) for rank, value in enumerate(values, 1)]
     return small_table(spark, rows, "sv_rank int, singular_value double, matrix_norm double")
 
 
-def _random_block(matrix: DataFrame, by_item: MatrixRows, width: int) -> VectorTable:
-    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.xxhash64("id", n) / 2.0**63)
-    rows = matrix.select(F.col("item_id").alias("id")).distinct().withColumn("features", noise)
-    return VectorTable(rows, width, by_item.profile.n_keys, by_item.profile.key_bytes)
-
-
 def _top_eigenvalues(
     by_user: MatrixRows, by_item: MatrixRows, block: VectorTable, count: int, tolerance: float
 ) -> np.ndarray:

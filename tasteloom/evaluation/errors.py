@@ -69,7 +69,9 @@ def error_by_pair(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     )
     squared = F.sum(F.col("n") * (F.col("spread") + F.pow(F.col("mean") - F.col("prediction"), 2)))
     n_scored = F.sum(F.when(F.col("prediction").isNotNull(), F.col("n")))
-    return rated.join(predictions, PAIR, "full").agg(
+    repeated = F.raise_error(F.lit("A user-item pair has more than one prediction"))
+    only = F.when(F.count("*") == 1, F.max("prediction")).otherwise(repeated).alias("prediction")
+    return rated.join(predictions.groupBy(*PAIR).agg(only), PAIR, "full").agg(
         F.zeroifnull(F.sum("n")).alias("n_input"),
         F.count("prediction").alias("n_predictions"),
         F.zeroifnull(n_scored).alias("n_scored"),

@@ -90,6 +90,18 @@ class GroupBlock:
         return self.rows[column].take(self.starts)
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until each has at least ``n_rows`` rows, or none are left."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def group_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[GroupBlock]:
     """Cut batches that are sorted by ``keys`` anew, so that no group straddles two blocks."""
 

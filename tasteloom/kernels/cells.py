@@ -13,7 +13,10 @@ from tasteloom.kernels.top_k import Matcher, Ranking, keep_best, with_floors
 
 _SCORES_AT_ONCE = 2**18
 _CENTERING_STEPS = 6
-_HOME_CELLS = 2
+
+# A query starts in at least this many cells, with at least this many lists' worth of candidates.
+_MIN_HOME_CELLS = 2
+_HOME_LISTS = 4
 
 # Relative slack that keeps the bounds valid under floating-point rounding.
 _BOUND_MARGIN = 1e-7
@@ -103,12 +106,14 @@ class Itinerary:
     usable_ties: float
 
     def home(self, cells: CellMap, queries: pa.RecordBatch) -> np.ndarray:
-        """Marks each query's most promising cells, preferring those that can fill a list."""
+        """Marks each query's most promising cells: enough to fill its list several times over."""
         scores = as_matrix(queries["features"]) @ cells.shapes.centers.T
-        promise = np.where(cells.sizes > self.ranking.k, scores, -np.inf)
-        n_home = min(_HOME_CELLS, len(cells.sizes))
-        marks = np.zeros(promise.shape, dtype=bool)
-        np.put_along_axis(marks, np.argpartition(promise, -n_home)[:, -n_home:], True, axis=1)
+        order = np.argsort(np.where(cells.sizes > 0, -scores, np.inf))
+        sizes = cells.sizes[order]
+        is_needed = sizes.cumsum(axis=1) - sizes < _HOME_LISTS * self.ranking.k
+        is_needed[:, :_MIN_HOME_CELLS] = True
+        marks = np.empty_like(is_needed)
+        np.put_along_axis(marks, order, is_needed, axis=1)
         return marks
 
     def further(self, cells: CellMap, queries: pa.RecordBatch) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Connected pieces of the edges that one task holds."""
+"""Connected pieces of one block of edges."""
 
 from __future__ import annotations
 

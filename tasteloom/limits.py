@@ -1,4 +1,4 @@
-"""Size limits that decide between a job's ways of running. They never change its result."""
+"""Size limits that decide between a job's ways of running."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ TASK_ROWS = "spark.tasteloom.taskRows"
 # Below this many rows, starting another task costs more than it saves.
 _WORTHWHILE_ROWS = 20_000
 
+# More tasks per core than this, and than the session's shuffle partitions, only fragment a shuffle.
+_MAX_WAVES = 8
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -21,24 +24,28 @@ class Limits:
     broadcast_bytes: int
     task_rows: int
     cores: int
+    max_tasks: int
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
         """The session's limits. One that has turned Spark's broadcasts off gets none by default."""
         is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        cores = spark.sparkContext.defaultParallelism
         return cls(
             broadcast_bytes=int(spark.conf.get(BROADCAST_BYTES, str(0 if is_off else 64 * 2**20))),
             task_rows=int(spark.conf.get(TASK_ROWS, "500000")),
-            cores=spark.sparkContext.defaultParallelism,
+            cores=cores,
+            max_tasks=max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_WAVES * cores),
         )
 
     def can_broadcast(self, n_bytes: int) -> bool:
         return n_bytes <= self.broadcast_bytes
 
     def tasks_for(self, n_rows: int, row_cost: float = 1.0) -> int:
-        """Enough tasks to keep each within the row limit, and to use the cores if that pays.
+        """Enough tasks to use the cores if that pays, and to give each about ``task_rows`` rows.
 
-        ``row_cost`` is the work per row, relative to that of a plain aggregation.
+        ``row_cost`` is the work per row, relative to that of a plain aggregation. Beyond
+        ``max_tasks``, tasks get longer instead, so they must take their rows a block at a time.
         """
         worthwhile = min(self.cores, math.ceil(n_rows * row_cost / _WORTHWHILE_ROWS))
-        return max(1, worthwhile, math.ceil(n_rows / self.task_rows))
+        return max(1, worthwhile, min(self.max_tasks, math.ceil(n_rows / self.task_rows)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tasteloom.limits import Limits
 from tasteloom.models.als_input import AlsInput
 from tasteloom.models.factors import FactorModel
-from tasteloom.operators.matrix_rows import MatrixRows
+from tasteloom.operators.matrix_rows import MatrixRows, both_sides
 from tasteloom.operators.splits import DEFAULT_SEED
 from tasteloom.operators.vector_table import VectorTable
 from tasteloom.session import shared_folder, small_table
@@ -20,7 +20,10 @@ from tasteloom.session import shared_folder, small_table
 _WORK_PER_BLOCK = 2e7
 
 # Blocks hold ratings as packed arrays, so they can take this many times a task's usual rows.
-_BLOCK_PACKING = 40
+_BLOCK_PACKING = 100
+
+# Each task of Spark's ALS keeps a buffer per pair of blocks, which rules out many more than this.
+_MAX_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -39,30 +42,36 @@ class Als:
     seed: int = DEFAULT_SEED
     blocks: int | None = None
 
+    def __post_init__(self):
+        if self.rank < 1 or self.iterations < 1 or self.reg_param <= 0:
+            raise ValueError(f"The rank, iterations and penalty must all be positive in {self}")
+
     def __call__(self, ratings: DataFrame) -> FactorModel:
         return self.fit(AlsInput.of(ratings))
 
     def fit(self, prepared: AlsInput) -> FactorModel:
         """Fit prepared ratings. Users are solved last, so their vectors are exactly optimal.
 
-        The shards of a hot id are fitted as if they were separate ids. Each is a large random
-        share of its ratings, so they end up nearly equal, and the last iteration then solves
-        every id over all of its ratings.
+        Spark's ALS fits the shards of a hot id as if they were separate ids. Each is a large
+        random share of its ratings, so they end up nearly equal, and the last iteration then
+        solves every id over all of its ratings. If there are more ratings than Spark's ALS can
+        hold, all iterations are run in the way of that last one.
         """
-        user_factors, item_factors = self._fit_codes(prepared)
+        blocks = self.blocks or self._blocks_for(prepared)
+        if blocks > _MAX_BLOCKS:
+            return self._iterate_on_tables(prepared.ratings, None, self.iterations)
+        user_factors, item_factors = self._fit_codes(prepared, blocks)
         users = prepared.users.vectors(user_factors, self.rank)
         if prepared.has_split_ids:
-            items = self._solve_whole(prepared.ratings, "item_id", users)
-            return FactorModel(self._solve_whole(prepared.ratings, "user_id", items), items)
+            return self._iterate_on_tables(prepared.ratings, users, 1)
         return FactorModel(users, prepared.items.vectors(item_factors, self.rank))
 
-    def _fit_codes(self, prepared: AlsInput) -> tuple[DataFrame, DataFrame]:
+    def _fit_codes(self, prepared: AlsInput, blocks: int) -> tuple[DataFrame, DataFrame]:
         spark = prepared.coded.sparkSession
         if not prepared.n_ratings:
             return (small_table(spark, [], "id int, features array<float>"),) * 2
         # ALS cuts its own lineage only if the checkpoint folder has been set.
         shared_folder(spark)
-        blocks = self.blocks or self._blocks_for(prepared)
         fitted = ALS(
             userCol="user_id",
             itemCol="item_id",
@@ -84,8 +93,18 @@ class Als:
         worthwhile = min(limits.cores, math.ceil(work / _WORK_PER_BLOCK))
         return max(worthwhile, math.ceil(prepared.n_ratings / (_BLOCK_PACKING * limits.task_rows)))
 
-    def _solve_whole(self, ratings: DataFrame, side: str, fixed: VectorTable) -> VectorTable:
-        rows = MatrixRows(ratings, side)
+    def _iterate_on_tables(
+        self, ratings: DataFrame, users: VectorTable | None, iterations: int
+    ) -> FactorModel:
+        """Iterate by joins and sorts, which spill rather than hold ratings in memory."""
+        by_user, by_item = both_sides(ratings, reused=iterations > 1)
+        users = users or by_user.random_vectors(self.rank, self.seed)
+        for _ in range(iterations):
+            items = self._solve(by_item, users).materialized()
+            users = self._solve(by_user, items).materialized()
+        return FactorModel(users, items)
+
+    def _solve(self, rows: MatrixRows, fixed: VectorTable) -> VectorTable:
         if self.implicit_alpha is None:
-            return rows.solve(fixed, self.reg_param).materialized()
-        return rows.solve_implicit(fixed, self.reg_param, self.implicit_alpha).materialized()
+            return rows.solve(fixed, self.reg_param)
+        return rows.solve_implicit(fixed, self.reg_param, self.implicit_alpha)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.arrays import as_array
+from tasteloom.kernels.arrays import as_array, row_blocks
 from tasteloom.kernels.components import lowest_connected
 from tasteloom.limits import Limits
 from tasteloom.operators.skew import lookup_join
@@ -19,7 +17,7 @@ from tasteloom.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``source, target`` with a ``root`` that its component shares.
 
-    In every step, each task contracts the edges that it holds, and the pieces that share a node
+    In every step, each block of edges is contracted by itself, and the pieces that share a node
     become the next, smaller graph. Even a long chain shrinks by a constant factor, so the number
     of steps is logarithmic.
     """
@@ -27,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("source", "target").distinct())
     while n_edges := edges.count():
         pieces = materialize(_contract(edges, n_edges, step=len(levels)))
-        # A node is in at most one piece per task, so these groups are bounded.
+        # A node is in at most one piece per block, so these groups are bounded.
         roots = pieces.groupBy("node").agg(F.min("piece").alias("root"))
         links = pieces.join(roots, "node").where(F.col("piece") != F.col("root"))
         edges = materialize(links.select("piece", "root").distinct().toDF("source", "target"))
@@ -43,17 +41,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, n_edges: int, step: int) -> DataFrame:
     """Ranges keep a node's edges together, yet spread those of a hub over several tasks."""
     both_ways = edges.union(edges.select("target", "source"))
-    n_tasks = Limits.of(edges.sparkSession).tasks_for(2 * n_edges)
+    limits = Limits.of(edges.sparkSession)
     lots = {f"{end}_lot": F.xxhash64(end, F.lit(step)) for end in ("source", "target")}
-    ranged = both_ways.repartitionByRange(n_tasks, "source", "target").withColumns(lots)
-    return ranged.mapInArrow(_local_pieces, "node bigint, piece bigint")
+    return (
+        both_ways.repartitionByRange(limits.tasks_for(2 * n_edges), "source", "target")
+        .sortWithinPartitions("source")
+        .withColumns(lots)
+        .mapInArrow(
+            lambda batches: map(_local_pieces, row_blocks(batches, limits.task_rows)),
+            "node bigint, piece bigint",
+        )
+    )
 
 
-def _local_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_pieces(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Name each piece after the node with the lowest random lot, which neighbors tend to share."""
-    if not (held := list(batches)):
-        return
-    edges = pa.Table.from_batches(held)
     ends = np.r_[as_array(edges["source"]), as_array(edges["target"])]
     lots = np.r_[as_array(edges["source_lot"]), as_array(edges["target_lot"])]
     nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
@@ -61,4 +63,4 @@ def _local_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     sources, targets = np.split(np.argsort(by_lot)[numbers], 2)
     nodes = nodes[by_lot]
     pieces = nodes[lowest_connected(len(nodes), sources, targets)]
-    yield pa.record_batch({"node": nodes, "piece": pieces})
+    return pa.record_batch({"node": nodes, "piece": pieces})

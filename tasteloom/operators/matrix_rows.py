@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.functions.draws import random_vector
 from tasteloom.kernels.arrays import GroupBlock, as_lists
 from tasteloom.kernels.least_squares import equation_terms, solve_explicit, solve_implicit
 from tasteloom.limits import Limits
@@ -42,7 +43,7 @@ class MatrixRows:
         rows = ratings.select(
             F.col(side).alias("id"), F.col(_OTHER_SIDE[side]).alias("other_id"), "rating"
         )
-        self._id_type = type_of(rows, "id")
+        self._ids = rows.select("id")
         self.profile = KeyProfile(rows, "id")
         n_tasks = Limits.of(rows.sparkSession).tasks_for(self.profile.n_rows)
         if self.profile.hot is None:
@@ -52,6 +53,11 @@ class MatrixRows:
             self._ordinary = Groups(salted.where(F.col("shard") == 0), ["id"], n_tasks, reused)
             self._hot = Groups(salted.where(F.col("shard") > 0), ["id", "shard"], n_tasks, reused)
 
+    def random_vectors(self, rank: int, seed: int) -> VectorTable:
+        """A vector for each id, to start an iteration from."""
+        features = random_vector(f"start:{seed}", "id", rank)
+        return self._table(self._ids.distinct().withColumn("features", features), rank)
+
     def solve(self, fixed: VectorTable, reg_param: float) -> VectorTable:
         """Each id's best vector against the ``fixed`` other side: half a step of ALS."""
         solve = partial(solve_explicit, reg_param=reg_param)
@@ -77,7 +83,7 @@ class MatrixRows:
                 features = as_lists(then(summarize(block, matrix)))
                 return pa.record_batch({"id": block.heads("id"), "features": features})
 
-            schema = f"id {self._id_type}, features array<double>"
+            schema = f"id {type_of(self._ids, 'id')}, features array<double>"
             return groups.apply_with_vectors(vectors, "other_id", kernel, schema)
 
         ordinary = summed(self._ordinary, finish)
@@ -90,9 +96,9 @@ class MatrixRows:
         return VectorTable(rows, rank, self.profile.n_keys, self.profile.key_bytes)
 
 
-def both_sides(ratings: DataFrame) -> list[MatrixRows]:
-    """The ratings by user and by item, each laid out once for a job that takes them in turns."""
-    by_side = partial(MatrixRows, ratings, reused=True)
+def both_sides(ratings: DataFrame, reused: bool = True) -> list[MatrixRows]:
+    """The ratings by user and by item, for a job that takes them in turns."""
+    by_side = partial(MatrixRows, ratings, reused=reused)
     return list(map_concurrently(ratings.sparkSession, by_side, ("user_id", "item_id")))
 
 

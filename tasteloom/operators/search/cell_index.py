@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.functions.draws import uniform_draw
 from tasteloom.kernels.arrays import VectorBlock, as_array, as_matrix
 from tasteloom.kernels.cells import (
     CellMap,
@@ -69,10 +70,9 @@ class CellIndex:
         if not keep_all_copies:
             rows = _first_copies(rows, self._usable_ties)
         n_cells = min(_MAX_CELLS, math.isqrt(candidates.max_rows))
-        sample = as_matrix(_sample(rows, n_cells * _SAMPLE_PER_CELL)["features"])
-        if not len(sample):
-            sample = np.zeros((1, candidates.rank))
-        shapes = CellShapes.learn(sample, n_cells)
+        sample = _sample(rows, candidates.max_rows, n_cells * _SAMPLE_PER_CELL)
+        points = as_matrix(sample["features"]) if len(sample) else np.zeros((1, candidates.rank))
+        shapes = CellShapes.learn(points, n_cells)
 
         placed = materialize(self._place(rows, shapes))
         self._candidates = candidates.with_rows(placed)
@@ -187,7 +187,7 @@ class CellIndex:
         Real floors are at most the true k-th scores used here, so this errs on the safe side.
         """
         nonzero = queries.rows.where(F.exists("features", lambda value: value != 0))
-        sample = VectorBlock(_sample(nonzero, _CALIBRATION_QUERIES))
+        sample = VectorBlock(_sample(nonzero, nonzero.count(), _CALIBRATION_QUERIES))
         shared = Shared(self._spark, sample)
         exact = scan_for_block(shared, queries, self._candidates, self._ranking)
         homes = self._placed.select(F.col("id").alias("match_id"), "cell")
@@ -209,14 +209,16 @@ class CellIndex:
 
 
 def _first_copies(rows: DataFrame, n_copies: int) -> DataFrame:
-    """The lowest ids of each distinct vector. Spark sorts text much faster than arrays."""
-    keyed = rows.withColumn("text", F.col("features").cast("string"))
-    return top_per_group(keyed, ["text"], ["id"], n_copies, "copy").select(*rows.columns)
+    """The lowest ids of each distinct vector, known by a 128-bit digest, which sorts quickly."""
+    digest = {"high": F.xxhash64("features"), "low": F.xxhash64(F.lit(1), "features")}
+    firsts = top_per_group(rows.withColumns(digest), list(digest), ["id"], n_copies, "copy")
+    return firsts.select(*rows.columns)
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
+def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
     """A repeatable random sample, in random order. It shapes the index; every row is searched."""
-    return rows.orderBy(F.xxhash64("id")).limit(size).toArrow()
+    draw = uniform_draw("sample", "id")
+    return rows.where(draw * n_rows < 2 * size).orderBy(draw).limit(size).toArrow()
 
 
 def _measure_cells(placed: DataFrame, shapes: CellShapes) -> CellMap:

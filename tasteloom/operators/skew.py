@@ -99,7 +99,11 @@ class KeyProfile:
         """Add the number of ``shards`` of each row's key; null for an ordinary key."""
         if self.hot is None:
             return rows.withColumn("shards", F.lit(None).cast("int"))
-        return rows.join(F.broadcast(self.hot), self.keys, "left")
+        # Null can be a hot key too, in the rows that an outer join keeps.
+        names = {key: f"_hot_{key}" for key in self.keys}
+        is_same = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+        hot = F.broadcast(self.hot.withColumnsRenamed(names))
+        return rows.join(hot, is_same, "left").drop(*names.values())
 
 
 def scatter(columns: Sequence[str], n_shards: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tasteloom.functions.draws import uniform_draw
 from tasteloom.functions.times import utc_midnight
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import lookup_join
@@ -83,5 +84,4 @@ def _draw(ratings: DataFrame, seed: int, purpose: str) -> Column:
         F.col(key).cast("long") if isinstance(ratings.schema[key].dataType, IntegralType) else key
         for key in PAIR
     ]
-    bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *ids)
-    return F.shiftrightunsigned(bits, 11) / float(2**53)
+    return uniform_draw(f"{purpose}:{seed}", *ids)

@@ -36,5 +36,6 @@ def recommend_diverse_items(
         return picked.select(["user_id", "item_id", "score"]).add_column(1, "rec_rank", ranks)
 
     n_tasks = Limits.of(candidates.sparkSession).tasks_for(model.users.max_rows * pool)
-    groups = Groups(candidates.drop("rec_rank"), ["user_id"], n_tasks)
+    # Joining a large catalog reads the candidates twice, and they are costly to find.
+    groups = Groups(candidates, ["user_id"], n_tasks, reused=not model.items.is_small)
     return groups.apply_with_vectors(model.items, "item_id", rerank, candidates.schema.toDDL())

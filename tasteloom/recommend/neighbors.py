@@ -46,7 +46,7 @@ def item_neighbors(matrix: DataFrame, k: int = LIST_LENGTH, min_common: int = 3)
         tiled,
         mirrored,
         ["block", "partner"],
-        n_blocks**2,
+        min(n_blocks**2, Limits.of(matrix.sparkSession).max_tasks),
         compare,
         f"item_id {id_type}, neighbor_id {id_type}, dot double, n_common bigint, "
         "aside_dot double, aside_common bigint, scale double",

@@ -25,7 +25,7 @@ def answer_requests(model: FactorModel, requests: DataFrame, k: int = LIST_LENGT
     rank 0 and the status bad_mode, bad_id or unknown_id. However many requests ask about an id,
     its list is computed once.
     """
-    parsed = _parse(requests, model.users.id_type)
+    parsed = materialize(_parse(requests, model.users.id_type))
     is_valid = F.col("mode").isNotNull() & F.col("id").isNotNull()
     lists, n_bytes = _lists_for(model, parsed.where(is_valid).select("mode", "id").distinct(), k)
     answered = lookup_join(parsed.where(is_valid), lists, ["mode", "id"], "left", n_bytes)

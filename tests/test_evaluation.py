@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tasteloom import Metric, load_model
@@ -38,6 +39,8 @@ def test_repeated_ratings_of_a_pair_are_each_scored_once(spark):
     guesses = ratings_table(spark, [(1, 1, 2.0), (3, 3, 1.0)]).toDF(*PAIR, "prediction")
     totals = errors.error_by_pair(ratings, guesses)
     assert tuple(totals.first()) == pytest.approx((4, 2, 3, 11.0, (11 / 3) ** 0.5))
+    with pytest.raises(SparkRuntimeException, match="more than one prediction"):
+        errors.error_by_pair(ratings, guesses.union(guesses)).collect()
 
 
 def test_metrics_are_null_without_scored_rows(spark):

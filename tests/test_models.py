@@ -60,6 +60,20 @@ def test_als_reaches_the_closed_form_optimum_with_any_ids(spark, id_type, rename
     assert error_of(model, ratings) == pytest.approx(3**0.5 / 4, abs=1e-4)
 
 
+def test_ratings_beyond_sparks_als_reach_the_same_optimum_on_tables(spark):
+    ratings = ratings_table(spark, [row for row in PLANTED if max(row[:2]) < 6])
+    model = Als(rank=3, iterations=12, reg_param=0.25, blocks=10**6)(ratings)
+    assert error_of(model, ratings) == pytest.approx(3**0.5 / 4, abs=0.01)
+
+
+def test_a_model_outlives_the_loss_of_everything_cached(spark):
+    model = Als(rank=3, iterations=12)(ratings_table(spark, PLANTED))
+    before = rows_of(model.vectors())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(model.vectors()) == before
+
+
 def test_hot_ids_are_split_for_the_fit_and_whole_in_the_model(spark):
     random = Random(1)
     pairs = [(random.randrange(200), random.randrange(60)) for _ in range(3000)]

@@ -53,6 +53,14 @@ def test_a_large_lookup_table_is_shuffled_and_the_hot_key_spread(spark, half_cop
         assert largest_share(joined) < 0.25 < largest_share(half_copies.join(table, "key"))
 
 
+def test_rows_without_a_key_are_spread_too(spark, half_copies):
+    rows = half_copies.select(F.nullif("key", F.lit(0)).alias("key"))
+    with settings(spark, cluster_sized(task_rows=50)):
+        joined = lookup_join(rows, spark.range(9).selectExpr("id AS key", "id"), "key", "left")
+        assert joined.count() == 4000
+        assert largest_share(joined) < 0.25
+
+
 def test_key_profile_counts_rows_keys_and_shards(spark, half_copies):
     with settings(spark, cluster_sized(task_rows=300)):
         profile = KeyProfile(half_copies, "key")
