@@ -109,10 +109,11 @@ class KeyProfile:
 def scatter(columns: Sequence[str], n_shards: Column) -> Column:
     """A shard, from 0, for each row.
 
-    The input partition is hashed in so that exact copies spread too. The order of rows is not,
-    so a task that is run again sends every row to the same shard as before.
+    Each input partition shifts the hash by one, so that exact copies take the shards in turn.
+    The order of rows plays no part, so a task that is run again sends every row where it did.
     """
-    return F.pmod(F.xxhash64(*columns, F.spark_partition_id()), n_shards).cast("int")
+    content = F.shiftright(F.xxhash64(*columns), 1)
+    return F.pmod(content + F.spark_partition_id(), n_shards).cast("int")
 
 
 def lookup_join(

@@ -26,6 +26,9 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     defaults = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Iterative and streaming jobs build the same plans over and over.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

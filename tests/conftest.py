@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tasteloom import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import cluster_sized, data_folder, settings
+from tests.support import ODD_TABLE_SETTINGS, cluster_sized, data_folder, settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -23,6 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config)
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny jobs end before the optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -53,7 +57,7 @@ def any_folder(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[
     if request.param == "standard":
         yield request.getfixturevalue("folder")
     else:
-        with settings(spark, cluster_sized(task_rows=60)):
+        with settings(spark, ODD_TABLE_SETTINGS):
             yield request.getfixturevalue("odd_folder")
 
 

@@ -15,7 +15,7 @@ from tasteloom.queries.sql_parts import (
 )
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, packed, rmse, solve_side
-from tests.support import frame, run_sql
+from tests.support import frame, run_sql, runs
 
 PAIR = ["user_id", "item_id"]
 
@@ -28,45 +28,50 @@ def ratings_of(folder: str) -> pd.DataFrame:
     return frame(run_sql(folder, USABLE_RATINGS_SQL))
 
 
-def test_folded_in_users(spark, any_folder):
+@runs(updating.fold_in_new_users)
+def test_folded_in_users(result, any_folder):
     ratings = ratings_of(any_folder)
     newcomers = ratings[~ratings.user_id.isin(vectors_of(any_folder, "user"))]
     expected = solve_side(newcomers, "user_id", vectors_of(any_folder, "item"), 0.1)
-    rows = frame(updating.fold_in_new_users(spark, any_folder))
+    rows = frame(result)
     assert_same_vectors(packed(rows, "user_id"), expected)
 
 
-def test_refreshed_items(spark, any_folder):
+@runs(updating.refresh_item_factors)
+def test_refreshed_items(result, any_folder):
     old = vectors_of(any_folder, "item")
     solved = solve_side(ratings_of(any_folder), "item_id", vectors_of(any_folder, "user"), 0.1)
-    rows = frame(updating.refresh_item_factors(spark, any_folder))
+    rows = frame(result)
     assert_same_vectors(packed(rows, "item_id"), old | solved)
     changed = {item: "updated" if item in old else "new" for item in solved}
     assert dict(zip(rows.item_id, rows.status)) == dict.fromkeys(old, "kept") | changed
 
 
-def test_warm_start(spark, any_folder):
+@runs(updating.als_warm_start)
+def test_warm_start(result, any_folder):
     ratings = ratings_of(any_folder)
     users, items = vectors_of(any_folder, "user"), vectors_of(any_folder, "item")
     for _ in range(5):
         items |= solve_side(ratings, "item_id", users, 0.1)
         users |= solve_side(ratings, "user_id", items, 0.1)
-    rows = frame(updating.als_warm_start(spark, any_folder))
+    rows = frame(result)
     assert_same_vectors(packed(rows[rows.side == "user"], "id"), users)
     assert_same_vectors(packed(rows[rows.side == "item"], "id"), items)
 
 
-def test_streamed_user_factors(spark, any_folder):
+@runs(streaming.stream_user_factors)
+def test_streamed_user_factors(result, any_folder):
     items = vectors_of(any_folder, "item")
     events = ratings_of(any_folder).drop_duplicates("event_id")
-    rows = frame(streaming.stream_user_factors(spark, any_folder))
+    rows = frame(result)
     assert_same_vectors(packed(rows, "user_id"), solve_side(events, "user_id", items, 0.1))
     counts = events.user_id[events.item_id.isin(items)].value_counts()
     assert dict(zip(rows.user_id, rows.n_events)) == counts.to_dict()
 
 
-def test_retraining_answers_every_request_once(spark, folder):
-    answers = frame(streaming.stream_retrain_and_swap(spark, folder))
+@runs(streaming.stream_retrain_and_swap)
+def test_retraining_answers_every_request_once(result, folder):
+    answers = frame(result)
     from_first_model = frame(run_sql(folder, recommendation.REQUEST_ANSWERS_SQL))
     assert set(answers.request_id) == set(from_first_model.request_id)
     assert not answers.duplicated(["request_id", "rec_rank"]).any()
@@ -75,7 +80,8 @@ def test_retraining_answers_every_request_once(spark, folder):
     assert answerable <= set(answers.request_id[answers.rec_rank == 10])
 
 
-def test_blend(spark, any_folder):
+@runs(evaluation.blend_saved_models)
+def test_blend(result, any_folder):
     both = f"SELECT *, rated_at < {CUTOFF_SQL} AS is_past FROM ({SCORED_RATINGS_SQL})"
     rows = frame(run_sql(any_folder, f"{both} WHERE rated_at IS NOT NULL"))
     rows = rows.dropna(subset="prior_prediction")
@@ -84,13 +90,14 @@ def test_blend(spark, any_folder):
     weights = np.linalg.lstsq(fit[terms], fit.rating)[0]
     guesses = (test[terms] @ weights, test.prediction, test.prior_prediction)
     expected = (len(fit), len(test), *weights, *(rmse(guess - test.rating) for guess in guesses))
-    [blend] = evaluation.blend_saved_models(spark, any_folder).collect()
-    assert tuple(blend) == pytest.approx(expected)
+    [blend] = result.to_pylist()
+    assert tuple(blend.values()) == pytest.approx(expected)
 
 
-def test_diverse_lists(spark, any_folder):
+@runs(recommendation.diversify_recommendations)
+def test_diverse_lists(result, any_folder):
     users, items = vectors_of(any_folder, "user"), vectors_of(any_folder, "item")
-    lists = frame(recommendation.diversify_recommendations(spark, any_folder))
+    lists = frame(result)
     assert set(lists.user_id) == set(users)
     for user, own in lists.sort_values("rec_rank").groupby("user_id"):
         assert list(own.rec_rank) == list(range(1, 11))
@@ -106,7 +113,7 @@ def test_diverse_lists(spark, any_folder):
         (recommendation.approx_similar_users, "user", "user", 0.8),
     ],
 )
-def test_approximate_lists(spark, any_folder, query, owners, listed, recall):
+def test_approximate_lists(result, any_folder, query, owners, listed, recall):
     queries, candidates = vectors_of(any_folder, owners), vectors_of(any_folder, listed)
     if owners == listed:
         queries = candidates = {k: v / np.linalg.norm(v) for k, v in queries.items() if v.any()}
@@ -114,7 +121,7 @@ def test_approximate_lists(spark, any_folder, query, owners, listed, recall):
     if owners == listed:
         np.fill_diagonal(scores, -np.inf)
 
-    rows = frame(query(spark, any_folder)).set_axis(["owner", "place", "match", "score"], axis=1)
+    rows = frame(result).set_axis(["owner", "place", "match", "score"], axis=1)
     rows = rows.sort_values(["owner", "score", "match"], ascending=[True, False, True])
     assert list(rows.place) == list(range(1, 11)) * len(queries)
     assert not rows.duplicated(["owner", "match"]).any()
@@ -124,14 +131,15 @@ def test_approximate_lists(spark, any_folder, query, owners, listed, recall):
     assert np.mean(true_scores >= np.sort(scores)[row, -10] - 1e-12) >= recall
 
 
-def test_implicit_lists_rival_the_most_popular_items(spark, folder):
+@runs(recommendation.implicit_feedback_recommend)
+def test_implicit_lists_rival_the_most_popular_items(result, folder):
     chosen = """
         SELECT DISTINCT user_id, item_id FROM rating_events
         WHERE user_id IS NOT NULL AND item_id IS NOT NULL
     """
     history = frame(run_sql(folder, f"{chosen} AND rated_at < {CUTOFF_SQL}"))
     later = frame(run_sql(folder, f"{chosen} AND rated_at >= {CUTOFF_SQL}"))
-    lists = frame(recommendation.implicit_feedback_recommend(spark, folder))
+    lists = frame(result)
     lengths = lists.groupby("user_id").item_id.nunique()
     assert lengths.to_dict() == dict.fromkeys(history.user_id, 10)
     assert set(lists.item_id) <= set(history.item_id)
@@ -151,7 +159,8 @@ def test_implicit_lists_rival_the_most_popular_items(spark, folder):
         assert len(lists.merge(later)) >= needed * len(popular.merge(later))
 
 
-def test_components(spark, any_folder):
+@runs(analysis.rating_graph_components)
+def test_components(result, any_folder):
     links = frame(run_sql(any_folder, parsed_ratings_sql("restaurants")))
     edges = [(("user", user), ("item", item)) for user, item in zip(links.user_id, links.item_id)]
     expected = []
@@ -159,22 +168,24 @@ def test_components(spark, any_folder):
         users = [key for side, key in members if side == "user"]
         figures = (min(users), len(users), len(members) - len(users))
         expected += [(*member, *figures) for member in members]
-    assert sorted(analysis.rating_graph_components(spark, any_folder).collect()) == sorted(expected)
+    assert sorted(frame(result).itertuples(index=False)) == sorted(expected)
 
 
-def test_spectrum(spark, any_folder):
+@runs(analysis.rating_spectrum)
+def test_spectrum(result, any_folder):
     lines = frame(run_sql(any_folder, parsed_ratings_sql("books"))).sort_values("line_id")
     cells = lines.groupby(PAIR).rating.last()
     matrix = (cells - cells.mean()).unstack(fill_value=0.0).to_numpy()
-    found = frame(analysis.rating_spectrum(spark, any_folder))
+    found = frame(result)
     assert list(found.sv_rank) == list(range(1, 11))
     np.testing.assert_allclose(found.singular_value, np.linalg.svdvals(matrix)[:10], rtol=0.01)
     np.testing.assert_allclose(found.matrix_norm, np.linalg.norm(matrix))
 
 
-def test_error_quantiles(spark, any_folder):
+@runs(evaluation.approx_error_quantiles)
+def test_error_quantiles(result, any_folder):
     scored = frame(run_sql(any_folder, SCORED_RATINGS_SQL))
-    found = frame(evaluation.approx_error_quantiles(spark, any_folder)).sort_values("pct")
+    found = frame(result).sort_values("pct")
     assert set(found.month_start) == set(scored.month_start)
     for month, own in found.groupby("month_start"):
         errors = scored.error[scored.month_start == month].abs()
@@ -186,10 +197,11 @@ def test_error_quantiles(spark, any_folder):
             assert 100 * (errors < row.abs_error).mean() <= row.pct + 0.5
 
 
-def test_audience_sizes(spark, any_folder):
+@runs(analysis.approx_audience_sizes)
+def test_audience_sizes(result, any_folder):
     ratings, cell = ratings_of(any_folder).sort_values("month_start"), ["item_id", "month_start"]
     months = ratings.assign(is_new=~ratings.duplicated(PAIR)).groupby(cell)
-    found = frame(analysis.approx_audience_sizes(spark, any_folder)).set_index(cell).sort_index()
+    found = frame(result).set_index(cell).sort_index()
     assert found.n_rows.to_dict() == months.size().to_dict()
     to_date = months.is_new.sum().groupby("item_id").cumsum()
     in_month = months.user_id.nunique()
@@ -197,8 +209,9 @@ def test_audience_sizes(spark, any_folder):
         assert (abs(estimate - true) <= np.maximum(0.05 * true, 2)).all()
 
 
-def test_taste_clusters(spark, folder):
-    rows = frame(analysis.user_taste_clusters(spark, folder)).sort_values("user_id")
+@runs(analysis.user_taste_clusters)
+def test_taste_clusters(result, folder):
+    rows = frame(result).sort_values("user_id")
     users = vectors_of(folder, "user")
     assert list(rows.user_id) == list(users)
     assert list(rows.cluster_id.unique()) == list(range(8))

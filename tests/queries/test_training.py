@@ -11,7 +11,7 @@ import pytest
 from tasteloom.queries import ingestion, training
 from tasteloom.queries.sql_parts import GAME_REVIEWS_SQL, USABLE_RATINGS_SQL, parsed_ratings_sql
 from tests.brute_force import as_vectors, rmse
-from tests.support import frame, run_sql
+from tests.support import frame, run_sql, runs
 
 PAIR = ["user_id", "item_id"]
 
@@ -53,14 +53,15 @@ def held_out_error(rows: pd.DataFrame, at_most: float, from_rows: int) -> float:
         (training.train_restaurants_v1, "restaurants", 0.9),
     ],
 )
-def test_presets_learn(spark, folder, query, domain, at_most):
-    rows = frame(query(spark, folder))
+def test_presets_learn(result, folder, query, domain, at_most):
+    rows = frame(result)
     assert_same_lines(rows, frame(run_sql(folder, parsed_ratings_sql(domain))))
     np.testing.assert_allclose(rows.test_rmse, held_out_error(rows, at_most, from_rows=5000))
 
 
-def test_text_ids_learn(spark, folder):
-    rows = frame(training.train_games_text_ids(spark, folder))
+@runs(training.train_games_text_ids)
+def test_text_ids_learn(result, folder):
+    rows = frame(result)
     assert_same_lines(rows, frame(run_sql(folder, GAME_REVIEWS_SQL)))
     renamed = rows.rename(columns={"reviewer": "user_id", "game": "item_id", "stars": "rating"})
     held_out_error(renamed, at_most=0.7, from_rows=2000)
@@ -85,8 +86,8 @@ def test_text_ids_learn(spark, folder):
         ),
     ],
 )
-def test_tuning_chooses_the_lowest_error(spark, folder, query, domain, metric, at_most, grid):
-    trials = frame(query(spark, folder)).sort_values("grid_idx", ignore_index=True)
+def test_tuning_chooses_the_lowest_error(result, folder, query, domain, metric, at_most, grid):
+    trials = frame(result).sort_values("grid_idx", ignore_index=True)
     ratings = frame(run_sql(folder, parsed_ratings_sql(domain))).rating
     assert list(trials.grid_idx) == list(range(len(trials)))
     assert list(trials[list(grid)].itertuples(index=False)) == list(product(*grid.values()))
@@ -97,8 +98,9 @@ def test_tuning_chooses_the_lowest_error(spark, folder, query, domain, metric, a
         assert trials[f"test_{metric}"].max() < at_most * ratings.std(ddof=0)
 
 
-def test_recommended_books_are_ones_that_readers_rate_highly(spark, folder):
-    lists = frame(training.train_then_recommend_books(spark, folder)).sort_values("rec_rank")
+@runs(training.train_then_recommend_books)
+def test_recommended_books_are_ones_that_readers_rate_highly(result, folder):
+    lists = frame(result).sort_values("rec_rank")
     ratings = frame(run_sql(folder, parsed_ratings_sql("books")))
     assert set(lists.user_id) == set(ratings.user_id)
     assert set(lists.item_id) <= set(ratings.item_id)
@@ -112,8 +114,9 @@ def test_recommended_books_are_ones_that_readers_rate_highly(spark, folder):
         assert rmse(rated.score - rated.rating) < 0.9
 
 
-def test_recommended_games_are_ones_that_players_rate_highly(spark, folder):
-    lists = frame(training.recommend_games_by_name(spark, folder))
+@runs(training.recommend_games_by_name)
+def test_recommended_games_are_ones_that_players_rate_highly(result, folder):
+    lists = frame(result)
     reviews = frame(run_sql(folder, GAME_REVIEWS_SQL))
     assert lists.groupby("reviewer").game.nunique().to_dict() == dict.fromkeys(reviews.reviewer, 10)
     assert set(lists.game) <= set(reviews.game)
@@ -122,8 +125,9 @@ def test_recommended_games_are_ones_that_players_rate_highly(spark, folder):
     assert rmse(rated.score - rated.stars) < 0.5 * reviews.stars.std()
 
 
-def test_richer_models_beat_simpler_ones_on_held_out_ratings(spark, folder):
-    report = frame(training.compare_with_baselines(spark, folder)).set_index("model")
+@runs(training.compare_with_baselines)
+def test_richer_models_beat_simpler_ones_on_held_out_ratings(result, folder):
+    report = frame(result).set_index("model")
     assert report.n_common.nunique() == 1
     assert report.n_scored["item_means"] >= report.n_scored["factors"] == report.n_common["factors"]
     assert list(report.index[report.chosen]) == [report.common_rmse.idxmin()]
@@ -131,8 +135,9 @@ def test_richer_models_beat_simpler_ones_on_held_out_ratings(spark, folder):
         assert report.common_rmse[["item_means", "biases", "factors"]].is_monotonic_decreasing
 
 
-def test_fitted_user_vectors_are_optimal(spark, folder):
-    fitted = frame(training.als_fit_factors(spark, folder))
+@runs(training.als_fit_factors)
+def test_fitted_user_vectors_are_optimal(result, folder):
+    fitted = frame(result)
     ratings = frame(run_sql(folder, USABLE_RATINGS_SQL))
     matrices = []
     for side in ("user", "item"):
@@ -148,8 +153,9 @@ def test_fitted_user_vectors_are_optimal(spark, folder):
     assert rmse(residuals) < 0.55 * ratings.rating.std(ddof=0)
 
 
-def test_cross_validation_predicts_each_fold_from_the_others(spark, folder):
-    rows = frame(training.als_cross_validation(spark, folder))
+@runs(training.als_cross_validation)
+def test_cross_validation_predicts_each_fold_from_the_others(result, folder):
+    rows = frame(result)
     assert_same_lines(rows, frame(run_sql(folder, parsed_ratings_sql("books"))))
     folds = rows.groupby(PAIR).fold
     assert (folds.nunique() == 1).all()
@@ -163,8 +169,9 @@ def test_cross_validation_predicts_each_fold_from_the_others(spark, folder):
             assert 0.45 < error / rows.rating.std(ddof=0) < 0.75
 
 
-def test_backtest_sees_only_the_past(spark, folder):
-    quarters = frame(training.als_backtest_by_quarter(spark, folder))
+@runs(training.als_backtest_by_quarter)
+def test_backtest_sees_only_the_past(result, folder):
+    quarters = frame(result)
     ratings = frame(run_sql(folder, USABLE_RATINGS_SQL))
     assert list(map(str, quarters.cutoff)) == ["2024-04-01", "2024-07-01", "2024-10-01"]
     for quarter in quarters.itertuples():
@@ -179,8 +186,9 @@ def test_backtest_sees_only_the_past(spark, folder):
             assert 0.45 < quarter.rmse / quarter.baseline_rmse < 0.85
 
 
-def test_biases_follow_their_update_rule(spark, any_folder):
-    fitted = frame(training.bias_baseline(spark, any_folder))
+@runs(training.bias_baseline)
+def test_biases_follow_their_update_rule(result, any_folder):
+    fitted = frame(result)
     ratings = frame(run_sql(any_folder, USABLE_RATINGS_SQL))
     mean, biases, other_bias = ratings.rating.mean(), {}, 0.0
     for side in ("item", "user") * 10:
@@ -194,8 +202,9 @@ def test_biases_follow_their_update_rule(spark, any_folder):
         np.testing.assert_allclose(own.bias, expected, atol=1e-10)
 
 
-def test_three_way_split_keeps_every_row_and_the_shares(spark, folder):
-    pairs = frame(ingestion.split_train_validation_test(spark, folder))
+@runs(ingestion.split_train_validation_test)
+def test_three_way_split_keeps_every_row_and_the_shares(result, folder):
+    pairs = frame(result)
     ratings = frame(run_sql(folder, USABLE_RATINGS_SQL))
     assert not pairs.duplicated(PAIR).any()
     assert pairs.set_index(PAIR).n_rows.to_dict() == ratings.groupby(PAIR).size().to_dict()

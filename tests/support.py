@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.limits import BROADCAST_BYTES, TASK_ROWS
@@ -34,6 +35,14 @@ def cluster_sized(task_rows: int) -> dict[str, str]:
     }
 
 
+ODD_TABLE_SETTINGS = cluster_sized(task_rows=60)
+
+
+def runs(*queries: Callable) -> pytest.MarkDecorator:
+    """Run a test once for each of these queries, which gives its ``result`` fixture."""
+    return pytest.mark.parametrize("query", queries)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -123,4 +132,5 @@ def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
         for field in table.schema
     ]
     exact_first = sorted(fields, key=lambda field: _is_inexact(field[1]))
-    return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
+    order = [(name, "ascending") for name, kind in exact_first if not pa.types.is_list(kind)]
+    return table.cast(pa.schema(fields)).sort_by(order)
