@@ -17,8 +17,9 @@ from tasteloom.models.store import model_path, save_model
 from tasteloom.operators.splits import split_at
 from tasteloom.session import small_table
 
-# Two models whose squared correlation is this close to 1 say the same, and have no single best mix.
-_COLLINEAR = 1e-12
+# Predictions that vary, or differ from the other model's, by a smaller share than this do so only
+# through rounding. There is then no single best mix.
+_NOISE = 1e-12
 
 
 def promote_best(
@@ -83,7 +84,11 @@ def _regress(rows: DataFrame, y: str, a: str, b: str) -> tuple:
     n, mean_y, mean_a, mean_b, aa, bb, ab, ay, by = rows.agg(
         F.count("*"), F.avg(y), F.avg(a), F.avg(b), *(F.covar_pop(*pair) for pair in pairs)
     ).first()
-    if n < 3 or (determinant := aa * bb - ab * ab) <= _COLLINEAR * aa * bb:
+    if n < 3:
+        return n, None, None, None
+    determinant = aa * bb - ab * ab
+    is_constant = aa <= (_NOISE * mean_a) ** 2 or bb <= (_NOISE * mean_b) ** 2
+    if is_constant or determinant <= _NOISE * aa * bb:
         return n, None, None, None
     slope_a, slope_b = (ay * bb - by * ab) / determinant, (by * aa - ay * ab) / determinant
     return n, mean_y - slope_a * mean_a - slope_b * mean_b, slope_a, slope_b

@@ -20,8 +20,10 @@ def dot(left: str, right: str, rank: int) -> Column:
     functions. Long vectors leave their last term to those functions all the same: that takes the
     projection out of whole-stage code generation, which lets Spark cut it into small methods.
     """
-    rank = max(rank, 1)
-    spelled = rank - (rank > _WHOLE_STAGE_TERMS) if rank <= _MAX_SPELLED_TERMS else 0
+    if rank <= _WHOLE_STAGE_TERMS:
+        spelled = max(rank, 1)
+    else:
+        spelled = rank - 1 if rank <= _MAX_SPELLED_TERMS else 0
     terms = [f"get({left}, {dim}) * get({right}, {dim})" for dim in range(spelled)]
     if spelled < rank:
         terms.append(
@@ -46,6 +48,6 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def tie_key(value: str) -> Column:
-    """A sort key under which values that agree to ``TIE_DECIMALS`` decimals are equal."""
-    return F.rint(F.col(value) * 10.0**TIE_DECIMALS)
+def tie_key(value: str, decimals: int = TIE_DECIMALS) -> Column:
+    """A sort key under which values that agree to this many decimals are equal."""
+    return F.rint(F.col(value) * 10.0**decimals)

@@ -77,7 +77,7 @@ class Als:
             itemCol="item_id",
             ratingCol="rating",
             rank=self.rank,
-            maxIter=self.iterations - prepared.has_split_ids,
+            maxIter=self.iterations - 1 if prepared.has_split_ids else self.iterations,
             regParam=self.reg_param,
             implicitPrefs=self.implicit_alpha is not None,
             alpha=self.implicit_alpha or 0.0,

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.functions.vectors import tie_key
 from tasteloom.kernels.arrays import VectorBlock, as_lists
 from tasteloom.kernels.cells import CellMatcher
 from tasteloom.kernels.shared import Shared
@@ -32,16 +33,14 @@ def no_matches(queries: VectorTable, candidates: VectorTable) -> DataFrame:
 
 def merge_matches(matches: DataFrame, ranking: Ranking) -> DataFrame:
     """One list per query from its lists over disjoint sets of candidates."""
-    score = F.col("score")
-    key = score if ranking.decimals is None else F.rint(score * 10.0**ranking.decimals)
+    key = F.col("score") if ranking.decimals is None else tie_key("score", ranking.decimals)
     return top_per_group(matches, ["query_id"], [key.desc(), "match_id"], ranking.k, "match_rank")
 
 
-def spread_for_scoring(vectors: VectorTable, n_partners: int) -> DataFrame:
-    """Partition vectors by the work that they cause, which is far more than their size suggests."""
+def _scoring_tasks(vectors: VectorTable, n_partners: int) -> int:
+    """Tasks for the work that vectors cause, which is far more than their size suggests."""
     limits = Limits.of(vectors.rows.sparkSession)
-    n_tasks = limits.tasks_for(vectors.max_rows, n_partners / _PAIRS_PER_ROW)
-    return vectors.rows.repartition(n_tasks, "id")
+    return limits.tasks_for(vectors.max_rows, n_partners / _PAIRS_PER_ROW)
 
 
 def scan_queries(
@@ -52,7 +51,7 @@ def scan_queries(
 ) -> DataFrame:
     """Broadcast a matcher of small candidates. Each list is then completed within one task."""
     shared = Shared(queries.rows.sparkSession, matcher)
-    rows = spread_for_scoring(queries, candidates.max_rows)
+    rows = queries.rows
     if barred is not None:
         # A query's set is no larger than the candidates, whose size has been checked.
         sets = (
@@ -66,7 +65,8 @@ def scan_queries(
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(shared.value.match, batches)
 
-    return rows.mapInArrow(match, match_schema(queries, candidates))
+    spread = rows.repartition(_scoring_tasks(queries, candidates.max_rows), "id")
+    return spread.mapInArrow(match, match_schema(queries, candidates))
 
 
 def scan_for_block(
@@ -87,6 +87,7 @@ def scan_for_block(
             best = [keep_best([*best, found], ranking)]
         yield from best
 
-    is_light = n_queries <= _PAIRS_PER_ROW
-    rows = candidates.rows if is_light else spread_for_scoring(candidates, n_queries)
+    rows = candidates.rows
+    if n_queries > _PAIRS_PER_ROW:
+        rows = rows.repartition(_scoring_tasks(candidates, n_queries), "id")
     return merge_matches(rows.mapInArrow(match, match_schema(queries, candidates)), ranking)

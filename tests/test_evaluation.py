@@ -90,3 +90,11 @@ def test_models_that_say_the_same_have_no_best_blend(spark):
     events = ratings_table(spark, ACTUALS).withColumn("rated_at", F.timestamp_seconds(F.lit(0)))
     blend = comparison.blend_models(model, model, events, date(2024, 1, 1))
     assert rows_of(blend) == [(4, 0, *[None] * 6)]
+
+
+def test_a_model_that_always_says_the_same_has_no_best_blend(spark):
+    flat = factor_model(spark, dict.fromkeys((1, 2, 3), [0.1]), dict.fromkeys((10, 20, 30), [0.7]))
+    ratings = ratings_table(spark, ACTUALS * 49).repartition(7)
+    events = ratings.withColumn("rated_at", F.timestamp_seconds(F.lit(0)))
+    blend = comparison.blend_models(toy_model(spark), flat, events, date(2024, 1, 1))
+    assert rows_of(blend) == [(196, 0, *[None] * 6)]
