@@ -49,7 +49,7 @@ class Als:
     def __call__(self, ratings: DataFrame) -> FactorModel:
         return self.fit(AlsInput.of(ratings))
 
-    def fit(self, prepared: AlsInput) -> FactorModel:
+    def fit(self, prepared: AlsInput, parallel_fits: int = 1) -> FactorModel:
         """Fit prepared ratings. Users are solved last, so their vectors are exactly optimal.
 
         Spark's ALS fits the shards of a hot id as if they were separate ids. Each is a large
@@ -57,7 +57,7 @@ class Als:
         solves every id over all of its ratings. If there are more ratings than Spark's ALS can
         hold, all iterations are run in the way of that last one.
         """
-        blocks = self.blocks or self._blocks_for(prepared)
+        blocks = self.blocks or self._blocks_for(prepared, parallel_fits)
         if blocks > _MAX_BLOCKS:
             return self._iterate_on_tables(prepared.ratings, None, self.iterations)
         user_factors, item_factors = self._fit_codes(prepared, blocks)
@@ -87,10 +87,12 @@ class Als:
         ).fit(prepared.coded)
         return fitted.userFactors, fitted.itemFactors
 
-    def _blocks_for(self, prepared: AlsInput) -> int:
+    def _blocks_for(self, prepared: AlsInput, parallel_fits: int) -> int:
+        """Enough blocks to hold the ratings, and to keep the cores busy with all running fits."""
         limits = Limits.of(prepared.coded.sparkSession)
         work = prepared.n_ratings * self.rank**2 + prepared.n_ids * self.rank**3 / 3
-        worthwhile = min(limits.cores, math.ceil(work / _WORK_PER_BLOCK))
+        own_cores = min(limits.cores, math.ceil(2 * limits.cores / parallel_fits))
+        worthwhile = min(own_cores, math.ceil(work / _WORK_PER_BLOCK))
         return max(worthwhile, math.ceil(prepared.n_ratings / (_BLOCK_PACKING * limits.task_rows)))
 
     def _iterate_on_tables(

@@ -44,7 +44,7 @@ class GridSearch:
     validation_share: float = 0.1
     refit: bool = False
     seed: int = DEFAULT_SEED
-    parallel_fits: int = 6
+    parallel_fits: int = 8
 
     def __post_init__(self):
         if not self.grid:
@@ -55,7 +55,7 @@ class GridSearch:
         prepared, validation = AlsInput.of(fit_rows, reused=True), materialize(validation)
 
         def attempt(settings: Als) -> tuple[FactorModel, float | None]:
-            model = settings.fit(prepared)
+            model = settings.fit(prepared, min(self.parallel_fits, len(self.grid)))
             return model, self.tester(model, validation).agg(self.metric.of()).first()[0]
 
         values, winner = [], None
