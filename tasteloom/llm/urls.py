@@ -70,21 +70,16 @@ def judge_urls(
     urls = materialize(
         ruled.groupBy(spelling.alias("spelling"))
         .agg(*(F.bool_or(F.col("verdict").eqNullSafe(v)).alias(v) for v in VERDICTS))
-        .withColumn("held_out", is_held_out)
-    )
-    ngrams = urls.select(
-        F.unhex(F.md5("spelling")).alias("url_key"),
-        *VERDICTS,
-        "held_out",
-        F.explode(_ngrams(F.col("spelling"), order)).alias("ngram"),
+        .withColumns({"held_out": is_held_out, "url_key": _digest(F.col("spelling"))})
     )
+    ngrams = urls.withColumn("ngram", F.explode(_ngrams(F.col("spelling"), order))).drop("spelling")
     scores = materialize(
         lookup_join(ngrams, _ngram_log_ratios(ngrams, order), "ngram")
         .groupBy("url_key", *VERDICTS, "held_out")
         .agg(F.avg("log_ratio").alias("log_ratio"))
     )
     chance = _calibration(scores.where("held_out")).alias("block_chance")
-    scored = with_lookup(ruled, F.unhex(F.md5(spelling)), scores.select("url_key", "log_ratio", chance))
+    scored = with_lookup(ruled, _digest(spelling), scores.select("url_key", "log_ratio", chance))
     learned = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
@@ -116,6 +111,11 @@ def _spelling(url: Column) -> Column:
     return F.regexp_replace(folded, f"[^a-z0{_PUNCTUATION}]", "*")
 
 
+def _digest(spelling: Column) -> Column:
+    """A short stand-in for a URL, so that a long one is not repeated with each of its n-grams."""
+    return F.unhex(F.sha2(spelling, 256))
+
+
 def _ngrams(spelling: Column, order: int) -> Column:
     """Every character, and the end mark, together with the ``order`` characters before it."""
     padded = F.concat(F.lit("^" * order), spelling, F.lit("$"))
