@@ -10,13 +10,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tasteloom.kernels.arrays import as_array
-from tasteloom.llm.pii.graph import FREE, LABELS, N_EDGE_TYPES, OTHER, Edges, TokenGraph
+from tasteloom.llm.pii.graph import (
+    FREE,
+    LABELS,
+    N_CUE_TEMPLATES,
+    N_EDGE_TYPES,
+    OTHER,
+    Edges,
+    TokenGraph,
+)
 from tasteloom.llm.pii.patterns import Span, pattern_spans
 
 _IMPOSSIBLE = -50.0
 _DAMPING = 0.3
 _DECODING_ROUNDS = 20
-_LEAST_TEXTS_PER_FEATURE = 3
+_LEAST_TEXTS_PER_FEATURE = 5
+_LEAST_DOUBT = 0.02
 
 
 class Messages:
@@ -81,7 +90,8 @@ class SkipChainCrf:
     ) -> SkipChainCrf:
         """Maximise the penalised likelihood of each text's ``name`` and ``number`` spans.
 
-        The gradient comes from loopy beliefs. Messages carry over from one AdaGrad step to the next.
+        The gradient comes from loopy beliefs, whose messages carry over between AdaGrad steps.
+        Only cues may speak for an entity, never a token's mere looks, so plain prose stays intact.
         """
         graph = TokenGraph(texts, list(map(pattern_spans, texts)))
         hashes, truth = graph.features(), np.eye(len(LABELS))[:, graph.labels_of(entities)]
@@ -93,6 +103,8 @@ class SkipChainCrf:
         of_type = np.eye(N_EDGE_TYPES)[edges.types]
         messages = Messages(edges, len(graph.fixed))
         parameters = (weights[:, :-1], model.pairwise)
+        looks = np.setdiff1d(slots[N_CUE_TEMPLATES:], [len(features)])
+        handicap = _LEAST_DOUBT * (np.arange(len(LABELS)) != OTHER)[:, None]
         squares = [np.ones_like(values) for values in parameters]
         for _ in range(epochs):
             unary = model._unary(slots, graph.fixed)
@@ -108,6 +120,7 @@ class SkipChainCrf:
                 step = gradient - penalty * values
                 square += step**2
                 values += rate * step / np.sqrt(square)
+            weights[:, looks] = np.minimum(weights[:, looks], weights[OTHER, looks] - handicap)
             np.minimum(model.pairwise, 0, out=model.pairwise)
             model.pairwise[OTHER, OTHER] = 0
         return model

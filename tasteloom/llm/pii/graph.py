@@ -8,15 +8,16 @@ the next few that repeat or resemble it, anywhere in the document.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from tasteloom.kernels.arrays import concatenated_ranges
 from tasteloom.llm.kernels.words import mix
-from tasteloom.llm.pii.patterns import Span
+from tasteloom.llm.pii.patterns import Span, redact
 
 LABELS = ("other", "name", "number")
 OTHER, NAME, NUMBER = range(len(LABELS))
@@ -25,6 +26,9 @@ OTHER, NAME, NUMBER = range(len(LABELS))
 CHAIN, REPEAT, RESEMBLANCE = range(3)
 N_EDGE_TYPES = 12
 
+# The first feature templates look at the words before a node, and the others at the node itself.
+N_CUE_TEMPLATES = 2
+
 FREE, _UNUSED = -1, -2
 
 # Character classes: 0 for any other symbol, then one per separator below, then those of tokens.
@@ -35,6 +39,8 @@ _DIGIT, _LOWER, _UPPER = 13, 14, 15
 # Gives the first and last tokens of every text the same neighbours.
 _BORDER = "\nxq\nxq\n"
 
+_LETTERS = re.compile("[A-Za-z]+")
+
 _SKIP_REACH = 3
 _LEAST_SKIP_LENGTH = 3
 # Words resemble each other by their first letters, and numbers by their last digits.
@@ -70,9 +76,8 @@ class TokenGraph:
             for kind, start, end in spans:
                 is_number = kind in ("card", "phone")
                 labels[self._tokens_in(number, start, end)] = NUMBER if is_number else _UNUSED
-                if kind == "email":
-                    local = self._tokens_in(number, start, texts[number].index("@", start))
-                    labels[local] = np.where(initials[local] == _DIGIT, _UNUSED, NAME)
+            for start, end in _names_in_emails(texts[number], spans):
+                labels[self._tokens_in(number, start, end)] = NAME
         self._tokens = np.flatnonzero(labels != _UNUSED)
         self._is_number = initials[self._tokens] == _DIGIT
         self.fixed = labels[self._tokens]
@@ -81,17 +86,13 @@ class TokenGraph:
     def features(self) -> np.ndarray:
         """For each template (rows), the hash of what it sees at each node (columns)."""
         here, is_number = self._tokens, self._is_number
-        shape, before, after = self._shape(here), self._gap(here), self._gap(here + 1)
-        previous = self._word(here - 1)
+        shape, before, previous = self._shape(here), self._gap(here), self._word(here - 1)
         templates = [
+            (is_number, previous, before),
+            (is_number, previous, self._word(here - 2)),
             (shape,),
             (shape, before),
-            (shape, after),
             (self._word(here),),
-            (is_number, previous, before),
-            (is_number, previous, self._word(here - 2)),
-            (shape, before, self._shape(here - 1)),
-            (shape, after, self._shape(here + 1)),
         ]
         return np.stack([mix(*parts, number) for number, parts in enumerate(templates)])
 
@@ -177,6 +178,16 @@ class TokenGraph:
         return np.add.reduceat(terms, np.cumsum(lengths) - lengths)
 
 
+def _names_in_emails(text: str, spans: Sequence[Span]) -> Iterator[tuple[int, int]]:
+    """The words before each ``@``, except those that the text also uses as ordinary words."""
+    starts = [span.start for span in spans if span.kind == "email"]
+    ordinary = set(_LETTERS.findall(redact(text, spans))) if starts else set()
+    for start in starts:
+        for word in _LETTERS.finditer(text, start, text.index("@", start)):
+            if word[0].lower() not in ordinary:
+                yield word.span()
+
+
 def _character_classes() -> np.ndarray:
     """The class of each character of the basic plane. Its last one stands for all beyond."""
     characters = np.arange(2**16, dtype=np.uint32).view("U1")

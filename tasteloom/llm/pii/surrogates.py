@@ -40,9 +40,9 @@ def surrogate_examples(
     return [text for text, _ in examples], [spans for _, spans in examples]
 
 
-def _word(draws: Random) -> str:
+def _word(draws: Random, shortest: int = 4) -> str:
     letters = [draws.choice(some) for some in ("bdfghklmnprstvz", "aeiou") * 5]
-    return "".join(letters[: draws.randint(3, 9)])
+    return "".join(letters[: draws.randint(shortest, 9)])
 
 
 def _digits(draws: Random, form: str) -> str:
@@ -77,18 +77,18 @@ def _decoys(draws: Random) -> list[Phrase]:
 
 
 def _plant(background: str, phrases: list[Phrase], draws: Random) -> tuple[str, list[Span]]:
-    """Put each phrase between two made-up words at a random space of the background."""
+    """Put each phrase between two words that occur nowhere else, at a random space of the background."""
     spaces = [match.start() for match in re.finditer(" |$", background)]
     places = sorted(draws.choices(spaces, k=len(phrases)))
     draws.shuffle(phrases)
     text, spans, done = "", [], 0
     for place, phrase in zip(places, phrases):
         lead, trail = draws.choices([" ", ", ", ". ", ".\n"], [6, 1, 2, 1], k=2)
-        text += f"{background[done:place]} {_word(draws)}{lead}"
+        text += f"{background[done:place]} {_word(draws, 7)}{lead}"
         for part, kind in phrase:
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(part)))
             text += part
-        text += trail + _word(draws)
+        text += trail + _word(draws, 7)
         done = place
     return text + background[done:], spans
