@@ -39,7 +39,8 @@ class FactorModel(Model):
         # A side that needs a shuffle goes first, while the rows are still narrow.
         for side in sorted(sides, key=lambda side: sides[side].is_small):
             key = f"{side}_id"
-            joined = sides[side].join_to(joined, key, f"{side}_vector", how, KeyProfile(rows, key))
+            profile = None if sides[side].is_small else KeyProfile.shared(rows, key)
+            joined = sides[side].join_to(joined, key, f"{side}_vector", how, profile)
         return joined
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:

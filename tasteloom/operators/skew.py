@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import ClassVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tasteloom.limits import Limits
-from tasteloom.session import materialize, small_table
+from tasteloom.session import materialize
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows, and
-# is simply processed unsplit.
-_MAX_HOT_KEYS = 100_000
+# The table of hot keys has one row per task's worth of rows at most. It is broadcast up to this
+# size, and beyond it joined by a shuffle, whose skewed partitions Spark splits.
+_HOT_KEY_BROADCAST_BYTES = 2**26
 
 # What a row takes in a broadcast table besides its fields.
 ROW_OVERHEAD_BYTES = 32
@@ -24,51 +25,51 @@ ROW_OVERHEAD_BYTES = 32
 class KeyProfile:
     """How a table's rows spread over a key. They are counted once, when first needed."""
 
+    _shared: ClassVar[WeakKeyDictionary[DataFrame, dict]] = WeakKeyDictionary()
+
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = list(keys)
-        self._rows = rows.select(*keys)
+        self._counted = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
         self._task_rows = Limits.of(rows.sparkSession).task_rows
 
+    @classmethod
+    def shared(cls, rows: DataFrame, *keys: str) -> KeyProfile:
+        """The one profile of this very DataFrame, for callers that are given it again and again."""
+        profiles = cls._shared.setdefault(rows, {})
+        name = (*keys, Limits.of(rows.sparkSession).task_rows)
+        return profiles.get(name) or profiles.setdefault(name, cls(rows, *keys))
+
     @property
     def n_rows(self) -> int:
-        return self._counts[0].n_rows
+        return self._totals.n_rows
 
     @property
     def n_keys(self) -> int:
-        return self._counts[0].n_keys
+        return self._totals.n_keys
 
     @property
     def key_bytes(self) -> int:
         """The size of the longest key."""
-        return self._counts[0].key_bytes
+        return self._totals.key_bytes
 
     @cached_property
     def hot(self) -> DataFrame | None:
-        """The keys that have too many rows for a task, if any, with their number of ``shards``."""
-        shards = [
-            (*row.hot_key, math.ceil(row.n_rows / self._task_rows))
-            for row in self._counts
-            if row.hot_key
-        ]
-        schema = f"{self._rows.schema.toDDL()}, shards int"
-        return small_table(self._rows.sparkSession, shards, schema) if shards else None
+        """All keys that have too many rows for a task, if any, with their number of ``shards``."""
+        if not self._totals.n_hot:
+            return None
+        shards = F.ceil(F.col("_n") / self._task_rows).cast("int").alias("shards")
+        return materialize(self._counted.select(*self.keys, shards).where(F.col("shards") > 1))
 
     @cached_property
-    def _counts(self) -> list[Row]:
-        """The grand total first, then one row per hot key and one for all other keys together."""
-        counted = self._rows.groupBy(*self.keys).agg(F.count("*").alias("n"))
-        key = F.struct(*self.keys)
-        return (
-            counted.withColumn("hot_key", F.when(F.col("n") > self._task_rows, key))
-            .rollup("hot_key")
-            .agg(
-                F.sum("n").alias("n_rows"),
-                F.count("*").alias("n_keys"),
-                F.max(value_bytes(key, self._rows.schema)).alias("key_bytes"),
-            )
-            .orderBy(F.desc("n_rows"))
-            .take(_MAX_HOT_KEYS)
-        ) or [Row(hot_key=None, n_rows=0, n_keys=0, key_bytes=0)]
+    def _totals(self) -> Row:
+        key_bytes = value_bytes(F.struct(*self.keys), self._counted.drop("_n").schema)
+        totals = self._counted.agg(
+            F.zeroifnull(F.sum("_n")).alias("n_rows"),
+            F.count("*").alias("n_keys"),
+            F.count_if(F.col("_n") > self._task_rows).alias("n_hot"),
+            F.zeroifnull(F.max(key_bytes)).alias("key_bytes"),
+        )
+        return totals.first()
 
     def table_bytes(self, n_numbers: int) -> int:
         """The most that a table with one row per key, holding this many numbers, can take."""
@@ -102,7 +103,9 @@ class KeyProfile:
         # Null can be a hot key too, in the rows that an outer join keeps.
         names = {key: f"_hot_{key}" for key in self.keys}
         is_same = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
-        hot = F.broadcast(self.hot.withColumnsRenamed(names))
+        hot = self.hot.withColumnsRenamed(names)
+        if self._totals.n_hot * (ROW_OVERHEAD_BYTES + self.key_bytes) <= _HOT_KEY_BROADCAST_BYTES:
+            hot = F.broadcast(hot)
         return rows.join(hot, is_same, "left").drop(*names.values())
 
 
