@@ -25,11 +25,16 @@ def checkpoint_path(base_path: str) -> str:
     return f"{base_path.rstrip('/')}/checkpoint"
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
+def save_model(spark: SparkSession, model: Model, path: str, keep_previous: bool = False) -> None:
     """Make ``model`` the one that ``path`` holds, in place of any earlier or half-written one.
 
     The switch is a single step at the end: until then, and if this stops halfway, loading gives
     the earlier model. A model may be saved to the path that it was loaded from.
+
+    The files of this process's earlier and stopped saves are then removed, so a model that was
+    loaded from them must be loaded anew. ``keep_previous`` spares the one just replaced until the
+    next save, for readers that are still running. For what other processes left, see
+    ``CommitLog.stale_folders``.
     """
     log = CommitLog(spark, path)
     previous, folder, tables = log.latest(), log.new_folder(), model.tables()
@@ -41,6 +46,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     schemas = {name: table.schema.toDDL() for name, table in tables.items()}
     details = {"kind": model.kind, "values": model.values(), "notes": dict(model.notes)}
     log.commit(previous, [folder], tables=schemas, **details)
+    log.data.free(keep=[folder, *(previous["folders"] if previous and keep_previous else ())])
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

@@ -15,6 +15,7 @@ from tasteloom.models.store import (
     saved_notes,
 )
 from tasteloom.operators.matrix_rows import MatrixRows, both_sides
+from tasteloom.session import materialize
 
 
 def fold_in_users(
@@ -41,10 +42,13 @@ def refresh_items(
     """
     solved = MatrixRows(ratings, "item_id").solve(model.users, reg_param).materialized()
     items = model.items.updated_with(solved)
-    save_model(ratings.sparkSession, FactorModel(model.users, items), model_path(base_path))
     flagged = model.items.flag(solved.flag(items.rows, "id", "solved"), "id", "known")
     status = F.when(~F.col("solved"), "kept").when(F.col("known"), "updated").otherwise("new")
-    return flagged.select("id", "features", status.alias("status"))
+    # The report reads the old model, whose files the save may free.
+    report = materialize(flagged.select("id", "features", status.alias("status")))
+    refreshed = FactorModel(model.users, items.with_rows(report))
+    save_model(ratings.sparkSession, refreshed, model_path(base_path))
+    return report
 
 
 def continue_training(

@@ -15,7 +15,8 @@ from tasteloom.operators.dictionary import build_dictionary
 from tasteloom.operators.ordering import with_position
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import lookup_join, measure_bytes
-from tasteloom.session import fresh_path, map_concurrently
+from tasteloom.session import map_concurrently
+from tasteloom.sources.commits import Folder
 from tasteloom.sources.lines import LINE_ORDER
 from tasteloom.sources.parsers import Parser
 
@@ -42,7 +43,8 @@ def load_ratings(
     """Parse every line once, into a new table under ``<base>/checkpoint`` that later steps read.
 
     By default the first malformed line stops the job. With ``set_aside``, such lines go to a
-    partition of their own in that table.
+    partition of their own in that table. The tables that this process loaded there before, whole
+    or stopped halfway, are removed first, so jobs that share a base path must take turns.
     """
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"Unknown policy {on_malformed!r}; choose from {MALFORMED_POLICIES}")
@@ -58,7 +60,9 @@ def load_ratings(
         F.when(is_bad, if_bad).otherwise(False).alias("malformed"),
     )
 
-    path = fresh_path(checkpoint_path(base_path), "ratings")
+    checkpoints = Folder(lines.sparkSession, checkpoint_path(base_path))
+    checkpoints.free()
+    path = f"{checkpoints.path}/{checkpoints.new_name('ratings-')}"
     try:
         checked.write.partitionBy("malformed").parquet(path)
     except SparkRuntimeException as error:

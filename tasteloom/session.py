@@ -51,14 +51,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_path(parent: str, label: str) -> str:
-    """A path under ``parent`` that no other run uses."""
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
-
-
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new base path in the shared folder, for a job that was not given one."""
-    return fresh_path(shared_folder(spark), label)
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,35 +1,66 @@
 """All-or-nothing publication of written folders.
 
 Data goes to a new folder under ``<path>/data``, and counts only once a numbered entry under
-``<path>/commits`` names it. A stopped writer therefore leaves nothing that a reader would see, and
-a running reader keeps its files. Nothing is overwritten or deleted. Writers must take turns.
+``<path>/commits`` names it. A stopped writer therefore leaves nothing that a reader would see.
+Nothing is overwritten, and the only folders ever removed are those that this very process has named
+and made. Writers must take turns.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from typing import Any
+from collections import defaultdict
+from collections.abc import Collection
+from typing import Any, ClassVar
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Small files under a path on any file system that Spark can reach."""
+    """Small files and subfolders under a path on any file system that Spark can reach."""
+
+    _made_here: ClassVar[dict[str, set[str]]] = defaultdict(set)
 
     def __init__(self, spark: SparkSession, path: str):
+        if re.search(r"[\[\]{}*?\\]", path):
+            raise ValueError(f"Spark could not read {path} back, since it looks like a pattern")
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def new_name(self, prefix: str = "") -> str:
+        """A name for a subfolder that no other run uses, and that ``free`` may later remove."""
+        name = prefix + uuid.uuid4().hex
+        self._made_here[self.path].add(name)
+        return name
+
+    def free(self, names: Collection[str] | None = None, keep: Collection[str] = ()) -> None:
+        """Remove the subfolders that ``new_name`` gave this process: all or ``names``, but ``keep``.
+
+        Anything else stays, be it the caller's or left by another process.
+        """
+        own = self._made_here[self.path]
+        for name in own.intersection(own if names is None else names).difference(keep):
+            self._files.delete(self._child(name), True)
+            own.discard(name)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def uri_of(self, name: str) -> str:
+        """The full address of an entry, with the file system that Spark takes the path for."""
+        return self._files.makeQualified(self._child(name)).toUri().toASCIIString()
+
     def names_in(self, name: str) -> list[str]:
-        return [status.getPath().getName() for status in self._listing(name)]
+        return [status.getPath().getName() for status in self._matches(f"{name}/*")]
 
     def last_name_in(self, name: str) -> str | None:
-        listing = self._listing(name)
+        listing = self._matches(f"{name}/*")
         return listing[len(listing) - 1].getPath().getName() if listing else None
 
     def read_text(self, name: str) -> str:
@@ -41,22 +72,27 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, by writing it under another name first."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder the name that readers look for, which must be free."""
+        target = self._child(name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._files.exists(target) or not self._files.rename(self._child(draft), target):
             raise FileExistsError(f"Another writer has created {self.path}/{name}")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _listing(self, name: str):
-        """The entries of a subfolder, sorted by name."""
-        return self._files.globStatus(self._child(f"{name}/*")) or []
+    def _matches(self, pattern: str):
+        """The entries that fit a glob pattern, sorted by name."""
+        return self._files.globStatus(self._child(pattern)) or []
 
 
 class CommitLog:
@@ -64,16 +100,17 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self.data = Folder(spark, f"{self._folder.path}/data")
 
     def latest(self) -> dict[str, Any] | None:
         name = self._folder.last_name_in("commits")
         return name and json.loads(self._folder.read_text(f"commits/{name}"))
 
     def new_folder(self) -> str:
-        return uuid.uuid4().hex
+        return self.data.new_name()
 
     def location(self, folder: str) -> str:
-        return f"{self._folder.path}/data/{folder}"
+        return f"{self.data.path}/{folder}"
 
     def commit(self, previous: dict[str, Any] | None, folders: list[str], **details: Any) -> None:
         """Publish ``folders`` as the entry after ``previous``. Fails if that is no longer last."""

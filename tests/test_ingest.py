@@ -52,6 +52,16 @@ def test_set_aside_lines_and_ratings_come_from_the_checkpoint(lines_with_header,
     assert all("/base/checkpoint/" in path for path in loaded.ratings.inputFiles())
 
 
+def test_a_load_frees_the_whole_and_the_stopped_loads_before_it(lines_with_header, tmp_path):
+    (foreign := tmp_path / "base/checkpoint/ratings-of-someone-else").mkdir(parents=True)
+    load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base", "set_aside")
+    with pytest.raises(MalformedLineError):
+        load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base")
+    assert load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base", "set_aside").ratings.count() == 2
+    assert foreign.exists()
+    assert len(list(foreign.parent.iterdir())) == 2
+
+
 def test_unknown_options_are_errors(spark, lines_with_header, tmp_path):
     with pytest.raises(ValueError, match="policy"):
         load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base", "ignore")

@@ -14,6 +14,7 @@ from pyspark.mllib.recommendation import ALS as OlderALS
 from pyspark.sql import functions as F
 
 from tasteloom import FactorModel, load_model, save_model
+from tasteloom.limits import TASK_ROWS
 from tasteloom.models import fit_biases, fit_item_means
 from tasteloom.models.store import convert_model, load_factor_model, save_and_reload
 from tasteloom.plans.current_ratings import CurrentRatings
@@ -21,7 +22,7 @@ from tasteloom.session import small_table
 from tasteloom.sources import feeds
 from tasteloom.sources.commits import CommitLog
 from tasteloom.sources.stored_table import StoredTable
-from tests.support import factor_model, ratings_table, rows_of, toy_model
+from tests.support import factor_model, ratings_table, rows_of, settings, toy_model
 
 RATINGS = [(1, 10, 5.0), (1, 20, 1.0), (2, 10, 4.0)]
 
@@ -37,7 +38,7 @@ def failing(rows):
 
 def test_a_save_replaces_the_model_wholly_or_not_at_all(spark, tmp_path):
     path, first, second = str(tmp_path), factor_model(spark, {9: [1]}, {99: [2]}), toy_model(spark)
-    earlier = save_and_reload(spark, first, path)
+    save_model(spark, first, path)
     broken = FactorModel(second.users, second.items.with_rows(failing(second.items.rows)))
     with pytest.raises(SparkRuntimeException):
         save_model(spark, broken, path)
@@ -46,8 +47,26 @@ def test_a_save_replaces_the_model_wholly_or_not_at_all(spark, tmp_path):
     save_model(spark, second, path)
     over_itself = save_and_reload(spark, load_model(spark, path), path)
     assert (over_itself.rank, rows_of(over_itself.vectors())) == (2, rows_of(second.vectors()))
-    assert rows_of(earlier.vectors()) == rows_of(first.vectors())
-    assert len(CommitLog(spark, path).stale_folders()) == 3
+    assert CommitLog(spark, path).stale_folders() == []
+
+
+def test_a_save_frees_only_what_this_process_made_and_no_reader_needs(spark, tmp_path):
+    for name in ("notes.txt", "data/notes.txt", f"data/{'0' * 32}/users/part-0"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("not from this process")
+    foreign, path = contents(tmp_path), str(tmp_path)
+    being_read = save_and_reload(spark, toy_model(spark), path)
+    save_model(spark, toy_model(spark), path, keep_previous=True)
+    assert being_read.vectors().count() == 7
+    save_model(spark, toy_model(spark), path)
+    assert foreign.items() <= contents(tmp_path).items()
+    assert len(list(tmp_path.glob("data/*/items"))) == 1
+
+
+def test_a_path_that_looks_like_a_pattern_is_refused_before_anything_is_written(spark, tmp_path):
+    with pytest.raises(ValueError, match="looks like a pattern"):
+        save_model(spark, toy_model(spark), f"{tmp_path}/run[1]/model")
+    assert not any(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("trainer", [fit_item_means, lambda ratings: fit_biases(ratings, 2)])
@@ -120,6 +139,20 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert len(table.log.latest()["folders"]) == 4
 
 
+def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    with settings(spark, {TASK_ROWS: "100"}):
+        table.write(spark.range(60_000).withColumn("value", F.xxhash64("id")))
+        table.write(spark.range(0, 60_000, 5).withColumn("value", -F.col("id")))
+        table.write(small_table(spark, [(7, 0), (10, 1)], "id bigint, value bigint"))
+    found = table.read_keys(small_table(spark, [(5,), (10,), (-1,)], "id int"))
+    assert rows_of(found) == [(5, -5), (10, 1)]
+    largest, middle, smallest = table.log.latest()["buckets"]
+    assert largest >= 32 > middle > smallest == 1
+    assert len({Path(file).parent for file in found.inputFiles()}) <= 3 + 3 + 1
+    assert (table.read().count(), table.log.stale_folders()) == (60_000, [])
+
+
 def test_stopped_and_replayed_batches_leave_no_trace(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(2), batch_id=0)
