@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.metrics import RMSE, Metric
 from tasteloom.functions.times import add_months
+from tasteloom.limits import Limits
 from tasteloom.models.base import Trainer
 from tasteloom.operators.splits import split_at, with_fold
 from tasteloom.session import map_concurrently, materialize, small_table
@@ -30,7 +32,7 @@ def cross_validate(
         value = predicted.agg(metric.of()).first()[0]
         return predicted.withColumn(f"fold_{metric.name}", F.lit(value).cast("double"))
 
-    folds = map_concurrently(ratings.sparkSession, leave_out, range(n_folds), width=5)
+    folds = map_concurrently(ratings.sparkSession, leave_out, range(n_folds), _fits_at_once(ratings))
     return reduce(DataFrame.union, folds)
 
 
@@ -52,7 +54,13 @@ def backtest(
 
     return small_table(
         events.sparkSession,
-        list(map_concurrently(events.sparkSession, replay, cutoffs)),
+        list(map_concurrently(events.sparkSession, replay, cutoffs, _fits_at_once(events))),
         "cutoff date, n_train bigint, n_test bigint, n_scored bigint, "
         "baseline_rmse double, rmse double",
     )
+
+
+def _fits_at_once(ratings: DataFrame) -> int:
+    """Each running fit caches its own copy of the ratings, so large ones take turns."""
+    limits = Limits.of(ratings.sparkSession)
+    return limits.jobs_at_once(math.ceil(max(ratings.count(), 1) / limits.task_rows))

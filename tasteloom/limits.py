@@ -41,6 +41,10 @@ class Limits:
     def can_broadcast(self, n_bytes: int) -> bool:
         return n_bytes <= self.broadcast_bytes
 
+    def jobs_at_once(self, tasks_per_job: int) -> int:
+        """How many jobs of short stages to overlap: several only while one leaves cores idle."""
+        return 1 if tasks_per_job >= 2 * self.cores else math.ceil(2 * self.cores / tasks_per_job)
+
     def tasks_for(self, n_rows: int, row_cost: float = 1.0) -> int:
         """Enough tasks to use the cores if that pays, and to give each about ``task_rows`` rows.
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tasteloom.limits import Limits
 from tasteloom.models.als_input import AlsInput
 from tasteloom.models.factors import FactorModel
 from tasteloom.operators.matrix_rows import MatrixRows, both_sides
@@ -16,11 +16,11 @@ from tasteloom.operators.splits import DEFAULT_SEED
 from tasteloom.operators.vector_table import VectorTable
 from tasteloom.session import shared_folder, small_table
 
-# Multiplications per iteration that make another block worth its tasks.
-_WORK_PER_BLOCK = 2e7
+# Multiplications per iteration that pay for the exchange between one pair of blocks.
+_WORK_PER_BLOCK_PAIR = 1.5e7
 
-# Blocks hold ratings as packed arrays, so they can take this many times a task's usual rows.
-_BLOCK_PACKING = 100
+# A block holds its ratings in memory, as packed arrays.
+_MAX_BLOCK_RATINGS = 50_000_000
 
 # Each task of Spark's ALS keeps a buffer per pair of blocks, which rules out many more than this.
 _MAX_BLOCKS = 1024
@@ -31,8 +31,9 @@ class Als:
     """A trainer without biases, whose penalty is weighted by each id's number of ratings.
 
     With ``implicit_alpha``, it learns which pairs occur instead; the input must then be distinct
-    pairs with a rating of 1. ``blocks`` follows from the data and the cluster unless it is given.
-    The same ``seed`` gives the same vectors only with the same number of blocks.
+    pairs with a rating of 1. The random start follows from ``seed`` and the number of ``blocks``.
+    Unless that is given, it follows from the data and the rank, so every cluster fits the same
+    model. The model's notes record it.
     """
 
     rank: int = 50
@@ -49,25 +50,41 @@ class Als:
     def __call__(self, ratings: DataFrame) -> FactorModel:
         return self.fit(AlsInput.of(ratings))
 
-    def fit(self, prepared: AlsInput, parallel_fits: int = 1) -> FactorModel:
+    def fit(self, prepared: AlsInput) -> FactorModel:
         """Fit prepared ratings. Users are solved last, so their vectors are exactly optimal.
 
-        Spark's ALS fits the shards of a hot id as if they were separate ids. Each is a large
-        random share of its ratings, so they end up nearly equal, and the last iteration then
-        solves every id over all of its ratings. If there are more ratings than Spark's ALS can
-        hold, all iterations are run in the way of that last one.
+        Spark's ALS keeps each id's ratings in one task and each block's in memory. Where the data
+        rules that out, the same iterations run on tables, from the same start: a hot id's normal
+        equations are summed in shards and solved whole, so the model is the same up to rounding.
         """
-        blocks = self.blocks or self._blocks_for(prepared, parallel_fits)
-        if blocks > _MAX_BLOCKS:
-            return self._iterate_on_tables(prepared.ratings, None, self.iterations)
-        user_factors, item_factors = self._fit_codes(prepared, blocks)
-        users = prepared.users.vectors(user_factors, self.rank)
-        if prepared.has_split_ids:
-            return self._iterate_on_tables(prepared.ratings, users, 1)
-        return FactorModel(users, prepared.items.vectors(item_factors, self.rank))
-
-    def _fit_codes(self, prepared: AlsInput, blocks: int) -> tuple[DataFrame, DataFrame]:
-        spark = prepared.coded.sparkSession
+        blocks = self.blocks_for(prepared)
+        if prepared.has_hot_ids or prepared.n_ratings > blocks * _MAX_BLOCK_RATINGS:
+            model = self._iterate_on_tables(prepared.ratings, self.starting_users(prepared))
+        else:
+            users, items = self._fit_codes(prepared, prepared.coded, self.iterations)
+            model = FactorModel(
+                prepared.users.vectors(users, self.rank), prepared.items.vectors(items, self.rank)
+            )
+        return model.noting(blocks=blocks)
+
+    def blocks_for(self, prepared: AlsInput) -> int:
+        """A power of two that grows with the root of the work, and is enough to hold the ratings."""
+        work = prepared.n_ratings * self.rank**2 + prepared.n_ids * self.rank**3 / 3
+        worthwhile = round(math.log2(max(work / _WORK_PER_BLOCK_PAIR, 1)) / 2)
+        needed = math.ceil(math.log2(max(prepared.n_ratings / _MAX_BLOCK_RATINGS, 1)))
+        return self.blocks or min(2 ** max(worthwhile, needed), _MAX_BLOCKS)
+
+    def starting_users(self, prepared: AlsInput) -> VectorTable:
+        """The random vectors that a fit starts from. Spark draws them by the set of users alone."""
+        users = prepared.coded.select("user_id").distinct()
+        one_rating_each = users.withColumns({"item_id": F.col("user_id"), "rating": F.lit(1.0)})
+        start, _ = self._fit_codes(prepared, one_rating_each, iterations=0)
+        return prepared.users.vectors(start, self.rank)
+
+    def _fit_codes(
+        self, prepared: AlsInput, coded: DataFrame, iterations: int
+    ) -> tuple[DataFrame, DataFrame]:
+        spark, blocks = coded.sparkSession, self.blocks_for(prepared)
         if not prepared.n_ratings:
             return (small_table(spark, [], "id int, features array<float>"),) * 2
         # ALS cuts its own lineage only if the checkpoint folder has been set.
@@ -77,31 +94,20 @@ class Als:
             itemCol="item_id",
             ratingCol="rating",
             rank=self.rank,
-            maxIter=self.iterations - 1 if prepared.has_split_ids else self.iterations,
+            maxIter=iterations,
             regParam=self.reg_param,
             implicitPrefs=self.implicit_alpha is not None,
             alpha=self.implicit_alpha or 0.0,
             seed=self.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-        ).fit(prepared.coded)
+        ).fit(coded)
         return fitted.userFactors, fitted.itemFactors
 
-    def _blocks_for(self, prepared: AlsInput, parallel_fits: int) -> int:
-        """Enough blocks to hold the ratings, and to keep the cores busy with all running fits."""
-        limits = Limits.of(prepared.coded.sparkSession)
-        work = prepared.n_ratings * self.rank**2 + prepared.n_ids * self.rank**3 / 3
-        own_cores = min(limits.cores, math.ceil(2 * limits.cores / parallel_fits))
-        worthwhile = min(own_cores, math.ceil(work / _WORK_PER_BLOCK))
-        return max(worthwhile, math.ceil(prepared.n_ratings / (_BLOCK_PACKING * limits.task_rows)))
-
-    def _iterate_on_tables(
-        self, ratings: DataFrame, users: VectorTable | None, iterations: int
-    ) -> FactorModel:
+    def _iterate_on_tables(self, ratings: DataFrame, users: VectorTable) -> FactorModel:
         """Iterate by joins and sorts, which spill rather than hold ratings in memory."""
-        by_user, by_item = both_sides(ratings, reused=iterations > 1)
-        users = users or by_user.random_vectors(self.rank, self.seed)
-        for _ in range(iterations):
+        by_user, by_item = both_sides(ratings, reused=self.iterations > 1)
+        for _ in range(self.iterations):
             items = self._solve(by_item, users).materialized()
             users = self._solve(by_user, items).materialized()
         return FactorModel(users, items)

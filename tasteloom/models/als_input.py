@@ -1,8 +1,7 @@
 """Ratings in the form that Spark's ALS needs.
 
-Spark's ALS takes 32-bit ids, deals them to blocks by their remainder, and keeps all ratings of an
-id in one task. So ids get codes that spread evenly, and a hot id gets several, each with a random
-share of its ratings.
+Spark's ALS takes 32-bit ids and deals them to blocks by their remainder. So ids get codes that
+spread evenly.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType
 
-from tasteloom.operators.dictionary import MAX_CODE, as_code
-from tasteloom.operators.ordering import with_running_sum
+from tasteloom.operators.dictionary import MAX_CODE, build_dictionary
 from tasteloom.operators.ratings import PAIR
-from tasteloom.operators.skew import KeyProfile, lookup_join, scatter
+from tasteloom.operators.skew import KeyProfile, lookup_join
 from tasteloom.operators.vector_table import VectorTable, type_of
 from tasteloom.session import map_concurrently, materialize
 
@@ -54,29 +52,20 @@ def _mix_low(value: Column) -> Column:
 
 
 class NumberedIds:
-    """For text, wide or hot ids: a table that gives each id one code per shard."""
+    """For text or wide ids: a table that gives each id a code."""
 
     def __init__(self, ratings: DataFrame, profile: KeyProfile):
         self._profile = profile
         [self._key] = profile.keys
-        ids = profile.with_shards(ratings.select(self._key).distinct()).fillna(1, ["shards"])
-        numbered = with_running_sum(ids, [self._key], "shards", "codes_used")
-        self._codes = materialize(
-            numbered.select(
-                self._key,
-                F.col("shards").alias("n_codes"),
-                as_code(F.col("codes_used") - 1).alias("last_code"),
-            )
-        )
+        self._codes = materialize(build_dictionary(ratings, self._key).toDF(self._key, "code"))
 
     def encode(self, ratings: DataFrame) -> DataFrame:
-        n_bytes = self._profile.table_bytes(2)
+        n_bytes = self._profile.table_bytes(1)
         coded = lookup_join(ratings, self._codes, self._key, "inner", n_bytes, self._profile)
-        code = F.col("last_code") - scatter(ratings.columns, F.col("n_codes"))
-        return coded.withColumn(self._key, code).select(*ratings.columns)
+        return coded.withColumn(self._key, F.col("code")).select(*ratings.columns)
 
     def decode(self, factors: DataFrame) -> DataFrame:
-        coded = factors.withColumnRenamed("id", "last_code").join(self._codes, "last_code")
+        coded = factors.withColumnRenamed("id", "code").join(self._codes, "code")
         return coded.select(F.col(self._key).alias("id"), "features")
 
 
@@ -90,7 +79,7 @@ class CodedSide:
     @classmethod
     def of(cls, ratings: DataFrame, key: str) -> CodedSide:
         profile = KeyProfile(ratings, key)
-        if profile.hot is None and _fits_32_bits(ratings, key):
+        if _fits_32_bits(ratings, key):
             return cls(profile, ScrambledIds(key, type_of(ratings, key)))
         return cls(profile, NumberedIds(ratings, profile))
 
@@ -126,7 +115,7 @@ class AlsInput:
         return self.users.profile.n_keys + self.items.profile.n_keys
 
     @property
-    def has_split_ids(self) -> bool:
+    def has_hot_ids(self) -> bool:
         return self.users.profile.hot is not None or self.items.profile.hot is not None
 
 

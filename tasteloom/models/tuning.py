@@ -9,6 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteloom.functions.metrics import RMSE, Metric
+from tasteloom.limits import Limits
 from tasteloom.models.als import Als
 from tasteloom.models.als_input import AlsInput
 from tasteloom.models.base import Model, Tester, plain_predictions
@@ -34,8 +35,8 @@ class GridSearch:
     """A trainer that fits every setting of a grid to the same rows and returns the best model.
 
     The earliest setting wins a tie. The winner is returned as it was fitted, or with ``refit``
-    fitted again to the validation rows too. Up to ``parallel_fits`` fits run side by side, since
-    a single one leaves cores idle between its many short stages.
+    fitted again to the validation rows too. Up to ``parallel_fits`` fits run side by side, but
+    only as many as it takes to keep the cores busy. That has no bearing on the result.
     """
 
     grid: Sequence[Als]
@@ -55,11 +56,13 @@ class GridSearch:
         prepared, validation = AlsInput.of(fit_rows, reused=True), materialize(validation)
 
         def attempt(settings: Als) -> tuple[FactorModel, float | None]:
-            model = settings.fit(prepared, min(self.parallel_fits, len(self.grid)))
+            model = settings.fit(prepared)
             return model, self.tester(model, validation).agg(self.metric.of()).first()[0]
 
         values, winner = [], None
-        attempts = map_concurrently(ratings.sparkSession, attempt, self.grid, self.parallel_fits)
+        most_blocks = max(settings.blocks_for(prepared) for settings in self.grid)
+        width = min(self.parallel_fits, Limits.of(ratings.sparkSession).jobs_at_once(most_blocks))
+        attempts = map_concurrently(ratings.sparkSession, attempt, self.grid, width)
         for index, (model, value) in enumerate(attempts):
             values.append(value)
             if self.metric.best_index(values) == index:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteloom import RMSE, Als, GridSearch, Metric, als_grid
-from tasteloom.models import fit_biases, fit_item_means, updates
+from tasteloom.kernels.least_squares import equation_terms
+from tasteloom.models import als, fit_biases, fit_item_means, updates
 from tasteloom.models.als_input import AlsInput
-from tasteloom.models.store import load_model, model_path
+from tasteloom.models.store import load_model, model_path, save_and_reload
 from tasteloom.models.tuning import tuning_trials
+from tasteloom.operators import matrix_rows
+from tasteloom.operators.skew import KeyProfile
 from tasteloom.operators.splits import validation_split
 from tests.brute_force import as_vectors, assert_same_vectors, solve_side
 from tests.support import (
@@ -60,10 +64,35 @@ def test_als_reaches_the_closed_form_optimum_with_any_ids(spark, id_type, rename
     assert error_of(model, ratings) == pytest.approx(3**0.5 / 4, abs=1e-4)
 
 
-def test_ratings_beyond_sparks_als_reach_the_same_optimum_on_tables(spark):
-    ratings = ratings_table(spark, [row for row in PLANTED if max(row[:2]) < 6])
-    model = Als(rank=3, iterations=12, reg_param=0.25, blocks=10**6)(ratings)
-    assert error_of(model, ratings) == pytest.approx(3**0.5 / 4, abs=0.01)
+def test_ratings_beyond_sparks_als_give_the_same_model_on_tables(spark, monkeypatch):
+    ratings, trainer = ratings_table(spark, PLANTED), Als(rank=3, iterations=3, blocks=2)
+    by_spark = trainer(ratings)
+    monkeypatch.setattr(als, "_MAX_BLOCK_RATINGS", 100)
+    for on_tables, expected in zip(vectors_in(trainer(ratings)), vectors_in(by_spark)):
+        assert_same_vectors(on_tables, expected, 10 * SINGLE_PRECISION)
+
+
+def test_every_cluster_fits_the_same_model(spark, monkeypatch):
+    ratings, fits = ratings_table(spark, PLANTED * 20), []
+    for cores, parallel_fits in ((4, 1), (1000, 2), (5000, 8)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = GridSearch(als_grid((50,), (1,), (0.1, 5.0)), parallel_fits=parallel_fits)(ratings)
+        fits.append((model.notes["blocks"], rows_of(model.vectors())))
+    assert fits[0][0] > 1
+    assert fits[0] == fits[1] == fits[2]
+
+
+@pytest.mark.parametrize(
+    ("n_ratings", "rank", "blocks"), [(0, 50, 1), (8e6, 50, 32), (5e10, 1, 1024), (5e10, 200, 1024)]
+)
+def test_blocks_grow_with_the_data_up_to_what_sparks_als_can_take(n_ratings, rank, blocks):
+    assert Als(rank).blocks_for(SimpleNamespace(n_ratings=n_ratings, n_ids=0)) == blocks
+
+
+def test_models_that_score_the_same_rows_share_their_profile(spark):
+    ratings = ratings_table(spark, PLANTED)
+    assert KeyProfile.shared(ratings, "user_id") is KeyProfile.shared(ratings, "user_id")
+    assert KeyProfile.shared(ratings.limit(5), "user_id").n_rows == 5
 
 
 def test_a_model_outlives_the_loss_of_everything_cached(spark):
@@ -74,21 +103,29 @@ def test_a_model_outlives_the_loss_of_everything_cached(spark):
     assert rows_of(model.vectors()) == before
 
 
-def test_hot_ids_are_split_for_the_fit_and_whole_in_the_model(spark):
+def test_a_fit_with_hot_ids_is_plain_als_though_no_task_holds_one(spark, monkeypatch):
     random = Random(1)
     pairs = [(random.randrange(200), random.randrange(60)) for _ in range(3000)]
     pairs += [(user, 0) for user in range(200)] * 8 + [(0, item) for item in range(60)] * 20
     ratings = ratings_table(spark, [(*pair, planted_rating(*pair)) for pair in pairs])
-    trainer = Als(rank=4, iterations=12, reg_param=0.05)
+    trainer = Als(rank=4, iterations=3, reg_param=0.05, blocks=2)
+    by_spark = trainer(ratings)
+    users = as_vectors(frame(trainer.starting_users(AlsInput.of(ratings)).rows))
+    for _ in range(3):
+        items = solve_side(frame(ratings), "item_id", users, 0.05)
+        users = solve_side(frame(ratings), "user_id", items, 0.05)
+
+    def of_small_groups(groups, vectors):
+        if groups.sizes.max() >= 500:
+            raise MemoryError("A task was given a whole hot id")
+        return equation_terms(groups, vectors)
+
+    monkeypatch.setattr(matrix_rows, "equation_terms", of_small_groups)
     with settings(spark, cluster_sized(task_rows=400)):
-        prepared = AlsInput.of(ratings)
-        model = trainer.fit(prepared)
-    for key in ("user_id", "item_id"):
-        assert frame(prepared.coded)[key].value_counts().max() < 500
-    users, items = vectors_in(model)
-    assert len(items) == model.items.rows.count() == 60
-    assert_same_vectors(users, solve_side(frame(ratings), "user_id", items, 0.05))
-    assert error_of(model, ratings) < 1.2 * error_of(trainer(ratings), ratings)
+        sharded = vectors_in(trainer(ratings))
+    for own, by_numpy, unsharded in zip(sharded, (users, items), vectors_in(by_spark)):
+        assert_same_vectors(own, by_numpy)
+        assert_same_vectors(own, unsharded, 10 * SINGLE_PRECISION)
 
 
 def test_ids_with_a_common_stride_spread_over_the_blocks(spark):
@@ -162,7 +199,8 @@ def test_fold_in_and_refresh_save_whole_models(spark, tmp_path):
     assert_same_vectors(saved_users, solve_side(table, "user_id", items, 0.1) | users)
     assert_same_vectors(saved_items, items)
 
-    updates.refresh_items(model, ratings, base)
+    in_place = save_and_reload(spark, model, model_path(base))
+    assert updates.refresh_items(in_place, ratings, base).count() == 5
     saved_users, saved_items = vectors_in(load_model(spark, model_path(base)))
     assert_same_vectors(saved_users, users)
     assert_same_vectors(saved_items, items | solve_side(table, "item_id", users, 0.1))
