@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tasteloom.kernels.arrays import (
     as_array,
@@ -17,57 +18,81 @@ from tasteloom.kernels.arrays import (
 from tasteloom.kernels.top_k import Ranking
 
 _PRODUCTS_AT_ONCE = 2**19
+_SUMS = ("dot", "n_common", "aside_dot", "aside_common", "scale")
 
 
 class _Block:
-    """A block's ratings, with its items numbered in ascending order of id."""
+    """One side's ratings in a tile, with its items numbered in ascending order of id."""
 
-    def __init__(self, entries: pa.Table):
+    def __init__(self, baskets: pa.Table, catalogs: pa.Table, side: str, order: str):
+        baskets, catalog = (t.filter(pc.equal(t["block"], t[side])) for t in (baskets, catalogs))
+        entries = pa.table(
+            {
+                "user_id": baskets["user_id"].take(pc.list_parent_indices(baskets["item_id"])),
+                "item_id": pc.list_flatten(baskets["item_id"]),
+                "rating": pc.list_flatten(baskets["rating"]),
+            }
+        ).sort_by(order)
         self.users, self.ratings = as_array(entries["user_id"]), as_array(entries["rating"])
-        _, first, self.items = np.unique(
-            as_array(entries["item_id"]), return_index=True, return_inverse=True
-        )
-        per_item = entries.take(first)
-        self.ids = per_item["item_id"].combine_chunks()
-        self.norms, self.is_split = as_array(per_item["norm"]), as_array(per_item["is_split"])
-        self.set_aside = as_matrix(per_item["set_aside"])
+        self.ids = entries["item_id"].unique().sort()
+        self.items = as_array(pc.index_in(entries["item_id"], self.ids)).astype(np.int64)
+        figures = catalog["items"].combine_chunks().flatten()
+        figures = figures.take(pc.index_in(self.ids, figures.field("item_id")))
+        self.norms, self.is_split = (as_array(figures.field(f)) for f in ("norm", "is_split"))
+        self.set_aside = as_matrix(figures.field("set_aside"))
 
 
-def compare_blocks(left: pa.Table, right: pa.Table, ranking: Ranking, min_common: int) -> pa.Table:
-    """Each left item's best right items, with the sums from which their cosine follows.
+def compare_tile(baskets: pa.Table, catalogs: pa.Table, ranking: Ranking, min_common: int) -> pa.Table:
+    """Each item's best items on the tile's other side, with the sums that give their cosine.
 
     ``dot`` and ``n_common`` cover the users in the tile, and the ``aside_`` columns the users who
     were set aside. The sums of an item that is split over blocks are partial, so all are kept.
     """
-    a, b = _Block(left.sort_by("item_id")), _Block(right.sort_by("user_id"))
-    parts = []
-    for i, j, dot, n_common in _pair_sums(a, b):
-        aside = a.set_aside[i] * b.set_aside[j] if len(i) else np.empty((0, 0))
-        aside_dot, aside_common = np.nansum(aside, axis=1), (~np.isnan(aside)).sum(axis=1)
-        scale = a.norms[i] * b.norms[j]
-        cosine = (dot + aside_dot) / scale
-
-        is_other = as_array(a.ids)[i] != as_array(b.ids)[j]
-        is_partial = a.is_split[i] | b.is_split[j]
-        qualifies = (n_common + aside_common >= min_common) & (cosine > 0)
-        best = np.flatnonzero(is_other & ~is_partial & qualifies)
-        best = best[np.lexsort((j[best], -ranking.key(cosine[best]), i[best]))]
-        best = best[places_in_runs(i[best]) < ranking.k]
-        kept = np.r_[best, np.flatnonzero(is_other & is_partial)]
-        parts.append(
-            pa.record_batch(
-                {
-                    "item_id": a.ids.take(i[kept]),
-                    "neighbor_id": b.ids.take(j[kept]),
-                    "dot": dot[kept],
-                    "n_common": n_common[kept],
-                    "aside_dot": aside_dot[kept],
-                    "aside_common": aside_common[kept],
-                    "scale": scale[kept],
-                }
-            )
-        )
-    return pa.Table.from_batches(parts)
+    a, b = _Block(baskets, catalogs, "low", "item_id"), _Block(baskets, catalogs, "high", "user_id")
+    forward, backward = [], []
+    for sums in _pair_sums(a, b):
+        pairs = _contenders(a, b, *sums, ranking, min_common)
+        forward.append(_best(pairs, "i", "j", ranking.k))
+        # A block's tile with itself, which has one catalog, already holds both directions.
+        if len(catalogs) > 1:
+            backward = [_best(pa.concat_batches([*backward, pairs]), "j", "i", ranking.k)]
+
+    def named(pairs: pa.RecordBatch, left: str, right: str) -> pa.RecordBatch:
+        ids = {left: a.ids.take(pairs["i"]), right: b.ids.take(pairs["j"])}
+        return pa.record_batch(dict(sorted(ids.items())) | {name: pairs[name] for name in _SUMS})
+
+    return pa.Table.from_batches(
+        [named(pairs, "item_id", "neighbor_id") for pairs in forward]
+        + [named(pairs, "neighbor_id", "item_id") for pairs in backward]
+    )
+
+
+def _contenders(
+    a: _Block,
+    b: _Block,
+    i: np.ndarray,
+    j: np.ndarray,
+    dot: np.ndarray,
+    n_common: np.ndarray,
+    ranking: Ranking,
+    min_common: int,
+) -> pa.RecordBatch:
+    """The pairs of different items that qualify as neighbors, or whose sums are partial."""
+    aside = a.set_aside[i] * b.set_aside[j] if len(i) else np.empty((0, 0))
+    aside_dot, aside_common = np.nansum(aside, axis=1), (~np.isnan(aside)).sum(axis=1)
+    scale = a.norms[i] * b.norms[j]
+    cosine, is_partial = (dot + aside_dot) / scale, a.is_split[i] | b.is_split[j]
+    qualifies = (n_common + aside_common >= min_common) & (cosine > 0)
+    columns = {"i": i, "j": j, "key": -ranking.key(cosine), "is_partial": is_partial}
+    pairs = pa.record_batch(columns | dict(zip(_SUMS, (dot, n_common, aside_dot, aside_common, scale))))
+    return pairs.filter((as_array(a.ids)[i] != as_array(b.ids)[j]) & (is_partial | qualifies))
+
+
+def _best(pairs: pa.RecordBatch, owner: str, other: str, k: int) -> pa.RecordBatch:
+    """Each owner's ``k`` best whole pairs, and all partial ones."""
+    owners, is_partial = as_array(pairs[owner]), as_array(pairs["is_partial"])
+    order = np.lexsort((as_array(pairs[other]), as_array(pairs["key"]), is_partial, owners))
+    return pairs.take(order[(places_in_runs(owners[order]) < k) | is_partial[order]])
 
 
 def _pair_sums(a: _Block, b: _Block) -> Iterator[tuple[np.ndarray, ...]]:

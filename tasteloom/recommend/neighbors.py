@@ -8,17 +8,17 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.vectors import TIE_DECIMALS, tie_key
-from tasteloom.kernels.co_ratings import compare_blocks
+from tasteloom.kernels.co_ratings import compare_tile
 from tasteloom.limits import Limits
 from tasteloom.operators.groups import apply_to_tiles
 from tasteloom.operators.ordering import top_per_group
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.search import Ranking
-from tasteloom.operators.skew import lookup_join
+from tasteloom.operators.skew import lookup_join, measure_bytes
 from tasteloom.operators.vector_table import type_of
 from tasteloom.recommend.lists import LIST_LENGTH
 from tasteloom.session import materialize
@@ -26,27 +26,32 @@ from tasteloom.session import materialize
 # About this many products are summed in a tile in the time that it takes to shuffle one row.
 _PRODUCTS_PER_ROW = 20
 
+# A tile holds ratings as packed arrays, so a block can take this many times a task's usual rows.
+_PACKING = 4
 
-def item_neighbors(matrix: DataFrame, k: int = LIST_LENGTH, min_common: int = 3) -> DataFrame:
+
+def item_neighbors(
+    matrix: DataFrame, k: int = LIST_LENGTH, min_common: int = 3, n_blocks: int | None = None
+) -> DataFrame:
     """Each item's nearest others by the cosine of their rating vectors, exactly.
 
     A neighbor has a positive cosine and at least ``min_common`` raters in common. The matrix is
-    multiplied with itself in tiles of two item blocks. A tile sums its products in memory and
-    emits only each item's best ``k``, so a user's pairs of items never become rows.
+    multiplied with itself in tiles, one for each unordered pair of item blocks. A tile gets one
+    packed row per user and block, sums their products in memory, and emits the best ``k`` of the
+    items on both its sides. The number of blocks follows from the data unless it is given.
     """
     ranking, id_type = Ranking(k, TIE_DECIMALS), type_of(matrix, "item_id")
-    entries, n_blocks = _blocked_entries(matrix, min_common)
-    tiled = _sent_to_tiles(entries)
-    mirrored = tiled.withColumns({"block": F.col("partner"), "partner": F.col("block")})
+    baskets, catalogs, n_blocks = _blocked(matrix, min_common, n_blocks)
 
-    def compare(own: pa.Table, other: pa.Table) -> pa.Table:
-        return compare_blocks(own, other, ranking, min_common)
+    def compare(tile_baskets: pa.Table, tile_catalogs: pa.Table) -> pa.Table:
+        return compare_tile(tile_baskets, tile_catalogs, ranking, min_common)
 
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     sums = apply_to_tiles(
-        tiled,
-        mirrored,
-        ["block", "partner"],
-        min(n_blocks**2, Limits.of(matrix.sparkSession).max_tasks),
+        _in_tiles(_with_partners(baskets)),
+        _in_tiles(catalogs.withColumn("partner", every_block)),
+        ["low", "high"],
+        min(math.comb(n_blocks + 1, 2), Limits.of(matrix.sparkSession).max_tasks),
         compare,
         f"item_id {id_type}, neighbor_id {id_type}, dot double, n_common bigint, "
         "aside_dot double, aside_common bigint, scale double",
@@ -86,8 +91,10 @@ def recommend_by_neighbors(
     return best.select("user_id", "rec_rank", "item_id", "score")
 
 
-def _blocked_entries(matrix: DataFrame, min_common: int) -> tuple[DataFrame, int]:
-    """The ratings that can lead to a neighbor, each with its item's figures and ``block``.
+def _blocked(
+    matrix: DataFrame, min_common: int, n_blocks: int | None
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each user's basket of ratings in each ``block``, and each block's catalog of item figures.
 
     The ``min_common - 1`` most active users are set aside: every pair of neighbors has another
     rater in common, so their ratings, which travel with the items, are only added to pairs that
@@ -97,10 +104,10 @@ def _blocked_entries(matrix: DataFrame, min_common: int) -> tuple[DataFrame, int
     activity = materialize(matrix.groupBy("user_id").agg(F.count("*").alias("n")))
     busiest = [row.user_id for row in activity.orderBy(F.desc("n"), "user_id").take(min_common - 1)]
     is_ordinary = ~F.col("user_id").isin(busiest)
-    n_blocks = _count_blocks(activity.where(is_ordinary), limits)
+    n_blocks = n_blocks or _count_blocks(activity.where(is_ordinary), limits)
 
     aside = [F.max(F.when(F.col("user_id") == user, F.col("rating"))) for user in busiest]
-    items = (
+    items = materialize(
         matrix.groupBy("item_id")
         .agg(
             F.count("*").alias("n_raters"),
@@ -110,38 +117,47 @@ def _blocked_entries(matrix: DataFrame, min_common: int) -> tuple[DataFrame, int
         .where((F.col("n_raters") >= min_common) & (F.col("norm") > 0))
     )
     n_pieces = F.ceil(F.col("n_raters") / limits.task_rows)
-    piece = F.pmod(F.xxhash64("user_id"), n_pieces)
-    entries = lookup_join(matrix.where(is_ordinary), items, "item_id").select(
-        *PAIR,
-        "rating",
-        "norm",
-        "set_aside",
-        (n_pieces > 1).alias("is_split"),
-        F.pmod(F.xxhash64("item_id", piece), F.lit(n_blocks)).cast("int").alias("block"),
+    pieces = items.select("item_id", n_pieces.alias("n_pieces"))
+    own_piece = F.pmod(F.xxhash64("user_id"), "n_pieces")
+    baskets = (
+        lookup_join(matrix.where(is_ordinary), pieces, "item_id", table_bytes=measure_bytes(pieces))
+        .groupBy("user_id", _block_of(own_piece, n_blocks))
+        .agg(F.collect_list(F.struct("item_id", "rating")).alias("entries"))
+        .select("user_id", "block", "entries.item_id", "entries.rating")
     )
-    return materialize(entries), n_blocks
+    figures = F.struct("item_id", "norm", "set_aside", (n_pieces > 1).alias("is_split"))
+    catalogs = (
+        items.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), n_pieces - 1)))
+        .groupBy(_block_of(F.col("piece"), n_blocks))
+        .agg(F.collect_list(figures).alias("items"))
+    )
+    return materialize(baskets), catalogs, n_blocks
+
+
+def _block_of(piece: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", piece), F.lit(n_blocks)).cast("int").alias("block")
 
 
 def _count_blocks(activity: DataFrame, limits: Limits) -> int:
     """Enough blocks that a tile's rows fit a task, and that its products are a task's work."""
     n_rows, n_products = activity.agg(F.sum("n"), F.sum(F.pow("n", 2))).fillna(0).first()
+    block_rows = _PACKING * limits.task_rows
     # A tile holds no more rows than its blocks do, and no more than it has products.
-    for_rows = min(n_rows / limits.task_rows, math.sqrt(n_products / limits.task_rows))
-    for_work = math.sqrt(limits.tasks_for(math.ceil(n_products / _PRODUCTS_PER_ROW)))
+    for_rows = min(n_rows / block_rows, math.sqrt(n_products / block_rows))
+    for_work = math.sqrt(2 * limits.tasks_for(math.ceil(n_products / _PRODUCTS_PER_ROW)))
     return math.ceil(max(for_rows, for_work))
 
 
-def _sent_to_tiles(entries: DataFrame) -> DataFrame:
-    """Repeat each entry for every ``partner`` block in which its user rated another item."""
-    blocks = (
-        entries.groupBy("user_id", F.col("block").alias("partner"))
-        .agg(F.count("*").alias("n_there"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("partner", "n_there")).alias("partners"))
-    )
+def _with_partners(baskets: DataFrame) -> DataFrame:
+    """Repeat each basket for every ``partner`` block in which its user rated another item."""
+    blocks = baskets.groupBy("user_id").agg(F.collect_list("block").alias("partner"))
     return (
-        lookup_join(entries, blocks, "user_id")
-        .select(*entries.columns, F.inline("partners"))
-        .where((F.col("partner") != F.col("block")) | (F.col("n_there") > 1))
-        .drop("n_there")
+        lookup_join(baskets, blocks, "user_id")
+        .withColumn("partner", F.explode("partner"))
+        .where((F.col("partner") != F.col("block")) | (F.size("item_id") > 1))
     )
+
+
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return rows.withColumns(tile).drop("partner")
