@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tasteloom.kernels.arrays import as_array, as_matrix
+from tasteloom.kernels.arrays import VectorBlock, as_array, as_matrix, run_starts
 from tasteloom.kernels.top_k import Matcher, Ranking, keep_best, with_floors
 
 _SCORES_AT_ONCE = 2**18
@@ -144,7 +145,7 @@ class CellMatcher:
 
     cells: CellMap
     itinerary: Itinerary
-    matchers: Sequence[Matcher]
+    matchers: Mapping[int, Matcher]
 
     def match(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         ranking = self.itinerary.ranking
@@ -154,14 +155,46 @@ class CellMatcher:
 
     def _visit(self, queries: pa.RecordBatch, choose: ChooseCells) -> list[pa.RecordBatch]:
         chosen = chosen_cells(self.cells, queries, choose)
-        visitor, cell = as_array(chosen.value_parent_indices()), as_array(chosen.flatten())
-        by_cell = np.argsort(cell, kind="stable")
-        crowds = np.split(visitor[by_cell], np.bincount(cell).cumsum())
-        return [
-            matcher.match(queries.take(crowd))
-            for matcher, crowd in zip(self.matchers, crowds)
-            if len(crowd)
-        ]
+        return list(visit_cells(queries, chosen, self.matchers))
+
+
+def cell_matchers(members: pa.Table, ranking: Ranking) -> dict[int, Matcher]:
+    """A matcher for the members of each ``cell`` that has any."""
+    ordered = members.sort_by("cell")
+    runs = np.unique(as_array(ordered["cell"]), return_index=True, return_counts=True)
+    return {cell: Matcher(VectorBlock(ordered.slice(*run)), ranking) for cell, *run in zip(*runs)}
+
+
+def visit_cells(
+    queries: pa.RecordBatch | pa.Table, chosen: pa.ListArray, matchers: Mapping[int, Matcher]
+) -> Iterator[pa.RecordBatch]:
+    """The matches in each cell of the queries that have chosen it."""
+    visitors, cells = as_array(chosen.value_parent_indices()), as_array(chosen.flatten())
+    by_cell = np.argsort(cells, kind="stable")
+    starts = run_starts(cells[by_cell])
+    for cell, crowd in zip(cells[by_cell[starts]], np.split(visitors[by_cell], starts[1:])):
+        if cell in matchers:
+            yield matchers[cell].match(queries.take(crowd))
+
+
+def pack_cells(sizes: np.ndarray, limit: int) -> np.ndarray:
+    """Each cell's pack, named after its first cell: a run of cells with at most ``limit`` members."""
+    packs, load = [], math.inf
+    for size in sizes:
+        is_full = load + size > limit
+        packs.append(len(packs) if is_full else packs[-1])
+        load = size if is_full else load + size
+    return np.array(packs, np.int32)
+
+
+def stops_by_pack(chosen: pa.ListArray, packs: np.ndarray) -> pa.ListArray:
+    """Each query's ascending cells, regrouped as one ``pack`` and its ``cells`` per stop."""
+    cells = chosen.flatten()
+    visitors, own_packs = as_array(chosen.value_parent_indices()), packs[as_array(cells)]
+    starts = run_starts(visitors, own_packs)
+    cell_lists = pa.ListArray.from_arrays(np.r_[starts, len(cells)], cells)
+    stops = pa.StructArray.from_arrays([own_packs[starts], cell_lists], ["pack", "cells"])
+    return pa.ListArray.from_arrays(visitors[starts].searchsorted(range(len(chosen) + 1)), stops)
 
 
 def _cell_sums(cell: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 A query first visits its most promising cells. The k-th score that it finds there is its floor,
 and it then visits only the cells that can reach the floor. Unless the index can be broadcast,
-visits are shuffled to tiles: one shard of a cell with one block of its visitors, so that a crowded
-or popular cell spans many tasks.
+visits are shuffled to tiles. Small cells are packed together, so that a query travels once per pack
+and not once per cell. A tile is one shard of a pack with one block of its visitors, so that a
+crowded or popular cell spans many tasks.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ from tasteloom.kernels.cells import (
     CellShapes,
     ChooseCells,
     Itinerary,
+    cell_matchers,
     chosen_cells,
     nearest_centers,
+    pack_cells,
+    stops_by_pack,
+    visit_cells,
 )
 from tasteloom.kernels.shared import Shared
-from tasteloom.kernels.top_k import Matcher, Ranking
+from tasteloom.kernels.top_k import Matcher, Ranking, keep_best
 from tasteloom.limits import Limits
 from tasteloom.operators.groups import apply_to_tiles
 from tasteloom.operators.ordering import top_per_group
@@ -77,10 +82,13 @@ class CellIndex:
         placed = materialize(self._place(rows, shapes))
         self._candidates = candidates.with_rows(placed)
         self._map = Shared(self._spark, _measure_cells(placed, shapes))
-        shards = [(cell, self._pieces(size)) for cell, size in enumerate(self._map.value.sizes)]
-        self._shards = small_table(self._spark, shards, "cell int, shards int").where("shards > 0")
-        self._placed = placed.join(F.broadcast(self._shards), "cell").select(
-            "id", "features", "cell", _piece_of("id", "shards").alias("shard")
+        self._packs = pack_cells(self._map.value.sizes, self._tile_side)
+        self._pack_sizes = np.bincount(self._packs, self._map.value.sizes)
+        layout = [(c, p, self._pieces(self._pack_sizes[p])) for c, p in enumerate(self._packs)]
+        cells = small_table(self._spark, layout, "cell int, pack int, shards int")
+        self._shards = cells.where("cell = pack AND shards > 0").drop("cell")
+        self._placed = placed.join(F.broadcast(cells), "cell").select(
+            "id", "features", "cell", "pack", _piece_of("id", "shards").alias("shard")
         )
 
     def search(
@@ -102,12 +110,7 @@ class CellIndex:
 
     def _whole_matcher(self, itinerary: Itinerary) -> CellMatcher:
         """The index of small candidates as one object, which takes their visitors in place."""
-        members = self._placed.toArrow().sort_by("cell")
-        sizes = self._map.value.sizes.astype(int)
-        matchers = [
-            Matcher(VectorBlock(members.slice(end - size, size)), self._ranking)
-            for size, end in zip(sizes, sizes.cumsum())
-        ]
+        matchers = cell_matchers(self._placed.toArrow(), self._ranking)
         return CellMatcher(self._map.value, itinerary, matchers)
 
     def _place(self, rows: DataFrame, shapes: CellShapes) -> DataFrame:
@@ -135,49 +138,56 @@ class CellIndex:
     ) -> DataFrame:
         """Send each query to its chosen cells, and rank the candidates of every tile."""
         routes = materialize(self._route(rows, queries.max_rows, choose))
-        visits = routes.withColumn("cell", F.explode("cells")).drop("cells")
-        crowds = visits.groupBy("cell").count().collect()
-        blocks = [(cell, self._pieces(count)) for cell, count in crowds]
-        blocks = F.broadcast(small_table(self._spark, blocks, "cell int, blocks int"))
+        visits = routes.select(*rows.columns, F.inline("stops"))
+        crowds = visits.groupBy("pack").count().collect()
+        blocks = [(pack, self._pieces(count)) for pack, count in crowds]
+        blocks = F.broadcast(small_table(self._spark, blocks, "pack int, blocks int"))
 
         visits = (
-            visits.join(blocks, "cell")
-            .join(F.broadcast(self._shards), "cell")
+            visits.join(blocks, "pack")
+            .join(F.broadcast(self._shards), "pack")
             .withColumns({"block": _piece_of("id", "blocks"), "shard": _every_piece("shards")})
             .drop("blocks", "shards")
         )
         if barred is not None:
-            visits = visits.join(barred, ["id", "cell", "shard"], "left")
-        residents = self._placed.join(blocks, "cell").withColumn("block", _every_piece("blocks"))
+            visits = visits.join(barred, ["id", "pack", "shard"], "left")
+        residents = self._placed.join(blocks, "pack").withColumn("block", _every_piece("blocks"))
 
-        ranking, tile = self._ranking, ["cell", "shard", "block"]
+        ranking, tile = self._ranking, ["pack", "shard", "block"]
 
         def rank_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return pa.table(Matcher(VectorBlock(members), ranking).match(visitors))
-
-        sizes = self._map.value.sizes
-        n_visits = sum(count * self._pieces(sizes[cell]) for cell, count in crowds)
+            found = [Matcher(VectorBlock(members[:1]), ranking).match(visitors[:0])]
+            chosen, matchers = visitors["cells"].combine_chunks(), cell_matchers(members, ranking)
+            for matches in visit_cells(visitors.drop_columns("cells"), chosen, matchers):
+                found.append(matches)
+                if sum(map(len, found)) > 2 * ranking.k * len(visitors):
+                    found = [keep_best(found, ranking)]
+            return pa.table(keep_best(found, ranking))
+
+        n_visits = sum(count * self._pieces(self._pack_sizes[pack]) for pack, count in crowds)
         n_vectors = n_visits + self._candidates.max_rows
         n_tasks = self._limits.tasks_for(n_vectors, _ROWS_PER_TILE_VECTOR)
         schema = match_schema(queries, self._candidates)
         return apply_to_tiles(visits, residents, tile, n_tasks, rank_tile, schema)
 
     def _route(self, rows: DataFrame, n_rows: int, choose: ChooseCells) -> DataFrame:
-        shared = self._map
+        shared, packs = self._map, self._packs
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("cells", chosen_cells(shared.value, batch, choose))
+                stops = stops_by_pack(chosen_cells(shared.value, batch, choose), packs)
+                yield batch.append_column("stops", stops)
 
         spread = rows.repartition(self._limits.tasks_for(n_rows, _ROWS_PER_TILE_VECTOR), "id")
-        return spread.mapInArrow(route, f"{rows.schema.toDDL()}, cells array<int>")
+        stops = "stops array<struct<pack: int, cells: array<int>>>"
+        return spread.mapInArrow(route, f"{rows.schema.toDDL()}, {stops}")
 
     def _barred_per_shard(self, barred: DataFrame) -> DataFrame:
         """Each query's barred ids, in sets that are no larger than a shard."""
-        homes = self._placed.select(F.col("id").alias("match_id"), "cell", "shard")
+        homes = self._placed.select(F.col("id").alias("match_id"), "pack", "shard")
         return (
             lookup_join(barred, homes, "match_id", table_bytes=self._candidates.n_bytes)
-            .groupBy(F.col("query_id").alias("id"), "cell", "shard")
+            .groupBy(F.col("query_id").alias("id"), "pack", "shard")
             .agg(F.collect_set("match_id").alias("barred"))
         )
 

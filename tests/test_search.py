@@ -9,7 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tasteloom.kernels.arrays import VectorBlock, as_lists
-from tasteloom.kernels.cells import CellMap, CellShapes, Itinerary, nearest_centers
+from tasteloom.kernels.cells import (
+    CellMap,
+    CellShapes,
+    Itinerary,
+    nearest_centers,
+    pack_cells,
+    stops_by_pack,
+)
 from tasteloom.kernels.top_k import Matcher
 from tasteloom.limits import BROADCAST_BYTES
 from tasteloom.operators.search import Ranking, top_matches
@@ -67,6 +74,25 @@ def test_text_ids_and_skipping_oneself(spark, either_way):
     assert rows_of(found) == brute_force.top_matches(named, named, 5, {(n, n) for n in named})
 
 
+def test_a_query_travels_once_to_each_pack_of_cells():
+    packs = pack_cells(np.array([3, 4, 0, 25, 5, 5, 1]), limit=10)
+    assert list(packs) == [0, 0, 0, 3, 4, 4, 6]
+    stops = stops_by_pack(pa.array([[0, 1, 5], [], [4, 5]], pa.list_(pa.int32())), packs)
+    assert stops.to_pylist() == [
+        [{"pack": 0, "cells": [0, 1]}, {"pack": 4, "cells": [5]}],
+        [],
+        [{"pack": 4, "cells": [4, 5]}],
+    ]
+
+
+def test_packed_cells_give_exact_lists(spark):
+    barred = {row[0:3:2] for row in brute_force.top_matches(QUERIES, CANDIDATES, 5)}
+    pairs = small_table(spark, list(barred), "query_id long, match_id long")
+    with settings(spark, cluster_sized(600)):
+        found = top_matches(*tables(spark, QUERIES, CANDIDATES), Ranking(3), pairs)
+        assert rows_of(found) == brute_force.top_matches(QUERIES, CANDIDATES, 3, barred)
+
+
 def test_a_broadcast_index_is_exact_too(spark):
     queries, candidates = tables(spark, QUERIES, CANDIDATES)
     found = CellIndex(candidates, Ranking(10)).search(queries)
