@@ -19,6 +19,8 @@ from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import lookup_join
 
 DEFAULT_SEED = 42
+TEST_SHARE = 0.2
+VALIDATION_SHARE = 0.1
 
 
 class Split(NamedTuple):
@@ -32,12 +34,16 @@ class TuningSplit(NamedTuple):
     test: DataFrame
 
 
-def random_split(ratings: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> Split:
+def random_split(
+    ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+) -> Split:
     """Hold out a share of the pairs for testing."""
     return _hold_out(ratings, test_share, seed, "test")
 
 
-def validation_split(ratings: DataFrame, share: float = 0.1, seed: int = DEFAULT_SEED) -> Split:
+def validation_split(
+    ratings: DataFrame, share: float = VALIDATION_SHARE, seed: int = DEFAULT_SEED
+) -> Split:
     """Hold out a share of the pairs for tuning, independently of ``random_split``."""
     return _hold_out(ratings, share, seed, "validation")
 
@@ -48,6 +54,14 @@ def tuning_split(ratings: DataFrame, seed: int = DEFAULT_SEED) -> TuningSplit:
     return TuningSplit(*validation_split(train, seed=seed), test)
 
 
+def with_tuning_side(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the name of each pair's ``side`` in ``tuning_split``, without scanning once per side."""
+    is_test = _draw(ratings, seed, "test") < TEST_SHARE
+    is_validation = _draw(ratings, seed, "validation") < VALIDATION_SHARE
+    side = F.when(is_test, "test").when(is_validation, "validation").otherwise("fit")
+    return ratings.withColumn("side", side)
+
+
 def with_fold(ratings: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add each pair's ``fold``, from 0."""
     return ratings.withColumn("fold", (_draw(ratings, seed, "fold") * n_folds).cast("int"))

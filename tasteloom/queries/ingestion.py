@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.operators.ordering import with_position
 from tasteloom.operators.ratings import PAIR
-from tasteloom.operators.splits import tuning_split
+from tasteloom.operators.splits import with_tuning_side
 from tasteloom.plans.current_ratings import CurrentRatings
 from tasteloom.plans.games import GAME_REVIEWS
 from tasteloom.plans.ingest import load_ratings, number_text_ids, quarantine_lines
@@ -116,6 +114,5 @@ ROW_POSITIONS_SQL = """
 
 def split_train_validation_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each rated pair with its side of the 72/8/20 split, and its number of rows there."""
-    parts = tuning_split(Tables(spark, sf_dir).ratings())
-    sides = [rows.withColumn("side", F.lit(side)) for side, rows in parts._asdict().items()]
-    return reduce(DataFrame.union, sides).groupBy(*PAIR, "side").agg(F.count("*").alias("n_rows"))
+    sides = with_tuning_side(Tables(spark, sf_dir).ratings())
+    return sides.groupBy(*PAIR, "side").agg(F.count("*").alias("n_rows"))

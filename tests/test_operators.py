@@ -20,7 +20,13 @@ from tasteloom.operators.components import connected_components
 from tasteloom.operators.ordered_pairs import count_concordant_pairs
 from tasteloom.operators.ordering import with_position, with_running_sum
 from tasteloom.operators.skew import KeyProfile, lookup_join
-from tasteloom.operators.splits import leave_last_out, random_split, tuning_split
+from tasteloom.operators.splits import (
+    TuningSplit,
+    leave_last_out,
+    random_split,
+    tuning_split,
+    with_tuning_side,
+)
 from tasteloom.session import small_table
 from tests import brute_force
 from tests.support import cluster_sized, physical_plan, ratings_table, rows_of, settings
@@ -145,6 +151,8 @@ def test_splits_ignore_partitioning_and_id_width_but_not_the_seed(spark):
     narrow = ratings_table(spark, rows[::-1], "int").repartition(7)
     parts = list(map(rows_of, tuning_split(wide)))
     assert parts == list(map(rows_of, tuning_split(narrow)))
+    marked = rows_of(with_tuning_side(wide))
+    assert parts == [[row[:-1] for row in marked if row[-1] == side] for side in TuningSplit._fields]
     assert sorted(row for part in parts for row in part) == sorted(rows)
     assert sum(len(set(part)) for part in parts) == 1000
     assert rows_of(random_split(wide, seed=1).test) != parts[2]
