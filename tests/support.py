@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,13 +16,22 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tasteloom.limits import BROADCAST_BYTES, TASK_ROWS
 from tasteloom.models import FactorModel
 from tasteloom.session import small_table
 
+# In a plan: a product of two tables, Python row by row, or a window over all rows.
+UNSCALABLE = (
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\([^,]* (ASC|DESC)"
+)
+
 
 def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -93,6 +104,20 @@ def physical_plan(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def all_plans(build: Callable[[], DataFrame]) -> str:
+    """The plan of what ``build`` returns, and of all that this thread materializes on the way."""
+    plans, thread, checkpoint = [], threading.current_thread(), ClassicDataFrame.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        if threading.current_thread() is thread:
+            plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    with patch.object(ClassicDataFrame, "checkpoint", record):
+        plans.append(physical_plan(build()))
+    return "\n".join(plans)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as database:

@@ -9,8 +9,8 @@ import pytest
 
 from tasteloom.limits import BROADCAST_BYTES, Limits
 from tasteloom.queries import analysis, evaluation, ingestion, recommendation
-from tasteloom.session import shared_folder
-from tests.support import physical_plan, settings
+from tasteloom.session import materialize, shared_folder
+from tests.support import UNSCALABLE, all_plans, physical_plan, settings
 
 
 def test_scoring_reads_only_the_ids_and_needs_no_shuffle_or_python(spark, folder):
@@ -45,9 +45,15 @@ def test_vectors_beyond_the_limit_are_not_broadcast(spark, folder):
     ],
 )
 def test_no_product_of_tables_and_no_window_over_all_rows(spark, any_folder, query):
-    plan = physical_plan(query(spark, any_folder))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC)", plan)
+    assert not re.search(UNSCALABLE, all_plans(lambda: query(spark, any_folder)))
+
+
+@pytest.mark.parametrize(
+    "planted",
+    [lambda rows: rows.crossJoin(rows), lambda rows: rows.selectExpr("rank() OVER (ORDER BY id)")],
+)
+def test_such_a_step_is_seen_even_before_a_checkpoint(spark, planted):
+    assert re.search(UNSCALABLE, all_plans(lambda: materialize(planted(spark.range(3)))))
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
