@@ -1,5 +1,12 @@
 """Schemas of the typed inputs. Declaring them spares a schema scan, and streams require it."""
 
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from tasteloom.limits import Limits
+
 RATING_EVENTS = (
     "event_id bigint, user_id bigint, item_id bigint, rating double, "
     "rated_at timestamp, received_at timestamp"
@@ -8,3 +15,14 @@ SHOWN_SCORES = "score_id bigint, user_id bigint, item_id bigint, score double, s
 REQUESTS = "request_id bigint, mode_flag string, raw_id string, requested_at timestamp"
 LINES = "line_id bigint, source_file string, raw_line string"
 FACTORS = "id bigint, features array<double>"
+
+_BATCH_BYTES_PER_CORE = 2**25
+
+
+def follow_files(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of files as they land, which takes any backlog in batches of bounded size.
+
+    A batch has at most ``batch_bytes``, by default 32 MiB for each core, or else a single file.
+    """
+    limit = batch_bytes or _BATCH_BYTES_PER_CORE * Limits.of(spark).cores
+    return spark.readStream.option("maxBytesPerTrigger", limit)

@@ -31,12 +31,11 @@ def read_lines(spark: SparkSession, path: str, line_format: str = "text") -> Dat
     )
 
 
-def stream_lines(spark: SparkSession, path: str, line_format: str = "text", **options) -> DataFrame:
-    """Follow a folder as files land in it. Streamed text lines have no ``line_id``.
-
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a batch.
-    """
-    reader = spark.readStream.options(**options)
+def stream_lines(
+    spark: SparkSession, path: str, line_format: str = "text", batch_bytes: int | None = None
+) -> DataFrame:
+    """Follow a folder in bounded batches; see ``follow_files``. Text lines have no ``line_id``."""
+    reader = feeds.follow_files(spark, batch_bytes)
     if _is_table(line_format):
         return reader.schema(feeds.LINES).parquet(path)
     return reader.text(path).select(

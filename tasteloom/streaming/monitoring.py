@@ -14,7 +14,8 @@ from tasteloom.operators.ordering import top_per_group
 from tasteloom.operators.ratings import usable
 from tasteloom.recommend.lists import LIST_LENGTH
 from tasteloom.session import materialize
-from tasteloom.streaming.job import TableJob
+from tasteloom.sources.stored_table import StoredTable
+from tasteloom.streaming.job import FirstDeliveryJob
 
 # An event is late if it reached the server more than this long after it was rated. That is a fact
 # about the event, unlike a watermark, which depends on what arrived before it.
@@ -29,13 +30,16 @@ def _dated(events: DataFrame) -> DataFrame:
     return usable(events).where(F.col("rated_at").isNotNull())
 
 
-class DailyError(TableJob):
+def _with_stored_sums(added: DataFrame, table: StoredTable, *key: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in added.columns if name not in key]
+    return added.unionByName(table.read_keys(added)).groupBy(*key).agg(*sums)
+
+
+class DailyError(FirstDeliveryJob):
     """Per UTC day of rating: the late events, those the model cannot score, and its error."""
 
-    def __init__(
-        self, spark: SparkSession, base_path: str, model: Model, horizon: str | None = None
-    ):
-        super().__init__(spark, base_path, horizon)
+    def __init__(self, spark: SparkSession, base_path: str, model: Model):
+        super().__init__(spark, base_path)
         self._model = model
         self.days = self.table(
             "days",
@@ -44,7 +48,7 @@ class DailyError(TableJob):
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return self.first_deliveries(_dated(events), "event_id", "received_at")
+        return _dated(events)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = F.when(~_is_late(), F.col("prediction"))
@@ -58,59 +62,52 @@ class DailyError(TableJob):
                 SQUARED_ERROR.of(counted).alias("squared_error"),
             )
         )
-        sums = [F.sum(name).alias(name) for name in added.columns[1:]]
-        totals = added.unionByName(self.days.read_keys(added)).groupBy("rated_on").agg(*sums)
-        self.days.write(totals, batch_id)
+        self.days.write(_with_stored_sums(added, self.days, "rated_on"), batch_id)
 
     def result(self) -> DataFrame:
         rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
         return self.days.read().withColumn("rmse", rmse).drop("squared_error")
 
 
-class TrendingItems(TableJob):
+class TrendingItems(FirstDeliveryJob):
     """The most rated items of every period of ``days`` that starts at a UTC midnight.
 
-    Spark's state counts every item. Counts only grow, so a period's new leaders are among its
-    stored leaders and the items that the batch changed, and only those are ranked again.
+    A table counts every item. Counts only grow, so a period's new leaders are among its stored
+    leaders and the items that the batch changed, and only those are ranked again.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        base_path: str,
-        days: int = 7,
-        k: int = LIST_LENGTH,
-        horizon: str | None = None,
-    ):
-        super().__init__(spark, base_path, horizon)
+    def __init__(self, spark: SparkSession, base_path: str, days: int = 7, k: int = LIST_LENGTH):
+        super().__init__(spark, base_path)
         self._days, self._k = days, k
+        figures = "period_start date, item_id bigint, n_events bigint, rating_sum double"
+        period = ["period_start"]
+        self.counts = self.table("counts", figures, [*period, "item_id"], bucket_by=period)
         self.leaders = self.table(
-            "leaders",
-            "period_start date, trend_rank int, item_id bigint, "
-            "n_events bigint, mean_rating double",
-            ["period_start", "trend_rank"],
+            "leaders", f"{figures}, trend_rank int", [*period, "trend_rank"], bucket_by=period
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        timely = self.first_deliveries(_dated(events).where(~_is_late()), "event_id", "received_at")
+        return _dated(events).where(~_is_late())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        cell = ["period_start", "item_id"]
         starts = F.array(*(F.date_sub("rated_on", back) for back in range(self._days)))
-        return (
-            timely.withColumn("rated_on", utc_date("rated_at"))
+        added = materialize(
+            batch.withColumn("rated_on", utc_date("rated_at"))
             .withColumn("period_start", F.explode(starts))
-            .groupBy("period_start", "item_id")
-            .agg(F.count("*").alias("n_events"), F.avg("rating").alias("mean_rating"))
+            .groupBy(*cell)
+            .agg(F.count("*").alias("n_events"), F.sum("rating").alias("rating_sum"))
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        periods = batch.select("period_start").distinct()
-        stored = self.leaders.read(lambda rows: rows.join(periods, "period_start", "left_semi"))
-        unchanged = stored.join(batch, ["period_start", "item_id"], "left_anti")
-        contenders = batch.unionByName(unchanged.drop("trend_rank"))
+        changed = materialize(_with_stored_sums(added, self.counts, *cell))
+        periods = changed.select("period_start").distinct()
+        stored = self.leaders.read(lambda rows: rows.join(periods, "period_start", "semi"), periods)
+        contenders = changed.unionByName(stored.join(changed, cell, "left_anti").drop("trend_rank"))
         order = [F.desc("n_events"), "item_id"]
         leaders = top_per_group(contenders, ["period_start"], order, self._k, "trend_rank")
+        # The leaders go first: once the counts are committed, a replay would add the batch twice.
         self.leaders.write(leaders, batch_id)
+        self.counts.write(changed, batch_id)
 
     def result(self) -> DataFrame:
-        return self.leaders.read()
+        mean = (F.col("rating_sum") / F.col("n_events")).alias("mean_rating")
+        return self.leaders.read().select("period_start", "trend_rank", "item_id", "n_events", mean)

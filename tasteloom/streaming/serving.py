@@ -7,30 +7,37 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tasteloom.evaluation.testers import AsServed
 from tasteloom.functions.metrics import RMSE
 from tasteloom.models.baselines import fit_item_means
 from tasteloom.models.factors import FactorModel
-from tasteloom.models.store import load_factor_model, model_path, save_and_reload
+from tasteloom.models.store import load_factor_model, model_path, save_model
 from tasteloom.models.updates import retrain_briefly
-from tasteloom.operators.ratings import PAIR, usable
+from tasteloom.operators.ratings import usable
 from tasteloom.operators.splits import random_split
 from tasteloom.recommend.requests import answer_requests
 from tasteloom.session import map_concurrently, materialize, small_table
-from tasteloom.streaming.job import TableJob
+from tasteloom.streaming.job import FirstDeliveryJob, StreamJob
 
 _ANSWER = "request_id bigint, rec_rank int, user_id bigint, item_id bigint, score double"
-_REQUEST = ["request_id", "mode_flag", "raw_id"]
 
+Retrain = Callable[[FactorModel, DataFrame], FactorModel]
 
-class RequestServer(TableJob):
+
+class _RequestJob(FirstDeliveryJob):
+    delivery_id, arrival = "request_id", "requested_at"
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return requests
+
+
+class RequestServer(_RequestJob):
     """Writes each valid request's list to ``answers``, and the others to ``rejected``."""
 
-    def __init__(
-        self, spark: SparkSession, base_path: str, model: FactorModel, horizon: str | None = None
-    ):
-        super().__init__(spark, base_path, horizon)
+    def __init__(self, spark: SparkSession, base_path: str, model: FactorModel):
+        super().__init__(spark, base_path)
         self._model = model
         self.answers = self.table("answers", _ANSWER)
         self.rejected = self.table(
@@ -65,74 +72,75 @@ _CONTEST = (
 )
 
 
-class RetrainingServer(TableJob):
-    """Answers requests from ``<base>/model``, and replaces that model when a better one is found.
+class SavedModelServer(_RequestJob):
+    """Answers each batch of requests from whichever model is then committed at ``model_at``."""
+
+    def __init__(self, spark: SparkSession, base_path: str, model_at: str):
+        super().__init__(spark, base_path)
+        self._model_at = model_at
+        self.answers = self.table("answers", f"{_ANSWER}, status string, model_version int")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        model = load_factor_model(self.spark, self._model_at)
+        version = F.lit(model.notes.get("version", 0))
+        self.answers.write(answer_requests(model, batch).withColumn("model_version", version), batch_id)
+
+    def result(self) -> DataFrame:
+        """Every request's answer, with the ``model_version`` that gave it; the first model is 0."""
+        return self.answers.read()
+
+
+class Retrainer(FirstDeliveryJob):
+    """Gathers ratings, and replaces the model at ``model_at`` when it finds a better one.
 
     Whenever the ratings have grown by the factor ``growth``, ``retrain`` makes a challenger from
     80% of the pairs. Both models are tested on the other pairs, which no challenger ever sees,
-    as they would be served, so that a model pays for the users that it lacks. Each request is
-    answered once, by the model that is serving after its batch's ratings.
+    as they would be served, so that a model pays for the users that it lacks. A replaced model's
+    files stay until the next swap, for the batch of requests that may still be reading them.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         base_path: str,
-        retrain: Callable[[FactorModel, DataFrame], FactorModel] = retrain_briefly,
+        model_at: str,
+        retrain: Retrain = retrain_briefly,
         growth: float = 1.25,
-        horizon: str | None = None,
     ):
-        super().__init__(spark, base_path, horizon)
-        self._retrain, self._growth = retrain, growth
+        super().__init__(spark, base_path)
+        self._model_at, self._retrain, self._growth = model_at, retrain, growth
         self.ratings = self.table("ratings", "user_id bigint, item_id bigint, rating double")
         self.contests = self.table("contests", _CONTEST)
-        self.answers = self.table("answers", f"{_ANSWER}, status string, model_version int")
 
-    def prepare(self, events: DataFrame, requests: DataFrame) -> DataFrame:
-        events = self.first_deliveries(usable(events), "event_id", "received_at")
-        requests = self.first_deliveries(requests, "request_id", "requested_at")
-        return events.select(*PAIR, "rating").unionByName(
-            requests.select(*_REQUEST), allowMissingColumns=True
-        )
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return usable(events)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_request = F.col("request_id").isNotNull()
-        self.ratings.write(batch.where(~is_request), batch_id)
-        model = self._serving_model(batch_id)
-        version = F.lit(model.notes.get("version", 0))
-        answers = answer_requests(model, batch.where(is_request))
-        self.answers.write(answers.withColumn("model_version", version), batch_id)
-
-    def result(self) -> DataFrame:
-        """Every request's answer, with the ``model_version`` that gave it; the first model is 0."""
-        return self.answers.read()
-
-    def _serving_model(self, batch_id: int) -> FactorModel:
-        """Hold a contest if one is due.
+        """Store the ratings, and hold a contest if one is due.
 
         A winner is saved together with its contest. So if the job stops between the swap and
         recording it, the replayed batch finds the contest there and does not swap twice.
         """
-        path = model_path(self.base_path)
-        model = load_factor_model(self.spark, path)
-        won = model.notes.get("contest")
+        n_offered = self.ratings.notes().get("n_ratings", 0) + batch.count()
+        self.ratings.write(batch, batch_id, notes={"n_ratings": n_offered})
+        n_ratings = self.ratings.notes()["n_ratings"]
+        if n_ratings <= self.contests.notes().get("n_ratings", 0) * self._growth:
+            return
+        serving = load_factor_model(self.spark, self._model_at)
+        won = serving.notes.get("contest")
         if won and won["batch_id"] == batch_id:
             contest = Contest(**won)
-        elif n_ratings := self._ratings_if_due():
-            contest, challenger = self._hold_contest(model, batch_id, n_ratings)
+        else:
+            contest, challenger = self._hold_contest(serving, batch_id, n_ratings)
             if contest.swapped:
-                version = model.notes.get("version", 0) + 1
+                version = serving.notes.get("version", 0) + 1
                 winner = challenger.noting(version=version, contest=contest._asdict())
-                model = save_and_reload(self.spark, winner, path)
-        else:
-            return model
-        self.contests.write(small_table(self.spark, [contest], _CONTEST), batch_id)
-        return model
+                save_model(self.spark, winner, self._model_at, keep_previous=True)
+        record = small_table(self.spark, [contest], _CONTEST)
+        self.contests.write(record, batch_id, notes={"n_ratings": n_ratings})
 
-    def _ratings_if_due(self) -> int | None:
-        n_ratings = self.ratings.read().count()
-        n_before = self.contests.read().agg(F.max("n_ratings")).first()[0] or 0
-        return n_ratings if n_ratings > n_before * self._growth else None
+    def result(self) -> DataFrame:
+        return self.contests.read()
 
     def _hold_contest(
         self, serving: FactorModel, batch_id: int, n_ratings: int
@@ -145,3 +153,23 @@ class RetrainingServer(TableJob):
 
         old, new = map_concurrently(self.spark, error_of, (serving, challenger))
         return Contest(batch_id, n_ratings, old, new, RMSE.improves(new, old)), challenger
+
+
+class RetrainingServer(StreamJob):
+    """Answers requests from ``<base>/model`` while a ``Retrainer`` with these ``options`` renews it.
+
+    The two are separate queries that meet only at the committed model, so no request ever waits
+    for a retraining.
+    """
+
+    def __init__(self, spark: SparkSession, base_path: str, **options):
+        super().__init__(spark, base_path)
+        model_at = model_path(base_path)
+        self.retrainer = Retrainer(spark, f"{self.base_path}/training", model_at, **options)
+        self.server = SavedModelServer(spark, f"{self.base_path}/serving", model_at)
+
+    def start(self, events: DataFrame, requests: DataFrame, **trigger) -> list[StreamingQuery]:
+        return [*self.server.start(requests, **trigger), *self.retrainer.start(events, **trigger)]
+
+    def result(self) -> DataFrame:
+        return self.server.result()

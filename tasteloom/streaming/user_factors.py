@@ -12,10 +12,10 @@ from tasteloom.operators.matrix_rows import MatrixRows
 from tasteloom.operators.ratings import usable
 from tasteloom.operators.vector_table import VectorTable, map_vectors
 from tasteloom.session import materialize
-from tasteloom.streaming.job import TableJob
+from tasteloom.streaming.job import FirstDeliveryJob
 
 
-class LiveUserFactors(TableJob):
+class LiveUserFactors(FirstDeliveryJob):
     """Each user's best vector for all of their events so far.
 
     Beside the vector, the table holds the terms of its normal equations. A batch adds to those
@@ -23,14 +23,9 @@ class LiveUserFactors(TableJob):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        base_path: str,
-        items: VectorTable,
-        reg_param: float = 0.1,
-        horizon: str | None = None,
+        self, spark: SparkSession, base_path: str, items: VectorTable, reg_param: float = 0.1
     ):
-        super().__init__(spark, base_path, horizon)
+        super().__init__(spark, base_path)
         self._items = items
         self._solve = partial(solve_explicit, reg_param=reg_param)
         self.users = self.table(
@@ -40,7 +35,7 @@ class LiveUserFactors(TableJob):
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return self.first_deliveries(usable(events), "event_id", "received_at")
+        return usable(events)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = materialize(MatrixRows(batch, "user_id").equation_terms(self._items))

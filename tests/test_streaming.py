@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import product
 
@@ -9,22 +11,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tasteloom import save_model
+from tasteloom import load_model, save_model
+from tasteloom.limits import TASK_ROWS
+from tasteloom.models.updates import retrain_briefly
 from tasteloom.queries.tables import Tables
 from tasteloom.session import small_table
 from tasteloom.sources import feeds
-from tasteloom.sources.commits import CommitLog
+from tasteloom.sources.commits import CommitLog, Folder
 from tasteloom.sources.lines import stream_lines
 from tasteloom.sources.parsers import MOVIES
 from tasteloom.streaming.backfill import History, backfill
 from tasteloom.streaming.feedback import ScoreFeedback
 from tasteloom.streaming.ingest import LineIngest
 from tasteloom.streaming.item_means import CurrentItemMeans
-from tasteloom.streaming.job import StreamJob
+from tasteloom.streaming.job import StreamJob, TableJob
 from tasteloom.streaming.monitoring import DailyError, TrendingItems
-from tasteloom.streaming.serving import RequestServer, RetrainingServer
+from tasteloom.streaming.serving import RequestServer, Retrainer, RetrainingServer
 from tasteloom.streaming.user_factors import LiveUserFactors
-from tests.support import assert_same_rows, factor_model, planted_rating, rows_of, toy_model
+from tests.support import (
+    assert_same_rows,
+    factor_model,
+    planted_rating,
+    rows_of,
+    settings,
+    toy_model,
+)
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -39,13 +50,14 @@ JOBS = {
 }
 
 
-def stop_after_every_commit(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+def stop_after_every_commit(monkeypatch: pytest.MonkeyPatch, only_in: str = "") -> list[str]:
     """Make jobs die after each commit of a table or model, and start again. Lists the stops."""
     commit, run_available, stops = CommitLog.commit, StreamJob.run_available, []
 
-    def commit_and_stop(*arguments, **details):
-        commit(*arguments, **details)
-        raise InterruptedError("planned stop")
+    def commit_and_stop(log, *arguments, **details):
+        commit(log, *arguments, **details)
+        if only_in in log.data.path:
+            raise InterruptedError("planned stop")
 
     def keep_restarting(job, *streams):
         while True:
@@ -82,19 +94,57 @@ def test_text_files_are_ingested_once_as_they_land(spark, tmp_path):
     assert [row[1:] for row in rows_of(job.result())] == [(2, 1, 1, 1, 6.0), (0, 1, 0, 0, 0.0)]
 
 
-def test_a_running_job_with_a_horizon_still_drops_copies(spark, tmp_path):
-    event = small_table(spark, [(1, 1, 10, 5.0, NEW_YEAR, NEW_YEAR)], feeds.RATING_EVENTS)
-    event.write.parquet(f"{tmp_path}/inbox")
-    job = DailyError(spark, f"{tmp_path}/base", toy_model(spark), horizon="30 days")
-    [query] = job.start(spark.readStream.schema(feeds.RATING_EVENTS).parquet(f"{tmp_path}/inbox"))
+def test_a_row_that_is_months_late_counts_once_and_the_stream_has_no_state(spark, tmp_path):
+    def deliver(*moments: datetime) -> None:
+        events = [(moment.month, 1, 10, 5.0, moment, moment) for moment in moments]
+        small_table(spark, events, feeds.RATING_EVENTS).write.mode("append").parquet(inbox)
+
+    inbox, in_march = f"{tmp_path}/inbox", NEW_YEAR + timedelta(days=60)
+    deliver(in_march)
+    job = DailyError(spark, f"{tmp_path}/base", toy_model(spark))
+    [query] = job.start(feeds.follow_files(spark).schema(feeds.RATING_EVENTS).parquet(inbox))
     try:
+        for moments in ([NEW_YEAR, in_march], [NEW_YEAR]):
+            query.processAllAvailable()
+            deliver(*moments)
         query.processAllAvailable()
-        event.write.mode("append").parquet(f"{tmp_path}/inbox")
-        query.processAllAvailable()
+        assert not query.lastProgress.stateOperators
     finally:
         query.stop()
-    assert rows_of(job.result()) == [(NEW_YEAR.date(), 0, 0, 1, 1.0)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert rows_of(job.result()) == [(day.date(), 0, 0, 1, 1.0) for day in (NEW_YEAR, in_march)]
+
+
+class Recorder(TableJob):
+    """Logs each row's id and batch, without dropping copies."""
+
+    def prepare(self, rows):
+        return rows
+
+    def apply(self, batch, batch_id):
+        self.table("log", "id bigint, batch int").write(batch.withColumn("batch", F.lit(batch_id)), batch_id)
+
+    def result(self):
+        return self.table("log", "id bigint, batch int").read()
+
+
+def test_a_stopped_backfill_resumes_and_takes_bounded_batches(spark, tmp_path, monkeypatch):
+    publish, stops = Folder.publish, ["0/1", "0/2"]
+
+    def stop_before_each_later_delivery(folder, draft, name):
+        if name in stops:
+            stops.remove(name)
+            raise InterruptedError
+        publish(folder, draft, name)
+
+    monkeypatch.setattr(Folder, "publish", stop_before_each_later_delivery)
+    job, history = Recorder(spark, str(tmp_path)), History(spark.range(0, 60, 1, 1), "id")
+    with settings(spark, {TASK_ROWS: "12"}):
+        for _ in range(2):
+            with pytest.raises(InterruptedError):
+                backfill(job, history, batch_bytes=1)
+        ids, batches = zip(*rows_of(backfill(job, history, n_deliveries=7, batch_bytes=1)))
+    assert ids == tuple(range(60))
+    assert max(Counter(batches).values()) <= 12
 
 
 @pytest.fixture
@@ -122,19 +172,35 @@ def test_a_better_challenger_is_swapped_in_once_despite_stops(
 ):
     save_model(spark, poor_model(spark), f"{tmp_path}/model")
     stop_after_every_commit(monkeypatch)
-    job = RetrainingServer(spark, str(tmp_path))
-    answers = backfill(job, *planted_feeds, n_deliveries=2)
-    lengths = answers.groupBy("request_id", "model_version").count()
-    assert rows_of(lengths) == [(1, 1, 10), (2, 2, 10)]
-    contests = sorted(job.contests.read().collect())
+    job = Retrainer(spark, f"{tmp_path}/training", f"{tmp_path}/model")
+    contests = sorted(backfill(job, planted_feeds[0], n_deliveries=2).collect())
+    assert load_model(spark, f"{tmp_path}/model").notes["version"] == 2
     assert [(row.batch_id, row.swapped) for row in contests] == [(0, True), (1, True)]
     assert contests[-1].n_ratings == 360
     assert contests[-1].challenger_rmse < 0.5 < contests[0].serving_rmse
 
 
+def test_requests_are_answered_once_while_a_retraining_is_held_up(
+    spark, planted_feeds, tmp_path, monkeypatch
+):
+    def retrain_once_answered(model, ratings):
+        deadline = time.monotonic() + 120
+        while not job.server.answers.has_batch(job.retrainer.ratings.last_batch()):
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        return retrain_briefly(model, ratings)
+
+    save_model(spark, poor_model(spark), f"{tmp_path}/model")
+    stops = stop_after_every_commit(monkeypatch, only_in="serving")
+    job = RetrainingServer(spark, str(tmp_path), retrain=retrain_once_answered)
+    answers = backfill(job, *planted_feeds, n_deliveries=2)
+    assert rows_of(answers.groupBy("request_id", "model_version").count()) == [(1, 0, 10), (2, 1, 10)]
+    assert len(stops) >= 2
+
+
 def test_a_challenger_that_is_no_better_is_turned_down(spark, planted_feeds, tmp_path):
     save_model(spark, poor_model(spark), f"{tmp_path}/model")
     job = RetrainingServer(spark, str(tmp_path), retrain=lambda model, _: model, growth=3.0)
     answers = backfill(job, *planted_feeds, n_deliveries=2)
     assert rows_of(answers.groupBy("model_version").count()) == [(0, 20)]
-    assert rows_of(job.contests.read()["batch_id", "swapped"]) == [(0, False)]
+    assert rows_of(job.retrainer.result()["batch_id", "swapped"]) == [(0, False)]
