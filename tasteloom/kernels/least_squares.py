@@ -11,7 +11,9 @@ import math
 
 import numpy as np
 
-from tasteloom.kernels.arrays import GroupBlock
+from tasteloom.kernels.arrays import GroupBlock, as_array, as_matrix, run_starts
+
+_ROWS_AT_ONCE = 512
 
 
 def equation_terms(groups: GroupBlock, vectors: np.ndarray) -> np.ndarray:
@@ -46,6 +48,33 @@ def solve_implicit(
     return _ridge(whole_gram + alpha * gram, (1 + alpha) * moments, reg_param * counts)
 
 
+def predict_from_earlier(
+    groups: GroupBlock, vectors: np.ndarray, turns: np.ndarray, reg_param: float
+) -> np.ndarray:
+    """Predict each row by the best vector for the rows of its group that have an earlier turn.
+
+    One row of a group may bring ``carried`` terms, of ratings before all of them. A row with no
+    earlier rating gets NaN.
+    """
+    design = np.column_stack([vectors, groups["rating"]])
+    left, right = np.triu_indices(design.shape[1])
+    owners, carried = groups.owners, groups.rows["carried"]
+    so_far = np.zeros((len(groups.starts), 1 + len(left)))
+    if carried.null_count < len(carried):
+        so_far[owners[as_array(carried.is_valid())]] = as_matrix(carried.drop_null())
+    predictions, order = np.full(len(owners), np.nan), np.lexsort((turns, owners))
+    for rows in np.split(order, range(_ROWS_AT_ONCE, len(order), _ROWS_AT_ONCE)):
+        terms = np.column_stack([np.ones(len(rows)), design[rows][:, left] * design[rows][:, right]])
+        starts, before = run_starts(owners[rows]), terms.cumsum(axis=0) - terms
+        present, sizes = owners[rows[starts]], np.diff(starts, append=len(rows))
+        before += np.repeat(so_far[present] - before[starts], sizes, axis=0)
+        so_far[present] += np.add.reduceat(terms, starts)
+        tested = rows[before[:, 0] > 0]
+        solved = solve_explicit(before[before[:, 0] > 0], reg_param)
+        predictions[tested] = (solved * vectors[tested]).sum(axis=1)
+    return predictions
+
+
 def _unpack(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     width = math.isqrt(2 * (terms.shape[1] - 1))
     places = np.zeros((width, width), dtype=int)

@@ -29,19 +29,19 @@ def top_per_group(
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position in ``order``, from 0 and without gaps."""
-    ranges = _with_offsets(_sorted_ranges(rows, order), F.lit(1))
+    ranges = _with_offsets(sorted_ranges(rows, order), F.lit(1))
     return ranges.select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
 
 
 def with_running_sum(rows: DataFrame, order: Order, count: str, name: str) -> DataFrame:
     """Add the sum of the integer column ``count`` up to and including each row in ``order``."""
-    ranges = _with_offsets(_sorted_ranges(rows, order), F.col(count))
+    ranges = _with_offsets(sorted_ranges(rows, order), F.col(count))
     in_range = Window.partitionBy("_range").orderBy("_place")
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranges.select(*rows.columns, (F.col("_offset") + F.sum(count).over(so_far)).alias(name))
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Cut the sorted rows into even ranges, and give each row its ``_range`` and ``_place``.
 
     Ties are broken by the input partition, so that even a huge run of equal rows can be cut.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasteloom.evaluation import breakdowns, comparison, errors, ranking
+from tasteloom.evaluation import breakdowns, comparison, confidence, errors, ranking, replay
 from tasteloom.evaluation.testers import AsServed
 from tasteloom.functions.metrics import MAE, MAX_ERROR, R2, RMSE, share_within
 from tasteloom.models.baselines import fit_item_means
 from tasteloom.models.store import model_path, save_model
 from tasteloom.operators.ratings import PAIR, current_ratings, latest_per_pair, usable
 from tasteloom.operators.splits import split_at
+from tasteloom.operators.vector_table import VectorTable
 from tasteloom.plans.jobs import run_test
 from tasteloom.queries.sql_parts import (
     CURRENT_RATINGS_SQL,
@@ -308,3 +309,16 @@ def approx_error_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median and the tail of the model's absolute error in each month."""
     tables = Tables(spark, sf_dir)
     return breakdowns.monthly_error_quantiles(tables.model(), tables.ratings())
+
+
+def replay_online_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many ratings a new user needs before their own vector beats the item means."""
+    tables = Tables(spark, sf_dir)
+    [items] = VectorTable.measure(tables.factors("item_factors"))
+    return replay.online_error(tables.ratings(), items)
+
+
+def model_gap_confidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current and prior models' errors and their gap, with 95% intervals over users."""
+    tables = Tables(spark, sf_dir)
+    return confidence.error_intervals(tables.model(), tables.prior_model(), tables.ratings())

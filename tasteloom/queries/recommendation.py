@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.models.store import model_path, save_model
+from tasteloom.models.store import model_path, save_and_reload, save_model
 from tasteloom.operators.ratings import LIKED_FROM, current_ratings, with_both_ids
 from tasteloom.operators.splits import split_at
 from tasteloom.operators.vector_table import VectorTable
@@ -20,13 +20,17 @@ from tasteloom.queries.sql_parts import (
     unpadded_sql,
 )
 from tasteloom.queries.tables import CUTOFF, Tables
+from tasteloom.recommend.capacity import allot_items
 from tasteloom.recommend.cold_users import recommend_best_rated
 from tasteloom.recommend.diversity import recommend_diverse_items
 from tasteloom.recommend.explanations import explain_lists
 from tasteloom.recommend.implicit import recommend_next_items
 from tasteloom.recommend.list_table import ListTable
-from tasteloom.recommend.lists import most_similar, recommend_items, recommend_users
+from tasteloom.recommend.lists import LIST_LENGTH, most_similar, recommend_items, recommend_users
 from tasteloom.recommend.neighbors import item_neighbors, recommend_by_neighbors
+from tasteloom.recommend.reranking import fit_reranker, recommend_reranked
+from tasteloom.recommend.rules import association_rules
+from tasteloom.recommend.sessions import next_items
 from tasteloom.session import materialize, work_folder
 
 # What the approximate searches aim for, safely above the 90% and 80% that they must reach.
@@ -241,3 +245,52 @@ def approx_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     [users] = VectorTable.measure(Tables(spark, sf_dir).factors("user_factors"))
     similar = most_similar(users, recall=_NEIGHBOR_RECALL, decimals=None)
     return similar.withColumnRenamed("id", "user_id")
+
+
+def train_reranker_and_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's stored top ten, re-ranked by a saved model of what got liked in the past."""
+    tables, base_path = Tables(spark, sf_dir), work_folder(spark, "reranker")
+    model, history = tables.model(), split_at(tables.ratings(), CUTOFF).train
+    reranker = save_and_reload(spark, fit_reranker(model, history, CUTOFF), model_path(base_path))
+    recommend_reranked(model, reranker, history).write.parquet(f"{base_path}/lists")
+    return spark.read.parquet(f"{base_path}/lists")
+
+
+def recommend_within_capacity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten items for every user, with no item listed over three times as often as the average."""
+    model = Tables(spark, sf_dir).model()
+    n_offers = 3 * LIST_LENGTH * model.users.max_rows
+    return allot_items(model, capacity=-(-n_offers // max(model.items.max_rows, 1)))
+
+
+def next_items_in_session(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each movie, the ten that most users rate next in the same sitting."""
+    return next_items(Tables(spark, sf_dir).events())
+
+
+NEXT_ITEMS_SQL = """
+    WITH steps AS (
+        SELECT user_id, item_id, lead(item_id) OVER own AS next_item_id,
+               epoch_us(lead(rated_at) OVER own) - epoch_us(rated_at) AS gap
+        FROM (SELECT DISTINCT event_id, user_id, item_id, rated_at FROM rating_events
+              WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL)
+        WINDOW own AS (PARTITION BY user_id ORDER BY rated_at, event_id)),
+    moves AS (
+        SELECT item_id, next_item_id, count(DISTINCT user_id) AS n_users, count(*) AS n_moves,
+               count(*) / sum(count(*)) OVER (PARTITION BY item_id) AS share
+        FROM steps WHERE gap <= 1800000000 AND item_id <> next_item_id
+        GROUP BY item_id, next_item_id)
+    SELECT item_id,
+           CAST(row_number() OVER (PARTITION BY item_id ORDER BY n_users DESC, next_item_id) AS INT)
+               AS rec_rank,
+           next_item_id, n_users, n_moves, share
+    FROM moves WHERE n_users >= 3 QUALIFY rec_rank <= 10
+"""
+
+
+def liked_together_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every well-supported rule that readers who liked some books also liked another."""
+    likes = Tables(spark, sf_dir).book_matrix().where(F.col("rating") >= LIKED_FROM)
+    rules = association_rules(likes)
+    liked_ids = F.array_join(F.col("liked").cast("array<string>"), ",").alias("liked_ids")
+    return rules.select(liked_ids, *rules.columns[1:])

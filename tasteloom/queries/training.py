@@ -12,16 +12,17 @@ from tasteloom.evaluation.resampling import backtest, cross_validate
 from tasteloom.functions.metrics import MAE
 from tasteloom.models.baselines import fit_biases, fit_item_means
 from tasteloom.models.factors import by_side
-from tasteloom.models.store import model_path, save_and_reload
+from tasteloom.models.store import load_factor_model, model_path, save_and_reload
 from tasteloom.models.tuning import GridSearch, als_grid, tuning_trials
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.splits import random_split
 from tasteloom.plans.algorithms import LIGHT_ALS, Algorithm, register_algorithm
 from tasteloom.plans.games import register_game_algorithms
-from tasteloom.plans.jobs import Training, publish_lists, run_training
+from tasteloom.plans.jobs import Training, publish_lists, run_test, run_training
+from tasteloom.plans.storage import storage_use
 from tasteloom.queries.sql_parts import GAME_REVIEWS_SQL
 from tasteloom.queries.tables import Tables
-from tasteloom.session import map_concurrently, materialize, work_folder
+from tasteloom.session import map_concurrently, materialize, small_table, work_folder
 from tasteloom.sources.parsers import BOOKS
 
 _GAME_COLUMNS = {"user_id": "reviewer", "item_id": "game", "rating": "stars"}
@@ -89,6 +90,29 @@ def train_then_recommend_books(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_lists(spark, base_path, f"{base_path}/lists").lists
 
 
+def retrain_and_free_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and test two movie models in one base folder; what it holds after each of the jobs."""
+    lines, base_path = Tables(spark, sf_dir).path("movie_lines"), work_folder(spark, "retrained")
+    options, rows = {"line_format": "parquet", "on_malformed": "set_aside"}, []
+
+    def record(job: str, n_ratings: int, rmse: float | None) -> None:
+        model = load_factor_model(spark, model_path(base_path))
+        sizes = (model.rank, model.users.max_rows + model.items.max_rows)
+        rows.append((len(rows) + 1, job, n_ratings, *sizes, *storage_use(spark, base_path), rmse))
+
+    for algorithm in ("movielens-v1", "movielens-v2"):
+        trained = run_training(spark, algorithm, lines, base_path, **options)
+        record("train", trained.split.train.union(trained.split.test).count(), trained.test_error)
+        tested = run_test(spark, algorithm, lines, base_path, **options).first()
+        record("test", tested.n_input, tested.rmse)
+    return small_table(
+        spark,
+        rows,
+        "run_no int, job string, n_ratings bigint, als_rank int, n_vectors bigint, "
+        "stored_vectors bigint, stored_ratings bigint, rmse double",
+    )
+
+
 def tune_books_by_mae(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tune a book model on a grid of one's own by absolute error, and refit the winner."""
     search = GridSearch(als_grid((10, 20), (10,), (0.05, 0.1)), metric=MAE, refit=True)

@@ -10,6 +10,7 @@ from tasteloom.operators.ratings import PAIR
 from tasteloom.recommend.lists import LIST_LENGTH, recommend_items
 from tasteloom.session import materialize
 
+# Chosen by hits in the third quarter after fitting the first half year, so never on later rows.
 CHOICE_MODEL = Als(rank=8, iterations=10, reg_param=0.1, implicit_alpha=1.0)
 
 

@@ -82,3 +82,23 @@ def components(edges) -> list[set]:
             frontier = set().union(*(neighbors.pop(node) for node in frontier)) - members
         found.append(members)
     return found
+
+
+def association_rules(likes, needed: float) -> list[tuple]:
+    """Rows of set, item, users, confidence and lift, for confidences of a half or more."""
+    fans: dict = {}
+    for user, item in likes:
+        fans.setdefault(item, set()).add(user)
+    everyone = set().union(*fans.values())
+    rules, unvisited = [], [([], everyone)]
+    while unvisited:
+        liked, users = unvisited.pop()
+        for item in fans.keys() - liked:
+            if len(both := users & fans[item]) >= needed:
+                confidence = len(both) / len(users)
+                if liked and confidence >= 0.5:
+                    lift = confidence * len(everyone) / len(fans[item])
+                    rules.append((liked, item, len(both), confidence, lift))
+                if not liked or item > liked[-1]:
+                    unvisited.append(([*liked, item], both))
+    return sorted(rules)

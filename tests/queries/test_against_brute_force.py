@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -78,6 +81,7 @@ def test_retraining_answers_every_request_once(result, folder):
     assert (answers.groupby("request_id").model_version.nunique() == 1).all()
     answerable = set(from_first_model.request_id[from_first_model.status == "ok"])
     assert answerable <= set(answers.request_id[answers.rec_rank == 10])
+    assert answers.model_version.min() == 0
 
 
 @runs(evaluation.blend_saved_models)
@@ -223,3 +227,99 @@ def test_taste_clusters(result, folder):
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
     assert rows.sq_distance.sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
     assert len(np.unique(np.c_[points, labels], axis=0)) == len(np.unique(points, axis=0))
+
+
+@runs(evaluation.replay_online_error)
+def test_replayed_errors(result, any_folder):
+    items, ratings = vectors_of(any_folder, "item"), ratings_of(any_folder)
+    events = ratings[ratings.item_id.isin(items)].drop_duplicates("event_id")
+    of_user, of_item, tested = defaultdict(list), defaultdict(list), defaultdict(list)
+    for event in events.sort_values(["received_at", "event_id"]).itertuples():
+        own, others, vector = of_user[event.user_id], of_item[event.item_id], items[event.item_id]
+        if own and others:
+            design, stars = map(np.array, zip(*own))
+            penalty = 0.1 * len(own) * np.eye(len(vector))
+            personal = np.linalg.solve(design.T @ design + penalty, design.T @ stars) @ vector
+            errors = personal - event.rating, np.mean(others) - event.rating
+            tested[2 ** int(math.log2(len(own)))].append((event.user_id, *errors))
+        own.append((vector, event.rating))
+        others.append(event.rating)
+    expected = []
+    for band, rows in sorted(tested.items()):
+        users, *errors = zip(*rows)
+        expected.append(pytest.approx((band, len(rows), len(set(users)), *map(rmse, errors))))
+    assert sorted(frame(result).itertuples(index=False)) == expected
+
+
+@runs(evaluation.model_gap_confidence)
+def test_intervals_are_those_of_resampling_users(result, any_folder):
+    rows = frame(run_sql(any_folder, SCORED_RATINGS_SQL)).dropna(subset="prior_prediction")
+    squares = rows.assign(n=1, current=rows.error**2, prior=(rows.prior_prediction - rows.rating) ** 2)
+    users = squares.groupby("user_id")[["n", "current", "prior"]].sum().to_numpy()
+    draws = np.random.default_rng(1).multinomial(len(users), [1 / len(users)] * len(users), 4000)
+    sums = np.vstack([users.sum(axis=0), draws @ users])
+    current, prior = np.sqrt(sums[:, 1:] / sums[:, :1]).T
+    found = frame(result).set_index("measure")
+    assert len(found) == 3
+    for measure, values in {"current": current, "prior": prior, "gap": current - prior}.items():
+        n_rows, n_users, estimate, *interval = found.loc[measure]
+        assert (n_rows, n_users, estimate) == pytest.approx((len(rows), len(users), values[0]))
+        ends = np.quantile(values[1:], [0.025, 0.975])
+        assert interval == pytest.approx(ends, abs=0.2 * np.ptp(ends))
+
+
+@runs(recommendation.recommend_within_capacity)
+def test_allotment_keeps_the_capacity_and_rivals_the_greedy_one(result, any_folder):
+    users, items = vectors_of(any_folder, "user"), vectors_of(any_folder, "item")
+    capacity = math.ceil(30 * len(users) / len(items))
+    lists = frame(result).sort_values(["user_id", "score", "item_id"], ascending=[True, False, True])
+    assert list(lists.rec_rank) == list(range(1, 11)) * len(users)
+    assert not lists.duplicated(PAIR).any()
+    assert lists.item_id.value_counts().max() <= capacity
+    true_scores = [users[user] @ items[item] for user, item in zip(lists.user_id, lists.item_id)]
+    np.testing.assert_allclose(lists.score, true_scores, atol=1e-12)
+
+    scores = np.array(list(users.values())) @ np.array(list(items.values())).T
+    per_user, per_item, greedy = Counter(), Counter(), []
+    for cell in np.argsort(-scores, axis=None, kind="stable").tolist():
+        user, item = divmod(cell, len(items))
+        if per_user[user] < 10 and per_item[item] < capacity:
+            per_user[user] += 1
+            per_item[item] += 1
+            greedy.append(scores[user, item])
+    assert lists.score.sum() >= sum(greedy) - 0.005 * np.abs(greedy).sum()
+
+
+@runs(recommendation.train_reranker_and_recommend)
+def test_reranked_lists_beat_the_first_stage_and_popularity(result, any_folder):
+    users, items = vectors_of(any_folder, "user"), vectors_of(any_folder, "item")
+    history = frame(run_sql(any_folder, f"{USABLE_RATINGS_SQL} AND rated_at < {CUTOFF_SQL}"))
+    later = frame(run_sql(any_folder, f"{USABLE_RATINGS_SQL} AND rated_at >= {CUTOFF_SQL}"))
+    barred = set(zip(history.user_id, history.item_id))
+    first_stage = brute_force.top_matches(users, items, 100, barred)
+    candidates = pd.DataFrame(first_stage, columns=["user_id", "place", "item_id", "dot"])
+    lists = frame(result).merge(candidates).sort_values(["user_id", "rec_rank"])
+    assert len(lists) == len(result) == (candidates.place <= 10).sum()
+    assert (lists.rec_rank == lists.groupby("user_id").score.rank("first", ascending=False)).all()
+    assert not lists.duplicated(PAIR).any()
+    np.testing.assert_allclose(lists.factor_score, lists["dot"], atol=1e-12)
+
+    def hits(rows: pd.DataFrame) -> int:
+        return len(rows.merge(later[later.rating >= 4][PAIR].drop_duplicates()))
+
+    raters = candidates.item_id.map(history.groupby("item_id").user_id.nunique()).fillna(0)
+    popular = candidates.loc[raters.sort_values(ascending=False, kind="stable").index]
+    if len(history) >= 20_000:
+        assert hits(lists) >= 1.3 * hits(candidates[candidates.place <= 10])
+    if len(history) >= 200_000:
+        assert hits(lists) > hits(popular.groupby("user_id").head(10))
+
+
+@runs(recommendation.liked_together_rules)
+def test_rules_are_all_those_of_growing_every_supported_set(result, any_folder):
+    lines = frame(run_sql(any_folder, parsed_ratings_sql("books"))).sort_values("line_id")
+    likes = lines.drop_duplicates(PAIR, keep="last").query("rating >= 4")
+    needed = max(10, likes.user_id.nunique() / 100)
+    rules = brute_force.association_rules(zip(likes.user_id, likes.item_id), needed)
+    expected = sorted((",".join(map(str, liked)), *rest) for liked, *rest in rules)
+    assert sorted(frame(result).itertuples(index=False)) == list(map(pytest.approx, expected))

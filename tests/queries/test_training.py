@@ -53,16 +53,16 @@ def held_out_error(rows: pd.DataFrame, at_most: float, from_rows: int) -> float:
         (training.train_restaurants_v1, "restaurants", 0.9),
     ],
 )
-def test_presets_learn(result, folder, query, domain, at_most):
+def test_presets_learn(result, any_folder, query, domain, at_most):
     rows = frame(result)
-    assert_same_lines(rows, frame(run_sql(folder, parsed_ratings_sql(domain))))
+    assert_same_lines(rows, frame(run_sql(any_folder, parsed_ratings_sql(domain))))
     np.testing.assert_allclose(rows.test_rmse, held_out_error(rows, at_most, from_rows=5000))
 
 
 @runs(training.train_games_text_ids)
-def test_text_ids_learn(result, folder):
+def test_text_ids_learn(result, any_folder):
     rows = frame(result)
-    assert_same_lines(rows, frame(run_sql(folder, GAME_REVIEWS_SQL)))
+    assert_same_lines(rows, frame(run_sql(any_folder, GAME_REVIEWS_SQL)))
     renamed = rows.rename(columns={"reviewer": "user_id", "game": "item_id", "stars": "rating"})
     held_out_error(renamed, at_most=0.7, from_rows=2000)
 
@@ -98,6 +98,18 @@ def test_tuning_chooses_the_lowest_error(result, folder, query, domain, metric,
         assert trials[f"test_{metric}"].max() < at_most * ratings.std(ddof=0)
 
 
+@runs(training.retrain_and_free_storage)
+def test_storage_does_not_grow_with_the_number_of_jobs(result, folder):
+    jobs, ratings = frame(result), frame(run_sql(folder, parsed_ratings_sql("movies"))).rating
+    assert list(jobs.job) == ["train", "test"] * 2
+    assert list(jobs.als_rank) == [50, 50, 20, 20]
+    assert list(jobs.n_ratings) == list(jobs.stored_ratings) == [len(ratings)] * 4
+    assert list(jobs.stored_vectors) == list(jobs.n_vectors)
+    if len(ratings) >= 5000:
+        for held_out, whole in zip(jobs.rmse[::2], jobs.rmse[1::2]):
+            assert whole < held_out < 0.85 * ratings.std(ddof=0)
+
+
 @runs(training.train_then_recommend_books)
 def test_recommended_books_are_ones_that_readers_rate_highly(result, folder):
     lists = frame(result).sort_values("rec_rank")
@@ -136,9 +148,9 @@ def test_richer_models_beat_simpler_ones_on_held_out_ratings(result, folder):
 
 
 @runs(training.als_fit_factors)
-def test_fitted_user_vectors_are_optimal(result, folder):
+def test_fitted_user_vectors_are_optimal(result, any_folder, odd_folder):
     fitted = frame(result)
-    ratings = frame(run_sql(folder, USABLE_RATINGS_SQL))
+    ratings = frame(run_sql(any_folder, USABLE_RATINGS_SQL))
     matrices = []
     for side in ("user", "item"):
         own, ids = fitted[fitted.side == side], ratings[f"{side}_id"]
@@ -150,7 +162,8 @@ def test_fitted_user_vectors_are_optimal(result, folder):
     pulls = pd.DataFrame(residuals[:, None] * items - 0.05 * users)
     gradients = pulls.groupby(ratings.user_id).mean()
     assert gradients.abs().max(axis=None) < 1e-3
-    assert rmse(residuals) < 0.55 * ratings.rating.std(ddof=0)
+    # The odd tables' ratings are pure noise.
+    assert rmse(residuals) < (1 if any_folder == odd_folder else 0.55) * ratings.rating.std(ddof=0)
 
 
 @runs(training.als_cross_validation)

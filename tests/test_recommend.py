@@ -6,12 +6,17 @@ import numpy as np
 import pytest
 
 from tasteloom import recommend_items, recommend_users
+from tasteloom.operators.groups import apply_to_tiles
+from tasteloom.recommend import neighbors
+from tasteloom.recommend.capacity import allot_items
 from tasteloom.recommend.cold_users import recommend_best_rated
 from tasteloom.recommend.diversity import recommend_diverse_items
 from tasteloom.recommend.list_table import ListTable
 from tasteloom.recommend.neighbors import item_neighbors
 from tasteloom.recommend.requests import answer_requests
+from tasteloom.recommend.rules import association_rules
 from tasteloom.session import small_table
+from tests import brute_force
 from tests.brute_force import cosine
 from tests.support import factor_model, ratings_table, rows_of, toy_model
 
@@ -79,6 +84,41 @@ def test_neighbors_count_every_user_and_split_hot_items(spark, either_way, min_c
     assert rows_of(item_neighbors(matrix, 5, min_common)) == list(map(pytest.approx, expected))
 
 
+@pytest.mark.parametrize(("n_blocks", "share"), [(50, 0.25), (200, 0.65)])
+def test_neighbor_tiles_get_fewer_rows_than_a_self_join_has(spark, monkeypatch, n_blocks, share):
+    random, shuffled = np.random.default_rng(7), []
+    counts = random.lognormal(3.5, 0.9, 400).clip(1, 600).astype(int)
+    pairs = [(u, i) for u, count in enumerate(counts) for i in random.choice(2000, count, False)]
+
+    def count_rows(left, right, *rest):
+        shuffled.append(left.count() + right.count())
+        return apply_to_tiles(left, right, *rest)
+
+    monkeypatch.setattr(neighbors, "apply_to_tiles", count_rows)
+    item_neighbors(ratings_table(spark, [(*pair, 1.0) for pair in pairs]), n_blocks=n_blocks)
+    assert shuffled[0] < share * (counts * (counts - 1)).sum()
+
+
+def test_rules_have_sets_of_any_size_and_count_a_user_who_likes_everything(spark, either_way):
+    is_liked = np.random.default_rng(8).random((60, 300)) < [0.7] * 6 + [0.01] * 294
+    is_liked[0] = True
+    likes = np.argwhere(is_liked).tolist()
+    found = rows_of(association_rules(small_table(spark, likes, "user_id long, item_id long")))
+    expected = brute_force.association_rules(likes, needed=10)
+    assert max(len(liked) for liked, *_ in expected) >= 3
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:]) for row in expected]
+
+
+def test_without_likes_there_are_no_rules(spark):
+    assert association_rules(ratings_table(spark, [])).isEmpty()
+
+
+def test_lists_stay_short_when_the_items_run_out(spark):
+    allotted = allot_items(toy_model(spark), capacity=1, k=2)
+    assert rows_of(allotted) == [(2, 1, 20, 4.0), (2, 2, 40, 4.0), (3, 1, 10, 5.0), (3, 2, 30, 1.5)]
+
+
 def test_a_refresh_ends_with_exactly_the_new_lists_however_often_it_runs(spark, tmp_path):
     table = ListTable(spark, str(tmp_path))
     schema = "user_id long, rec_rank int, item_id long, score double"
