@@ -74,7 +74,7 @@ class TokenGraph:
         labels = np.where(initials == _LOWER, np.int8(_UNUSED), np.int8(FREE))
         for number, spans in enumerate(found):
             for kind, start, end in spans:
-                is_number = kind in ("card", "phone")
+                is_number = kind in ("card", "phone", "number")
                 labels[self._tokens_in(number, start, end)] = NUMBER if is_number else _UNUSED
             for start, end in _names_in_emails(texts[number], spans):
                 labels[self._tokens_in(number, start, end)] = NAME

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tasteloom.llm.columns import with_computed
 from tasteloom.llm.pii.crf import SkipChainCrf
-from tasteloom.llm.pii.patterns import KINDS, TRIGGER, Span, pattern_spans, redact
+from tasteloom.llm.pii.patterns import (
+    KINDS,
+    TRIGGER,
+    Span,
+    pattern_spans,
+    redact,
+    run_together_spans,
+)
 from tasteloom.llm.pii.surrogates import surrogate_examples
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -36,8 +43,12 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf) -> DataFrame:
     has none. Each row is tagged by itself, repeated or not. Other columns stay, and one called
     ``spans`` is replaced.
     """
+
+    def find(texts: pa.Array) -> list:
+        return [pa.array(_spans(texts, tagger), _SPANS)]
+
     schema = "spans array<struct<kind: string, start: bigint, end: bigint>>"
-    return with_computed(docs, "text", lambda texts: [pa.array(_spans(texts, tagger), _SPANS)], schema)
+    return with_computed(docs, "text", find, schema)
 
 
 def redact_personal_data(docs: DataFrame, tagger: SkipChainCrf) -> DataFrame:
@@ -56,8 +67,13 @@ def redact_personal_data(docs: DataFrame, tagger: SkipChainCrf) -> DataFrame:
 def _spans(texts: pa.Array, tagger: SkipChainCrf) -> list[list[Span]]:
     filled = texts.fill_null("")
     strings, may_match = filled.to_pylist(), pc.match_substring_regex(filled, TRIGGER).to_pylist()
-    found = [pattern_spans(text) if may else [] for text, may in zip(strings, may_match)]
+    found = [_by_form(text) if may else [] for text, may in zip(strings, may_match)]
     return [
-        base + sorted(added, key=lambda span: (KINDS.index(span.kind), span.start))
-        for base, added in zip(found, tagger.tag(strings, found))
+        sorted(by_form + tagged, key=lambda span: (KINDS.index(span.kind), span.start))
+        for by_form, tagged in zip(found, tagger.tag(strings, found))
     ]
+
+
+def _by_form(text: str) -> list[Span]:
+    spans = pattern_spans(text)
+    return spans + run_together_spans(text, spans)

@@ -48,6 +48,12 @@ _FORMS = {
     ),
 }
 
+# Cards and phones again, at every place where they could start inside a longer run of numbers.
+_INNER_FORMS = (
+    (re.compile(r"[0-9](?<![0-9]{2})(?=([0-9]{3}(?:[ -]?[0-9]{4}){3})(?![0-9]))"), _is_card),
+    (re.compile(r"\+(?=([0-9](?:[ ().-]{0,2}[0-9]){7,14})(?![0-9]))"), bool),
+)
+
 PATTERN_KINDS = tuple(_FORMS)
 KINDS = (*PATTERN_KINDS, "name", "number")
 
@@ -66,6 +72,19 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def run_together_spans(text: str, found: Iterable[Span]) -> list[Span]:
+    """The cards and phones that were not ``found`` because another number stands right beside."""
+    covered = bytearray(len(text))
+    for _, start, end in found:
+        covered[start:end] = b"\1" * (end - start)
+    return [
+        Span("number", match.start(), match.end(1))
+        for pattern, passes in _INNER_FORMS
+        for match in pattern.finditer(text)
+        if not covered[match.start()] and passes(match[0] + match[1])
+    ]
+
+
 def redact(text: str, spans: Iterable[Span]) -> str:
     """Replace each span by a tag such as ``<EMAIL>``. Overlapping spans share the first one's."""
     parts, done = [], 0

@@ -146,6 +146,13 @@ def test_redaction_changes_only_the_personal_data(spark, tagger):
     assert [row.text for row in redacted] == [*ODD_TEXTS, expected]
 
 
+def test_numbers_that_run_together_are_redacted_although_the_patterns_drop_them(spark, tagger):
+    texts = ["at +1 (555) 010-2030 4111111111111111 now", "at 4111111111111111 10.0.0.1 now"]
+    assert [[span.kind for span in pattern_spans(text)] for text in texts] == [[], ["ip"]]
+    redacted = by_id(redact_personal_data(documents(spark, texts), tagger))
+    assert [row.text for row in redacted] == ["at <NUMBER> <NUMBER> now", "at <NUMBER> <IP> now"]
+
+
 def test_overlapping_spans_are_redacted_as_one():
     text = "to +12345678@1.2.3.4 now"
     assert [span.kind for span in pattern_spans(text)] == ["email", "ip", "phone"]
