@@ -5,6 +5,9 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import numpy as np
+import pyarrow as pa
+
+from tasteloom.kernels.arrays import as_array
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -22,3 +25,27 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
         if free > length:
             insort(gaps, (free - length, head))
     return np.array(heads, np.int64), np.array(offsets, np.int64)
+
+
+def pack_partition(
+    items: pa.Table, capacity: int, full_load: float, max_residuals: int
+) -> pa.Table:
+    """Give each item its ``bin`` and ``offset`` by best-fit decreasing, with ties by ``lot``.
+
+    The emptiest bins under ``full_load`` are offered for merging: their first item has the load as
+    its ``residual``. The others would gain little, since best fit leaves no two bins that would fit
+    together.
+    """
+    items = items.sort_by([("length", "descending"), ("lot", "ascending")])
+    lengths = as_array(items["length"])
+    heads, offsets = best_fit(lengths, capacity)
+    loads = np.bincount(heads, lengths, len(items)).astype(np.int64)
+    underfull = np.flatnonzero((heads == np.arange(len(items))) & (loads < full_load))
+    stays = np.ones(len(items), dtype=bool)
+    stays[underfull[np.argsort(loads[underfull], kind="stable")][:max_residuals]] = False
+    return (
+        items.select(["item", "lot", "partition"])
+        .append_column("bin", items["item"].take(heads))
+        .append_column("offset", pa.array(offsets))
+        .append_column("residual", pa.array(loads, mask=stays))
+    )

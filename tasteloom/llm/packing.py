@@ -11,17 +11,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.arrays import as_array
 from tasteloom.llm.columns import whole_row
-from tasteloom.llm.kernels.best_fit import best_fit
+from tasteloom.llm.kernels.best_fit import pack_partition
 from tasteloom.operators.skew import ROW_OVERHEAD_BYTES, lookup_join
 from tasteloom.session import materialize
 
+_PACKED = "item long, lot long, partition long, bin long, offset long, residual long"
+
 
 @dataclass(frozen=True)
 class Packer:
@@ -65,12 +65,17 @@ class Packer:
 
     def _places(self, items: DataFrame, n_partitions: int) -> DataFrame:
         """The final ``bin`` and ``offset`` of each item. A bin is named after its first item."""
+        capacity, full_load = self.capacity, self.full_share * self.capacity
+        # Only so many bins move up that the next partition is no larger than this one.
+        max_residuals = self.partition_items // self.fan_in
+
+        def fit(partition: pa.Table) -> pa.Table:
+            return pack_partition(partition, capacity, full_load, max_residuals)
+
         levels = []
         items = items.withColumn("partition", F.pmod("lot", F.lit(n_partitions)))
         while True:
-            schema = "item long, lot long, partition long, bin long, offset long, residual long"
-            partitions = items.groupBy("partition")
-            packed = materialize(partitions.applyInArrow(lambda rows: self._fit(rows), schema))
+            packed = materialize(items.groupBy("partition").applyInArrow(fit, _PACKED))
             levels.append(packed.select("item", "bin", "offset"))
             if n_partitions == 1:
                 break
@@ -91,31 +96,9 @@ class Packer:
             )
         return places
 
-    def _fit(self, partition: pa.Table) -> pa.Table:
-        """Pack one partition. The first item of a bin that moves up has its load as ``residual``.
-
-        The emptiest bins move up, and only so many that the next partition is no larger than this.
-        Little is lost by that: best fit leaves no two bins that would fit together.
-        """
-        items = partition.sort_by([("length", "descending"), ("lot", "ascending")])
-        lengths = as_array(items["length"])
-        heads, offsets = best_fit(lengths, self.capacity)
-        loads = np.bincount(heads, lengths, len(items)).astype(np.int64)
-        is_head = heads == np.arange(len(items))
-        underfull = np.flatnonzero(is_head & (loads < self.full_share * self.capacity))
-        emptiest_first = underfull[np.argsort(loads[underfull], kind="stable")]
-        stays = np.ones(len(items), dtype=bool)
-        stays[emptiest_first[: self.partition_items // self.fan_in]] = False
-        return (
-            items.select(["item", "lot", "partition"])
-            .append_column("bin", items["item"].take(heads))
-            .append_column("offset", pa.array(offsets))
-            .append_column("residual", pa.array(loads, mask=stays))
-        )
-
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces, with its ``doc_ids``, ``lengths`` and ``ids``."""
+    """One row per ``sequence_id``, with its pieces' ``doc_ids``, ``lengths`` and ``ids``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         placed.where(F.col("sequence_id").isNotNull())
