@@ -9,6 +9,10 @@ import numpy as np
 # Keeps a statistic that never varied in training from deciding everything.
 _LEAST_VARIANCE = 1e-4
 
+# Far from both classes, the one that happens to be wider would win. So no point counts as further
+# than this squared distance from class 0, which thereby takes whatever resembles neither.
+_OUTLIER_DISTANCE = 1000.0
+
 
 def moments_of(points: np.ndarray) -> np.ndarray:
     """The count, sums and sums of products of some points, as one matrix. Such matrices add up."""
@@ -23,12 +27,13 @@ class _Gaussian:
     mean: np.ndarray
     cholesky: np.ndarray
 
-    def log_density(self, points: np.ndarray) -> np.ndarray:
+    def log_density(self, points: np.ndarray, max_distance: float = np.inf) -> np.ndarray:
         """Up to a constant that both classes share."""
         whitened = (points - self.mean).T.copy()
         for row, factors in enumerate(self.cholesky):
             whitened[row] = (whitened[row] - factors[:row] @ whitened[:row]) / factors[row]
-        return -0.5 * np.square(whitened).sum(axis=0) - np.log(np.diag(self.cholesky)).sum()
+        distances = np.square(whitened).sum(axis=0).clip(max=max_distance)
+        return -0.5 * distances - np.log(np.diag(self.cholesky)).sum()
 
 
 class Discriminant:
@@ -55,8 +60,9 @@ class Discriminant:
 
     def chance(self, points: np.ndarray) -> np.ndarray:
         log_odds = np.full(len(points), self._log_odds)
-        for sign, gaussian in zip((-1, 1), self._classes):
-            log_odds += sign * gaussian.log_density(points)
+        if self._classes:
+            zero, one = self._classes
+            log_odds += one.log_density(points) - zero.log_density(points, _OUTLIER_DISTANCE)
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
