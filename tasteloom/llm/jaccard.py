@@ -71,9 +71,8 @@ class JaccardJoin:
             )
         )
         links = materialize(self._links(sets, distinct))
-        return lookup_join(
-            sets.select("doc_id", "n_shingles", "digest"), _classes(distinct, links), "digest", "left"
-        ).select(
+        members = sets.select("doc_id", "n_shingles", "digest")
+        return lookup_join(members, _classes(distinct, links), "digest", "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -88,7 +87,8 @@ class JaccardJoin:
         firsts = self.components(docs).where(F.col("doc_id") == F.col("component_id"))
         rows = docs.select("doc_id", whole_row(docs, without=[]).alias("row"))
         kept = rows.join(firsts.select("doc_id"), "doc_id", "left_semi")
-        return top_per_group(kept, ["doc_id"], [F.asc_nulls_last("row.text")], 1, "_").select("row.*")
+        once = top_per_group(kept, ["doc_id"], [F.asc_nulls_last("row.text")], 1, "repeat")
+        return once.select("row.*")
 
     @property
     def _ratio(self) -> Fraction:
@@ -100,7 +100,8 @@ class JaccardJoin:
         weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_WEIGHT)
         n_blocks = math.ceil((texts.agg(weight).first()[0] or 1) / self.block_bytes)
         census = Census(self.width, self._ratio, math.ceil(n_blocks / _BLOCKS_PER_BUCKET))
-        blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
+        blocks = texts.withColumn("block", block)
         levels = (
             blocks.groupBy("block")
             .applyInArrow(lambda rows: census.tally(rows), from_arrow_schema(TALLIES))

@@ -87,14 +87,16 @@ class CollisionIndex:
         best = [(np.empty(0, np.intp), np.empty(0))] * len(queries)
         unfinished = list(range(len(queries)))
         while unfinished:
-            frequent = self._collisions(centres[:, unfinished], radii[unfinished]) >= self._threshold
+            collisions = self._collisions(centres[:, unfinished], radii[unfinished])
+            frequent = collisions >= self._threshold
             searching, unfinished = unfinished, []
             for query, is_frequent in zip(searching, frequent):
                 fresh = np.flatnonzero(is_frequent & ~verified[query])
                 verified[query, fresh] = True
                 positions, _ = best[query] = self._verify(queries[query], fresh, best[query], k)
-                is_full = len(positions) == k
-                needed = _distance(self._lifted[positions[-1]] @ units[query]) if is_full else np.inf
+                needed = math.inf
+                if len(positions) == k:
+                    needed = _distance(self._lifted[positions[-1]] @ units[query])
                 if needed > radii[query]:
                     radii[query] = min(needed, radii[query] * _GROWTH)
                     unfinished.append(query)

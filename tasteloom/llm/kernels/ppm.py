@@ -32,7 +32,7 @@ class _Level:
 
 
 class ContextTree:
-    """The frozen statistics of one language, from counts of n-grams with ``order`` context bytes."""
+    """One language's frozen statistics, from counts of n-grams with ``order`` context bytes."""
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, order: int):
         self._levels: list[_Level] = []

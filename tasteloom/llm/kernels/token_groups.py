@@ -70,7 +70,9 @@ def build_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([block.heads("anchor"), block.heads("shard"), contents], GROUPS)
 
 
-def visit_groups(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def visit_groups(
+    threshold: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each row, link the members of ``queries`` with those of ``target``.
 
     Pairs never become rows. Each linked set gets one row of ``LINKS`` per visit, with the number

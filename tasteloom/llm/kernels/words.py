@@ -76,7 +76,7 @@ class Words:
 
 
 class WordMemo:
-    """Turns words into token ids, asking ``encode`` only about words that it has not seen lately."""
+    """Turns words into token ids, asking ``encode`` only about those not seen lately."""
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int = 2**24):
         self._encode, self._max_bytes = encode, max_bytes

@@ -110,7 +110,8 @@ class SkipChainCrf:
             unary = model._unary(slots, graph.fixed)
             messages.exchange(unary, model.pairwise, np.logaddexp)
             node_errors = truth - _softmax(messages.node_beliefs(unary), 0)
-            edge_errors = true_pairs - _softmax(messages.edge_beliefs(unary, model.pairwise), (0, 1))
+            edge_beliefs = messages.edge_beliefs(unary, model.pairwise)
+            edge_errors = true_pairs - _softmax(edge_beliefs, (0, 1))
             by_feature = [
                 np.bincount(slots.ravel(), np.tile(errors, len(slots)), len(features) + 1)[:-1]
                 for errors in node_errors

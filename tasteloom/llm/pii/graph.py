@@ -97,7 +97,7 @@ class TokenGraph:
         return np.stack([mix(*parts, number) for number, parts in enumerate(templates)])
 
     def edges(self, nodes: np.ndarray) -> Edges:
-        """The edges among ``nodes``, which are all those of some texts, by position in ``nodes``."""
+        """The edges among all the ``nodes`` of some texts, by position in ``nodes``."""
         tokens, owners, is_number = self._tokens[nodes], self.owners[nodes], self._is_number[nodes]
         starts, ends = self._starts[tokens], self._ends[tokens]
 
@@ -149,7 +149,8 @@ class TokenGraph:
 
     def _tokens_in(self, number: int, start: int, end: int) -> slice:
         shift = self._text_starts[number]
-        return slice(bisect_right(self._ends, shift + start), bisect_left(self._starts, shift + end))
+        first = bisect_right(self._ends, shift + start)
+        return slice(first, bisect_left(self._starts, shift + end))
 
     def _shape(self, tokens: np.ndarray) -> np.ndarray:
         """The classes of the first and last characters, and the length as far as it matters."""
@@ -191,7 +192,7 @@ def _names_in_emails(text: str, spans: Sequence[Span]) -> Iterator[tuple[int, in
 def _character_classes() -> np.ndarray:
     """The class of each character of the basic plane. Its last one stands for all beyond."""
     characters = np.arange(2**16, dtype=np.uint32).view("U1")
-    tests = [test(characters) for test in (np.strings.isdigit, np.strings.isupper, np.strings.isalpha)]
+    tests = [f(characters) for f in (np.strings.isdigit, np.strings.isupper, np.strings.isalpha)]
     classes = np.select(tests, [_DIGIT, _UPPER, _LOWER], 0).astype(np.uint8)
     classes[list(map(ord, _SEPARATORS))] = np.arange(len(_SEPARATORS)) + 1
     return classes

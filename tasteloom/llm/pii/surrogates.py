@@ -31,7 +31,7 @@ Phrase = list[tuple[str, str | None]]
 def surrogate_examples(
     backgrounds: Sequence[str], n_examples: int, seed: int = 0
 ) -> tuple[list[str], list[list[Span]]]:
-    """Texts and their entities. The backgrounds are reused in turn, and count as free of entities."""
+    """Texts and their entities. The backgrounds are used in turn, and count as having none."""
     draws = Random(seed)
     examples = [
         _plant(background, [*_person(draws), *_number(draws), *_decoys(draws)], draws)
@@ -56,7 +56,8 @@ def _person(draws: Random) -> list[Phrase]:
     else:
         introduction = [(draws.choice(NAME_CUES) + " ", None), (" ".join(parts), "name")]
     forms = [*parts, " ".join(parts), *(f"{part}s" for part in parts[-1:] if len(part) >= 5)]
-    return [introduction, *([(form, "name")] for form in draws.choices(forms, k=draws.randint(0, 4)))]
+    mentions = draws.choices(forms, k=draws.randint(0, 4))
+    return [introduction, *([(mention, "name")] for mention in mentions)]
 
 
 def _number(draws: Random) -> list[Phrase]:
@@ -70,14 +71,15 @@ def _number(draws: Random) -> list[Phrase]:
 
 def _decoys(draws: Random) -> list[Phrase]:
     words = [" ".join(_word(draws).title() for _ in range(count)) for count in (1, 1, 2)]
-    numbers = [_digits(draws, form) for form in draws.sample([*NUMBER_FORMS, "##", "####", "#.#"], 3)]
+    forms = draws.sample([*NUMBER_FORMS, "##", "####", "#.#"], 3)
+    numbers = [_digits(draws, form) for form in forms]
     after_copula = f"{_word(draws)} is {_word(draws).title()}"
     repeated = [decoy for decoy in words + numbers for _ in range(draws.randint(1, 2))]
     return [[(decoy, None)] for decoy in [*repeated, after_copula]]
 
 
 def _plant(background: str, phrases: list[Phrase], draws: Random) -> tuple[str, list[Span]]:
-    """Put each phrase between two words that occur nowhere else, at a random space of the background."""
+    """Put each phrase at a random space, between two long words that cannot pass for cues."""
     spaces = [match.start() for match in re.finditer(" |$", background)]
     places = sorted(draws.choices(spaces, k=len(phrases)))
     draws.shuffle(phrases)

@@ -1,4 +1,4 @@
-"""Turning documents into token ids with a ``tokenizers`` vocabulary, in pieces of bounded length."""
+"""Turning documents into bounded pieces of token ids, with a ``tokenizers`` vocabulary."""
 
 from __future__ import annotations
 
@@ -50,7 +50,8 @@ class Vocabulary:
         if self.drops_white_space:
             return self._memo.ids_per_text(Words.split(texts))
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text or "").ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+        ids = [encode(text or "").ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -64,7 +65,9 @@ class Vocabulary:
         return WordMemo(partial(_encode_words, self._tokenizer))
 
 
-def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, max_length: int, end_id: int
+) -> DataFrame:
     """Each ``doc_id, text`` row's ids, then ``end_id``, cut after every ``max_length`` ids.
 
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length``, and ``ids`` as little-endian

@@ -158,7 +158,7 @@ def _witten_bell(verdict: str) -> Column:
 
 
 def _calibration(held_out: DataFrame) -> Column:
-    """The chance of a block given ``log_ratio``, if that is normal with one variance per verdict."""
+    """The chance of a block given ``log_ratio``, taken as normal with a pooled variance."""
     ratios = [F.when(F.col(v), F.col("log_ratio")) for v in VERDICTS]
     moments = held_out.agg(*(F.struct(F.count(r), F.avg(r), F.var_pop(r)) for r in ratios))
     (n_allow, allow_mean, allow_variance), (n_block, block_mean, block_variance) = moments.first()

@@ -26,6 +26,7 @@ from tasteloom.llm.kernels import warc_records
 from tasteloom.llm.kernels.warc_records import ByteRange
 from tasteloom.llm.kernels.words import slices_by_size
 from tasteloom.operators.skew import lookup_join
+from tasteloom.sources.commits import Folder
 
 _RECORD = {
     "page_id": pa.int64(),
@@ -119,20 +120,18 @@ class Archive:
         n_bytes = selected.agg(F.sum(F.col("length") + F.col("payload_bytes"))).first()[0] or 0
         n_tasks = min(1 + n_bytes // _READ_BYTES, Limits.of(self.spark).max_tasks)
         place = F.struct(*ByteRange._fields)
+        fetch = partial(_read_pages, self._records_uri(), max_gap)
         return (
             lookup_join(selected, sources, "payload_digest", "left")
             .repartition(n_tasks, "file", F.floor(F.col("offset") / (_READ_BYTES // 8)))
             .sortWithinPartitions("file", "offset")
             .select("url", "payload_bytes", place.alias("place"), "source")
             .withColumn("source", F.coalesce("source", "place"))
-            .mapInArrow(partial(_read_pages, self._records_uri(), max_gap), from_arrow_schema(_PAGES))
+            .mapInArrow(fetch, from_arrow_schema(_PAGES))
         )
 
     def _records_uri(self) -> str:
-        """The folder of record files, on the file system that Spark would take the path for."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/records")
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return files.makeQualified(path).toUri().toASCIIString()
+        return Folder(self.spark, self.path).uri_of("records")
 
 
 def _write_files(

@@ -68,7 +68,8 @@ def test_texts_without_lexicon_terms_match_only_on_all_their_terms(spark):
 
 
 def test_likeness_ignores_subsets_that_neither_text_has_terms_of(spark):
-    assert likenesses(spark, [("A:B::D:", "A:X:::"), ("A::", "B::"), ("A", None)]) == [1 / 3, 0, None]
+    pairs = [("A:B::D:", "A:X:::"), ("A::", "B::"), ("A", None)]
+    assert likenesses(spark, pairs) == [1 / 3, 0, None]
 
 
 def test_repeated_rows_give_one_row_under_any_key_names(spark):

@@ -40,7 +40,7 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
     for context, byte in events(text):
         excluded: set[int] = set()
         for dropped in range(order + 1):
-            counts = Counter(after for before, after in seen if before[dropped:] == context[dropped:])
+            counts = Counter(after for before, after in seen if before.endswith(context[dropped:]))
             if counts:
                 total = sum(n for after, n in counts.items() if after not in excluded) + len(counts)
                 bits -= math.log2((counts[byte] or len(counts)) / total)
@@ -116,7 +116,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_the_sample_is_bounded_per_language(spark):
     rows = [(n, "ab", "common" if n else "rare") for n in range(50)]
     trees = LanguageModel.fit(small_table(spark, rows, LABELLED), 0, docs_per_language=5).trees
-    chances = [2 ** -trees[lang].code_lengths(np.array([ord("a")]))[0] for lang in ("common", "rare")]
+    chances = [2 ** -trees[lang].code_lengths(np.array([*b"a"]))[0] for lang in ("common", "rare")]
     assert chances == pytest.approx([5 / 12, 1 / 4])
 
 

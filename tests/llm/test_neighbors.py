@@ -41,11 +41,13 @@ def test_a_shard_finds_nearly_all_neighbors_whatever_the_data(shape):
 def test_lists_from_many_shards_have_true_scores_and_high_recall(spark):
     points = dict(enumerate(np.random.default_rng(4).normal(size=(1500, 16))))
     vectors = vectors_of(spark, [(key, list(point)) for key, point in points.items()])
-    found = rows_of(nearest_neighbors(vectors.where("vec_id % 5 = 0"), vectors, 10, shard_numbers=4000))
+    asking = vectors.where("vec_id % 5 = 0")
+    found = rows_of(nearest_neighbors(asking, vectors, 10, shard_numbers=4000))
     queries = {key: point for key, point in points.items() if key % 5 == 0}
     exact = top_matches(queries, points, 10, barred={(key, key) for key in queries})
     assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert [row[3] for row in found] == pytest.approx([points[q] @ points[v] for q, _, v, _ in found])
+    true_scores = [points[query] @ points[match] for query, _, match, _ in found]
+    assert [row[3] for row in found] == pytest.approx(true_scores)
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.95 * len(exact)
 
 
@@ -73,4 +75,5 @@ def test_unusable_vectors_take_no_part_and_short_lists_are_whole(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     one, none = vectors_of(spark, [(1, [1.0])]), vectors_of(spark, [])
-    assert all(nearest_neighbors(*sides).isEmpty() for sides in ((one, none), (none, one), (one, one)))
+    for sides in ((one, none), (none, one), (one, one)):
+        assert nearest_neighbors(*sides).isEmpty()

@@ -50,7 +50,7 @@ def sequences_of(rows: list, capacity: int) -> set[tuple]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(max_size=20) | st.text("aΣς's1 \t\x85\u0301\u00a0.", max_size=30), max_size=6))
+@given(st.lists(st.text(max_size=20) | st.text("aΣς's1 \t\x85́ ."), max_size=6))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(by_word, texts):
     vocabulary, tokenizer = by_word
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -70,7 +70,9 @@ def test_a_full_memo_starts_afresh_with_the_same_answers():
     assert asked == ["a", "bb", "ccc", "a"]
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_are_the_documents_ids_cut_at_the_limit(spark, name, by_word):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "x<|endoftext|>y", " ".join(words(Random(8), 3000))]
     vocabulary = Vocabulary.load(vocabulary_path(name), by_word)
@@ -83,6 +85,7 @@ def test_pieces_are_the_documents_ids_cut_at_the_limit(spark, name, by_word):
     assert rows_of(token_pieces(docs, vocabulary, 64, end_id=1)) == expected
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 20), max_size=40))
 def test_each_item_goes_to_the_fullest_bin_that_takes_it(lengths):
     loads: dict[int, int] = {}

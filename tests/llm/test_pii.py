@@ -31,7 +31,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@.+- (_0é٣", "1.", "255.", "256", "007", "4111 1111", "11111111", "+1 ", "a@b.c", "😀"]
+FRAGMENTS = [*"a@.+- (_0é٣😀", "1.", "255.", "256", "007", "4111 1111", "11111111", "+1 ", "a@b.c"]
 
 
 def plain_spans(text: str) -> list[Span]:
@@ -55,7 +55,8 @@ def plain_spans(text: str) -> list[Span]:
 def prose(seed: int, n_texts: int) -> list[str]:
     """Sentences of made-up words, none of which is short enough to spell a title by chance."""
     random, vocabulary = Random(seed), [word for word in words(Random(0), 500) if len(word) > 2]
-    sentences = [" ".join(random.choices(vocabulary, k=9)).capitalize() for _ in range(12 * n_texts)]
+    drawn = (random.choices(vocabulary, k=9) for _ in range(12 * n_texts))
+    sentences = [" ".join(some).capitalize() for some in drawn]
     return [". ".join(sentences[first::n_texts]) + "." for first in range(n_texts)]
 
 
@@ -84,7 +85,8 @@ def test_a_failing_match_is_not_retried_and_long_runs_take_linear_time():
 def test_messages_are_exact_on_a_tree_and_agree_on_a_loop():
     random = np.random.default_rng(1)
     unary, pairwise = random.normal(size=(3, 5)), random.normal(size=(3, 3, 2)) / 2
-    for first, second, tolerance in (([0, 1, 1, 3], [1, 2, 3, 4], 1e-6), ([0, 1, 2, 0], [1, 2, 3, 3], 0.02)):
+    tree, loop = ([0, 1, 1, 3], [1, 2, 3, 4], 1e-6), ([0, 1, 2, 0], [1, 2, 3, 3], 0.02)
+    for first, second, tolerance in (tree, loop):
         edges = Edges(np.array(first), np.array(second), np.array([0, 1, 0, 1]))
         exact = np.zeros((3, 5))
         for labels in map(np.array, product(range(3), repeat=5)):

@@ -64,7 +64,7 @@ def test_chances_follow_from_the_shrunk_normal_densities():
         shrunk, gaps = 0.9 * (0.8 * covariance + 0.2 * pooled) + 0.1 * target, points - own.mean(0)
         distances = np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(shrunk), gaps)
         densities.append((len(own) + 1) * np.exp(-distances / 2) / np.linalg.det(shrunk) ** 0.5)
-    fitted = Discriminant(np.array([moments_of(own) for own in classes]), pooling=0.2, shrinkage=0.1)
+    fitted = Discriminant(np.array([*map(moments_of, classes)]), pooling=0.2, shrinkage=0.1)
     assert fitted.chance(points) == pytest.approx(densities[1] / sum(densities))
 
 
@@ -86,13 +86,15 @@ def test_odd_texts_get_scores_and_null_scores_as_empty(spark, model):
         assert keeps_clashing_columns(row)
 
 
-@pytest.mark.parametrize(("n_good", "bound", "share"), [(0, 9, 1 / 2), (3, 9, 4 / 5), (3, 2, 3 / 4)])
+@pytest.mark.parametrize(("n_good", "bound", "share"), [(0, 9, 0.5), (3, 9, 0.8), (3, 2, 0.75)])
 def test_without_both_classes_every_text_gets_their_share(spark, n_good, bound, share):
-    docs, labels = documents(spark, "abc"), small_table(spark, [(n, 1) for n in range(n_good)], LABELS)
+    docs = documents(spark, "abc")
+    labels = small_table(spark, [(n, 1) for n in range(n_good)], LABELS)
     scored = score_quality(docs, fit_quality(docs, labels, max_examples=bound))
     assert [row.score for row in scored.collect()] == pytest.approx([share] * 3)
 
 
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
-    assert score_quality(nothing, fit_quality(nothing, small_table(spark, [(1, 1)], LABELS))).isEmpty()
+    fitted = fit_quality(nothing, small_table(spark, [(1, 1)], LABELS))
+    assert score_quality(nothing, fitted).isEmpty()

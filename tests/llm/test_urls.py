@@ -1,4 +1,4 @@
-"""URL rules by hand, and the character models against a plain implementation. All URLs are made up."""
+"""Rules by hand, and the character models against a plain version. All URLs are made up."""
 
 from __future__ import annotations
 
@@ -74,7 +74,8 @@ def test_urls_without_a_rule_follow_those_that_they_resemble(spark, either_way):
     taught = topic_urls(random, ALLOW, "good.test", 150) + topic_urls(random, BLOCK, "bad.test", 90)
     asked = topic_urls(random, ALLOW, "new.test", 20) + topic_urls(random, BLOCK, "new.test", 20)
     fold = F.pmod(F.xxhash64(F.regexp_replace("url", "[0-9]", "0")), F.lit(5))
-    judged = by_id(judge_urls(pages_of(spark, asked + taught), TOPIC_RULES).withColumn("fold", fold), "page_id")
+    judged = judge_urls(pages_of(spark, asked + taught), TOPIC_RULES)
+    judged = by_id(judged.withColumn("fold", fold), "page_id")
     assert [row.verdict for row in judged[:40]] == [ALLOW] * 20 + [BLOCK] * 20
     assert all(row.rule is None and 0 <= row.block_chance <= 1 for row in judged[:40])
 
@@ -84,7 +85,8 @@ def test_urls_without_a_rule_follow_those_that_they_resemble(spark, either_way):
         for verdict in (ALLOW, BLOCK)
     )
     for spelling, row in spelled[::20]:
-        ratio = markov_log_likelihood(blocked, spelling, 3) - markov_log_likelihood(allowed, spelling, 3)
+        good, bad = (markov_log_likelihood(own, spelling, 3) for own in (allowed, blocked))
+        ratio = bad - good
         assert row.log_ratio == pytest.approx(ratio)
 
 

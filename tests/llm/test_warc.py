@@ -49,7 +49,8 @@ def read_in_sequence(file: Path) -> list[tuple[dict, bytes]]:
     with gzip.open(file) as stream:
         while version := stream.readline():
             assert version == b"WARC/1.1\r\n"
-            headers = dict(line.decode().rstrip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+            lines = iter(stream.readline, b"\r\n")
+            headers = dict(line.decode().rstrip().split(": ", 1) for line in lines)
             records.append((headers, stream.read(int(headers["Content-Length"]))))
             assert stream.read(4) == b"\r\n\r\n"
     return records
@@ -68,7 +69,8 @@ def test_the_files_are_plain_warc_and_revisits_leave_out_the_payload(spark, tmp_
     assert {records[0][0]["WARC-Type"] for records in files} == {"warcinfo"}
     pages = [record for records in files for record in records[1:]]
     by_record_id = {headers["WARC-Record-ID"]: block for headers, block in pages}
-    assert sorted(headers["WARC-Type"] for headers, _ in pages) == ["response"] * 8 + ["revisit"] * 2
+    types = sorted(headers["WARC-Type"] for headers, _ in pages)
+    assert types == ["response"] * 8 + ["revisit"] * 2
     for headers, block in pages:
         assert headers["WARC-Date"] == "2024-05-01T00:00:00Z"
         if headers["WARC-Type"] == "revisit":
