@@ -36,7 +36,7 @@ def error_intervals(
     scored = prior.predict_known(current.predict_known(ratings, "current"), "prior")
     pools = (
         scored.groupBy("user_id")
-        .agg(F.count("*").alias("n_rows"), *(SQUARED_ERROR.of(name).alias(name) for name in _MODELS))
+        .agg(F.count("*").alias("n_rows"), *(SQUARED_ERROR.of(m).alias(m) for m in _MODELS))
         .groupBy(F.floor(uniform_draw(f"pool:{seed}", "user_id") * n_pools))
         .agg(F.count("*"), *map(F.sum, ("n_rows", *_MODELS)))
         .collect()
@@ -46,7 +46,8 @@ def error_intervals(
         n_users, sums = sum(pool[1] for pool in pools), np.array(sorted(pools))[:, 2:]
         random = np.random.default_rng(seed)
         resamples = [random.choice(sums, len(sums)).sum(axis=0) for _ in range(n_resamples)]
-        ends = np.quantile(_measures(*np.transpose(resamples)), [0.5 - level / 2, 0.5 + level / 2], 1)
+        tail = (1 - level) / 2
+        ends = np.quantile(_measures(*np.transpose(resamples)), [tail, 1 - tail], axis=1)
         counts = (sum(pool[2] for pool in pools), n_users)
         figures = zip(_measures(*sums.sum(axis=0)), *ends)
     rows = [(name, *counts, *own) for name, own in zip((*_MODELS, "gap"), figures)]

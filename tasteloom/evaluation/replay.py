@@ -81,7 +81,7 @@ def _carried_terms(counted: DataFrame, items: VectorTable, n_tasks: int, user: s
     so_far = F.sum("col").over(Window.partitionBy("user_id", "pos").orderBy("segment"))
     return (
         Groups(counted.join(followed.toDF(*_SEGMENT), _SEGMENT), _SEGMENT, n_tasks)
-        .apply_with_vectors(items, "item_id", summed, f"{user}, segment bigint, terms array<double>")
+        .apply_with_vectors(items, "item_id", summed, f"{user}, segment long, terms array<double>")
         .select(*_SEGMENT, F.posexplode("terms"))
         .withColumn("col", so_far)
         .groupBy(*_SEGMENT)

@@ -32,7 +32,8 @@ def cross_validate(
         value = predicted.agg(metric.of()).first()[0]
         return predicted.withColumn(f"fold_{metric.name}", F.lit(value).cast("double"))
 
-    folds = map_concurrently(ratings.sparkSession, leave_out, range(n_folds), _fits_at_once(ratings))
+    width = _fits_at_once(ratings)
+    folds = map_concurrently(ratings.sparkSession, leave_out, range(n_folds), width)
     return reduce(DataFrame.union, folds)
 
 

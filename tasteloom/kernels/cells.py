@@ -178,7 +178,7 @@ def visit_cells(
 
 
 def pack_cells(sizes: np.ndarray, limit: int) -> np.ndarray:
-    """Each cell's pack, named after its first cell: a run of cells with at most ``limit`` members."""
+    """Each cell's pack: a run of cells with at most ``limit`` members, named after the first."""
     packs, load = [], math.inf
     for size in sizes:
         is_full = load + size > limit

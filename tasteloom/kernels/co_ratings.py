@@ -42,7 +42,9 @@ class _Block:
         self.set_aside = as_matrix(figures.field("set_aside"))
 
 
-def compare_tile(baskets: pa.Table, catalogs: pa.Table, ranking: Ranking, min_common: int) -> pa.Table:
+def compare_tile(
+    baskets: pa.Table, catalogs: pa.Table, ranking: Ranking, min_common: int
+) -> pa.Table:
     """Each item's best items on the tile's other side, with the sums that give their cosine.
 
     ``dot`` and ``n_common`` cover the users in the tile, and the ``aside_`` columns the users who
@@ -84,7 +86,8 @@ def _contenders(
     cosine, is_partial = (dot + aside_dot) / scale, a.is_split[i] | b.is_split[j]
     qualifies = (n_common + aside_common >= min_common) & (cosine > 0)
     columns = {"i": i, "j": j, "key": -ranking.key(cosine), "is_partial": is_partial}
-    pairs = pa.record_batch(columns | dict(zip(_SUMS, (dot, n_common, aside_dot, aside_common, scale))))
+    sums = dict(zip(_SUMS, (dot, n_common, aside_dot, aside_common, scale)))
+    pairs = pa.record_batch(columns | sums)
     return pairs.filter((as_array(a.ids)[i] != as_array(b.ids)[j]) & (is_partial | qualifies))
 
 

@@ -64,7 +64,8 @@ def predict_from_earlier(
         so_far[owners[as_array(carried.is_valid())]] = as_matrix(carried.drop_null())
     predictions, order = np.full(len(owners), np.nan), np.lexsort((turns, owners))
     for rows in np.split(order, range(_ROWS_AT_ONCE, len(order), _ROWS_AT_ONCE)):
-        terms = np.column_stack([np.ones(len(rows)), design[rows][:, left] * design[rows][:, right]])
+        own = design[rows]
+        terms = np.column_stack([np.ones(len(rows)), own[:, left] * own[:, right]])
         starts, before = run_starts(owners[rows]), terms.cumsum(axis=0) - terms
         present, sizes = owners[rows[starts]], np.diff(starts, append=len(rows))
         before += np.repeat(so_far[present] - before[starts], sizes, axis=0)

@@ -68,7 +68,7 @@ class Als:
         return model.noting(blocks=blocks)
 
     def blocks_for(self, prepared: AlsInput) -> int:
-        """A power of two that grows with the root of the work, and is enough to hold the ratings."""
+        """A power of two that grows with the root of the work, and can hold the ratings."""
         work = prepared.n_ratings * self.rank**2 + prepared.n_ids * self.rank**3 / 3
         worthwhile = round(math.log2(max(work / _WORK_PER_BLOCK_PAIR, 1)) / 2)
         needed = math.ceil(math.log2(max(prepared.n_ratings / _MAX_BLOCK_RATINGS, 1)))

@@ -21,8 +21,8 @@ def storage_use(spark: SparkSession, base_path: str) -> StorageUse:
     def count(path: str, schema: str, condition: str) -> int:
         if not Folder(spark, path).exists(""):
             return 0
-        reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return reader.parquet(path).where(condition).count()
+        reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+        return reader.parquet(path, recursiveFileLookup=True).where(condition).count()
 
     is_rating = "rating IS NOT NULL AND reason IS NULL"
     return StorageUse(

@@ -34,8 +34,9 @@ def allot_items(model: FactorModel, capacity: int, k: int = LIST_LENGTH) -> Data
         )
         order = [F.desc("score"), "user_id"]
         queued = with_earlier_sums(wishes, "item_id", order, {"n_ahead": F.lit(1)})
-        offered = lookup_join(queued, _rooms(items, "item_id"), "item_id", table_bytes=model.items.n_bytes)
-        accepted = materialize(offered.where(F.col("n_ahead") < F.col("room")).select(wishes.columns))
+        stock = _rooms(items, "item_id")
+        offered = lookup_join(queued, stock, "item_id", table_bytes=model.items.n_bytes)
+        accepted = materialize(offered.where("n_ahead < room").select(wishes.columns))
         allotted = accepted if allotted is None else allotted.union(accepted)
         if accepted.count() == wishes.count():
             break
@@ -52,4 +53,5 @@ def _less(side: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
     """The users or items that have room left after the accepted pairs."""
     taken = accepted.groupBy(F.col(key).alias("id")).count()
     room = (F.col("room") - F.zeroifnull("count")).alias("room")
-    return materialize(side.join(taken, "id", "left").select("id", "features", room).where("room > 0"))
+    left = side.join(taken, "id", "left").select("id", "features", room)
+    return materialize(left.where("room > 0"))

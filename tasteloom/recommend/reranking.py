@@ -57,11 +57,14 @@ class Reranker(Model):
                 F.bool_or(is_recent).alias("is_recent"),
             )
         )
-        counts = pairs.groupBy("item_id").agg(F.count("*"), *map(F.count_if, ("is_liked", "is_recent")))
+        counts = pairs.groupBy("item_id").agg(
+            F.count("*"), F.count_if("is_liked"), F.count_if("is_recent")
+        )
         return cls(counts.toDF("item_id", *_POPULARITY), CHOICE_MODEL(pairs), {"factor_score": 1.0})
 
     def signals(self, rows: DataFrame) -> DataFrame:
-        known = lookup_join(self.choices.predict(rows, "affinity"), self.popularity, "item_id", "left")
+        predicted = self.choices.predict(rows, "affinity")
+        known = lookup_join(predicted, self.popularity, "item_id", "left")
         affinity = F.log(F.greatest("affinity", F.lit(0.0)) + _AFFINITY_FLOOR)
         counts = {name: F.log1p(F.zeroifnull(name)) for name in _POPULARITY}
         return known.withColumns({"affinity": affinity, **counts})

@@ -42,7 +42,8 @@ def association_rules(
         F.array_remove("items", F.col("item_id")).alias("liked"), "item_id", "n_users"
     )
     singles = rules.where(F.size("liked") == 0).select("item_id", F.col("n_users").alias("n_fans"))
-    supported = lookup_join(rules.join(itemsets.toDF("liked", "n_liking"), "liked"), singles, "item_id")
+    with_sets = rules.join(itemsets.toDF("liked", "n_liking"), "liked")
+    supported = lookup_join(with_sets, singles, "item_id")
     confidence = F.col("n_users") / F.col("n_liking")
     return supported.where(confidence >= min_confidence).select(
         "liked",

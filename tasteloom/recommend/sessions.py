@@ -36,7 +36,8 @@ def next_items(
         .agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_moves"))
     )
     totals = moves.groupBy("item_id").agg(F.sum("n_moves").alias("total"))
-    supported, order = moves.where(F.col("n_users") >= min_users), [F.desc("n_users"), "next_item_id"]
+    supported = moves.where(F.col("n_users") >= min_users)
+    order = [F.desc("n_users"), "next_item_id"]
     listed = top_per_group(supported, ["item_id"], order, k, "rec_rank").join(totals, "item_id")
     share = (F.col("n_moves") / F.col("total")).alias("share")
     return listed.select("item_id", "rec_rank", "next_item_id", "n_users", "n_moves", share)

@@ -37,7 +37,7 @@ class Folder:
         return name
 
     def free(self, names: Collection[str] | None = None, keep: Collection[str] = ()) -> None:
-        """Remove the subfolders that ``new_name`` gave this process: all or ``names``, but ``keep``.
+        """Remove subfolders that ``new_name`` gave this process: all or ``names``, bar ``keep``.
 
         Anything else stays, be it the caller's or left by another process.
         """

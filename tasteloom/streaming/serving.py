@@ -83,7 +83,8 @@ class SavedModelServer(_RequestJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         model = load_factor_model(self.spark, self._model_at)
         version = F.lit(model.notes.get("version", 0))
-        self.answers.write(answer_requests(model, batch).withColumn("model_version", version), batch_id)
+        answers = answer_requests(model, batch)
+        self.answers.write(answers.withColumn("model_version", version), batch_id)
 
     def result(self) -> DataFrame:
         """Every request's answer, with the ``model_version`` that gave it; the first model is 0."""
@@ -156,7 +157,7 @@ class Retrainer(FirstDeliveryJob):
 
 
 class RetrainingServer(StreamJob):
-    """Answers requests from ``<base>/model`` while a ``Retrainer`` with these ``options`` renews it.
+    """Answers requests from ``<base>/model`` while a ``Retrainer`` with ``options`` renews it.
 
     The two are separate queries that meet only at the committed model, so no request ever waits
     for a retraining.

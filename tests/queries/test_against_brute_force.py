@@ -254,7 +254,8 @@ def test_replayed_errors(result, any_folder):
 @runs(evaluation.model_gap_confidence)
 def test_intervals_are_those_of_resampling_users(result, any_folder):
     rows = frame(run_sql(any_folder, SCORED_RATINGS_SQL)).dropna(subset="prior_prediction")
-    squares = rows.assign(n=1, current=rows.error**2, prior=(rows.prior_prediction - rows.rating) ** 2)
+    prior_error = rows.prior_prediction - rows.rating
+    squares = rows.assign(n=1, current=rows.error**2, prior=prior_error**2)
     users = squares.groupby("user_id")[["n", "current", "prior"]].sum().to_numpy()
     draws = np.random.default_rng(1).multinomial(len(users), [1 / len(users)] * len(users), 4000)
     sums = np.vstack([users.sum(axis=0), draws @ users])
@@ -272,7 +273,7 @@ def test_intervals_are_those_of_resampling_users(result, any_folder):
 def test_allotment_keeps_the_capacity_and_rivals_the_greedy_one(result, any_folder):
     users, items = vectors_of(any_folder, "user"), vectors_of(any_folder, "item")
     capacity = math.ceil(30 * len(users) / len(items))
-    lists = frame(result).sort_values(["user_id", "score", "item_id"], ascending=[True, False, True])
+    lists = frame(result).sort_values(["user_id", "score", "item_id"], ascending=[1, 0, 1])
     assert list(lists.rec_rank) == list(range(1, 11)) * len(users)
     assert not lists.duplicated(PAIR).any()
     assert lists.item_id.value_counts().max() <= capacity

@@ -57,7 +57,8 @@ def test_a_load_frees_the_whole_and_the_stopped_loads_before_it(lines_with_heade
     load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base", "set_aside")
     with pytest.raises(MalformedLineError):
         load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base")
-    assert load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base", "set_aside").ratings.count() == 2
+    loaded = load_ratings(lines_with_header, BOOKS, f"{tmp_path}/base", "set_aside")
+    assert loaded.ratings.count() == 2
     assert foreign.exists()
     assert len(list(foreign.parent.iterdir())) == 2
 

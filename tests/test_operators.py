@@ -152,7 +152,8 @@ def test_splits_ignore_partitioning_and_id_width_but_not_the_seed(spark):
     parts = list(map(rows_of, tuning_split(wide)))
     assert parts == list(map(rows_of, tuning_split(narrow)))
     marked = rows_of(with_tuning_side(wide))
-    assert parts == [[row[:-1] for row in marked if row[-1] == side] for side in TuningSplit._fields]
+    for side, part in zip(TuningSplit._fields, parts):
+        assert part == [row[:-1] for row in marked if row[-1] == side]
     assert sorted(row for part in parts for row in part) == sorted(rows)
     assert sum(len(set(part)) for part in parts) == 1000
     assert rows_of(random_split(wide, seed=1).test) != parts[2]

@@ -92,7 +92,7 @@ ANSWERS = {
         (1, 3, 40, 2, 20, 1),
         (1, 4, 30, 1, 10, C13),
         *((2, *listed, None, None) for listed in [(1, 20, 4), (2, 40, 4), (3, 10, 2), (4, 30, 1)]),
-        *((3, *listed, None, None) for listed in [(1, 10, 5), (2, 20, 4), (3, 40, 4), (4, 30, 1.5)]),
+        *((3, *entry, None, None) for entry in [(1, 10, 5), (2, 20, 4), (3, 40, 4), (4, 30, 1.5)]),
     ],
     analysis.rating_matrix_profile: [
         ("books", 12, 4, 3, 10, 1, 10 / 12, 0, 5, 25 / 12, sqrt(85 / 12 - (25 / 12) ** 2), 4, 5),

@@ -121,7 +121,8 @@ class Recorder(TableJob):
         return rows
 
     def apply(self, batch, batch_id):
-        self.table("log", "id bigint, batch int").write(batch.withColumn("batch", F.lit(batch_id)), batch_id)
+        marked = batch.withColumn("batch", F.lit(batch_id))
+        self.table("log", "id bigint, batch int").write(marked, batch_id)
 
     def result(self):
         return self.table("log", "id bigint, batch int").read()
@@ -194,7 +195,8 @@ def test_requests_are_answered_once_while_a_retraining_is_held_up(
     stops = stop_after_every_commit(monkeypatch, only_in="serving")
     job = RetrainingServer(spark, str(tmp_path), retrain=retrain_once_answered)
     answers = backfill(job, *planted_feeds, n_deliveries=2)
-    assert rows_of(answers.groupBy("request_id", "model_version").count()) == [(1, 0, 10), (2, 1, 10)]
+    lengths = answers.groupBy("request_id", "model_version").count()
+    assert rows_of(lengths) == [(1, 0, 10), (2, 1, 10)]
     assert len(stops) >= 2
 
 
