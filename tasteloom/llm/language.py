@@ -16,8 +16,7 @@ from tasteloom.kernels.arrays import as_array
 from tasteloom.kernels.shared import Shared
 from tasteloom.llm.columns import keep_where, with_computed
 from tasteloom.llm.kernels.ppm import MAX_ORDER, ContextTree, ngram_windows, text_code_lengths
-from tasteloom.operators.ordering import top_per_group
-from tasteloom.operators.skew import lookup_join
+from tasteloom.llm.samples import sample_per_class
 
 UNDETERMINED = "und"
 
@@ -47,14 +46,8 @@ class LanguageModel:
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}")
-        labelled = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select(
-            "lang", "text", F.xxhash64("doc_id").alias("lot")
-        )
-        drawn = top_per_group(labelled.drop("text"), ["lang"], ["lot"], docs_per_language, "place")
-        last_lots = drawn.groupBy("lang").agg(F.max("lot").alias("last_lot"))
         counts = (
-            lookup_join(labelled, last_lots, "lang")
-            .where(F.col("lot") <= F.col("last_lot"))
+            sample_per_class(docs.select("doc_id", "lang", "text"), "lang", docs_per_language)
             .select("lang", "text")
             .mapInArrow(partial(_count_ngrams, order), "lang string, ngram bigint, n bigint")
             .groupBy("lang", "ngram")

@@ -16,7 +16,9 @@ from tasteloom.llm.columns import keep_where, with_computed
 from tasteloom.llm.kernels.discriminant import Discriminant, moments_of
 from tasteloom.llm.kernels.statistics import STATISTICS, text_statistics
 from tasteloom.llm.kernels.words import slices_by_size
+from tasteloom.llm.samples import sample_of
 from tasteloom.operators.skew import lookup_join
+from tasteloom.session import materialize
 
 _BLOCK_BYTES = 2**21
 _MOMENTS_SHAPE = (2, len(STATISTICS) + 1, len(STATISTICS) + 1)
@@ -37,16 +39,14 @@ def fit_quality(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1]")
-    drawn = (
+    labelled = materialize(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     cells = (
-        lookup_join(docs.select("doc_id", "text"), drawn, "doc_id")
+        lookup_join(docs.select("doc_id", "text"), sample_of(labelled, max_examples), "doc_id")
         .mapInArrow(_class_moments, "cell bigint, value double")
         .groupBy("cell")
         .agg(F.sum("value"))
