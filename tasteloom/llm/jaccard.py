@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +26,7 @@ from tasteloom.llm.kernels.token_groups import GROUPS, LINKS, build_groups, visi
 from tasteloom.llm.kernels.words import ROW_WEIGHT
 from tasteloom.operators.components import connected_components
 from tasteloom.operators.ordering import top_per_group
-from tasteloom.operators.skew import lookup_join
+from tasteloom.operators.skew import lookup_join, measure_bytes
 from tasteloom.session import materialize
 
 _BLOCKS_PER_BUCKET = 2
@@ -36,9 +36,14 @@ _BLOCKS_PER_BUCKET = 2
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles are at least ``threshold`` alike.
 
-    Words are the runs between ASCII white space, with A-Z in lower case. Shingles are compared by
-    64-bit hashes. The sizes only shape the tasks, never the result: texts are shingled in blocks
-    of about ``block_bytes``, and a group is split beyond ``group_sets`` or ``group_tokens``.
+    Words are the runs between ASCII white space, with A-Z in lower case, and shingles are compared
+    by 64-bit hashes. A text with fewer than ``width`` words is one shingle; one that is null or has
+    no words links with nothing. Rows that repeat a ``doc_id`` are one document, with the least of
+    their texts. Rows without an id and other columns are ignored, and no rows give no rows.
+
+    The sizes only shape the tasks, never the result. Texts are shingled in blocks of about
+    ``block_bytes``. A group is split into shards of about ``group_sets`` or ``group_tokens``, and
+    is a crowd if that makes more than ``crowd_shards``.
     """
 
     width: int = 5
@@ -46,62 +51,60 @@ class JaccardJoin:
     block_bytes: int = 2**22
     group_sets: int = 1024
     group_tokens: int = 2**19
+    crowd_shards: int = 8
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Need a positive width and a threshold in (0, 1]")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_shingles, component_id, n_links`` for each ``doc_id, text`` row.
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Each document's ``n_shingles`` and ``component_id``, the least id that its links reach.
 
-        The component is named by the least id that links reach, and ``n_links`` counts the other
-        documents linked directly. A text with fewer than ``width`` words is one shingle; one that
-        is null or has no words links with nothing. Rows that repeat an id are one document, with
-        the least of their texts. Rows without an id and other columns are ignored.
+        A crowd of near copies first meets only its own first shard, which connects most of it.
+        The members that stay outside then meet all others, so no component is missed, yet members
+        that are already connected are never compared.
+
+        ``count_links`` adds ``n_links``, the number of other documents linked directly. That does
+        take all comparisons within a crowd, though never of exact copies.
         """
-        sets = _settle(self._sets(docs))
-        distinct = materialize(
-            sets.where(F.col("digest").isNotNull())
-            .groupBy("digest")
-            .agg(
-                F.min("doc_id").alias("doc_id"),
-                F.count("*").alias("copies"),
-                F.max("n_shingles").alias("n_shingles"),
-                F.max("anchor").alias("anchor"),
-            )
-        )
-        links = materialize(self._links(sets, distinct))
+        sets = _settle(self._census(docs))
+        matrix = _TokenGroupMatrix(self, sets)
+        links = matrix.first_links(exhaustive=count_links)
+        labels = _components_of(links)
+        if not count_links and matrix.has_crowds():
+            labels = _components_of(links.union(matrix.remaining_links(labels)))
+
+        classes = matrix.distinct.join(labels, "doc_id", "left")
+        results = {"component_id": F.coalesce("component_id", "doc_id")}
+        if count_links:
+            others = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_others"))
+            n_links = F.zeroifnull("n_others") + F.col("copies") - 1
+            classes = classes.join(others, "doc_id", "left").withColumn("n_links", n_links)
+            results["n_links"] = F.zeroifnull("n_links")
+        by_digest = classes.withColumns(results).select("digest", *results)
         members = sets.select("doc_id", "n_shingles", "digest")
-        return lookup_join(members, _classes(distinct, links), "digest", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+        labelled = lookup_join(members, by_digest, "digest", "left").withColumns(results)
+        return labelled.select("doc_id", "n_shingles", *results)
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """Keep one row of each component, that of its least id, with all its columns.
-
-        Rows without an id go, since nothing could name them.
-        """
+        """Keep one row of each component, that of its least id, with all its columns."""
         firsts = self.components(docs).where(F.col("doc_id") == F.col("component_id"))
         rows = docs.select("doc_id", whole_row(docs, without=[]).alias("row"))
         kept = rows.join(firsts.select("doc_id"), "doc_id", "left_semi")
         once = top_per_group(kept, ["doc_id"], [F.asc_nulls_last("row.text")], 1, "repeat")
         return once.select("row.*")
 
-    @property
-    def _ratio(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(10**6)
-
-    def _sets(self, docs: DataFrame) -> DataFrame:
-        """The census. The texts are shuffled once, and both steps on a block read that shuffle."""
+    def _census(self, docs: DataFrame) -> DataFrame:
+        """The texts are shuffled once, and both steps on a block read that shuffle."""
         texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
         weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_WEIGHT)
         n_blocks = math.ceil((texts.agg(weight).first()[0] or 1) / self.block_bytes)
-        census = Census(self.width, self._ratio, math.ceil(n_blocks / _BLOCKS_PER_BUCKET))
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
-        blocks = texts.withColumn("block", block)
+        census = Census(self.width, self.ratio, math.ceil(n_blocks / _BLOCKS_PER_BUCKET))
+        blocks = texts.withColumn("block", _dealt_into(F.lit(n_blocks)).cast("int"))
         levels = (
             blocks.groupBy("block")
             .applyInArrow(lambda rows: census.tally(rows), from_arrow_schema(TALLIES))
@@ -111,81 +114,127 @@ class JaccardJoin:
         answered = blocks.groupBy("block").cogroup(levels.groupBy("block"))
         return answered.applyInArrow(lambda a, b: census.describe(a, b), from_arrow_schema(SETS))
 
-    def _links(self, sets: DataFrame, distinct: DataFrame) -> DataFrame:
-        """Build the groups, and let each visit itself and those that it could link with."""
-        fill = F.greatest(F.count("*") / self.group_sets, F.sum("n_shingles") / self.group_tokens)
-        anchors = materialize(
-            distinct.groupBy("anchor").agg(
-                F.ceil(fill).alias("n_shards"), F.count("*").alias("n_sets")
+
+class _TokenGroupMatrix:
+    """The ``distinct`` sets that the census leaves, in groups that are named by their ``anchor``.
+
+    A layout gives each group's ``n_shards``. The first ``n_open`` shards meet all shards of the
+    groups that they could link with. The others count as part of the component ``core``, and do not
+    meet those of the same core.
+    """
+
+    def __init__(self, join: JaccardJoin, sets: DataFrame):
+        self._join = join
+        self._holders = sets.where(F.col("tokens").isNotNull())
+        self.distinct = materialize(
+            sets.where(F.col("digest").isNotNull())
+            .groupBy("digest")
+            .agg(
+                F.min("doc_id").alias("doc_id"),
+                F.count("*").alias("copies"),
+                *(F.max(name).alias(name) for name in ("n_shingles", "anchor", "least_level")),
             )
         )
-        shard = F.pmod(F.xxhash64("doc_id"), "n_shards").alias("shard")
-        placed = lookup_join(distinct, anchors, "anchor").select(*distinct.columns, shard)
-        holders = sets.where(F.col("tokens").isNotNull())
-        groups = _settle(
-            holders.select("doc_id", "tokens")
-            .join(placed.drop("digest"), "doc_id")
+        # The set with the fewest rare tokens is the likeliest original of the others.
+        original = F.max_by("doc_id", "least_level").alias("original")
+        sizes = [F.count("*").alias("n_sets"), self._n_shards(F.lit(True)).alias("n_shards")]
+        self._groups = materialize(self.distinct.groupBy("anchor").agg(original, *sizes))
+        self._is_crowd = F.col("n_shards") > join.crowd_shards
+
+    def has_crowds(self) -> bool:
+        return not self._groups.where(self._is_crowd).isEmpty()
+
+    def first_links(self, exhaustive: bool) -> DataFrame:
+        """All links, or all but those between members of crowds outside their first shards."""
+        n_open = F.when(self._is_crowd & ~F.lit(exhaustive), 1).otherwise(F.col("n_shards"))
+        layout = self._groups.withColumns({"n_open": n_open, "core": F.lit(0)})
+        is_original = F.col("doc_id") == F.col("original")
+        shard = F.when(is_original, 0).otherwise(_dealt_into(F.col("n_shards")))
+        return self._links(self.distinct, layout, shard)
+
+    def remaining_links(self, labels: DataFrame) -> DataFrame:
+        """The links among crowds that could still join two of the components in ``labels``."""
+        crowds = self._groups.where(self._is_crowd).select("anchor")
+        crowded = lookup_join(self.distinct, crowds, "anchor")
+        own = F.coalesce("component_id", "doc_id")
+        labelled = materialize(crowded.join(labels, "doc_id", "left").withColumn("own", own))
+        sizes = labelled.groupBy("anchor", "own").count()
+        cores = sizes.groupBy("anchor").agg(F.max_by("own", "count").alias("core"))
+        members, is_outside = lookup_join(labelled, cores, "anchor"), F.col("own") != F.col("core")
+        layout = members.groupBy("anchor", "core").agg(
+            self._n_shards(is_outside).alias("n_open"),
+            (self._n_shards(is_outside) + self._n_shards(~is_outside)).alias("n_shards"),
+        )
+        inside = F.col("n_open") + _dealt_into(F.col("n_shards") - F.col("n_open"))
+        shard = F.when(is_outside, _dealt_into(F.col("n_open"))).otherwise(inside)
+        return self._links(labelled, materialize(layout), shard)
+
+    def _n_shards(self, is_counted: Column) -> Column:
+        by_sets = F.count_if(is_counted) / self._join.group_sets
+        by_tokens = F.sum(F.when(is_counted, F.col("n_shingles"))) / self._join.group_tokens
+        return F.ceil(F.greatest(by_sets, by_tokens))
+
+    def _links(self, members: DataFrame, layout: DataFrame, shard: Column) -> DataFrame:
+        """Build each shard's column of the matrix, and let the shards visit each other."""
+        placed = lookup_join(members, layout, "anchor", table_bytes=measure_bytes(layout))
+        shards = _settle(
+            placed.select("doc_id", "n_shingles", "copies", "anchor", shard.alias("shard"))
+            .join(self._holders.select("doc_id", "tokens"), "doc_id")
             .repartition("anchor", "shard")
             .sortWithinPartitions("anchor", "shard")
             .mapInArrow(build_groups, from_arrow_schema(GROUPS))
         )
-        targets = groups.toDF("target_anchor", "target_shard", "target")
-        first_shard = F.when(F.col("anchor") == F.col("target_anchor"), F.col("shard")).otherwise(0)
-        return (
-            _anchor_pairs(holders, anchors)
+        layout = layout.select("anchor", "n_shards", "n_open", "core")
+        targets = layout.toDF(*(f"target_{name}" for name in layout.columns))
+        first = F.when(F.col("anchor") == F.col("target_anchor"), F.col("shard")).otherwise(0)
+        in_core = (F.col("shard") >= F.col("n_open")) & (F.col("core") == F.col("target_core"))
+        end = F.when(in_core, F.col("target_n_open")).otherwise(F.col("target_n_shards"))
+        target = ["target_anchor", "target_shard"]
+        return materialize(
+            self._candidate_groups()
+            .join(targets, "target_anchor")
+            .join(layout, "anchor")
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-            .join(groups.withColumnRenamed("content", "queries"), ["anchor", "shard"])
-            .withColumn("target_shard", F.explode(F.sequence(first_shard, F.col("n_targets") - 1)))
-            .join(targets, ["target_anchor", "target_shard"])
+            .where(first < end)
+            .join(shards.toDF("anchor", "shard", "queries"), ["anchor", "shard"])
+            .withColumn("target_shard", F.explode(F.sequence(first, end - 1)))
+            .join(shards.toDF(*target, "target"), target)
             # Visits among the shards of one huge group are small in bytes, but not in work.
-            .repartition(Limits.of(sets.sparkSession).max_tasks, "shard", *targets.columns[:2])
+            .repartition(Limits.of(layout.sparkSession).max_tasks, "anchor", "shard", *target)
             .select("queries", "target")
-            .mapInArrow(partial(visit_groups, self._ratio), from_arrow_schema(LINKS))
+            .mapInArrow(partial(visit_groups, self._join.ratio), from_arrow_schema(LINKS))
         )
 
+    def _candidate_groups(self) -> DataFrame:
+        """The pairs of groups that share a probe, and each group of several sets with itself.
 
-def _settle(rows: DataFrame) -> DataFrame:
-    """Materialize rows, and free their shuffle files now rather than at some garbage collection."""
-    stored = materialize(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return stored
-
+        Near copies share their anchor, so however many there are, they take one entry per token.
+        """
+        probe = F.explode(F.slice("tokens", 1, F.col("n_probes"))).alias("token")
+        entries = self._holders.select(probe, "anchor").distinct()
+        return (
+            entries.join(entries.toDF("token", "target_anchor"), "token")
+            .where(F.col("anchor") < F.col("target_anchor"))
+            .select("anchor", "target_anchor")
+            .distinct()
+            .union(self._groups.where(F.col("n_sets") > 1).select("anchor", "anchor"))
+        )
 
-def _anchor_pairs(holders: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The pairs of groups that share a probe, and each group of several sets with itself.
 
-    Near copies share their anchor, so however many there are, they take one entry per token.
-    """
-    probe = F.explode(F.slice("tokens", 1, F.col("n_probes"))).alias("token")
-    matrix = holders.select(probe, "anchor").distinct()
-    different = (
-        matrix.join(matrix.toDF("token", "target_anchor"), "token")
-        .where(F.col("anchor") < F.col("target_anchor"))
-        .select("anchor", "target_anchor")
-        .distinct()
-    )
-    same = anchors.where(F.col("n_sets") > 1).select("anchor", "anchor")
-    shards = anchors.select("anchor", "n_shards")
-    return (
-        different.union(same)
-        .join(shards.toDF("target_anchor", "n_targets"), "target_anchor")
-        .join(shards, "anchor")
-    )
-
-
-def _classes(distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of the documents with each ``digest``."""
+def _components_of(links: DataFrame) -> DataFrame:
+    """The ``component_id`` of each ``doc_id`` that has a link."""
     edges = links.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
     labels = materialize(connected_components(edges.toDF("source", "target")))
     least = labels.groupBy("root").agg(F.min("node").alias("component_id"))
-    components = lookup_join(labels, least, "root").withColumnRenamed("node", "doc_id")
-    counts = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    return (
-        distinct.join(components, "doc_id", "left")
-        .join(counts, "doc_id", "left")
-        .select(
-            "digest",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    return lookup_join(labels, least, "root").select(F.col("node").alias("doc_id"), "component_id")
+
+
+def _dealt_into(n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), n_parts)
+
+
+def _settle(rows: DataFrame) -> DataFrame:
+    """Materialize rows, and free their shuffle files now rather than at some garbage collection."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored

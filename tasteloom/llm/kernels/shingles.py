@@ -29,6 +29,7 @@ SETS = pa.schema(
         "n_shingles": pa.int64(),
         "digest": pa.string(),
         "anchor": pa.int64(),
+        "least_level": pa.int32(),
         "n_probes": pa.int32(),
         "tokens": pa.list_(pa.int64()),
     }
@@ -101,6 +102,7 @@ class Census:
                 row["digest"] = xxhash.xxh3_128_hexdigest(tokens.tobytes())
                 if row["digest"] not in digests:
                     digests.add(row["digest"])
+                    row["least_level"] = levels.min()
                     row |= _shared_part(tokens[levels > 0], levels[levels > 0], n_probes)
             rows.append(row)
         return pa.Table.from_pylist(rows, SETS)

@@ -55,8 +55,7 @@ links AS (
 reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, links.other FROM reach JOIN links ON one = reach.other)
-SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id
 FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 
@@ -74,7 +73,7 @@ FROM measured
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's component, and its number of links, at 0.9 likeness of 3-word shingles."""
+    """Each document's component, where documents link at 0.9 likeness of 3-word shingles."""
     return JaccardJoin(width=3, threshold=0.9).components(Corpus(spark, sf_dir).documents())
 
 
