@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tasteloom.kernels.arrays import as_array, places_in_runs
-from tasteloom.llm.kernels.words import WordMemo, Words, slices_by_size
+from tasteloom.llm.kernels.words import WordMemo, Words, slices_by_size, utf8_bytes
 
 _BLOCK_BYTES = 2**22
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 64
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -34,21 +35,21 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 class Vocabulary:
     """A ``tokenizers`` definition. It travels with the tasks, so executors need not have its file.
 
-    Set ``drops_white_space`` only if white space merely separates its tokens. Each distinct word is
-    then encoded once per task, which gives the same ids many times faster.
+    ``split``, if given, must cut texts into words that this vocabulary encodes independently of
+    each other. Each distinct word is then encoded once per task, which is many times faster.
     """
 
     definition: str
-    drops_white_space: bool = False
+    split: Callable[[pa.Array], Words] | None = None
 
     @classmethod
-    def load(cls, path: str | Path, drops_white_space: bool = False) -> Vocabulary:
-        return cls(Path(path).read_text(encoding="utf-8"), drops_white_space)
+    def load(cls, path: str | Path, split: Callable[[pa.Array], Words] | None = None) -> Vocabulary:
+        return cls(Path(path).read_text(encoding="utf-8"), split)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special tokens added. A null text has none."""
-        if self.drops_white_space:
-            return self._memo.ids_per_text(Words.split(texts))
+        if self.split:
+            return self._memo.ids_per_text(self.split(texts))
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
         ids = [encode(text or "").ids for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
@@ -65,6 +66,27 @@ class Vocabulary:
         return WordMemo(partial(_encode_words, self._tokenizer))
 
 
+def uncased_words(texts: pa.Array) -> Words:
+    """A ``split`` for vocabularies that drop case and white space, and cut words at punctuation.
+
+    To leave fewer distinct words, it lowers ASCII initials and sets sentence marks apart from the
+    letters before them. An initial keeps its case if an accent could follow and combine with it.
+    """
+    data, offsets = utf8_bytes(texts)
+
+    def is_among(members: str, values: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(members.encode()))[values]
+
+    lowered, inner = data.copy(), data[1:-1]
+    capitals = np.flatnonzero((inner >= ord("A")) & (inner <= ord("Z"))) + 1
+    is_initial = is_among(string.whitespace, data[capitals - 1]) & (data[capitals + 1] < 0x80)
+    lowered[capitals[is_initial]] += ord("a") - ord("A")
+    marks = np.flatnonzero(is_among(".,;:!?", data[1:])) + 1
+    cuts = marks[is_among(string.ascii_letters, data[marks - 1])]
+    buffers = offsets + cuts.searchsorted(offsets), np.insert(lowered, cuts, ord(" "))
+    return Words.split(pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
+
+
 def token_pieces(
     docs: DataFrame, vocabulary: Vocabulary, max_length: int, end_id: int
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tasteloom.llm.kernels.best_fit import best_fit
 from tasteloom.llm.kernels.words import WordMemo, Words
 from tasteloom.llm.packing import Packer, assemble_sequences
-from tasteloom.llm.tokens import Vocabulary, token_pieces, vocabulary_path
+from tasteloom.llm.tokens import Vocabulary, token_pieces, uncased_words, vocabulary_path
 from tasteloom.session import small_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -29,11 +29,13 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 PIECES = "doc_id bigint, piece int, length bigint"
+FRAGMENTS = [*"aJSΣς's1 \t\x85\u0301\u030c\u00a0.,!<", "<|endoftext|>", "<|Endoftext|>"]
+TEXTS = st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
 def by_word() -> tuple[Vocabulary, Tokenizer]:
-    vocabulary = Vocabulary.load(vocabulary_path("word_bpe_49k.json"), drops_white_space=True)
+    vocabulary = Vocabulary.load(vocabulary_path("word_bpe_49k.json"), uncased_words)
     return vocabulary, Tokenizer.from_str(vocabulary.definition)
 
 
@@ -49,8 +51,8 @@ def sequences_of(rows: list, capacity: int) -> set[tuple]:
     return {tuple((p.doc_id, p.piece) for p in pieces) for pieces in sequences.values()}
 
 
-@settings(deadline=None)
-@given(st.lists(st.text(max_size=20) | st.text("aΣς's1 \t\x85́ ."), max_size=6))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(TEXTS, max_size=6))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(by_word, texts):
     vocabulary, tokenizer = by_word
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -71,11 +73,11 @@ def test_a_full_memo_starts_afresh_with_the_same_answers():
 
 
 @pytest.mark.parametrize(
-    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+    ("name", "split"), [("word_bpe_49k.json", uncased_words), ("byte_bpe_50k.json", None)]
 )
-def test_pieces_are_the_documents_ids_cut_at_the_limit(spark, name, by_word):
+def test_pieces_are_the_documents_ids_cut_at_the_limit(spark, name, split):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "x<|endoftext|>y", " ".join(words(Random(8), 3000))]
-    vocabulary = Vocabulary.load(vocabulary_path(name), by_word)
+    vocabulary = Vocabulary.load(vocabulary_path(name), split)
     tokenizer, expected = Tokenizer.from_str(vocabulary.definition), []
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
