@@ -18,6 +18,7 @@ from tasteloom.llm.pii.patterns import (
     run_together_spans,
 )
 from tasteloom.llm.pii.surrogates import surrogate_examples
+from tasteloom.llm.samples import sample_of
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -29,9 +30,8 @@ def fit_tagger(docs: DataFrame, n_examples: int = 600, max_bytes: int = 2000) ->
     the id; without any, the surrogates stand alone. If you have annotated texts, pass those to
     ``SkipChainCrf.fit`` instead.
     """
-    short = docs.where(F.octet_length("text").between(1, max_bytes))
-    sample = short.orderBy(F.xxhash64("doc_id"), "text").limit(n_examples).select("text")
-    backgrounds = [row.text for row in sample.collect()]
+    short = docs.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes))
+    backgrounds = [row.text for row in sample_of(short, n_examples).collect()]
     return SkipChainCrf.fit(*surrogate_examples(backgrounds, n_examples))
 
 
