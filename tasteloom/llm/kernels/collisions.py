@@ -75,7 +75,7 @@ class CollisionIndex:
         ]
 
     def _first_radius(self, pilots: np.ndarray, k: int) -> float:
-        """Where a typical search ends. Starting there saves rounds, and cannot cost recall."""
+        """Where a typical search ends. Starting there saves passes, and cannot cost recall."""
         cosines = np.partition(pilots @ self._lifted.T, -k, axis=1)[:, -k]
         return max(_distance(np.median(cosines)), _LEAST_RADIUS)
 

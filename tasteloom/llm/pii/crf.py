@@ -23,7 +23,7 @@ from tasteloom.llm.pii.patterns import Span, pattern_spans
 
 _IMPOSSIBLE = -50.0
 _DAMPING = 0.3
-_DECODING_ROUNDS = 20
+_DECODING_SWEEPS = 20
 _LEAST_TEXTS_PER_FEATURE = 5
 _LEAST_DOUBT = 0.02
 
@@ -37,7 +37,7 @@ class Messages:
         self._to_first = np.zeros_like(self._to_second)
 
     def exchange(self, unary: np.ndarray, pairwise: np.ndarray, combine: np.ufunc) -> None:
-        """One round: sum-product if ``combine`` is ``logaddexp``, max-product if ``maximum``."""
+        """One sweep: sum-product if ``combine`` is ``logaddexp``, max-product if ``maximum``."""
         first, second = self._cavities(unary)
         potentials = pairwise[:, :, self._edges.types]
         for held, sent in (
@@ -133,7 +133,7 @@ class SkipChainCrf:
         nodes = np.flatnonzero(np.isin(graph.owners, graph.owners[unary.argmax(axis=0) != OTHER]))
         unary, edges = unary[:, nodes], graph.edges(nodes)
         messages = Messages(edges, len(nodes))
-        for _ in range(_DECODING_ROUNDS):
+        for _ in range(_DECODING_SWEEPS):
             messages.exchange(unary, self.pairwise, np.maximum)
         added: list[list[Span]] = [[] for _ in texts]
         for number, span in graph.spans(nodes, edges, messages.node_beliefs(unary).argmax(axis=0)):
