@@ -44,9 +44,6 @@ class RequestServer(_RequestJob):
             "rejected", "request_id bigint, mode_flag string, raw_id string, status string"
         )
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        return self.first_deliveries(requests, "request_id", "requested_at").select(*_REQUEST)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         answers, is_ok = materialize(answer_requests(self._model, batch)), F.col("status") == "ok"
         self.answers.write(answers.where(is_ok), batch_id)
