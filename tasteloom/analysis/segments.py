@@ -13,7 +13,8 @@ from tasteloom.operators.splits import DEFAULT_SEED
 from tasteloom.operators.vector_table import VectorTable
 from tasteloom.session import materialize, small_table
 
-_MAX_ITERATIONS = 30
+# Spark stops as soon as the centers have settled, which is long before this.
+_MAX_ITERATIONS = 1000
 
 
 def cluster_vectors(

@@ -45,13 +45,15 @@ def held_out_error(rows: pd.DataFrame, at_most: float, from_rows: int) -> float:
 
 
 @pytest.mark.parametrize(
-    ("query", "domain", "at_most"),
+    ("query", "domain", "at_most", "any_folder"),
     [
-        (training.train_movies_v1, "movies", 0.75),
-        (training.train_movies_v2, "movies", 0.85),
-        (training.train_books_v1, "books", 0.75),
-        (training.train_restaurants_v1, "restaurants", 0.9),
+        (training.train_movies_v1, "movies", 0.75, "standard"),
+        (training.train_movies_v2, "movies", 0.85, "standard"),
+        (training.train_movies_v2, "movies", 0.85, "odd"),
+        (training.train_books_v1, "books", 0.75, "standard"),
+        (training.train_restaurants_v1, "restaurants", 0.9, "standard"),
     ],
+    indirect=["any_folder"],
 )
 def test_presets_learn(result, any_folder, query, domain, at_most):
     rows = frame(result)
@@ -60,9 +62,9 @@ def test_presets_learn(result, any_folder, query, domain, at_most):
 
 
 @runs(training.train_games_text_ids)
-def test_text_ids_learn(result, any_folder):
+def test_text_ids_learn(result, folder):
     rows = frame(result)
-    assert_same_lines(rows, frame(run_sql(any_folder, GAME_REVIEWS_SQL)))
+    assert_same_lines(rows, frame(run_sql(folder, GAME_REVIEWS_SQL)))
     renamed = rows.rename(columns={"reviewer": "user_id", "game": "item_id", "stars": "rating"})
     held_out_error(renamed, at_most=0.7, from_rows=2000)
 
