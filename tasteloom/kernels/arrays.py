@@ -102,6 +102,17 @@ def row_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
+def sums_by_id(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the ``features`` of each ``id`` over all batches, holding one row per id."""
+    totals: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*totals, batch]).sort_by("id")
+        starts = run_starts(as_array(rows["id"]))
+        sums = as_lists(np.add.reduceat(as_matrix(rows["features"]), starts))
+        totals = [pa.record_batch([rows["id"].take(starts), sums], schema=batch.schema)]
+    yield from totals
+
+
 def group_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[GroupBlock]:
     """Cut batches that are sorted by ``keys`` anew, so that no group straddles two blocks."""
 

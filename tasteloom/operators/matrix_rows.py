@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import random_vector
-from tasteloom.kernels.arrays import GroupBlock, as_lists
+from tasteloom.kernels.arrays import (
+    GroupBlock,
+    as_array,
+    as_lists,
+    as_matrix,
+    row_blocks,
+    run_starts,
+    sums_by_id,
+)
 from tasteloom.kernels.least_squares import equation_terms, solve_explicit, solve_implicit
 from tasteloom.limits import Limits
 from tasteloom.operators.groups import Groups
@@ -29,6 +37,7 @@ Summarize = Callable[[GroupBlock, np.ndarray], np.ndarray]
 Finish = Callable[[np.ndarray], np.ndarray]
 
 _OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
+_MAX_TASK_SUMS = 2**23
 
 
 class MatrixRows:
@@ -37,15 +46,18 @@ class MatrixRows:
     Every step sums something over an id's ratings and the other side's vectors. An ordinary id
     is summed and finished in one task. A hot id is summed in shards, and the partial sums are
     added before it is finished, so the result is the same and no task gets all of its rows.
+
+    A few ids with many ratings each, such as a small catalog, are all summed in parts, wherever
+    their ratings meet the other side's vectors. No vector is then shuffled with a rating.
     """
 
     def __init__(self, ratings: DataFrame, side: str, reused: bool = False):
         rows = ratings.select(
             F.col(side).alias("id"), F.col(_OTHER_SIDE[side]).alias("other_id"), "rating"
         )
-        self._ids = rows.select("id")
+        self._rows, self._ids = rows, rows.select("id")
         self.profile = KeyProfile(rows, "id")
-        n_tasks = Limits.of(rows.sparkSession).tasks_for(self.profile.n_rows)
+        self._n_tasks = n_tasks = Limits.of(rows.sparkSession).tasks_for(self.profile.n_rows)
         if self.profile.hot is None:
             self._ordinary, self._hot = Groups(rows, ["id"], n_tasks, reused), None
         else:
@@ -78,12 +90,16 @@ class MatrixRows:
         return self._table(self._reduce(vectors, _weighted_sums, _unchanged), vectors.rank)
 
     def _reduce(self, vectors: VectorTable, summarize: Summarize, finish: Finish) -> DataFrame:
+        schema = f"id {type_of(self._ids, 'id')}, features array<double>"
+        if not vectors.is_small and self._has_few_ids(vectors.rank):
+            totals = self._sum_in_parts(vectors, summarize, schema).toDF("id", "sums")
+            return map_vectors(totals, "sums", "features", finish).drop("sums")
+
         def summed(groups: Groups, then: Finish) -> DataFrame:
             def kernel(block: GroupBlock, matrix: np.ndarray) -> pa.RecordBatch:
                 features = as_lists(then(summarize(block, matrix)))
                 return pa.record_batch({"id": block.heads("id"), "features": features})
 
-            schema = f"id {type_of(self._ids, 'id')}, features array<double>"
             return groups.apply_with_vectors(vectors, "other_id", kernel, schema)
 
         ordinary = summed(self._ordinary, finish)
@@ -92,6 +108,31 @@ class MatrixRows:
         totals = sum_vectors(summed(self._hot, _unchanged), "id", "features").toDF("id", "sums")
         return ordinary.union(map_vectors(totals, "sums", "features", finish).drop("sums"))
 
+    def _has_few_ids(self, rank: int) -> bool:
+        """Whether the sums of all ids fit a task, and are smaller than its ratings' vectors."""
+        n_numbers = self.profile.n_keys * rank**2 / 2
+        return n_numbers <= min(_MAX_TASK_SUMS, rank * self.profile.n_rows / self._n_tasks)
+
+    def _sum_in_parts(self, vectors: VectorTable, summarize: Summarize, schema: str) -> DataFrame:
+        block_rows = Limits.of(self._rows.sparkSession).task_rows // 8
+
+        def summary(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows = batch.sort_by("id")
+            block = GroupBlock(rows, run_starts(as_array(rows["id"])))
+            sums = summarize(block, as_matrix(rows["vector"]))
+            return pa.record_batch({"id": block.heads("id"), "features": as_lists(sums)})
+
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return sums_by_id(map(summary, row_blocks(batches, block_rows)))
+
+        profile = KeyProfile.shared(self._rows, "other_id")
+        return (
+            vectors.join_to(self._rows, "other_id", "vector", profile=profile)
+            .mapInArrow(sum_task, schema)
+            .repartition(self._n_tasks, "id")
+            .mapInArrow(sums_by_id, schema)
+        )
+
     def _table(self, rows: DataFrame, rank: int) -> VectorTable:
         return VectorTable(rows, rank, self.profile.n_keys, self.profile.key_bytes)
 

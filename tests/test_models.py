@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import product
 from random import Random
 from types import SimpleNamespace
@@ -20,10 +21,13 @@ from tasteloom.models.tuning import tuning_trials
 from tasteloom.operators import matrix_rows
 from tasteloom.operators.skew import KeyProfile
 from tasteloom.operators.splits import validation_split
+from tasteloom.operators.vector_table import VectorTable
 from tests.brute_force import as_vectors, assert_same_vectors, solve_side
 from tests.support import (
     cluster_sized,
+    factor_rows,
     frame,
+    physical_plan,
     planted_rating,
     ratings_table,
     rows_of,
@@ -128,6 +132,17 @@ def test_a_fit_with_hot_ids_is_plain_als_though_no_task_holds_one(spark, monkeyp
         assert_same_vectors(own, unsharded, 10 * SINGLE_PRECISION)
 
 
+def test_a_small_catalog_is_solved_without_shuffling_a_vector_per_rating(spark):
+    ratings, random = ratings_table(spark, PLANTED), np.random.default_rng(3)
+    users = dict(enumerate(random.normal(size=(25, 3))))
+    with settings(spark, cluster_sized(task_rows=200)):
+        [fixed] = VectorTable.measure(factor_rows(spark, users))
+        solved = matrix_rows.MatrixRows(ratings, "item_id").solve(fixed, 0.1).rows
+        assert not re.search(r"Exchange\nInput.*rating#.*vector#", physical_plan(solved))
+        expected = solve_side(frame(ratings), "item_id", users, 0.1)
+        assert_same_vectors(as_vectors(frame(solved)), expected)
+
+
 def test_ids_with_a_common_stride_spread_over_the_blocks(spark):
     coded = AlsInput.of(ratings_table(spark, [(n * 4096, n * 8, 1.0) for n in range(800)])).coded
     for key in ("user_id", "item_id"):
