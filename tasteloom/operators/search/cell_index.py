@@ -41,6 +41,7 @@ from tasteloom.operators.ordering import top_per_group
 from tasteloom.operators.search.scans import (
     match_schema,
     merge_matches,
+    no_matches,
     scan_for_block,
     scan_queries,
 )
@@ -95,6 +96,8 @@ class CellIndex:
         self, queries: VectorTable, barred: DataFrame | None = None, recall: float = 1.0
     ) -> DataFrame:
         """The queries' best matches: exact ones, unless ``recall`` is below 1."""
+        if not self._map.value.sizes.any():
+            return no_matches(queries, self._candidates)
         reach = math.inf if recall == 1 else self._calibrate(queries, recall)
         ranking, itinerary = self._ranking, Itinerary(self._ranking, reach, self._usable_ties)
         if self._candidates.is_small:
