@@ -38,8 +38,8 @@ class JaccardJoin:
 
     Words are the runs between ASCII white space, with A-Z in lower case, and shingles are compared
     by 64-bit hashes. A text with fewer than ``width`` words is one shingle; one that is null or has
-    no words links with nothing. Rows that repeat a ``doc_id`` are one document, with the least of
-    their texts. Rows without an id and other columns are ignored, and no rows give no rows.
+    no words links with nothing. Rows that repeat an integer ``doc_id`` are one document, with the
+    least of their texts. Rows without an id and other columns are ignored; no rows give no rows.
 
     The sizes only shape the tasks, never the result. Texts are shingled in blocks of about
     ``block_bytes``. A group is split into shards of about ``group_sets`` or ``group_tokens``, and

@@ -71,8 +71,8 @@ class SkipChainCrf:
     """Weights per label for the sorted ``features``, and label-pair potentials per edge type.
 
     The last column of ``weights`` is for unknown features, and is zero. No pair of labels has a
-    higher potential than two ``other``s. So in a text where every node prefers ``other`` by itself,
-    that is the best labelling, and no messages need be passed.
+    higher potential than two ``other``s. So where every node prefers ``other`` by itself, that is
+    the best labelling, and messages need be passed only as far as those of the other nodes reach.
     """
 
     features: np.ndarray
@@ -131,7 +131,8 @@ class SkipChainCrf:
         graph = TokenGraph(texts, found)
         unary = self._unary(self._slots(graph.features()), graph.fixed)
         nodes = np.flatnonzero(np.isin(graph.owners, graph.owners[unary.argmax(axis=0) != OTHER]))
-        unary, edges = unary[:, nodes], graph.edges(nodes)
+        unary = unary[:, nodes]
+        edges = graph.edges(nodes).around(unary.argmax(axis=0) != OTHER, _DECODING_SWEEPS)
         messages = Messages(edges, len(nodes))
         for _ in range(_DECODING_SWEEPS):
             messages.exchange(unary, self.pairwise, np.maximum)

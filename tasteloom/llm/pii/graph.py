@@ -53,6 +53,14 @@ class Edges:
     second: np.ndarray
     types: np.ndarray
 
+    def around(self, is_source: np.ndarray, n_steps: int) -> Edges:
+        """The edges on the paths of at most ``n_steps`` from the marked nodes."""
+        is_reached, is_taken = is_source.copy(), np.zeros(len(self.types), dtype=bool)
+        for _ in range(n_steps):
+            is_taken = is_reached[self.first] | is_reached[self.second]
+            is_reached[self.first[is_taken]] = is_reached[self.second[is_taken]] = True
+        return Edges(self.first[is_taken], self.second[is_taken], self.types[is_taken])
+
 
 class TokenGraph:
     """The nodes of some texts in reading order, given the spans that patterns found in each.
