@@ -12,6 +12,9 @@ State = tuple[float, int, str]
 # How much less than the rarest piece an unknown character scores in a unigram model.
 _UNKNOWN_PENALTY = 10.0
 
+# For this many predecessors, a piece remembers whether it may follow them.
+_VERDICTS_PER_PIECE = 256
+
 
 class Lattice(Protocol):
     def extend(self, path: list[State], word: str, end: int) -> State:
@@ -27,9 +30,10 @@ def segment_words(words: Iterable[str], lattice: Lattice) -> Iterator[tuple[str,
     path: list[State] = [(0.0, 0, "")]
     previous, extend = "", lattice.extend
     for word in sorted(words):
-        while not word.startswith(previous):
-            previous = previous[:-1]
-            path.pop()
+        depth = 0
+        while depth < len(previous) and word[depth] == previous[depth]:
+            depth += 1
+        del path[depth + 1 :]
         for end in range(len(path), len(word) + 1):
             path.append(extend(path, word, end))
         pieces, end = [], len(word)
@@ -69,16 +73,23 @@ class MergeLattice:
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
         self._endings = {piece[start:] for piece in scores for start in range(len(piece))}
+        self._verdicts: dict[str, dict[str, bool]] = {piece: {} for piece in scores}
         self._histories: dict[str, list[tuple[float, str, str]]] = {}
 
     def extend(self, path: list[State], word: str, end: int) -> State:
-        earliest = end - 1
-        while earliest and word[earliest - 1 : end] in self._endings:
-            earliest -= 1
-        for start in range(earliest, end - 1):
+        for start in range(end - 2, -1, -1):
             piece = word[start:end]
-            if piece in self._scores and self._may_follow(path[start][2], piece):
-                return 0.0, start, piece
+            verdicts = self._verdicts.get(piece)
+            if verdicts is not None:
+                before = path[start][2]
+                if before not in verdicts:
+                    if len(verdicts) == _VERDICTS_PER_PIECE:
+                        verdicts.clear()
+                    verdicts[before] = self._may_follow(before, piece)
+                if verdicts[before]:
+                    return 0.0, start, piece
+            elif piece not in self._endings:
+                break
         return 0.0, end - 1, word[end - 1]
 
     def _may_follow(self, left: str, right: str) -> bool:
@@ -101,7 +112,7 @@ class MergeLattice:
                 return True
 
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
-        """Merge the piece's characters: each step's score, and the outer symbols before that step."""
+        """Merge the piece's characters: each step's score, and the outer symbols before it."""
         symbols, steps = list(piece), []
         while True:
             merges = [self._scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]

@@ -17,7 +17,7 @@ from tasteloom.llm.packing import Packer
 from tasteloom.llm.pii import find_personal_data, fit_tagger
 from tasteloom.llm.pii.patterns import PATTERN_KINDS
 from tasteloom.llm.quality import fit_quality, score_quality
-from tasteloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from tasteloom.llm.sentence_pieces import PieceModel, encode_pieces
 from tasteloom.llm.tokens import Vocabulary, token_pieces, uncased_words, vocabulary_path
 from tasteloom.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from tasteloom.llm.warc import Archive
@@ -118,13 +118,9 @@ def embedding_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.load(vocabulary_path("piece_bpe_32k.model"), "bpe")
-    encoded = encode_pieces(Corpus(spark, sf_dir).documents(), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(Corpus(spark, sf_dir).documents(), model, verify=True)
+    n_tokens = F.array_size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

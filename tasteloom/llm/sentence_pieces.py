@@ -51,16 +51,20 @@ class PieceModel:
         return _Codec(self.content, self.kind)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add the ``ids`` of the whole ``text``, with no start or end id.
 
-    A null text has null ids and an empty one has none. A character outside the vocabulary becomes
-    its bytes' ids if the model has those, and otherwise the unknown id. Each row is encoded by
-    itself, repeated or not. Other columns stay, and one called ``ids`` is replaced.
+    With ``verify``, the ids are decoded at once, and ``round_trip`` says whether that gave the text
+    back. A null text has null ids and an empty one has none. A character outside the vocabulary
+    becomes its bytes' ids if the model has those, and otherwise the unknown id. Each row is encoded
+    by itself, repeated or not. Other columns stay, and those with the new names are replaced.
     """
-    return with_computed(
-        docs, "text", lambda texts: [model.codec.encode(texts)], "ids array<int>", block_size=2**22
-    )
+
+    def encode(texts: pa.Array) -> list:
+        ids = model.codec.encode(texts)
+        return [ids, pc.equal(model.codec.decode(ids), texts).fill_null(True)] if verify else [ids]
+
+    return with_computed(docs, "text", encode, "ids array<int>" + verify * ", round_trip boolean")
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -94,7 +98,8 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = [self._model.normalize(text or "") for text in texts.to_pylist()]
-        ids = self._memo.ids_per_text(_marked_words(pa.array(normalised, pa.string())))
+        words = _marked_words(pa.array(normalised, pa.string()), self._is_seam)
+        ids = self._memo.ids_per_text(words)
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -119,14 +124,31 @@ class _Codec:
         lattice = self._lattice_type(scores)
 
         def encode(words: list[str]) -> pa.ListArray:
-            found = {word: self._to_ids(pieces) for word, pieces in segment_words(words, lattice)}
-            return pa.array([found[word] for word in words], pa.list_(pa.int32()))
+            places, ids, offsets = {}, [], [0]
+            for word, pieces in segment_words(words, lattice):
+                places[word] = len(places)
+                ids += self._to_ids(pieces)
+                offsets.append(len(ids))
+            lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+            return lists.take([places[word] for word in words])
 
         return WordMemo(encode)
 
+    @cached_property
+    def _is_seam(self) -> np.ndarray:
+        """For each two bytes, whether a character starts between them and no piece holds both.
+
+        Without byte fallback there are none, since a run of unknown characters is a single piece.
+        """
+        is_seam = np.full((256, 256), bool(self._byte_ids))
+        is_seam[:, 0x80:0xC0] = False
+        spelled = np.frombuffer(b"\xff".join(map(str.encode, self._ids)), np.uint8)
+        is_seam[spelled[:-1], spelled[1:]] = False
+        return is_seam
+
     @cached_property
     def _surfaces(self) -> pa.Array:
-        surfaces = {number: piece.replace(MARK, " ").encode() for piece, number in self._ids.items()}
+        surfaces = {n: piece.replace(MARK, " ").encode() for piece, n in self._ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
         surfaces[self._model.unk_id()] = _UNKNOWN_SURFACE.encode()
         return pa.array([surfaces.get(number, b"") for number in range(len(self._pieces))])
@@ -143,14 +165,15 @@ class _Codec:
         return ids
 
 
-def _marked_words(texts: pa.Array) -> Words:
-    """Cut normalised texts before each run of space marks."""
+def _marked_words(texts: pa.Array, is_seam: np.ndarray) -> Words:
+    """Cut normalised texts before each run of space marks, and at seams such as line breaks."""
     data, offsets = utf8_bytes(texts)
     first, second, third = MARK.encode()
     is_mark = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
     is_cut = np.zeros(len(data) + 4, dtype=bool)
     is_cut[: len(is_mark)] = is_mark
     is_cut[3 : 3 + len(is_mark)] &= ~is_mark
+    is_cut[1 : len(data)] |= is_seam[data[:-1], data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

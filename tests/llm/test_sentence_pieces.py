@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from functools import cache
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tests.llm.support import (
     words,
 )
 
-VOCABULARIES = st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-6, -1).map(float))
+VOCABULARIES = st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-6, -1))
 WORDS = st.sets(st.text("aaabbc", min_size=1, max_size=10), max_size=12)
 TEXTS = st.lists(st.text(max_size=30) | st.text(" ▁\n.-=aeinrst0é", max_size=60), max_size=8)
 
@@ -45,13 +46,14 @@ def test_the_surviving_path_is_the_result_of_merging(scores, some_words):
     def merged(word: str) -> list[str]:
         symbols = list(word)
         while pairs := [
-            (-scores[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in scores
+            (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores
         ]:
             _, at = min(pairs)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
-    assert dict(segment_words(some_words, MergeLattice(scores))) == {w: merged(w) for w in some_words}
+    found = dict(segment_words(some_words, MergeLattice(scores)))
+    assert found == {word: merged(word) for word in some_words}
 
 
 @settings(deadline=None)
@@ -62,7 +64,7 @@ def test_a_unigram_path_has_the_best_score_of_all_splits(scores, some_words):
     @cache
     def best(word: str) -> float:
         ends = range(1, len(word) + 1)
-        return max((scores.get(word[:end], -math.inf) + best(word[end:]) for end in ends), default=0)
+        return max((scores.get(word[:at], -math.inf) + best(word[at:]) for at in ends), default=0)
 
     for word, pieces in segment_words(some_words, UnigramLattice(scores)):
         assert ("".join(pieces), sum(map(scores.get, pieces))) == (word, best(word))
@@ -82,7 +84,8 @@ def test_each_node_of_the_trie_is_scored_once():
 @settings(max_examples=200, deadline=None)
 @given(TEXTS)
 def test_ids_are_those_of_the_package(model, package, texts):
-    assert model.codec.encode(pa.array(texts, pa.string())).to_pylist() == [*map(package.encode, texts)]
+    ids = model.codec.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == list(map(package.encode, texts))
 
 
 @settings(max_examples=200, deadline=None)
@@ -106,5 +109,10 @@ def test_odd_and_long_texts_make_the_round_trip(spark, model, package):
     assert all(map(keeps_clashing_columns, rows))
 
 
+def test_verifying_shows_a_text_that_the_format_cannot_keep(spark, model):
+    encoded = encode_pieces(documents(spark, [None, "", "a b", "a▁b"]), model, verify=True)
+    assert [row.round_trip for row in by_id(encoded)] == [True, True, True, False]
+
+
 def test_no_documents_give_no_rows(spark, model):
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).isEmpty()
