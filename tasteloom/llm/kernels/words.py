@@ -56,9 +56,9 @@ class Words:
         """From a list of strings per text. Empty strings are no words."""
         strings = lists.flatten()
         is_word = as_array(pc.binary_length(strings)) > 0
-        encoded = strings.filter(is_word).dictionary_encode()
-        offsets = np.r_[0, np.cumsum(is_word)][as_array(lists.offsets)]
-        return cls(encoded.dictionary, as_array(encoded.indices), offsets)
+        encoded, offsets = strings.filter(is_word).dictionary_encode(), as_array(lists.offsets)
+        n_empty_before = np.flatnonzero(~is_word).searchsorted(offsets)
+        return cls(encoded.dictionary, as_array(encoded.indices), offsets - n_empty_before)
 
     @classmethod
     def split(cls, texts: pa.Array) -> Words:

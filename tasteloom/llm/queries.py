@@ -18,7 +18,7 @@ from tasteloom.llm.pii import find_personal_data, fit_tagger
 from tasteloom.llm.pii.patterns import PATTERN_KINDS
 from tasteloom.llm.quality import fit_quality, score_quality
 from tasteloom.llm.sentence_pieces import PieceModel, encode_pieces
-from tasteloom.llm.tokens import Vocabulary, token_pieces, uncased_words, vocabulary_path
+from tasteloom.llm.tokens import WordVocabulary, token_pieces, vocabulary_path
 from tasteloom.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from tasteloom.llm.warc import Archive
 from tasteloom.session import work_folder
@@ -151,8 +151,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """The documents as pieces of token ids, in the vocabulary that training sequences use."""
-    path = vocabulary_path("word_bpe_49k.json", folder)
-    vocabulary = Vocabulary.load(path, uncased_words)
+    vocabulary = WordVocabulary.load(vocabulary_path("word_bpe_49k.json", folder))
     return token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 

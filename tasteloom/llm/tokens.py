@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import batched
+from functools import cached_property
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from tasteloom.kernels.arrays import as_array, places_in_runs
 from tasteloom.llm.kernels.words import WordMemo, Words, slices_by_size, utf8_bytes
 
 _BLOCK_BYTES = 2**22
-_WORDS_PER_CALL = 64
+_IDS = pa.list_(pa.int32())
+
+# Below this code point, no two letters combine under Unicode normalisation.
+_END_OF_LATIN = 0x250
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -33,26 +37,20 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 @dataclass
 class Vocabulary:
-    """A ``tokenizers`` definition. It travels with the tasks, so executors need not have its file.
-
-    ``split``, if given, must cut texts into words that this vocabulary encodes independently of
-    each other. Each distinct word is then encoded once per task, which is many times faster.
-    """
+    """A ``tokenizers`` definition. It travels with the tasks, so executors need no file."""
 
     definition: str
-    split: Callable[[pa.Array], Words] | None = None
 
     @classmethod
-    def load(cls, path: str | Path, split: Callable[[pa.Array], Words] | None = None) -> Vocabulary:
-        return cls(Path(path).read_text(encoding="utf-8"), split)
+    def load(cls, path: str | Path) -> Self:
+        return cls(Path(path).read_text(encoding="utf-8"))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special tokens added. A null text has none."""
-        if self.split:
-            return self._memo.ids_per_text(self.split(texts))
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        ids = [encode(text or "").ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array([self._ids_of(text or "") for text in texts.to_pylist()], _IDS)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -61,30 +59,34 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(partial(_encode_words, self._tokenizer))
-
 
-def uncased_words(texts: pa.Array) -> Words:
-    """A ``split`` for vocabularies that drop case and white space, and cut words at punctuation.
+class WordVocabulary(Vocabulary):
+    """One that drops case and white space, and encodes each run of letters by itself.
 
-    To leave fewer distinct words, it lowers ASCII initials and sets sentence marks apart from the
-    letters before them. An initial keeps its case if an accent could follow and combine with it.
+    The same ids then come many times faster. Each distinct word is encoded once per task, and a
+    word of Latin letters is respelled letter by letter and given straight to the model.
     """
-    data, offsets = utf8_bytes(texts)
 
-    def is_among(members: str, values: np.ndarray) -> np.ndarray:
-        return np.isin(np.arange(256), list(members.encode()))[values]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._memo.ids_per_text(_uncased_words(texts))
 
-    lowered, inner = data.copy(), data[1:-1]
-    capitals = np.flatnonzero((inner >= ord("A")) & (inner <= ord("Z"))) + 1
-    is_initial = is_among(string.whitespace, data[capitals - 1]) & (data[capitals + 1] < 0x80)
-    lowered[capitals[is_initial]] += ord("a") - ord("A")
-    marks = np.flatnonzero(is_among(".,;:!?", data[1:])) + 1
-    cuts = marks[is_among(string.ascii_letters, data[marks - 1])]
-    buffers = offsets + cuts.searchsorted(offsets), np.insert(lowered, cuts, ord(" "))
-    return Words.split(pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
+    @cached_property
+    def _memo(self) -> WordMemo:
+        tokenizer, spellings = self._tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+            normalised = tokenizer.normalizer.normalize_str(letter)
+            (spelling, _), *further_pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+            if not further_pieces:
+                spellings[letter] = spelling
+        is_plain, table = re.compile(f"[{''.join(spellings)}]+").fullmatch, str.maketrans(spellings)
+        tokenize = tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            if is_plain(word):
+                return [token.id for token in tokenize(word.translate(table))]
+            return self._ids_of(word)
+
+        return WordMemo(lambda words: pa.array(map(ids_of, words), _IDS))
 
 
 def token_pieces(
@@ -111,13 +113,25 @@ def token_pieces(
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids, counts = [], []
-    for some in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    return pa.ListArray.from_arrays(np.r_[0, np.concatenate(counts).cumsum()], np.concatenate(ids))
+def _uncased_words(texts: pa.Array) -> Words:
+    """Split at white space and after ASCII letters, and lower initials, for few distinct words.
+
+    An initial keeps its case if an accent could follow and combine with it. Special tokens, which
+    are written between bars, stay as they are.
+    """
+    data, offsets = utf8_bytes(texts)
+
+    def is_among(members: str, values: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(members.encode()))[values]
+
+    lowered, inner = data.copy(), data[1:-1]
+    capitals = np.flatnonzero((inner >= ord("A")) & (inner <= ord("Z"))) + 1
+    is_initial = is_among(string.whitespace, data[capitals - 1]) & (data[capitals + 1] < 0x80)
+    lowered[capitals[is_initial]] += ord("a") - ord("A")
+    marks = np.flatnonzero(is_among(string.punctuation.replace("|", ""), data[1:])) + 1
+    cuts = marks[is_among(string.ascii_letters, data[marks - 1])]
+    buffers = offsets + cuts.searchsorted(offsets), np.insert(lowered, cuts, ord(" "))
+    return Words.split(pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, max_length: int, end_id: int) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tasteloom.llm.kernels.best_fit import best_fit
 from tasteloom.llm.kernels.words import WordMemo, Words
 from tasteloom.llm.packing import Packer, assemble_sequences
-from tasteloom.llm.tokens import Vocabulary, token_pieces, uncased_words, vocabulary_path
+from tasteloom.llm.tokens import Vocabulary, WordVocabulary, token_pieces, vocabulary_path
 from tasteloom.session import small_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -29,13 +29,13 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 PIECES = "doc_id bigint, piece int, length bigint"
-FRAGMENTS = [*"aJSΣς's1 \t\x85\u0301\u030c\u00a0.,!<", "<|endoftext|>", "<|Endoftext|>"]
+FRAGMENTS = [*"aJSΣς's1 \t\x85\u0301\u030c\u00a0.,!<\0", "<|endoftext|>", "<|Endoftext|>"]
 TEXTS = st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
 def by_word() -> tuple[Vocabulary, Tokenizer]:
-    vocabulary = Vocabulary.load(vocabulary_path("word_bpe_49k.json"), uncased_words)
+    vocabulary = WordVocabulary.load(vocabulary_path("word_bpe_49k.json"))
     return vocabulary, Tokenizer.from_str(vocabulary.definition)
 
 
@@ -59,6 +59,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(by_word, texts):
     assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_every_latin_character_is_encoded_as_in_a_whole_text(by_word):
+    vocabulary, tokenizer = by_word
+    text = " ".join(f"{c} a{c} {c}b A{c}{c}s" for c in map(chr, range(0x400)))
+    assert vocabulary.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
 def test_a_full_memo_starts_afresh_with_the_same_answers():
     asked = []
 
@@ -73,11 +79,11 @@ def test_a_full_memo_starts_afresh_with_the_same_answers():
 
 
 @pytest.mark.parametrize(
-    ("name", "split"), [("word_bpe_49k.json", uncased_words), ("byte_bpe_50k.json", None)]
+    ("name", "kind"), [("word_bpe_49k.json", WordVocabulary), ("byte_bpe_50k.json", Vocabulary)]
 )
-def test_pieces_are_the_documents_ids_cut_at_the_limit(spark, name, split):
+def test_pieces_are_the_documents_ids_cut_at_the_limit(spark, name, kind):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "x<|endoftext|>y", " ".join(words(Random(8), 3000))]
-    vocabulary = Vocabulary.load(vocabulary_path(name), split)
+    vocabulary = kind.load(vocabulary_path(name))
     tokenizer, expected = Tokenizer.from_str(vocabulary.definition), []
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
