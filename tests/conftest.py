@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,19 @@ def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[
     """Runs a test as it is, and again with nothing broadcast and every sizable key hot."""
     with settings(spark, cluster_sized(task_rows=40) if request.param == "shuffle" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def running_queries(request, spark, folder, odd_folder) -> Iterator[dict[str, Future]]:
+    """Runs the queries of all selected tests side by side; alone, each leaves most cores idle."""
+
+    def run(parameters: dict) -> pa.Table:
+        session, is_odd = spark.newSession(), parameters.get("any_folder") == "odd"
+        for name, value in ODD_TABLE_SETTINGS.items() if is_odd else ():
+            session.conf.set(name, value)
+        return parameters["query"](session, odd_folder if is_odd else folder).toArrow()
+
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {test.nodeid: pool.submit(run, test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)

@@ -1,29 +1,8 @@
-"""Runs the queries of all selected tests side by side; alone, each would leave most cores idle."""
-
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 
-from tests.support import ODD_TABLE_SETTINGS
-
-
-@pytest.fixture(scope="package")
-def running_queries(request, spark, folder, odd_folder) -> Iterator[dict[str, Future]]:
-    def run(parameters: dict) -> pa.Table:
-        session, is_odd = spark.newSession(), parameters.get("any_folder") == "odd"
-        for name, value in ODD_TABLE_SETTINGS.items() if is_odd else ():
-            session.conf.set(name, value)
-        return parameters["query"](session, odd_folder if is_odd else folder).toArrow()
-
-    tests = [test for test in request.session.items if "result" in test.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {test.nodeid: pool.submit(run, test.callspec.params) for test in tests}
-    pool.shutdown(cancel_futures=True)
-
 
 @pytest.fixture
 def result(request, running_queries, query) -> pa.Table:
