@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tasteloom.operators.skew import lookup_join, measure_bytes
 from tasteloom.session import materialize
 
-# For each subset, how often the lexicon is halved at random. Thinner ones survive heavier edits.
-HALVINGS = (0, 1, 2, 3, 3, 4, 4, 5, 5, 6, 6, 7)
+# For each subset, how often the lexicon is halved at random. A heavy edit is survived only by
+# subsets that hold a term or two of the text, so there are several of those for every text length.
+HALVINGS = (0, 1, *(count for count in range(2, 11) for _ in range(6)))
 
 _SEPARATOR = ":"
 
@@ -77,7 +78,7 @@ def fingerprint_texts(
     )
     draws = random.Random(seed)
     masks = [sum(1 << bit for bit in draws.sample(range(63), count)) for count in halvings]
-    hashes = F.concat_ws(_SEPARATOR, *(_subset_hash("kept", mask) for mask in masks))
+    hashes = F.array_join(_subset_hashes("kept", masks), _SEPARATOR, "")
     fallback = F.concat(F.hex("all_terms"), F.lit(_SEPARATOR * (len(masks) - 1)))
     chosen = F.when(F.size("kept") >= min_terms, hashes).otherwise(fallback)
     return reduced.select(*slots, chosen).toDF(*keys, "fingerprint")
@@ -101,8 +102,19 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _subset_hash(terms: str, mask: int) -> Column:
-    """The hash of the sorted terms that have none of the mask's bits, or an empty string."""
-    hashed = F.xxhash64(F.filter(terms, lambda term: term.bitwiseAND(mask) == 0))
+def _subset_hashes(terms: str, masks: list[int]) -> Column:
+    """For each mask, the hash of the sorted terms that have none of its bits, or null for no terms.
+
+    The first keeps its 64 bits, to serve as a key across a corpus. The others are only compared
+    between two texts, for which 32 bits do.
+    """
     of_no_terms = F.xxhash64(F.array().cast("array<bigint>"))
-    return F.replace(F.hex(hashed), F.hex(of_no_terms))
+
+    def hashed(mask: Column) -> Column:
+        return F.xxhash64(F.filter(terms, lambda term: term.bitwiseAND(mask) == 0))
+
+    def spelled(value: Column, place: Column) -> Column:
+        kept_bits = F.when(place == 0, value).otherwise(F.shiftrightunsigned(value, 32))
+        return F.when(value != of_no_terms, F.hex(kept_bits))
+
+    return F.transform(F.transform(F.lit(masks).cast("array<bigint>"), hashed), spelled)

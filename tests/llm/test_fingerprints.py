@@ -58,6 +58,24 @@ def test_only_the_set_of_lexicon_terms_matters(spark, either_way):
     assert sum(far) / len(far) < 0.01
 
 
+def test_the_first_hash_is_that_of_all_lexicon_terms_in_order(spark):
+    texts = [text[4:] for text in topical_texts()] * 2
+    terms = small_table(spark, [(text,) for text in texts], "terms array<string>")
+    in_order = F.sort_array(F.transform("terms", lambda term: F.xxhash64(term)))
+    expected = [row[0] for row in terms.select(F.hex(F.xxhash64(in_order))).collect()]
+    prints = fingerprints(spark, list(map(" ".join, texts)))
+    assert [fingerprint.split(":")[0] for fingerprint in prints] == expected
+
+
+def test_most_texts_are_recognised_with_half_their_terms_replaced(spark):
+    texts = topical_texts()
+    halves = [own[:34] + other[34:] for own, other in zip(texts[:100], texts[100:])]
+    prints = fingerprints(spark, list(map(" ".join, texts + halves)))
+    near = likenesses(spark, list(zip(prints[200:], prints)))
+    far = likenesses(spark, list(zip(prints[200:], prints[1:])))
+    assert sum(a > b for a, b in zip(near, far)) >= 85
+
+
 def test_texts_without_lexicon_terms_match_only_on_all_their_terms(spark):
     prints = fingerprints(spark, [*ODD_TEXTS, *ODD_TEXTS])
     assert prints[: len(ODD_TEXTS)] == prints[len(ODD_TEXTS) :]
