@@ -20,7 +20,8 @@ from tasteloom.session import materialize
 
 # For each subset, how often the lexicon is halved at random. A heavy edit is survived only by
 # subsets that hold a term or two of the text, so there are several of those for every text length.
-HALVINGS = (0, 1, *(count for count in range(2, 11) for _ in range(6)))
+# They come in families, drawn from their first member, which spares a pass over all terms for each.
+HALVINGS = ((0,), (1,), (2,), *[(3, 4, 5, 6, 7, 8, 9, 10)] * 6)
 
 _SEPARATOR = ":"
 
@@ -52,7 +53,7 @@ def fingerprint_texts(
     docs: DataFrame,
     lexicon: Lexicon,
     keys: Sequence[str] = ("doc_id",),
-    halvings: Sequence[int] = HALVINGS,
+    halvings: Sequence[Sequence[int]] = HALVINGS,
     min_terms: int = 5,
     seed: int = 0,
 ) -> DataFrame:
@@ -77,9 +78,9 @@ def fingerprint_texts(
         .agg(F.sort_array(F.array_distinct(F.collect_list("kept"))).alias("kept"))
     )
     draws = random.Random(seed)
-    masks = [sum(1 << bit for bit in draws.sample(range(63), count)) for count in halvings]
+    masks = [_family_masks(family, draws) for family in halvings]
     hashes = F.array_join(_subset_hashes("kept", masks), _SEPARATOR, "")
-    fallback = F.concat(F.hex("all_terms"), F.lit(_SEPARATOR * (len(masks) - 1)))
+    fallback = F.concat(F.hex("all_terms"), F.lit(_SEPARATOR * (sum(map(len, masks)) - 1)))
     chosen = F.when(F.size("kept") >= min_terms, hashes).otherwise(fallback)
     return reduced.select(*slots, chosen).toDF(*keys, "fingerprint")
 
@@ -102,7 +103,17 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _subset_hashes(terms: str, masks: list[int]) -> Column:
+def _family_masks(halvings: Sequence[int], draws: random.Random) -> list[int]:
+    """Masks of so many random bits each, all of which include the bits of the first."""
+    shared = draws.sample(range(63), halvings[0])
+    others = [bit for bit in range(63) if bit not in shared]
+    return [
+        sum(1 << bit for bit in shared + draws.sample(others, count - len(shared)))
+        for count in halvings
+    ]
+
+
+def _subset_hashes(terms: str, masks: list[list[int]]) -> Column:
     """For each mask, the hash of the sorted terms that have none of its bits, or null for no terms.
 
     The first keeps its 64 bits, to serve as a key across a corpus. The others are only compared
@@ -110,11 +121,16 @@ def _subset_hashes(terms: str, masks: list[int]) -> Column:
     """
     of_no_terms = F.xxhash64(F.array().cast("array<bigint>"))
 
-    def hashed(mask: Column) -> Column:
-        return F.xxhash64(F.filter(terms, lambda term: term.bitwiseAND(mask) == 0))
+    def thinned(pool: Column | str, mask: Column) -> Column:
+        return F.filter(pool, lambda term: term.bitwiseAND(mask) == 0)
+
+    def hashed(pool: Column, family: Column) -> Column:
+        return F.transform(family, lambda mask: F.xxhash64(thinned(pool, mask)))
 
     def spelled(value: Column, place: Column) -> Column:
         kept_bits = F.when(place == 0, value).otherwise(F.shiftrightunsigned(value, 32))
         return F.when(value != of_no_terms, F.hex(kept_bits))
 
-    return F.transform(F.transform(F.lit(masks).cast("array<bigint>"), hashed), spelled)
+    families = F.lit(masks).cast("array<array<bigint>>")
+    pools = F.transform(families, lambda family: thinned(terms, family[0]))
+    return F.transform(F.flatten(F.zip_with(pools, families, hashed)), spelled)

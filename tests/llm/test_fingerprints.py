@@ -51,7 +51,7 @@ def test_only_the_set_of_lexicon_terms_matters(spark, either_way):
         spark, [*map(" ".join, texts), reworded, one_term_less, padded_in_front]
     )
     assert same == long == prints[0] != close
-    assert {len(fingerprint.split(":")) for fingerprint in prints} == {len(HALVINGS)}
+    assert {len(fingerprint.split(":")) for fingerprint in prints} == {sum(map(len, HALVINGS))}
     near, *far = likenesses(spark, [(prints[0], close), *combinations(prints[:40], 2)])
     assert 0.4 < near < 1
     assert max(far) < 0.4
