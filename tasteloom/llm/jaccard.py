@@ -203,6 +203,8 @@ class _TokenGroupMatrix:
             .repartition(Limits.of(layout.sparkSession).max_tasks, "anchor", "shard", *target)
             .select("queries", "target")
             .mapInArrow(partial(visit_groups, self._join.ratio), from_arrow_schema(LINKS))
+            # Otherwise each of those many tasks would store a tiny file.
+            .hint("rebalance")
         )
 
     def _candidate_groups(self) -> DataFrame:
