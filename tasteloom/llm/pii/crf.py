@@ -23,7 +23,8 @@ from tasteloom.llm.pii.patterns import Span, pattern_spans
 
 _IMPOSSIBLE = -50.0
 _DAMPING = 0.3
-_DECODING_SWEEPS = 20
+_SWEEPS_PER_PASS = 20
+_ANCHOR_EPOCHS = 300
 _LEAST_TEXTS_PER_FEATURE = 5
 _LEAST_DOUBT = 0.02
 
@@ -72,12 +73,16 @@ class SkipChainCrf:
 
     The last column of ``weights`` is for unknown features, and is zero. No pair of labels has a
     higher potential than two ``other``s. So where every node prefers ``other`` by itself, that is
-    the best labelling, and messages need be passed only as far as those of the other nodes reach.
+    the best labelling, and messages need be passed only in the other texts.
+
+    ``anchoring`` holds the potentials of anchor edges, by the mention's label, the anchor's label
+    and the type. They act one way, so that no number of bare mentions outvotes an introduction.
     """
 
     features: np.ndarray
     weights: np.ndarray
     pairwise: np.ndarray
+    anchoring: np.ndarray
 
     @classmethod
     def fit(
@@ -97,7 +102,7 @@ class SkipChainCrf:
         hashes, truth = graph.features(), np.eye(len(LABELS))[:, graph.labels_of(entities)]
         features = _common_features(hashes, graph.owners)
         weights = np.zeros((len(LABELS), len(features) + 1))
-        model = cls(features, weights, np.zeros((len(LABELS), len(LABELS), N_EDGE_TYPES)))
+        model = cls(features, weights, *np.zeros((2, len(LABELS), len(LABELS), N_EDGE_TYPES)))
         slots, edges = model._slots(hashes), graph.edges(np.arange(len(graph.fixed)))
         true_pairs = truth[:, None, edges.first] * truth[None, :, edges.second]
         of_type = np.eye(N_EDGE_TYPES)[edges.types]
@@ -124,6 +129,7 @@ class SkipChainCrf:
             weights[:, looks] = np.minimum(weights[:, looks], weights[OTHER, looks] - handicap)
             np.minimum(model.pairwise, 0, out=model.pairwise)
             model.pairwise[OTHER, OTHER] = 0
+        model._fit_anchoring(graph, model._unary(slots, graph.fixed), truth, rate, penalty)
         return model
 
     def tag(self, texts: Sequence[str], found: Sequence[Sequence[Span]]) -> list[list[Span]]:
@@ -131,16 +137,55 @@ class SkipChainCrf:
         graph = TokenGraph(texts, found)
         unary = self._unary(self._slots(graph.features()), graph.fixed)
         nodes = np.flatnonzero(np.isin(graph.owners, graph.owners[unary.argmax(axis=0) != OTHER]))
-        unary = unary[:, nodes]
-        edges = graph.edges(nodes).around(unary.argmax(axis=0) != OTHER, _DECODING_SWEEPS)
-        messages = Messages(edges, len(nodes))
-        for _ in range(_DECODING_SWEEPS):
-            messages.exchange(unary, self.pairwise, np.maximum)
+        unary, edges, owners = unary[:, nodes], graph.edges(nodes), graph.owners[nodes]
+        introduced = self._decode(unary, edges.chains(), owners)
+        anchored = graph.anchor_edges(nodes, introduced != OTHER)
+        unary[:, anchored.second] += self.anchoring[:, introduced[anchored.first], anchored.types]
+        labels = self._decode(_clamped(unary, introduced, introduced != OTHER), edges, owners)
         added: list[list[Span]] = [[] for _ in texts]
-        for number, span in graph.spans(nodes, edges, messages.node_beliefs(unary).argmax(axis=0)):
+        for number, span in graph.spans(nodes, edges, labels):
             added[number].append(span)
         return added
 
+    def _fit_anchoring(
+        self, graph: TokenGraph, unary: np.ndarray, truth: np.ndarray, rate: float, penalty: float
+    ) -> None:
+        """Fit each anchor edge without the mention's other edges, so that it suffices by itself."""
+        nodes = np.arange(len(graph.fixed))
+        introduced = self._decode(unary, graph.edges(nodes).chains(), graph.owners)
+        is_anchor = (introduced != OTHER) & (introduced == truth.argmax(axis=0))
+        edges = graph.anchor_edges(nodes, is_anchor)
+        values = self.anchoring.reshape(len(LABELS), -1)
+        slots, square = introduced[edges.first] * N_EDGE_TYPES + edges.types, np.ones_like(values)
+        for _ in range(_ANCHOR_EPOCHS):
+            errors = truth[:, edges.second] - _softmax(unary[:, edges.second] + values[:, slots], 0)
+            step = [np.bincount(slots, row, values.shape[1]) for row in errors] - penalty * values
+            # The first, huge gradients must fade, or the steps end before the last mentions turn.
+            square += (step**2 - square) / 10
+            values += rate * step / np.sqrt(1 + square)
+
+    def _decode(self, unary: np.ndarray, edges: Edges, owners: np.ndarray) -> np.ndarray:
+        """Each node's label, by passes of max-product over a text until one finds nothing new.
+
+        What a pass finds is fixed for the next, so evidence goes any distance and the passes end.
+        """
+        labels = np.full(len(owners), OTHER)
+        is_open = np.ones(len(owners), dtype=bool)
+        while is_open.any():
+            nodes, places = np.flatnonzero(is_open), np.cumsum(is_open) - 1
+            taken = is_open[edges.first]
+            own = Edges(places[edges.first[taken]], places[edges.second[taken]], edges.types[taken])
+            scores = _clamped(unary[:, nodes], labels[nodes], labels[nodes] != OTHER)
+            messages = Messages(own, len(nodes))
+            for _ in range(_SWEEPS_PER_PASS):
+                messages.exchange(scores, self.pairwise, np.maximum)
+            best = messages.node_beliefs(scores).argmax(axis=0)
+            is_new = (best != OTHER) & (labels[nodes] == OTHER)
+            labels[nodes[is_new]] = best[is_new]
+            was_free = scores[OTHER] != _IMPOSSIBLE
+            is_open = np.isin(owners, owners[nodes[is_new & was_free]])
+        return labels
+
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         """The column of ``weights`` for each feature."""
         slots = pc.index_in(hashes.ravel(), pa.array(self.features)).fill_null(len(self.features))
@@ -148,9 +193,12 @@ class SkipChainCrf:
 
     def _unary(self, slots: np.ndarray, fixed: np.ndarray) -> np.ndarray:
         scores = np.array([weights.take(slots).sum(axis=0) for weights in self.weights])
-        is_fixed = fixed != FREE
-        scores[:, is_fixed] = _IMPOSSIBLE * (np.arange(len(LABELS))[:, None] != fixed[is_fixed])
-        return scores
+        return _clamped(scores, fixed, fixed != FREE)
+
+
+def _clamped(scores: np.ndarray, labels: np.ndarray, is_fixed: np.ndarray) -> np.ndarray:
+    """The scores, with only their own labels left possible for the marked nodes."""
+    return np.where(is_fixed, _IMPOSSIBLE * (np.arange(len(LABELS))[:, None] != labels), scores)
 
 
 def _common_features(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:

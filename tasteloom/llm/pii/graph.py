@@ -3,7 +3,8 @@
 Tokens are runs of letters and digits. Only those that start with a capital or a digit can be part
 of an entity, so only they are nodes; the labels of the others are known, and their influence is
 part of their neighbours' features. Chain edges join adjacent nodes. Skip edges join a token with
-the next few that repeat or resemble it, anywhere in the document.
+the next few that repeat or resemble it, anywhere in the document. Anchor edges lead from a mention
+that a cue or a pattern introduces straight to all its other mentions, however many there are.
 """
 
 from __future__ import annotations
@@ -53,13 +54,10 @@ class Edges:
     second: np.ndarray
     types: np.ndarray
 
-    def around(self, is_source: np.ndarray, n_steps: int) -> Edges:
-        """The edges on the paths of at most ``n_steps`` from the marked nodes."""
-        is_reached, is_taken = is_source.copy(), np.zeros(len(self.types), dtype=bool)
-        for _ in range(n_steps):
-            is_taken = is_reached[self.first] | is_reached[self.second]
-            is_reached[self.first[is_taken]] = is_reached[self.second[is_taken]] = True
-        return Edges(self.first[is_taken], self.second[is_taken], self.types[is_taken])
+    def chains(self) -> Edges:
+        """The edges between adjacent nodes."""
+        is_chain = self.types % 3 == CHAIN
+        return Edges(self.first[is_chain], self.second[is_chain], self.types[is_chain])
 
 
 class TokenGraph:
@@ -106,7 +104,7 @@ class TokenGraph:
 
     def edges(self, nodes: np.ndarray) -> Edges:
         """The edges among all the ``nodes`` of some texts, by position in ``nodes``."""
-        tokens, owners, is_number = self._tokens[nodes], self.owners[nodes], self._is_number[nodes]
+        tokens, is_number = self._tokens[nodes], self._is_number[nodes]
         starts, ends = self._starts[tokens], self._ends[tokens]
 
         gaps, marks = starts[1:] - ends[:-1], self._classes[ends[:-1]]
@@ -116,10 +114,7 @@ class TokenGraph:
         chained = np.flatnonzero(is_adjacent & np.where(is_number[1:], in_number, in_name))
         parts = [(chained, chained + 1, np.full(len(chained), CHAIN))]
 
-        words = self._hash(starts, ends)
-        stem_starts = np.where(is_number, np.maximum(starts, ends - _STEM_DIGITS), starts)
-        stems = mix(self._hash(stem_starts, np.minimum(ends, stem_starts + _STEM_LETTERS)), owners)
-        long_enough = np.flatnonzero(ends - starts >= _LEAST_SKIP_LENGTH)
+        words, stems, long_enough = self._spellings(nodes)
         by_stem = long_enough[np.argsort(stems[long_enough], kind="stable")]
         for step in range(1, _SKIP_REACH + 1):
             is_alike = stems[by_stem[:-step]] == stems[by_stem[step:]]
@@ -135,6 +130,19 @@ class TokenGraph:
         types = relations + 3 * is_number[first] + 6 * has_fixed_end
         return Edges(first[matters], second[matters], types[matters])
 
+    def anchor_edges(self, nodes: np.ndarray, is_anchor: np.ndarray) -> Edges:
+        """One edge to each other node from an anchor that it repeats, or else resembles."""
+        words, stems, long_enough = self._spellings(nodes)
+        anchors, others = long_enough[is_anchor[long_enough]], long_enough[~is_anchor[long_enough]]
+        second = others[np.isin(stems[others], stems[anchors])]
+        first = np.empty_like(second)
+        for keys in (stems, mix(stems, words)):
+            known, places = np.unique(keys[anchors], return_index=True)
+            is_known = np.isin(keys[second], known)
+            first[is_known] = anchors[places[known.searchsorted(keys[second[is_known]])]]
+        relations = np.where(words[first] == words[second], REPEAT, RESEMBLANCE)
+        return Edges(first, second, relations + 3 * self._is_number[nodes[second]])
+
     def labels_of(self, entities: Sequence[Sequence[Span]]) -> np.ndarray:
         """The label of each node, given the names and numbers in each text."""
         labels = np.full(len(self._starts), OTHER)
@@ -155,6 +163,15 @@ class TokenGraph:
         kinds = [LABELS[label] for label in labels[lasts]]
         return list(zip(owners.tolist(), map(Span, kinds, starts.tolist(), ends.tolist())))
 
+    def _spellings(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of each node's word and of its stem and text, and the nodes that may skip."""
+        tokens, is_number = self._tokens[nodes], self._is_number[nodes]
+        starts, ends = self._starts[tokens], self._ends[tokens]
+        stem_starts = np.where(is_number, np.maximum(starts, ends - _STEM_DIGITS), starts)
+        stems = self._hash(stem_starts, np.minimum(ends, stem_starts + _STEM_LETTERS))
+        long_enough = np.flatnonzero(ends - starts >= _LEAST_SKIP_LENGTH)
+        return self._hash(starts, ends), mix(stems, self.owners[nodes]), long_enough
+
     def _tokens_in(self, number: int, start: int, end: int) -> slice:
         shift = self._text_starts[number]
         first = bisect_right(self._ends, shift + start)

@@ -117,6 +117,25 @@ def test_a_bare_mention_is_found_only_through_a_distant_one(tagger, introduction
     assert tagger.tag(apart, list(map(pattern_spans, apart)))[1] == []
 
 
+@pytest.mark.parametrize("sentence", ["later {} left.", "{} left."])
+@pytest.mark.parametrize(
+    ("introduction", "bare"),
+    [
+        ("we met Dr. Vantorel today.", "Vantorel"),
+        ("so Frau Ulma Brekwitz kam.", "Brekwitz"),
+        ("ask Mr. Okonedo now.", "Okonedos"),
+        ("write to quilla.marn@mail.example soon.", "Quilla"),
+        ("dial +44 555 010 7788 now.", "555 010 7788"),
+    ],
+)
+def test_one_introduction_reaches_hundreds_of_mentions(tagger, introduction, bare, sentence):
+    many = " ".join([sentence.format(bare), sentence.format("Saturn")] * 400)
+    expected = [bare] * 400 + mentions(tagger, introduction) + [bare] * 400
+    assert mentions(tagger, f"{many} {introduction} {many}") == expected
+    apart = [introduction, many]
+    assert tagger.tag(apart, list(map(pattern_spans, apart)))[1] == []
+
+
 def test_held_out_entities_are_found_and_clean_texts_left_alone(tagger):
     clean = prose(3, 150)
     assert not any(tagger.tag(clean, [[]] * len(clean)))
