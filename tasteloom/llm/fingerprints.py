@@ -23,6 +23,9 @@ from tasteloom.session import materialize
 # They come in families, drawn from their first member, which spares a pass over all terms for each.
 HALVINGS = ((0,), (1,), (2,), *[(3, 4, 5, 6, 7, 8, 9, 10)] * 6)
 
+# A smaller share of a text's terms does not stand for it: those may be no more than its edits.
+_LEAST_SHARE = 0.2
+
 _SEPARATOR = ":"
 
 
@@ -39,13 +42,16 @@ class Lexicon:
     ) -> Lexicon:
         """The terms of ``text`` whose ``ln(rows / rows with the term)`` lies within the bounds.
 
-        Every row counts, null and repeated ones too. A term that only one row has is left out. The
-        lexicon cannot outgrow ``exp(max_idf)`` times the mean number of distinct terms in a text.
+        Every row counts, null and repeated ones too, but a term that is too common only through
+        large groups of copies stays. A term that only one row has is left out. The lexicon cannot
+        outgrow ``exp(max_idf)`` times the mean number of distinct terms in a text.
         """
         n_docs = docs.count()
         frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-        in_band = F.log(n_docs / F.col("count")).between(min_idf, max_idf) & (F.col("count") > 1)
-        terms = materialize(frequencies.where(in_band).select("term"))
+        idf = F.log(n_docs / F.col("count"))
+        frequent = materialize(frequencies.where((idf <= max_idf) & (F.col("count") > 1)))
+        copied = _common_through_copies(docs, n_docs, frequent.where(idf < min_idf), min_idf)
+        terms = materialize(frequent.where(idf >= min_idf).select("term").union(copied))
         return cls(terms, measure_bytes(terms))
 
 
@@ -60,29 +66,34 @@ def fingerprint_texts(
     """The ``keys`` and ``fingerprint`` of the whole ``text``: one hash per subset of the lexicon.
 
     The hashes are joined by colons, and one is empty where the text has no term of that subset.
-    A text with fewer than ``min_terms`` lexicon terms would match too easily, so its only hash is
-    that of all its terms. A null text is empty, and equal texts have equal fingerprints. Repeated
-    rows give one row, and a null key is a key like any other. Other columns are ignored.
+    A text with fewer than ``min_terms`` lexicon terms, or with under a fifth of its terms in the
+    lexicon, would match too easily, so the same subsets are drawn from all its terms. A null text
+    is empty, and equal texts have equal fingerprints. Repeated rows give one row, and a null key is
+    a key like any other. Other columns are ignored.
     """
     slots = [f"key_{number}" for number in range(len(keys))]
     own_terms = docs.select(*keys, F.sort_array(_terms("text"))).toDF(*slots, "terms")
     occurrences = own_terms.withColumn("all_terms", F.xxhash64("terms")).select(
-        *slots, "all_terms", F.posexplode_outer("terms").alias("place", "term")
+        *slots, "all_terms", F.explode_outer("terms").alias("term")
     )
     listed = lexicon.terms.withColumn("kept", F.col("term"))
+    unlisted = F.when(F.col("kept").isNull(), F.col("term"))
     reduced = (
         lookup_join(occurrences, listed, "term", "left", lexicon.n_bytes)
-        # Each text keeps its first row, so that one without lexicon terms is not lost.
-        .where(F.col("kept").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
         .groupBy(*slots, "all_terms")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("kept"))).alias("kept"))
+        .agg(
+            F.array_distinct(F.collect_list("kept")).alias("kept"),
+            F.array_distinct(F.collect_list(unlisted)).alias("others"),
+        )
     )
+    everything = F.concat("kept", "others")
+    is_enough = F.size("kept") >= F.greatest(F.lit(min_terms), _LEAST_SHARE * F.size(everything))
+    terms = F.sort_array(F.when(is_enough, F.col("kept")).otherwise(everything))
+    chosen = reduced.select(*slots, terms.alias("terms"))
     draws = random.Random(seed)
     masks = [_family_masks(family, draws) for family in halvings]
-    hashes = F.array_join(_subset_hashes("kept", masks), _SEPARATOR, "")
-    fallback = F.concat(F.hex("all_terms"), F.lit(_SEPARATOR * (sum(map(len, masks)) - 1)))
-    chosen = F.when(F.size("kept") >= min_terms, hashes).otherwise(fallback)
-    return reduced.select(*slots, chosen).toDF(*keys, "fingerprint")
+    hashes = F.array_join(_subset_hashes("terms", masks), _SEPARATOR, "")
+    return chosen.select(*slots, hashes).toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -103,6 +114,28 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _common_through_copies(
+    docs: DataFrame, n_docs: int, common: DataFrame, min_idf: float
+) -> DataFrame:
+    """The ``common`` terms that reach ``min_idf`` once all large groups of copies count as one row.
+
+    Such a group makes its own terms common, so its members are the texts with hardly any others.
+    There are at most ``exp(min_idf)`` times as many common terms as a mean text has terms.
+    """
+    shared = F.array_intersect("terms", common.agg(F.collect_list("term")).scalar())
+    is_copy = F.size("shared") > (1 - _LEAST_SHARE) * F.size("terms")
+    in_copies = materialize(
+        docs.select(_terms("text").alias("terms"))
+        .withColumn("shared", shared)
+        .select(F.posexplode(F.when(is_copy, F.col("shared"))).alias("place", "term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_copies"), F.count_if(F.col("place") == 0).alias("n_first"))
+    )
+    n_rows = n_docs - (in_copies.agg(F.sum("n_first")).first()[0] or 0) + 1
+    idf = F.log(n_rows / (F.col("count") - F.col("n_copies") + 1))
+    return common.join(in_copies, "term").where(idf >= min_idf).select("term")
+
+
 def _family_masks(halvings: Sequence[int], draws: random.Random) -> list[int]:
     """Masks of so many random bits each, all of which include the bits of the first."""
     shared = draws.sample(range(63), halvings[0])

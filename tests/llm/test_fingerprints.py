@@ -76,6 +76,30 @@ def test_most_texts_are_recognised_with_half_their_terms_replaced(spark):
     assert sum(a > b for a, b in zip(near, far)) >= 85
 
 
+def test_near_copies_are_alike_in_a_group_that_holds_a_third_of_the_rows(spark):
+    texts = topical_texts()
+    shared = ["the", "of", "and", *(f"shared{n}" for n in range(60))]
+    one_edit = [[*shared, f"edit{n}"] for n in range(50)]
+    lexicon_edits = [shared + text[4:11] for text in texts[:50]]
+    halves = [shared[:33] + text[34:] for text in texts[:10]]
+    group = one_edit + lexicon_edits
+    prints = fingerprints(spark, list(map(" ".join, group + halves + texts)))
+    assert set(likenesses(spark, [(prints[0], other) for other in prints[1:50]])) == {1}
+    assert min(likenesses(spark, list(zip(prints[49:99], prints[50:100])))) > 0.2
+    near = likenesses(spark, [(prints[0], half) for half in prints[100:110]])
+    far = likenesses(spark, [(prints[0], other) for other in prints[110:]])
+    assert sum(value > 0 for value in near) >= 8
+    assert set(far) == {0}
+
+
+def test_texts_with_too_few_lexicon_terms_survive_edits(spark):
+    shared = [f"shared{n}" for n in range(100)]
+    one_edit = [[*shared, f"edit{n}"] for n in range(20)]
+    lexicon_edits = [shared + [f"edit{n % 10}x{k}" for k in range(5)] for n in range(20)]
+    prints = fingerprints(spark, list(map(" ".join, one_edit + lexicon_edits)))
+    assert all(0.3 < value < 1 for value in likenesses(spark, list(zip(prints, prints[1:]))))
+
+
 def test_texts_without_lexicon_terms_match_only_on_all_their_terms(spark):
     prints = fingerprints(spark, [*ODD_TEXTS, *ODD_TEXTS])
     assert prints[: len(ODD_TEXTS)] == prints[len(ODD_TEXTS) :]
