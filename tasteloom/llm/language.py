@@ -31,18 +31,12 @@ class LanguageModel:
     order: int
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        order: int = 4,
-        docs_per_language: int = 1000,
-        max_ngrams: int = 1_000_000,
-    ) -> LanguageModel:
+    def fit(cls, docs: DataFrame, order: int = 4, docs_per_language: int = 1000) -> LanguageModel:
         """Learn from rows of ``doc_id, text, lang``. Those without text or language teach nothing.
 
         Each language is learned from the whole texts of at most ``docs_per_language`` documents,
         drawn by a hash of the id, so that a dominant language costs and weighs no more than a rare
-        one. The ``max_ngrams`` most frequent n-grams make the model, which bounds its size.
+        one. Every n-gram of that sample is kept, so no language's tree depends on the others.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}")
@@ -52,8 +46,6 @@ class LanguageModel:
             .mapInArrow(partial(_count_ngrams, order), "lang string, ngram bigint, n bigint")
             .groupBy("lang", "ngram")
             .agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "lang", "ngram")
-            .limit(max_ngrams)
             .toArrow()
         )
         trees = {

@@ -120,6 +120,20 @@ def test_the_sample_is_bounded_per_language(spark):
     assert chances == pytest.approx([5 / 12, 1 / 4])
 
 
+def test_a_rare_language_keeps_all_its_statistics_beside_many_common_ones(spark):
+    random = Random(5)
+    # Together these have over a million distinct n-grams, each of which occurs at least thrice.
+    common = [(" ".join(words(random, 12_000)), f"common{n}") for n in range(20)] * 3
+    rare = [sentence(random, "front", 40) for _ in range(5)]
+    rows = [(n, *row) for n, row in enumerate(common + [(text, "rare") for text in rare])]
+    crowded = LanguageModel.fit(small_table(spark, rows, LABELLED))
+    texts = [sentence(random, "front", 10) for _ in range(30)]
+    judged = by_id(identify_language(documents(spark, texts), crowded))
+    assert [row.lang_pred for row in judged] == ["rare"] * 30
+    bits = ppm.text_code_lengths(pa.array(texts), [crowded.trees["rare"], tree_of(rare, 4)], 4)
+    assert bits[:, 0] == pytest.approx(bits[:, 1])
+
+
 def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     nothing = small_table(spark, [], LABELLED)
     blank, docs = LanguageModel.fit(nothing), documents(spark, ["words", "?"])
