@@ -32,8 +32,8 @@ def equation_terms(groups: GroupBlock, vectors: np.ndarray) -> np.ndarray:
 
 def solve_explicit(terms: np.ndarray, reg_param: float) -> np.ndarray:
     """The vectors x that minimize sum((rating - x . v)^2) + reg_param * n * |x|^2."""
-    counts, gram, moments = _unpack(terms)
-    return _ridge(gram, moments, reg_param * counts)
+    counts, gram, moments = unpack_terms(terms)
+    return ridge(gram, moments, reg_param * counts)
 
 
 def solve_implicit(
@@ -44,8 +44,8 @@ def solve_implicit(
     Ratings must be 1, and ``whole_gram`` is V'V over every vector of the other side
     (Hu, Koren and Volinsky 2008).
     """
-    counts, gram, moments = _unpack(terms)
-    return _ridge(whole_gram + alpha * gram, (1 + alpha) * moments, reg_param * counts)
+    counts, gram, moments = unpack_terms(terms)
+    return ridge(whole_gram + alpha * gram, (1 + alpha) * moments, reg_param * counts)
 
 
 def predict_from_earlier(
@@ -76,7 +76,7 @@ def predict_from_earlier(
     return predictions
 
 
-def _unpack(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack_terms(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     width = math.isqrt(2 * (terms.shape[1] - 1))
     places = np.zeros((width, width), dtype=int)
     places[np.triu_indices(width)] = np.arange(1, terms.shape[1])
@@ -84,7 +84,7 @@ def _unpack(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return terms[:, 0], terms.take(places[:-1, :-1], axis=1), terms.take(places[:-1, -1], axis=1)
 
 
-def _ridge(gram: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def ridge(gram: np.ndarray, moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     diagonal = np.arange(gram.shape[1])
     gram[:, diagonal, diagonal] += penalties[:, None]
     return np.linalg.solve(gram, moments[:, :, None])[:, :, 0] + 0.0

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.kernels.packs import HalfStep
+from tasteloom.limits import Limits
 from tasteloom.models.als_input import AlsInput
+from tasteloom.models.catalog_fit import fit_small_catalog, has_small_catalog
 from tasteloom.models.factors import FactorModel
 from tasteloom.operators.matrix_rows import MatrixRows, both_sides
 from tasteloom.operators.splits import DEFAULT_SEED
@@ -25,6 +29,9 @@ _MAX_BLOCK_RATINGS = 50_000_000
 # Each task of Spark's ALS keeps a buffer per pair of blocks, which rules out many more than this.
 _MAX_BLOCKS = 1024
 
+# Spark's ALS shuffles a copy of each vector per block, which is cheap up to this many.
+_FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Als:
@@ -51,21 +58,36 @@ class Als:
         return self.fit(AlsInput.of(ratings))
 
     def fit(self, prepared: AlsInput) -> FactorModel:
-        """Fit prepared ratings. Users are solved last, so their vectors are exactly optimal.
+        """Fit prepared ratings. Users are solved last, so their vectors are exactly optimal."""
+        return self.fit_stages(prepared, [self.iterations])[self.iterations]
+
+    def fit_stages(self, prepared: AlsInput, stops: Sequence[int]) -> dict[int, FactorModel]:
+        """The model after each number of iterations in ``stops``.
 
-        Spark's ALS keeps each id's ratings in one task and each block's in memory. Where the data
-        rules that out, the same iterations run on tables, from the same start: a hot id's normal
-        equations are summed in shards and solved whole, so the model is the same up to rounding.
+        Spark's ALS keeps each id's ratings in one task and each block's in memory, and its shuffle
+        grows with both the ids and the blocks. So large inputs are iterated on packed ratings, or
+        on tables if an id outgrows a pack: its normal equations are then summed in shards and
+        solved whole. All ways share one start, so the model is the same up to rounding.
         """
-        blocks = self.blocks_for(prepared)
-        if prepared.has_hot_ids or prepared.n_ratings > blocks * _MAX_BLOCK_RATINGS:
-            model = self._iterate_on_tables(prepared.ratings, self.starting_users(prepared))
-        else:
-            users, items = self._fit_codes(prepared, prepared.coded, self.iterations)
-            model = FactorModel(
+        blocks, step = self.blocks_for(prepared), HalfStep(self.reg_param, self.implicit_alpha)
+        task_rows = Limits.of(prepared.coded.sparkSession).task_rows
+        is_large = prepared.n_ratings > (task_rows if blocks <= _FEW_BLOCKS else 0)
+
+        def decoded(users: DataFrame, items: DataFrame) -> FactorModel:
+            return FactorModel(
                 prepared.users.vectors(users, self.rank), prepared.items.vectors(items, self.rank)
             )
-        return model.noting(blocks=blocks)
+
+        if is_large and has_small_catalog(prepared, self.rank):
+            fitted = fit_small_catalog(prepared, self._start(prepared), step, self.rank, stops)
+            models = [decoded(*fitted[n]) for n in stops]
+        elif prepared.has_hot_ids or prepared.n_ratings > blocks * _MAX_BLOCK_RATINGS:
+            start = self.starting_users(prepared)
+            runs = (replace(self, iterations=n) for n in stops)
+            models = [run._iterate_on_tables(prepared.ratings, start) for run in runs]
+        else:
+            models = [decoded(*self._fit_codes(prepared, prepared.coded, n)) for n in stops]
+        return {n: model.noting(blocks=blocks) for n, model in zip(stops, models)}
 
     def blocks_for(self, prepared: AlsInput) -> int:
         """A power of two that grows with the root of the work, and can hold the ratings."""
@@ -76,10 +98,12 @@ class Als:
 
     def starting_users(self, prepared: AlsInput) -> VectorTable:
         """The random vectors that a fit starts from. Spark draws them by the set of users alone."""
+        return prepared.users.vectors(self._start(prepared), self.rank)
+
+    def _start(self, prepared: AlsInput) -> DataFrame:
         users = prepared.coded.select("user_id").distinct()
         one_rating_each = users.withColumns({"item_id": F.col("user_id"), "rating": F.lit(1.0)})
-        start, _ = self._fit_codes(prepared, one_rating_each, iterations=0)
-        return prepared.users.vectors(start, self.rank)
+        return self._fit_codes(prepared, one_rating_each, iterations=0)[0]
 
     def _fit_codes(
         self, prepared: AlsInput, coded: DataFrame, iterations: int

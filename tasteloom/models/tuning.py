@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +36,8 @@ class GridSearch:
 
     The earliest setting wins a tie. The winner is returned as it was fitted, or with ``refit``
     fitted again to the validation rows too. Up to ``parallel_fits`` fits run side by side, but
-    only as many as it takes to keep the cores busy. That has no bearing on the result.
+    only as many as it takes to keep the cores busy. Settings that differ only in their iterations
+    are stages of one fit. Neither has a bearing on the result.
     """
 
     grid: Sequence[Als]
@@ -55,16 +56,24 @@ class GridSearch:
         fit_rows, validation = validation_split(ratings, self.validation_share, self.seed)
         prepared, validation = AlsInput.of(fit_rows, reused=True), materialize(validation)
 
-        def attempt(settings: Als) -> tuple[FactorModel, float | None]:
-            model = settings.fit(prepared)
-            return model, self.tester(model, validation).agg(self.metric.of()).first()[0]
+        runs: dict[Als, list[int]] = {}
+        for index, settings in enumerate(self.grid):
+            runs.setdefault(replace(settings, iterations=1), []).append(index)
 
-        values, winner = [], None
+        def judge(model: FactorModel) -> float | None:
+            return self.tester(model, validation).agg(self.metric.of()).first()[0]
+
+        def attempt(run: Als) -> list[tuple[int, FactorModel, float | None]]:
+            stops = {index: self.grid[index].iterations for index in runs[run]}
+            models = run.fit_stages(prepared, sorted(set(stops.values())))
+            return [(index, models[n], judge(models[n])) for index, n in stops.items()]
+
+        values, winner = [None] * len(self.grid), None
         most_blocks = max(settings.blocks_for(prepared) for settings in self.grid)
         width = min(self.parallel_fits, Limits.of(ratings.sparkSession).jobs_at_once(most_blocks))
-        attempts = map_concurrently(ratings.sparkSession, attempt, self.grid, width)
-        for index, (model, value) in enumerate(attempts):
-            values.append(value)
+        attempts = map_concurrently(ratings.sparkSession, attempt, runs, width)
+        for index, model, value in chain.from_iterable(attempts):
+            values[index] = value
             if self.metric.best_index(values) == index:
                 winner = model
         best = self.metric.best_index(values)
