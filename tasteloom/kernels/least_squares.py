@@ -14,19 +14,24 @@ import numpy as np
 from tasteloom.kernels.arrays import GroupBlock, as_array, as_matrix, run_starts
 
 _ROWS_AT_ONCE = 512
+_ROWS_PER_PRODUCT = 4096
 
 
 def equation_terms(groups: GroupBlock, vectors: np.ndarray) -> np.ndarray:
-    """The terms of each group. Groups of one size share a batched matrix product."""
-    design = np.column_stack([vectors, groups["rating"]])
-    upper = np.triu_indices(design.shape[1])
-    sizes = groups.sizes
-    terms = np.empty((len(sizes), 1 + len(upper[0])))
+    """The terms of each group. Groups of one size share a batched matrix product.
+
+    A long group is taken piece by piece, so its vectors are never copied whole.
+    """
+    ratings, sizes = groups["rating"], groups.sizes
+    upper = np.triu_indices(vectors.shape[1] + 1)
+    terms = np.zeros((len(sizes), 1 + len(upper[0])))
     terms[:, 0] = sizes
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
-        stacked = design[groups.starts[alike, None] + np.arange(size)]
-        terms[alike, 1:] = (stacked.transpose(0, 2, 1) @ stacked)[:, upper[0], upper[1]]
+        for piece in np.split(np.arange(size), range(_ROWS_PER_PRODUCT, size, _ROWS_PER_PRODUCT)):
+            rows = groups.starts[alike, None] + piece
+            stacked = np.dstack([vectors[rows], ratings[rows]])
+            terms[alike, 1:] += (stacked.transpose(0, 2, 1) @ stacked)[:, upper[0], upper[1]]
     return terms
 
 
