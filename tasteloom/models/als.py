@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tasteloom.kernels.packs import HalfStep
 from tasteloom.limits import Limits
 from tasteloom.models.als_input import AlsInput
+from tasteloom.models.block_fit import fit_in_blocks
 from tasteloom.models.catalog_fit import fit_small_catalog, has_small_catalog
 from tasteloom.models.factors import FactorModel
 from tasteloom.operators.matrix_rows import MatrixRows, both_sides
@@ -81,6 +82,9 @@ class Als:
         if is_large and has_small_catalog(prepared, self.rank):
             fitted = fit_small_catalog(prepared, self._start(prepared), step, self.rank, stops)
             models = [decoded(*fitted[n]) for n in stops]
+        elif is_large and self.implicit_alpha is None and prepared.fits_packs:
+            fitted = fit_in_blocks(prepared, self._start(prepared), step, self.rank, stops)
+            models = [decoded(*fitted[n]) for n in stops]
         elif prepared.has_hot_ids or prepared.n_ratings > blocks * _MAX_BLOCK_RATINGS:
             start = self.starting_users(prepared)
             runs = (replace(self, iterations=n) for n in stops)

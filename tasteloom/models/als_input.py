@@ -6,6 +6,8 @@ spread evenly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType
 
+from tasteloom.limits import Limits
 from tasteloom.operators.dictionary import MAX_CODE, build_dictionary
+from tasteloom.operators.rating_blocks import RatingBlocks, can_pack, exchange_blocks
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import KeyProfile, lookup_join
 from tasteloom.operators.vector_table import VectorTable, type_of
@@ -118,6 +122,22 @@ class AlsInput:
     def has_hot_ids(self) -> bool:
         return self.users.profile.hot is not None or self.items.profile.hot is not None
 
+    @property
+    def fits_packs(self) -> bool:
+        return can_pack(self.users.profile) and can_pack(self.items.profile)
+
+    @contextmanager
+    def in_blocks(self, vector_bytes: int) -> Iterator[tuple[RatingBlocks, RatingBlocks]]:
+        """The coded ratings by user and by item, to exchange vectors of this size between."""
+        spark = self.coded.sparkSession
+        n_ids = max(self.users.profile.n_keys, self.items.profile.n_keys)
+        n_blocks = exchange_blocks(self.n_ratings, n_ids, vector_bytes, Limits.of(spark))
+        by_user, by_item = map_concurrently(
+            spark, lambda side: RatingBlocks(self.coded, side, self.n_ratings, n_blocks), PAIR
+        )
+        with by_user, by_item:
+            yield by_user, by_item
+
 
 def _fits_32_bits(ratings: DataFrame, key: str) -> bool:
     kind = ratings.schema[key].dataType

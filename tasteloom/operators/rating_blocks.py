@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.arrays import VectorBlock, as_array, as_lists
+from tasteloom.kernels.arrays import VectorBlock, as_array, as_lists, run_starts
 from tasteloom.kernels.packs import Pack, packed_row, unpacked
 from tasteloom.limits import Limits
 from tasteloom.operators.ratings import PAIR
@@ -20,12 +21,21 @@ from tasteloom.session import materialize
 OwnKernel = Callable[[Iterable[tuple[Pack, np.ndarray]]], Iterable[pa.RecordBatch]]
 
 PACKED_VECTORS = "ids binary, vectors binary"
-_PACK = "ids binary, sizes binary, others binary, places binary, ratings binary, block int"
+_PACK = (
+    "ids binary, sizes binary, others binary, places binary, ratings binary, "
+    "routes binary, block int"
+)
 
 # A packed rating takes 12 bytes, so an id and a block may have these multiples of a task's rows.
 _ID_PACKING = 4
 _BLOCK_PACKING = 32
 
+# Each further block costs another copy of most vectors, so only memory calls for more than these.
+_EXCHANGE_BLOCKS = 4
+_BLOCK_BYTES = 2**29
+
+_ROUTED_VECTORS = f"{PACKED_VECTORS}, routes binary"
+
 
 def can_pack(profile: KeyProfile) -> bool:
     """Whether the ratings of every single id fit a pack."""
@@ -36,6 +46,15 @@ def fewest_blocks(n_ratings: int, limits: Limits) -> int:
     return math.ceil(n_ratings / (_BLOCK_PACKING * limits.task_rows))
 
 
+def exchange_blocks(n_ratings: int, n_ids: int, vector_bytes: int, limits: Limits) -> int:
+    """Few blocks, but enough that each can hold its ratings and the vectors that they refer to."""
+    n_blocks = max(_EXCHANGE_BLOCKS, fewest_blocks(n_ratings, limits))
+    # A block needs the most vectors if all ids have equally many ratings.
+    while n_ids * (1 - (1 - 1 / n_blocks) ** (n_ratings / n_ids)) * vector_bytes > _BLOCK_BYTES:
+        n_blocks += math.ceil(n_blocks / 4)
+    return n_blocks
+
+
 class RatingBlocks:
     """Ratings with evenly spread 32-bit ids, dealt to blocks by the remainder of their ``side``.
 
@@ -49,7 +68,8 @@ class RatingBlocks:
 
         def pack_up(rows: pa.Table) -> pa.Table:
             pack = Pack.of(*(as_array(rows[name]) for name in (side, other, "rating")))
-            return pa.table(_in_block(packed_row(**vars(pack)), pack.ids[0] % n_blocks))
+            row = packed_row(**vars(pack), routes=_routes(pack, n_blocks))
+            return pa.table(_in_block(row, pack.ids[0] % n_blocks))
 
         number = F.pmod(side, F.lit(n_packs)).alias("pack")
         packs = (
@@ -80,6 +100,47 @@ class RatingBlocks:
         block = F.pmod("id", F.lit(self.n_blocks)).alias("block")
         return self._meet(vectors.select("id", "features", block), run, schema)
 
+    def pack_vectors(self, vectors: DataFrame, kind: type) -> DataFrame:
+        """This side's rows of ``id`` and ``features``, as the other side's ``apply`` takes them."""
+
+        def run(packs: pa.Table, rows: pa.Table) -> pa.Table:
+            own = VectorBlock(rows)
+            return _routed(packs, lambda pack: own.matrix[own.locate(pa.array(pack.ids))], kind)
+
+        block = F.pmod("id", F.lit(self.n_blocks)).alias("block")
+        return self._meet(vectors.select("id", "features", block), run, _ROUTED_VECTORS)
+
+    def apply(
+        self, others: DataFrame, kernel: Callable[[Pack, np.ndarray], np.ndarray], kind: type
+    ) -> DataFrame:
+        """This side's packed vectors, which the kernel computes from the other side's.
+
+        A vector travels once to each block that has a rating for it, however many that has.
+        """
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                all_routes = unpacked(batch["routes"], np.int64)
+                for (ids, matrix), routes in zip(vectors_in(batch, kind), all_routes):
+                    blocks, places = np.divmod(routes, len(ids))
+                    starts = run_starts(blocks)
+                    for block, sent in zip(blocks[starts], np.split(places, starts[1:])):
+                        yield _in_block(packed_row(ids=ids[sent], vectors=matrix[sent]), block)
+
+        def run(packs: pa.Table, received: pa.Table) -> pa.Table:
+            ids, fixed = map(np.concatenate, zip(*vectors_in(received, kind)))
+            order = np.argsort(ids)
+            ids = ids[order]
+
+            def compute(pack: Pack) -> np.ndarray:
+                places = order[np.searchsorted(ids, pack.others)][pack.places]
+                return kernel(replace(pack, places=places), fixed)
+
+            return _routed(packs, compute, kind)
+
+        sent = others.mapInArrow(send, f"{PACKED_VECTORS}, block int")
+        return self._meet(sent, run, _ROUTED_VECTORS)
+
     def _meet(self, rows: DataFrame, run: Callable, schema: str) -> DataFrame:
         packs, rows = (side.toDF(*side.columns) for side in (self.packs, rows))
         together = packs.groupBy("block").cogroup(self._dealt(rows).groupBy("block"))
@@ -107,5 +168,17 @@ def vectors_in(rows: pa.Table | pa.RecordBatch, kind: type) -> list[tuple[np.nda
     return [(ids, numbers.reshape(len(ids), -1)) for ids, numbers in both]
 
 
+def _routes(pack: Pack, n_blocks: int) -> np.ndarray:
+    """Each pair of a block on the other side and an id that it needs, as one ascending number."""
+    blocks = (pack.others % n_blocks).astype(np.int64)
+    routes = np.sort(blocks[pack.places] * len(pack.ids) + pack.owners)
+    return routes[run_starts(routes)]
+
+
+def _routed(packs: pa.Table, compute: Callable[[Pack], np.ndarray], kind: type) -> pa.Table:
+    rows = [packed_row(ids=p.ids, vectors=compute(p).astype(kind)) for p in Pack.all_in(packs)]
+    return pa.Table.from_batches(rows).append_column("routes", packs["routes"])
+
+
 def _in_block(row: pa.RecordBatch, block: int) -> pa.RecordBatch:
     return row.append_column("block", pa.array([block], pa.int32()))

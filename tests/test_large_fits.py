@@ -57,3 +57,12 @@ def test_a_grid_takes_shorter_fits_from_the_longest(spark, monkeypatch):
     assert_same_model(staged, by_spark)
     for trial, expected in zip(staged.notes["trials"], by_spark.notes["trials"], strict=True):
         assert trial == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_two_large_sides_give_sparks_model_without_its_many_blocks(spark, monkeypatch, id_type):
+    ratings, trainer = random_ratings(spark, 300, 200, id_type), Als(8, 3, 0.05, blocks=8)
+    by_spark = trainer(ratings)
+    let_spark_only_draw_the_start(monkeypatch)
+    with settings(spark, {TASK_ROWS: "200"}):
+        assert_same_model(trainer(ratings), by_spark)
