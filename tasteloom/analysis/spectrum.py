@@ -7,6 +7,8 @@ machine; only Gram matrices of a fixed size are collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,11 +16,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.kernels.packs import Pack
+from tasteloom.limits import Limits
+from tasteloom.models.als_input import AlsInput
 from tasteloom.operators.matrix_rows import MatrixRows, both_sides
+from tasteloom.operators.rating_blocks import can_pack, vector_rows
 from tasteloom.operators.splits import DEFAULT_SEED
 from tasteloom.operators.vector_table import VectorTable, gram_matrix, map_vectors
 from tasteloom.session import materialize, small_table
 
+GramProduct = Callable[[VectorTable], DataFrame]
+
 # Directions added per step beyond those asked for, and the steps' worth kept at a restart.
 _EXTRA_DIRECTIONS = 22
 _KEPT_BLOCKS = 3
@@ -34,26 +42,57 @@ def singular_values(matrix: DataFrame, count: int = 10, tolerance: float = 0.01)
     spark = matrix.sparkSession
     moments = matrix.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating"))
     n_cells, mean, deviation = moments.first()
-    by_user, by_item = both_sides(matrix.withColumn("rating", F.col("rating") - F.lit(mean)))
+    centered = matrix.withColumn("rating", F.col("rating") - F.lit(mean))
+    by_user, by_item = both_sides(centered, reused=_is_small(matrix, n_cells))
     count = min(count, by_user.profile.n_keys, by_item.profile.n_keys)
     values = np.zeros(count)
     if deviation:
         start = by_item.random_vectors(count + _EXTRA_DIRECTIONS, DEFAULT_SEED)
-        found = _top_eigenvalues(by_user, by_item, start, count, tolerance)
+        with _gram_product(centered, by_user, by_item, start) as (multiply, block):
+            found = _top_eigenvalues(multiply, block, count, tolerance)
         values[: len(found)] = np.sqrt(found)
     rows = [(rank, float(value), deviation * n_cells**0.5) for rank, value in enumerate(values, 1)]
     return small_table(spark, rows, "sv_rank int, singular_value double, matrix_norm double")
 
 
+def _is_small(matrix: DataFrame, n_cells: int) -> bool:
+    return n_cells <= Limits.of(matrix.sparkSession).task_rows
+
+
+@contextmanager
+def _gram_product(
+    matrix: DataFrame, by_user: MatrixRows, by_item: MatrixRows, start: VectorTable
+) -> Iterator[tuple[GramProduct, VectorTable]]:
+    """Multiplication by A'A, and ``start`` under the item ids that it goes by.
+
+    A large matrix stays in blocks, to which a vector travels once, and not with every rating.
+    """
+    profiles = by_user.profile, by_item.profile
+    if _is_small(matrix, by_user.profile.n_rows) or not all(map(can_pack, profiles)):
+        yield lambda block: by_item.multiply(by_user.multiply(block)).rows, start
+        return
+    prepared = AlsInput.of(matrix)
+    coded = prepared.items.codec.encode(start.rows.toDF("item_id", "features"))
+    with prepared.in_blocks(vector_bytes=8 * start.rank) as (users, items):
+
+        def multiply(block: VectorTable) -> DataFrame:
+            packed = items.pack_vectors(block.rows, np.float64)
+            for side in (users, items):
+                packed = side.apply(packed, Pack.times, np.float64)
+            return vector_rows(packed, np.float64)
+
+        yield multiply, start.with_rows(coded.toDF("id", "features"))
+
+
 def _top_eigenvalues(
-    by_user: MatrixRows, by_item: MatrixRows, block: VectorTable, count: int, tolerance: float
+    multiply: GramProduct, block: VectorTable, count: int, tolerance: float
 ) -> np.ndarray:
     """Grow a basis B by the residuals of its best directions until their values settle."""
     nothing = F.array().cast("array<double>")
     state = block.rows.withColumns({"basis": nothing, "image": nothing})
     n_kept, previous = 0, None
     for _ in range(_MAX_STEPS):
-        product = by_item.multiply(by_user.multiply(block)).rows.toDF("id", "product")
+        product = multiply(block).toDF("id", "product")
         both = F.concat("basis", "features", "image", "product").alias("both")
         space = materialize(state.join(product, "id").select("id", both))
         ritz = _Ritz.of(gram_matrix(space, "both", 2 * (n_kept + block.rank)))

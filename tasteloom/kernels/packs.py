@@ -86,6 +86,14 @@ class Pack:
             moments += (ratings @ vectors)[:, 0]
         return gram, moments
 
+    def times(self, fixed: np.ndarray) -> np.ndarray:
+        """Each id's sum of rating times the other side's vector."""
+        sums = np.zeros((len(self.ids), fixed.shape[1]))
+        for members, rows in self.stacks():
+            for ratings, vectors in self.pieces(rows, fixed):
+                sums[members] += (ratings @ vectors)[:, 0]
+        return sums
+
 
 @dataclass(frozen=True)
 class HalfStep:

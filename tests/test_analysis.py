@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from functools import cache
+
 import numpy as np
 import pytest
 
 from tasteloom.analysis.segments import cluster_vectors
 from tasteloom.analysis.spectrum import singular_values
 from tasteloom.operators.vector_table import VectorTable
-from tests.support import factor_rows, frame, planted_rating, ratings_table
+from tests.support import (
+    all_plans,
+    cluster_sized,
+    factor_rows,
+    frame,
+    planted_rating,
+    ratings_table,
+    settings,
+)
 
 
 def sparse_noise(outlier: float) -> np.ndarray:
@@ -37,6 +48,16 @@ def test_singular_values(spark, name):
     np.testing.assert_allclose(found.singular_value, expected, rtol=0.01, atol=1e-9)
 
 
+def test_a_large_matrix_is_multiplied_without_shuffling_a_vector_per_rating(spark):
+    matrix = np.random.default_rng(5).random((50, 40))
+    ratings = ratings_table(spark, [(*cell, value) for cell, value in np.ndenumerate(matrix)])
+    spectrum = cache(lambda: singular_values(ratings))
+    with settings(spark, cluster_sized(task_rows=400)):
+        assert not re.search(r"Exchange\nInput.*rating#.*vector#", all_plans(spectrum))
+    expected = np.linalg.svdvals(matrix - matrix.mean())[:10]
+    np.testing.assert_allclose(frame(spectrum()).singular_value, expected, rtol=0.01)
+
+
 @pytest.mark.parametrize("n_distinct", [0, 1, 3, 8, 9])
 def test_no_cluster_is_empty_and_copies_stay_together(spark, n_distinct):
     vectors = {key: [max(0, n_distinct - 1 - key) * 1e-9, 0.1] for key in range(30 * n_distinct)}
