@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.least_squares import solve_explicit
+from tasteloom.kernels.arrays import GroupBlock, as_lists
+from tasteloom.kernels.least_squares import equation_terms, solve_explicit
+from tasteloom.limits import Limits
+from tasteloom.operators.groups import Groups
 from tasteloom.operators.matrix_rows import MatrixRows
-from tasteloom.operators.ratings import usable
+from tasteloom.operators.ratings import PAIR, usable
+from tasteloom.operators.skew import lookup_join
 from tasteloom.operators.vector_table import VectorTable, map_vectors
 from tasteloom.session import materialize
 from tasteloom.streaming.job import FirstDeliveryJob
@@ -18,8 +24,9 @@ from tasteloom.streaming.job import FirstDeliveryJob
 class LiveUserFactors(FirstDeliveryJob):
     """Each user's best vector for all of their events so far.
 
-    Beside the vector, the table holds the terms of its normal equations. A batch adds to those
-    and solves again, so a user's row has a fixed size and old events are never read again.
+    Beside the vector, the table lists the user's events while that is the shorter record, and from
+    then on holds the terms of their normal equations. A batch adds to either and solves again, so a
+    user's row has a bounded size and the feed's old events are never read again.
     """
 
     def __init__(
@@ -28,22 +35,59 @@ class LiveUserFactors(FirstDeliveryJob):
         super().__init__(spark, base_path)
         self._items = items
         self._solve = partial(solve_explicit, reg_param=reg_param)
-        self.users = self.table(
-            "users",
-            "id bigint, features array<double>, n_events bigint, terms array<double>",
-            ["id"],
+        self._most_listed = (items.rank + 1) * (items.rank + 2) // 4
+        self._listing = (
+            "id bigint, features array<double>, n_events bigint, "
+            f"item_ids array<{items.id_type}>, ratings array<double>"
         )
+        self.users = self.table("users", f"{self._listing}, terms array<double>", ["id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return usable(events)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = materialize(MatrixRows(batch, "user_id").equation_terms(self._items))
-        stored = self.users.read_keys(added).select("id", F.col("terms").alias("stored"))
+        known = self._items.flag(batch, "item_id", "known").where("known")
+        kinds = {"user_id": "bigint", "item_id": self._items.id_type, "rating": "double"}
+        fresh = known.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
+        counts = materialize(fresh.groupBy(F.col("user_id").alias("id")).count())
+        stored = self.users.read_keys(counts).drop("features")
+        n_events = F.col("count") + F.zeroifnull("n_events")
+        is_summed = F.col("terms").isNotNull() | (n_events > self._most_listed)
+        touched = materialize(counts.join(stored, "id", "left").withColumn("summed", is_summed))
+
+        earlier = touched.select("id", F.inline(F.arrays_zip("item_ids", "ratings")))
+        marks = touched.where("summed").select(F.col("id").alias("user_id"), "summed")
+        events = materialize(lookup_join(fresh.union(earlier), marks, "user_id", "left"))
+        listed = self._with_lists(events.where(F.col("summed").isNull()))
+        summed = self._with_terms(events.where("summed"), touched.where("summed"))
+        self.users.write(listed.unionByName(summed, allowMissingColumns=True), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.users.read().select("id", "features", "n_events")
+
+    def _with_lists(self, events: DataFrame) -> DataFrame:
+        solve = self._solve
+
+        def kernel(users: GroupBlock, vectors: np.ndarray) -> pa.RecordBatch:
+            lists_of = partial(pa.ListArray.from_arrays, np.append(users.starts, len(vectors)))
+            return pa.record_batch(
+                {
+                    "id": users.heads("user_id"),
+                    "features": as_lists(solve(equation_terms(users, vectors))),
+                    "n_events": users.sizes,
+                    "item_ids": lists_of(users.rows["item_id"]),
+                    "ratings": lists_of(users.rows["rating"]),
+                }
+            )
+
+        n_tasks = Limits.of(self.spark).tasks_for(events.count())
+        groups = Groups(events.select(*PAIR, "rating"), ["user_id"], n_tasks)
+        return groups.apply_with_vectors(self._items, "item_id", kernel, self._listing)
+
+    def _with_terms(self, events: DataFrame, users: DataFrame) -> DataFrame:
+        added = MatrixRows(events, "user_id").equation_terms(self._items)
+        stored = users.select("id", F.col("terms").alias("stored"))
         terms = F.coalesce(F.zip_with("terms", "stored", lambda new, old: new + old), "terms")
         totals = added.join(stored, "id", "left").select("id", terms.alias("terms"))
         solved = map_vectors(totals, "terms", "features", self._solve)
-        self.users.write(solved.withColumn("n_events", F.get("terms", 0)), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.users.read().drop("terms")
+        return solved.withColumn("n_events", F.get("terms", 0).cast("long"))
