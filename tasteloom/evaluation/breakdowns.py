@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tasteloom.functions.metrics import RMSE, SQUARED_ERROR
 from tasteloom.functions.times import utc_month
 from tasteloom.functions.vectors import dot
+from tasteloom.limits import Limits
 from tasteloom.models.factors import FactorModel
 from tasteloom.operators.ordering import with_position
+from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import KeyProfile, lookup_join
 from tasteloom.session import materialize
 
@@ -41,8 +43,12 @@ def coverage_by_month(model: FactorModel, events: DataFrame) -> DataFrame:
 
 def item_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Each item's mean rating, mean prediction and error, and its share of all squared error."""
+    # Counting distinct users holds every pair of a task, so the tasks must grow with the rows.
+    limits, n_rows = Limits.of(ratings.sparkSession), ratings.count()
+    n_tasks = max(limits.tasks_for(n_rows), n_rows // limits.task_rows)
     per_item = materialize(
         model.predict_known(ratings)
+        .repartition(n_tasks, *PAIR)
         .groupBy("item_id")
         .agg(
             F.count("*").alias("n_scored"),

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import re
 
-from tests.support import cluster_sized, physical_plan, ratings_table, rows_of, settings, toy_model
+from tasteloom.evaluation.breakdowns import item_errors
+from tasteloom.limits import TASK_ROWS
+from tests.support import (
+    all_plans,
+    cluster_sized,
+    physical_plan,
+    ratings_table,
+    rows_of,
+    settings,
+    toy_model,
+)
 
 
 def test_two_large_sides_are_scored_without_shuffling_a_vector_per_rating(spark):
@@ -16,3 +26,11 @@ def test_two_large_sides_are_scored_without_shuffling_a_vector_per_rating(spark)
         assert not re.search(r"Exchange\nInput.*rating#.*vector#", physical_plan(predicted))
         assert rows_of(predicted) == expected
         assert rows_of(model.predict_known(ratings)) == [row for row in expected if row[-1]]
+
+
+def test_the_tasks_that_count_an_items_users_grow_with_the_ratings(spark):
+    model, ratings = toy_model(spark), ratings_table(spark, [(1, 10, 3.0), (2, 10, 3.0)] * 100)
+    with settings(spark, {TASK_ROWS: "10"}):
+        plans = all_plans(lambda: item_errors(model, ratings))
+        assert re.search(r"hashpartitioning\(user_id#\w+, item_id#\w+, 20\), REPARTITION", plans)
+        assert rows_of(item_errors(model, ratings)) == [(10, 200, 2, 3.0, 3.0, 1.0, 1.0)]
