@@ -17,8 +17,9 @@ from tasteloom.limits import Limits
 from tasteloom.operators.groups import apply_to_tiles
 from tasteloom.operators.ordering import top_per_group
 from tasteloom.operators.ratings import PAIR
+from tasteloom.operators.row_blocks import BLOCK, RowBlocks
 from tasteloom.operators.search import Ranking
-from tasteloom.operators.skew import lookup_join, measure_bytes
+from tasteloom.operators.skew import KeyProfile, lookup_join, measure_bytes
 from tasteloom.operators.vector_table import type_of
 from tasteloom.recommend.lists import LIST_LENGTH
 from tasteloom.session import materialize
@@ -29,6 +30,9 @@ _PRODUCTS_PER_ROW = 20
 # A tile holds ratings as packed arrays, so a block can take this many times a task's usual rows.
 _PACKING = 4
 
+# A rating casts many votes, so a task that sums them takes this many times fewer ratings.
+_VOTING_COST = 4
+
 
 def item_neighbors(
     matrix: DataFrame, k: int = LIST_LENGTH, min_common: int = 3, n_blocks: int | None = None
@@ -70,24 +74,33 @@ def item_neighbors(
 def recommend_by_neighbors(
     matrix: DataFrame, neighbors: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each user's best unrated items, by rating times similarity summed over their own items."""
+    """Each user's best unrated items, by rating times similarity summed over their own items.
+
+    Unless a user is hot, the neighbor lists come to the users' ratings, and no vote is shuffled.
+    """
     lists = neighbors.groupBy("item_id").agg(
         F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors")
     )
-    votes = (
-        lookup_join(matrix, lists, "item_id")
-        .select("user_id", "rating", F.inline("neighbors"))
-        .select("user_id", "neighbor_id", F.col("rating") * F.col("similarity"), F.lit(False))
-    )
-    vetoes = matrix.select(*PAIR, F.lit(0.0).alias("vote"), F.lit(True).alias("is_rated"))
+    matrix = matrix.select(*PAIR, "rating")
+    profile = KeyProfile(matrix, "user_id")
+    if profile.hot is None:
+        block_rows = math.ceil(Limits.of(matrix.sparkSession).task_rows / _VOTING_COST)
+        blocks, voter = RowBlocks(matrix, profile, block_rows), [BLOCK, "user_id"]
+        rated = blocks.join(blocks.rows, lists, "item_id", "left")
+    else:
+        rated, voter = lookup_join(matrix, lists, "item_id", "left"), ["user_id"]
+    # Each rating vetoes its own item, in place 0, and votes for that item's neighbors.
+    veto = F.array(F.struct(F.col("item_id").alias("neighbor_id"), F.lit(0.0).alias("similarity")))
+    ballot = F.posexplode(F.coalesce(F.concat(veto, "neighbors"), veto)).alias("place", "entry")
+    vote = F.col("rating") * F.col("entry.similarity")
     candidates = (
-        vetoes.union(votes)
-        .groupBy(*PAIR)
-        .agg(F.sum("vote").alias("score"), F.max("is_rated").alias("is_rated"))
+        rated.select(*voter, "rating", ballot)
+        .groupBy(*voter, F.col("entry.neighbor_id").alias("item_id"))
+        .agg(F.sum(vote).alias("score"), F.bool_or(F.col("place") == 0).alias("is_rated"))
         .where(~F.col("is_rated"))
     )
     order = [tie_key("score").desc(), "item_id"]
-    best = top_per_group(candidates, ["user_id"], order, k, "rec_rank")
+    best = top_per_group(candidates, voter, order, k, "rec_rank")
     return best.select("user_id", "rec_rank", "item_id", "score")
 
 

@@ -6,6 +6,8 @@ import re
 
 from tasteloom.evaluation.breakdowns import item_errors
 from tasteloom.limits import TASK_ROWS
+from tasteloom.recommend.neighbors import recommend_by_neighbors
+from tasteloom.session import small_table
 from tests.support import (
     all_plans,
     cluster_sized,
@@ -34,3 +36,15 @@ def test_the_tasks_that_count_an_items_users_grow_with_the_ratings(spark):
         plans = all_plans(lambda: item_errors(model, ratings))
         assert re.search(r"hashpartitioning\(user_id#\w+, item_id#\w+, 20\), REPARTITION", plans)
         assert rows_of(item_errors(model, ratings)) == [(10, 200, 2, 3.0, 3.0, 1.0, 1.0)]
+
+
+def test_neighbors_votes_are_summed_and_ranked_without_a_shuffle(spark):
+    matrix = ratings_table(spark, [(1, 10, 4.0), (1, 20, 2.0), (2, 10, 1.0), (2, 30, 5.0)])
+    links = [(10, 20, 0.5), (10, 30, 0.25), (20, 30, 1.0)]
+    neighbors = small_table(spark, links, "item_id bigint, neighbor_id bigint, similarity double")
+    with settings(spark, cluster_sized(task_rows=8)):
+        lists = recommend_by_neighbors(matrix, neighbors)
+        assert not re.search(r"Exchange\nInput.*(sum|score)#", physical_plan(lists))
+        assert rows_of(lists) == [(1, 1, 30, 3.0), (2, 1, 20, 0.5)]
+    with settings(spark, cluster_sized(task_rows=1)):
+        assert rows_of(recommend_by_neighbors(matrix, neighbors)) == rows_of(lists)
