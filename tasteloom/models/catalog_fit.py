@@ -25,7 +25,6 @@ from tasteloom.operators.rating_blocks import (
     RatingBlocks,
     can_pack,
     fewest_blocks,
-    vector_rows,
     vectors_in,
 )
 from tasteloom.session import materialize
@@ -56,14 +55,14 @@ def fit_small_catalog(
     n_blocks = max(busy_cores, fewest_blocks(n_ratings, limits))
     catalog = np.sort(as_array(prepared.coded.select("item_id").distinct().toArrow()[0]))
     sum_items = partial(_item_sums, catalog, rank, min(n_blocks, len(catalog)))
-    with RatingBlocks(prepared.coded, "user_id", n_ratings, n_blocks) as blocks:
+    with RatingBlocks(prepared.coded, "user_id", n_ratings, n_blocks, routed=False) as blocks:
         sums = blocks.apply_with_own(start, sum_items, _SUMS)
         for done in range(1, max(stops) + 1):
             items = _solve_items(sums, step, rank, n_blocks)
             with_users = partial(_apply_with_users, blocks, step, catalog, items)
             sums = with_users(sum_items, _SUMS)
             if done in stops:
-                users = vector_rows(with_users(_user_vectors, PACKED_VECTORS), np.float32)
+                users = with_users(_user_vectors, "id int, features array<float>")
                 table = pa.table({"id": catalog, "features": as_lists(items)})
                 fitted[done] = materialize(users), materialize(spark.createDataFrame(table))
     return fitted
@@ -131,4 +130,4 @@ def _solve_items(sums: DataFrame, step: HalfStep, rank: int, n_tasks: int) -> np
 
 def _user_vectors(solved: Iterable[tuple[Pack, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for pack, users in solved:
-        yield packed_row(ids=pack.ids, vectors=users.astype(np.float32))
+        yield pa.record_batch({"id": pack.ids, "features": as_lists(users.astype(np.float32))})

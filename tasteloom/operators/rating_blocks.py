@@ -21,10 +21,7 @@ from tasteloom.session import materialize
 OwnKernel = Callable[[Iterable[tuple[Pack, np.ndarray]]], Iterable[pa.RecordBatch]]
 
 PACKED_VECTORS = "ids binary, vectors binary"
-_PACK = (
-    "ids binary, sizes binary, others binary, places binary, ratings binary, "
-    "routes binary, block int"
-)
+_PACK = "ids binary, sizes binary, others binary, places binary, ratings binary, routes binary"
 
 # A packed rating takes 12 bytes, so an id and a block may have these multiples of a task's rows.
 _ID_PACKING = 4
@@ -58,28 +55,26 @@ def exchange_blocks(n_ratings: int, n_ids: int, vector_bytes: int, limits: Limit
 class RatingBlocks:
     """Ratings with evenly spread 32-bit ids, dealt to blocks by the remainder of their ``side``.
 
-    Each block is one partition of packs, which stays cached inside a ``with`` statement.
+    Each block is one partition of packs, which stays cached inside a ``with`` statement. Only
+    ``routed`` packs list the blocks that need their vectors, which ``apply`` goes by.
     """
 
-    def __init__(self, coded: DataFrame, side: str, n_ratings: int, n_blocks: int):
+    def __init__(
+        self, coded: DataFrame, side: str, n_ratings: int, n_blocks: int, routed: bool = True
+    ):
         [other] = set(PAIR) - {side}
         limits = Limits.of(coded.sparkSession)
         n_packs = n_blocks * math.ceil(n_ratings / limits.task_rows / n_blocks)
 
-        def pack_up(rows: pa.Table) -> pa.Table:
+        def pack_up(rows: pa.Table) -> pa.RecordBatch:
             pack = Pack.of(*(as_array(rows[name]) for name in (side, other, "rating")))
-            row = packed_row(**vars(pack), routes=_routes(pack, n_blocks))
-            return pa.table(_in_block(row, pack.ids[0] % n_blocks))
+            routes = _routes(pack, n_blocks) if routed else np.empty(0, np.int64)
+            return packed_row(**vars(pack), routes=routes)
 
-        number = F.pmod(side, F.lit(n_packs)).alias("pack")
-        packs = (
-            coded.select(*PAIR, F.col("rating").cast("double"), number)
-            .repartitionById(min(n_packs, limits.max_tasks), "pack")
-            .groupBy("pack")
-            .applyInArrow(pack_up, _PACK)
-        )
-        self.n_blocks = n_blocks
-        self.packs = self._dealt(materialize(packs)).sortWithinPartitions("block")
+        self.n_blocks, self._n_packs = n_blocks, n_packs
+        ratings = coded.select(*PAIR, F.col("rating").cast("double"))
+        packs = materialize(self._row_per_pack(ratings, side, pack_up, _PACK))
+        self.packs = self._dealt(packs).sortWithinPartitions("block", "pack")
 
     def __enter__(self) -> RatingBlocks:
         # Spark relies on the partitioning of a cache only once it is filled.
@@ -90,15 +85,19 @@ class RatingBlocks:
         self.packs.unpersist()
 
     def apply_with_own(self, vectors: DataFrame, kernel: OwnKernel, schema: str) -> DataFrame:
-        """Give the kernel each pack of a block with the ``features`` of its own ids."""
+        """Give the kernel each pack of a block with the single-precision vectors of its own ids.
 
-        def run(packs: pa.Table, rows: pa.Table) -> pa.Table:
-            own = VectorBlock(rows)
-            pairs = ((p, own.matrix[own.locate(pa.array(p.ids))]) for p in Pack.all_in(packs))
-            return pa.Table.from_batches(list(kernel(pairs)))
+        ``vectors`` has exactly this side's ids. A task holds a batch of packs, never its block.
+        """
 
-        block = F.pmod("id", F.lit(self.n_blocks)).alias("block")
-        return self._meet(vectors.select("id", "features", block), run, schema)
+        def with_own(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Pack, np.ndarray]]:
+            for batch in batches:
+                for pack, own in zip(Pack.all_in(batch), unpacked(batch["vectors"], np.float32)):
+                    yield pack, own.reshape(len(pack.ids), -1)
+
+        packed = self._dealt(self._vectors_per_pack(vectors, np.float32).drop("ids"))
+        both = self.packs.join(packed.hint("merge"), ["block", "pack"])
+        return both.mapInArrow(lambda batches: kernel(with_own(batches)), schema)
 
     def pack_vectors(self, vectors: DataFrame, kind: type) -> DataFrame:
         """This side's rows of ``id`` and ``features``, as the other side's ``apply`` takes them."""
@@ -141,6 +140,28 @@ class RatingBlocks:
         sent = others.mapInArrow(send, f"{PACKED_VECTORS}, block int")
         return self._meet(sent, run, _ROUTED_VECTORS)
 
+    def _vectors_per_pack(self, vectors: DataFrame, kind: type) -> DataFrame:
+        def pack_up(rows: pa.Table) -> pa.RecordBatch:
+            own = VectorBlock(rows)
+            return packed_row(ids=as_array(own.ids), vectors=own.matrix.astype(kind, copy=False))
+
+        return self._row_per_pack(vectors.select("id", "features"), "id", pack_up, PACKED_VECTORS)
+
+    def _row_per_pack(self, rows: DataFrame, key: str, pack_up: Callable, schema: str) -> DataFrame:
+        """The one row that ``pack_up`` makes of each pack's rows, with ``block`` and ``pack``."""
+        n_blocks = self.n_blocks
+
+        def numbered(group: pa.Table) -> pa.Table:
+            row = _in_block(pack_up(group), group["pack"][0].as_py() % n_blocks)
+            return pa.table(row).append_column("pack", group["pack"][:1])
+
+        return (
+            rows.withColumn("pack", F.pmod(key, F.lit(self._n_packs)))
+            .repartitionById(min(self._n_packs, Limits.of(rows.sparkSession).max_tasks), "pack")
+            .groupBy("pack")
+            .applyInArrow(numbered, f"{schema}, block int, pack int")
+        )
+
     def _meet(self, rows: DataFrame, run: Callable, schema: str) -> DataFrame:
         packs, rows = (side.toDF(*side.columns) for side in (self.packs, rows))
         together = packs.groupBy("block").cogroup(self._dealt(rows).groupBy("block"))
