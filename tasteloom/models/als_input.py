@@ -19,6 +19,7 @@ from tasteloom.limits import Limits
 from tasteloom.operators.dictionary import MAX_CODE, build_dictionary
 from tasteloom.operators.rating_blocks import RatingBlocks, can_pack, exchange_blocks
 from tasteloom.operators.ratings import PAIR
+from tasteloom.operators.replicated_blocks import ReplicatedBlocks, replicated_blocks
 from tasteloom.operators.skew import KeyProfile, lookup_join
 from tasteloom.operators.vector_table import VectorTable, type_of
 from tasteloom.session import map_concurrently, materialize
@@ -118,6 +119,10 @@ class AlsInput:
     def n_ids(self) -> int:
         return self.users.profile.n_keys + self.items.profile.n_keys
 
+    @property
+    def larger_side(self) -> int:
+        return max(self.users.profile.n_keys, self.items.profile.n_keys)
+
     @property
     def has_hot_ids(self) -> bool:
         return self.users.profile.hot is not None or self.items.profile.hot is not None
@@ -127,14 +132,21 @@ class AlsInput:
         return can_pack(self.users.profile) and can_pack(self.items.profile)
 
     @contextmanager
-    def in_blocks(self, vector_bytes: int) -> Iterator[tuple[RatingBlocks, RatingBlocks]]:
+    def in_blocks(
+        self, vector_bytes: int, replicated: bool = False
+    ) -> Iterator[tuple[RatingBlocks, RatingBlocks]]:
         """The coded ratings by user and by item, to exchange vectors of this size between."""
         spark = self.coded.sparkSession
-        n_ids = max(self.users.profile.n_keys, self.items.profile.n_keys)
-        n_blocks = exchange_blocks(self.n_ratings, n_ids, vector_bytes, Limits.of(spark))
-        by_user, by_item = map_concurrently(
-            spark, lambda side: RatingBlocks(self.coded, side, self.n_ratings, n_blocks), PAIR
-        )
+        count_blocks = replicated_blocks if replicated else exchange_blocks
+        n_blocks = count_blocks(self.n_ratings, self.larger_side, vector_bytes, Limits.of(spark))
+        n_others = {"user_id": self.items.profile.n_keys, "item_id": self.users.profile.n_keys}
+
+        def dealt_by(side: str) -> RatingBlocks:
+            if replicated:
+                return ReplicatedBlocks(self.coded, side, self.n_ratings, n_blocks, n_others[side])
+            return RatingBlocks(self.coded, side, self.n_ratings, n_blocks)
+
+        by_user, by_item = map_concurrently(spark, dealt_by, PAIR)
         with by_user, by_item:
             yield by_user, by_item
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tasteloom.kernels.packs import HalfStep
 from tasteloom.models.als_input import AlsInput
 from tasteloom.operators.rating_blocks import vector_rows
+from tasteloom.operators.replicated_blocks import can_replicate
 from tasteloom.session import materialize
 
 # Cutting the lineage this often keeps plans short, and lets Spark free the shuffles before it.
@@ -21,17 +22,23 @@ def fit_in_blocks(
 ) -> dict[int, tuple[DataFrame, ...]]:
     """The coded user and item vectors after each number of iterations in ``stops``.
 
-    As in Spark's ALS, vectors are solved in double precision and travel in single.
+    As in Spark's ALS, vectors are solved in double precision and travel in single. While a block
+    can hold a side's vectors, they are stored once for all blocks; beyond that, they are routed.
     """
-    fitted = {}
-    with prepared.in_blocks(vector_bytes=4 * rank) as (by_user, by_item):
+    fitted, vector_bytes = {}, 4 * rank
+    replicated = can_replicate(prepared.larger_side, vector_bytes)
+
+    def stored(vectors: DataFrame) -> DataFrame:
+        return vectors if replicated else materialize(vectors)
+
+    with prepared.in_blocks(vector_bytes, replicated) as (by_user, by_item):
         users = by_user.pack_vectors(start, np.float32)
         for done in range(1, max(stops) + 1):
             items = by_item.apply(users, step, np.float32)
-            items = materialize(items) if done in stops else items
+            items = stored(items) if done in stops else items
             users = by_user.apply(items, step, np.float32)
             if done in stops or done % _ITERATIONS_PER_CHECKPOINT == 0:
-                users = materialize(users)
+                users = stored(users)
             if done in stops:
                 sides = (vector_rows(side, np.float32) for side in (users, items))
                 fitted[done] = tuple(map(materialize, sides))

@@ -29,7 +29,7 @@ _BLOCK_PACKING = 32
 
 # Each further block costs another copy of most vectors, so only memory calls for more than these.
 _EXCHANGE_BLOCKS = 4
-_BLOCK_BYTES = 2**29
+BLOCK_BYTES = 2**29
 
 _ROUTED_VECTORS = f"{PACKED_VECTORS}, routes binary"
 
@@ -47,7 +47,7 @@ def exchange_blocks(n_ratings: int, n_ids: int, vector_bytes: int, limits: Limit
     """Few blocks, but enough that each can hold its ratings and the vectors that they refer to."""
     n_blocks = max(_EXCHANGE_BLOCKS, fewest_blocks(n_ratings, limits))
     # A block needs the most vectors if all ids have equally many ratings.
-    while n_ids * (1 - (1 - 1 / n_blocks) ** (n_ratings / n_ids)) * vector_bytes > _BLOCK_BYTES:
+    while n_ids * (1 - (1 - 1 / n_blocks) ** (n_ratings / n_ids)) * vector_bytes > BLOCK_BYTES:
         n_blocks += math.ceil(n_blocks / 4)
     return n_blocks
 
