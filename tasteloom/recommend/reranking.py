@@ -6,6 +6,7 @@ all. The second model adds what is known about that: popularity, and a model of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.times import add_months, utc_midnight
+from tasteloom.limits import Limits
 from tasteloom.models.base import Model
 from tasteloom.models.factors import FactorModel
 from tasteloom.operators.ordering import top_per_group
@@ -35,6 +37,9 @@ _SIGNALS = ("factor_score", "affinity", *_POPULARITY)
 # A predicted choice below about this much is noise.
 _AFFINITY_FLOOR = 0.005
 
+# Candidates are narrow, so a task sorts this multiple of its usual rows without spilling.
+_SORTED_TASK_ROWS = 2
+
 
 @dataclass(frozen=True)
 class Reranker(Model):
@@ -95,10 +100,12 @@ def fit_reranker(model: FactorModel, history: DataFrame, today: date, months: in
     likes = materialize(later.where(F.col("rating") >= LIKED_FROM).select(*PAIR).distinct())
     likers = model.users.rows.join(likes.select("user_id").distinct().toDF("id"), "id")
     offered = _candidates(FactorModel(model.users.with_rows(likers), model.items), past)
+    # An equality would make the item a join key, and shuffle the candidates with all their signals.
+    is_liked = (F.col("user_id") == F.col("liker")) & F.expr("item_id BETWEEN liked AND liked")
     examples = materialize(
         Reranker.unweighted(past, then)
         .signals(offered)
-        .join(likes.withColumn("label", F.lit(1.0)), PAIR, "left")
+        .join(likes.toDF("liker", "liked").withColumn("label", F.lit(1.0)), is_liked, "left")
         .select(array_to_vector(F.array(*_SIGNALS)), F.zeroifnull("label"))
         .toDF("features", "label")
     )
@@ -119,5 +126,9 @@ def recommend_reranked(
 
 
 def _candidates(model: FactorModel, history: DataFrame) -> DataFrame:
+    """Every user's candidates, dealt once to tasks of bounded size for all later steps by user."""
     lists = recommend_items(model, N_CANDIDATES, seen=history)
-    return materialize(lists.select(*PAIR, F.col("score").alias("factor_score")))
+    stored = materialize(lists.select(*PAIR, F.col("score").alias("factor_score")))
+    limits, n_rows = Limits.of(history.sparkSession), model.users.max_rows * N_CANDIDATES
+    n_sorts = math.ceil(n_rows / (_SORTED_TASK_ROWS * limits.task_rows))
+    return stored.repartition(max(limits.tasks_for(n_rows), n_sorts), "user_id")
