@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.limits import Limits
 from tasteloom.models.base import Model
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import KeyProfile, lookup_join
@@ -105,15 +108,38 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
             F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("bias")
         )
 
-    def with_bias(key: str, biases: DataFrame) -> DataFrame:
+    def with_bias(rows: DataFrame, key: str, biases: DataFrame) -> DataFrame:
         table, profile = biases.select("id", "bias").toDF(key, "bias"), profiles[key]
-        return lookup_join(pairs, table, key, "inner", profile.table_bytes(1), profile)
+        return lookup_join(rows, table, key, "inner", profile.table_bytes(1), profile)
 
     items = refit("item_id", pairs, F.lit(0.0))
-    for _ in range(iterations - 1):
-        users = refit("user_id", with_bias("item_id", items), F.col("bias"))
-        items = materialize(refit("item_id", with_bias("user_id", users), F.col("bias")))
-    return BiasModel(refit("user_id", with_bias("item_id", items), F.col("bias")), items, mean)
+    with _kept_by_user(pairs, profiles) as kept:
+        for _ in range(iterations - 1):
+            users = refit("user_id", with_bias(kept, "item_id", items), F.col("bias"))
+            items = materialize(refit("item_id", with_bias(kept, "user_id", users), F.col("bias")))
+    users = refit("user_id", with_bias(pairs, "item_id", items), F.col("bias"))
+    return BiasModel(users, items, mean)
+
+
+@contextmanager
+def _kept_by_user(pairs: DataFrame, profiles: Mapping[str, KeyProfile]) -> Iterator[DataFrame]:
+    """The pairs, cached by user if only the users are too many to broadcast and none is hot.
+
+    The users' biases are then summed and joined back without a shuffle.
+    """
+    limits, users = Limits.of(pairs.sparkSession), profiles["user_id"]
+    few_users, few_items = (limits.can_broadcast(profiles[key].table_bytes(1)) for key in PAIR)
+    if few_users or not few_items or users.hot is not None:
+        yield pairs
+        return
+    n_tasks = max(limits.tasks_for(users.n_rows), math.ceil(users.n_rows / limits.task_rows))
+    kept = pairs.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        kept.persist().count()
+        yield kept
+    finally:
+        kept.unpersist()
 
 
 def _mean_of(totals: DataFrame) -> float | None:
