@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.models.catalog_updates import CatalogUpdate
 from tasteloom.models.factors import FactorModel
 from tasteloom.models.store import (
     checkpoint_path,
@@ -80,6 +81,9 @@ def retrain_briefly(
     model: FactorModel, ratings: DataFrame, iterations: int = 2, reg_param: float = 0.05
 ) -> FactorModel:
     """A few ALS iterations from the model's vectors, with nothing recorded or saved."""
+    in_place = CatalogUpdate(model, ratings)
+    if in_place.applies:
+        return in_place.run(iterations, reg_param)
     by_user, by_item = both_sides(ratings)
     for _ in range(iterations):
         model = als_iteration(model, by_user, by_item, reg_param)

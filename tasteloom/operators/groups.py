@@ -18,6 +18,7 @@ from tasteloom.operators.vector_table import VectorTable
 from tasteloom.session import materialize
 
 Kernel = Callable[[GroupBlock], pa.RecordBatch]
+TaskKernel = Callable[[Iterator[GroupBlock]], Iterator[pa.RecordBatch]]
 VectorKernel = Callable[[GroupBlock, np.ndarray], pa.RecordBatch]
 
 
@@ -38,6 +39,11 @@ class Groups:
     def apply(self, kernel: Kernel, schema: str) -> DataFrame:
         return _run(self._arranged, self._keys, kernel, schema)
 
+    def apply_per_task(self, kernel: TaskKernel, n_tasks: int, schema: str) -> DataFrame:
+        """Give the kernel all blocks of each of at most ``n_tasks`` tasks, to sum across them."""
+        keys, rows = self._keys, self._arranged.coalesce(n_tasks)
+        return rows.mapInArrow(lambda batches: kernel(group_blocks(batches, keys)), schema)
+
     def apply_with_vectors(
         self, vectors: VectorTable, key: str, kernel: VectorKernel, schema: str
     ) -> DataFrame:

@@ -91,7 +91,7 @@ class MatrixRows:
 
     def _reduce(self, vectors: VectorTable, summarize: Summarize, finish: Finish) -> DataFrame:
         schema = f"id {type_of(self._ids, 'id')}, features array<double>"
-        if not vectors.is_small and self._has_few_ids(vectors.rank):
+        if not vectors.is_small and has_few_ids(self.profile, vectors.rank, self._n_tasks):
             totals = self._sum_in_parts(vectors, summarize, schema).toDF("id", "sums")
             return map_vectors(totals, "sums", "features", finish).drop("sums")
 
@@ -108,23 +108,9 @@ class MatrixRows:
         totals = sum_vectors(summed(self._hot, _unchanged), "id", "features").toDF("id", "sums")
         return ordinary.union(map_vectors(totals, "sums", "features", finish).drop("sums"))
 
-    def _has_few_ids(self, rank: int) -> bool:
-        """Whether the sums of all ids fit a task, and are smaller than its ratings' vectors."""
-        n_numbers = self.profile.n_keys * rank**2 / 2
-        return n_numbers <= min(_MAX_TASK_SUMS, rank * self.profile.n_rows / self._n_tasks)
-
     def _sum_in_parts(self, vectors: VectorTable, summarize: Summarize, schema: str) -> DataFrame:
         block_rows = Limits.of(self._rows.sparkSession).task_rows // 8
-
-        def summary(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = batch.sort_by("id")
-            block = GroupBlock(rows, run_starts(as_array(rows["id"])))
-            sums = summarize(block, as_matrix(rows["vector"]))
-            return pa.record_batch({"id": block.heads("id"), "features": as_lists(sums)})
-
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return sums_by_id(map(summary, row_blocks(batches, block_rows)))
-
+        sum_task = partial(partial_sums, summarize, block_rows)
         profile = KeyProfile.shared(self._rows, "other_id")
         return (
             vectors.join_to(self._rows, "other_id", "vector", profile=profile)
@@ -143,6 +129,26 @@ def both_sides(ratings: DataFrame, reused: bool = True) -> list[MatrixRows]:
     return list(map_concurrently(ratings.sparkSession, by_side, ("user_id", "item_id")))
 
 
+def has_few_ids(profile: KeyProfile, rank: int, n_tasks: int) -> bool:
+    """Whether the sums of all ids fit a task, and are smaller than its ratings' vectors."""
+    n_numbers = profile.n_keys * rank**2 / 2
+    return n_numbers <= min(_MAX_TASK_SUMS, rank * profile.n_rows / n_tasks)
+
+
+def partial_sums(
+    summarize: Summarize, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each id's sum over a task's rows of ``id``, ``rating`` and ``vector``, in any order."""
+
+    def summary(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = batch.sort_by("id")
+        block = GroupBlock(rows, run_starts(as_array(rows["id"])))
+        sums = summarize(block, as_matrix(rows["vector"]))
+        return pa.record_batch({"id": block.heads("id"), "features": as_lists(sums)})
+
+    return sums_by_id(map(summary, row_blocks(batches, block_rows)))
+
+
 def _weighted_sums(groups: GroupBlock, vectors: np.ndarray) -> np.ndarray:
     return np.add.reduceat(groups["rating"][:, None] * vectors, groups.starts)
 
