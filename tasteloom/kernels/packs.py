@@ -24,6 +24,13 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> list[np.ndarray]
     return [np.frombuffer(cell.as_buffer(), kind) for cell in column]
 
 
+def packed_runs(array: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One cell of bytes for each run of the array."""
+    offsets = (np.append(starts, len(array)) * array.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 @dataclass(frozen=True)
 class Pack:
     """All ratings of some ``ids``, id after id, each with its place among the ``others``."""

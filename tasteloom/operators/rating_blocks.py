@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.kernels.arrays import VectorBlock, as_array, as_lists, run_starts
-from tasteloom.kernels.packs import Pack, packed_row, unpacked
+from tasteloom.kernels.arrays import VectorBlock, as_array, as_lists, row_blocks, run_starts
+from tasteloom.kernels.packs import Pack, packed_row, packed_runs, unpacked
 from tasteloom.limits import Limits
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import KeyProfile
@@ -22,6 +22,8 @@ OwnKernel = Callable[[Iterable[tuple[Pack, np.ndarray]]], Iterable[pa.RecordBatc
 
 PACKED_VECTORS = "ids binary, vectors binary"
 _PACK = "ids binary, sizes binary, others binary, places binary, ratings binary, routes binary"
+_BUNDLE = "pack int, ids binary, others binary, ratings binary"
+_BUNDLED = {"ids": np.int32, "others": np.int32, "ratings": np.float64}
 
 # A packed rating takes 12 bytes, so an id and a block may have these multiples of a task's rows.
 _ID_PACKING = 4
@@ -66,15 +68,19 @@ class RatingBlocks:
         limits = Limits.of(coded.sparkSession)
         n_packs = n_blocks * math.ceil(n_ratings / limits.task_rows / n_blocks)
 
-        def pack_up(rows: pa.Table) -> pa.RecordBatch:
-            pack = Pack.of(*(as_array(rows[name]) for name in (side, other, "rating")))
+        def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in row_blocks(filter(len, batches), limits.task_rows // 4):
+                yield _bundles(rows, n_packs)
+
+        def pack_up(bundles: pa.Table) -> pa.RecordBatch:
+            columns = (unpacked(bundles[name], kind) for name, kind in _BUNDLED.items())
+            pack = Pack.of(*map(np.concatenate, columns))
             routes = _routes(pack, n_blocks) if routed else np.empty(0, np.int64)
             return packed_row(**vars(pack), routes=routes)
 
         self.n_blocks, self._n_packs = n_blocks, n_packs
-        ratings = coded.select(*PAIR, F.col("rating").cast("double"))
-        packs = materialize(self._row_per_pack(ratings, side, pack_up, _PACK))
-        self.packs = self._dealt(packs).sortWithinPartitions("block", "pack")
+        ratings = coded.select(side, other, F.col("rating").cast("double"))
+        self.packs = self._in_blocks(ratings.mapInArrow(bundle, _BUNDLE), pack_up, _PACK)
 
     def __enter__(self) -> RatingBlocks:
         # Spark relies on the partitioning of a cache only once it is filled.
@@ -140,6 +146,11 @@ class RatingBlocks:
         sent = others.mapInArrow(send, f"{PACKED_VECTORS}, block int")
         return self._meet(sent, run, _ROUTED_VECTORS)
 
+    def _in_blocks(self, bundles: DataFrame, pack_up: Callable, schema: str) -> DataFrame:
+        """The packs, dealt anew so that Spark knows their blocks and joins them in place."""
+        packs = materialize(self._row_per_pack(bundles, "pack", pack_up, schema))
+        return self._dealt(packs).sortWithinPartitions("block", "pack")
+
     def _vectors_per_pack(self, vectors: DataFrame, kind: type) -> DataFrame:
         def pack_up(rows: pa.Table) -> pa.RecordBatch:
             own = VectorBlock(rows)
@@ -147,9 +158,12 @@ class RatingBlocks:
 
         return self._row_per_pack(vectors.select("id", "features"), "id", pack_up, PACKED_VECTORS)
 
-    def _row_per_pack(self, rows: DataFrame, key: str, pack_up: Callable, schema: str) -> DataFrame:
+    def _row_per_pack(
+        self, rows: DataFrame, key: str, pack_up: Callable, schema: str, n_tasks: int | None = None
+    ) -> DataFrame:
         """The one row that ``pack_up`` makes of each pack's rows, with ``block`` and ``pack``."""
         n_blocks = self.n_blocks
+        n_tasks = n_tasks or min(self._n_packs, Limits.of(rows.sparkSession).max_tasks)
 
         def numbered(group: pa.Table) -> pa.Table:
             row = _in_block(pack_up(group), group["pack"][0].as_py() % n_blocks)
@@ -157,7 +171,7 @@ class RatingBlocks:
 
         return (
             rows.withColumn("pack", F.pmod(key, F.lit(self._n_packs)))
-            .repartitionById(min(self._n_packs, Limits.of(rows.sparkSession).max_tasks), "pack")
+            .repartitionById(n_tasks, "pack")
             .groupBy("pack")
             .applyInArrow(numbered, f"{schema}, block int, pack int")
         )
@@ -189,6 +203,19 @@ def vectors_in(rows: pa.Table | pa.RecordBatch, kind: type) -> list[tuple[np.nda
     return [(ids, numbers.reshape(len(ids), -1)) for ids, numbers in both]
 
 
+def _bundles(rows: pa.RecordBatch, n_packs: int) -> pa.RecordBatch:
+    """One row per pack with its share of the ratings, so that Spark need not sort each of them."""
+    if any(column.null_count for column in rows.columns[:2]):
+        raise ValueError("Every rating must have a user and an item")
+    ids, _, ratings = columns = list(map(as_array, rows.columns))
+    packs = ids % n_packs
+    # Runs of equal ratings compress to almost nothing.
+    order = np.lexsort((ratings, packs.astype(np.min_scalar_type(n_packs))))
+    starts = run_starts(packs[order])
+    cells = [packed_runs(column[order], starts) for column in columns]
+    return pa.record_batch([packs[order[starts]], *cells], ["pack", *_BUNDLED])
+
+
 def _routes(pack: Pack, n_blocks: int) -> np.ndarray:
     """Each pair of a block on the other side and an id that it needs, as one ascending number."""
     blocks = (pack.others % n_blocks).astype(np.int64)

@@ -70,6 +70,10 @@ class ReplicatedBlocks(RatingBlocks):
 
         return materialize(self._beside_each_block(others).mapInArrow(run, PACKED_VECTORS))
 
+    def _in_blocks(self, bundles: DataFrame, pack_up: Callable, schema: str) -> DataFrame:
+        """Nothing is joined by block here, so each block builds its packs and keeps them."""
+        return self._row_per_pack(bundles, "pack", pack_up, schema, self.n_blocks)
+
     def _beside_each_block(self, others: DataFrame) -> DataFrame:
         """A partition per block, in which each of its packs and each row of vectors occurs once."""
         is_first = F.monotonically_increasing_id() % _PARTITION_STRIDE == 0

@@ -7,8 +7,10 @@ import re
 import pytest
 
 from tasteloom import Als
+from tasteloom.kernels.packs import Pack
 from tasteloom.limits import TASK_ROWS
 from tasteloom.models import block_fit
+from tasteloom.operators.replicated_blocks import ReplicatedBlocks
 from tests.support import all_plans, cluster_sized, ratings_table, settings
 from tests.test_large_fits import assert_same_model, random_ratings
 
@@ -40,3 +42,17 @@ def test_blocks_without_ratings_change_nothing(spark):
 @pytest.mark.parametrize(("n_ids", "expected"), [(2_000_000, True), (3_000_000, False)])
 def test_no_block_reads_more_than_half_a_gibibyte_of_vectors(n_ids, expected):
     assert block_fit.can_replicate(n_ids, vector_bytes=200) == expected
+
+
+def test_every_rating_reaches_its_pack_by_one_shuffle_of_bundles(spark):
+    coded = spark.range(600).selectExpr(
+        "int(id % 50 - 25) AS user_id", "int(id % 4) AS item_id", "id % 7 / 3 AS rating"
+    )
+    with settings(spark, cluster_sized(task_rows=40)):
+        plans = all_plans(lambda: ReplicatedBlocks(coded, "user_id", 600, 3, 4).packs)
+        packs = Pack.all_in(ReplicatedBlocks(coded, "user_id", 600, 3, 4).packs.toArrow())
+    [shuffled] = re.findall(r"Exchange\nInput.*", plans)
+    assert "rating#" not in shuffled
+    held = [row for p in packs for row in zip(p.ids[p.owners], p.others[p.places], p.ratings)]
+    assert sorted(held) == sorted(map(tuple, coded.collect()))
+    assert sum(len(pack.ids) for pack in packs) == 50
