@@ -7,8 +7,8 @@ spread evenly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, LongType
 
 from tasteloom.limits import Limits
 from tasteloom.operators.dictionary import MAX_CODE, build_dictionary
-from tasteloom.operators.rating_blocks import RatingBlocks, can_pack, exchange_blocks
+from tasteloom.operators.rating_blocks import KeptBlocks, RatingBlocks, can_pack, exchange_blocks
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.replicated_blocks import ReplicatedBlocks, replicated_blocks
 from tasteloom.operators.skew import KeyProfile, lookup_join
@@ -101,6 +101,7 @@ class AlsInput:
     coded: DataFrame
     users: CodedSide
     items: CodedSide
+    kept: KeptBlocks | None = None
 
     @classmethod
     def of(cls, ratings: DataFrame, reused: bool = False) -> AlsInput:
@@ -131,6 +132,22 @@ class AlsInput:
     def fits_packs(self) -> bool:
         return can_pack(self.users.profile) and can_pack(self.items.profile)
 
+    @contextmanager
+    def packed_once(self) -> Iterator[AlsInput]:
+        """This input for several fits, which then share its blocks instead of packing their own."""
+        with self._keeping() as kept:
+            yield replace(self, kept=kept)
+
+    @contextmanager
+    def by_user(self, n_blocks: int) -> Iterator[RatingBlocks]:
+        """The coded ratings by user alone, for a fit that exchanges no user vectors."""
+
+        def deal() -> list[RatingBlocks]:
+            return [RatingBlocks(self.coded, "user_id", self.n_ratings, n_blocks, routed=False)]
+
+        with self._keeping() as kept:
+            yield kept.get(("user_id", n_blocks), deal)[0]
+
     @contextmanager
     def in_blocks(
         self, vector_bytes: int, replicated: bool = False
@@ -146,9 +163,14 @@ class AlsInput:
                 return ReplicatedBlocks(self.coded, side, self.n_ratings, n_blocks, n_others[side])
             return RatingBlocks(self.coded, side, self.n_ratings, n_blocks)
 
-        by_user, by_item = map_concurrently(spark, dealt_by, PAIR)
-        with by_user, by_item:
-            yield by_user, by_item
+        def deal() -> list[RatingBlocks]:
+            return list(map_concurrently(spark, dealt_by, PAIR))
+
+        with self._keeping() as kept:
+            yield kept.get((*PAIR, n_blocks, replicated), deal)
+
+    def _keeping(self) -> AbstractContextManager[KeptBlocks]:
+        return nullcontext(self.kept) if self.kept else KeptBlocks(self.coded.sparkSession)
 
 
 def _fits_32_bits(ratings: DataFrame, key: str) -> bool:

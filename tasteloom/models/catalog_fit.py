@@ -55,9 +55,8 @@ def fit_small_catalog(
     n_blocks = max(busy_cores, fewest_blocks(n_ratings, limits))
     catalog = np.sort(as_array(prepared.coded.select("item_id").distinct().toArrow()[0]))
     sum_items = partial(_item_sums, catalog, rank, min(n_blocks, len(catalog)))
-    by_user = RatingBlocks(prepared.coded, "user_id", n_ratings, n_blocks, routed=False)
     # A pack has more bytes than this, so a task gets one at a time, however large its block is.
-    with by_user as blocks, batches_of(spark, limits.task_rows):
+    with prepared.by_user(n_blocks) as blocks, batches_of(spark, limits.task_rows):
         sums = blocks.apply_with_own(start, sum_items, _SUMS)
         for done in range(1, max(stops) + 1):
             items = _solve_items(sums, step, rank, n_blocks)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,8 @@ class GridSearch:
     The earliest setting wins a tie. The winner is returned as it was fitted, or with ``refit``
     fitted again to the validation rows too. Up to ``parallel_fits`` fits run side by side, but
     only as many as it takes to keep the cores busy. Settings that differ only in their iterations
-    are stages of one fit. Neither has a bearing on the result.
+    are stages of one fit, and large fits share their packed ratings. None of this has a bearing on
+    the result.
     """
 
     grid: Sequence[Als]
@@ -63,19 +65,20 @@ class GridSearch:
         def judge(model: FactorModel) -> float | None:
             return self.tester(model, validation).agg(self.metric.of()).first()[0]
 
-        def attempt(run: Als) -> list[tuple[int, FactorModel, float | None]]:
+        def attempt(shared: AlsInput, run: Als) -> list[tuple[int, FactorModel, float | None]]:
             stops = {index: self.grid[index].iterations for index in runs[run]}
-            models = run.fit_stages(prepared, sorted(set(stops.values())))
+            models = run.fit_stages(shared, sorted(set(stops.values())))
             return [(index, models[n], judge(models[n])) for index, n in stops.items()]
 
         values, winner = [None] * len(self.grid), None
         most_blocks = max(settings.blocks_for(prepared) for settings in self.grid)
         width = min(self.parallel_fits, Limits.of(ratings.sparkSession).jobs_at_once(most_blocks))
-        attempts = map_concurrently(ratings.sparkSession, attempt, runs, width)
-        for index, model, value in chain.from_iterable(attempts):
-            values[index] = value
-            if self.metric.best_index(values) == index:
-                winner = model
+        with prepared.packed_once() as shared:
+            attempts = map_concurrently(ratings.sparkSession, partial(attempt, shared), runs, width)
+            for index, model, value in chain.from_iterable(attempts):
+                values[index] = value
+                if self.metric.best_index(values) == index:
+                    winner = model
         best = self.metric.best_index(values)
         if best is None:
             raise ValueError("No setting could be judged: no validation row has fitted ids")

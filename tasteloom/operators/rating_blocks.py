@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.kernels.arrays import VectorBlock, as_array, as_lists, row_blocks, run_starts
@@ -16,7 +18,7 @@ from tasteloom.kernels.packs import Pack, packed_row, packed_runs, unpacked
 from tasteloom.limits import Limits
 from tasteloom.operators.ratings import PAIR
 from tasteloom.operators.skew import KeyProfile
-from tasteloom.session import materialize
+from tasteloom.session import map_concurrently, materialize
 
 OwnKernel = Callable[[Iterable[tuple[Pack, np.ndarray]]], Iterable[pa.RecordBatch]]
 
@@ -185,6 +187,24 @@ class RatingBlocks:
         return rows.repartitionById(self.n_blocks, "block")
 
 
+class KeptBlocks(ExitStack):
+    """One rating set's blocks, packed when first wanted and cached until the ``with`` ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark, self._lock = spark, Lock()
+        self._blocks: dict[Hashable, tuple[RatingBlocks, ...]] = {}
+
+    def get(
+        self, layout: Hashable, deal: Callable[[], Sequence[RatingBlocks]]
+    ) -> tuple[RatingBlocks, ...]:
+        with self._lock:
+            if layout not in self._blocks:
+                cached = map_concurrently(self._spark, self.enter_context, deal())
+                self._blocks[layout] = tuple(cached)
+            return self._blocks[layout]
+
+
 def vector_rows(packed: DataFrame, kind: type) -> DataFrame:
     """One row of ``id`` and ``features`` for each packed vector."""
 

@@ -9,6 +9,7 @@ import pytest
 from tasteloom import Als, GridSearch, als_grid
 from tasteloom.limits import TASK_ROWS
 from tasteloom.models import als, catalog_fit
+from tasteloom.operators.rating_blocks import RatingBlocks
 from tests.brute_force import as_vectors, assert_same_vectors
 from tests.support import frame, planted_rating, ratings_table, settings
 
@@ -66,3 +67,15 @@ def test_two_large_sides_give_sparks_model_without_its_many_blocks(spark, monkey
     let_spark_only_draw_the_start(monkeypatch)
     with settings(spark, {TASK_ROWS: "200"}):
         assert_same_model(trainer(ratings), by_spark)
+
+
+@pytest.mark.parametrize(("n_items", "n_sides"), [(12, 1), (200, 2)])
+def test_a_grid_packs_its_ratings_once_and_frees_them(spark, monkeypatch, n_items, n_sides):
+    ratings = random_ratings(spark, 300, n_items)
+    search = GridSearch(als_grid((3, 4), (1,), (0.05,)))
+    by_spark, packed, enter = search(ratings), [], RatingBlocks.__enter__
+    monkeypatch.setattr(RatingBlocks, "__enter__", lambda own: packed.append(own) or enter(own))
+    with settings(spark, {TASK_ROWS: "1000"}):
+        assert_same_model(search(ratings), by_spark)
+    assert len(packed) == n_sides
+    assert not any(blocks.packs.storageLevel.useMemory for blocks in packed)
