@@ -7,8 +7,9 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tasteloom import Als
 from tasteloom.limits import TASK_ROWS
+from tasteloom.plans.jobs import run_training
 from tasteloom.session import batches_of
-from tests.support import settings
+from tests.support import planted_rating, settings
 from tests.test_large_fits import random_ratings
 
 
@@ -45,3 +46,11 @@ def test_batches_are_small_only_inside_the_statement(spark):
     with batches_of(spark, 1):
         assert count_batches() == 100
     assert count_batches() == 1
+
+
+def test_the_movie_job_takes_its_packs_one_at_a_time(spark, packs_per_batch, tmp_path):
+    pairs = [(n % 211, n % 12) for n in range(1000)]
+    lines = tmp_path / "ratings.tsv"
+    lines.write_text("".join(f"{u}\t{i}\t{planted_rating(u, i)}\n" for u, i in pairs))
+    run_training(spark, "movielens-v2", str(lines), str(tmp_path / "base"))
+    assert packs_per_batch() == 1
