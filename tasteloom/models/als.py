@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from tasteloom.models.factors import FactorModel
 from tasteloom.operators.matrix_rows import MatrixRows, both_sides
 from tasteloom.operators.splits import DEFAULT_SEED
 from tasteloom.operators.vector_table import VectorTable
-from tasteloom.session import shared_folder, small_table
+from tasteloom.session import materialize, shared_folder, small_table
 
 # Multiplications per iteration that pay for the exchange between one pair of blocks.
 _WORK_PER_BLOCK_PAIR = 1.5e7
@@ -73,6 +74,7 @@ class Als:
         blocks, step = self.blocks_for(prepared), HalfStep(self.reg_param, self.implicit_alpha)
         task_rows = Limits.of(prepared.coded.sparkSession).task_rows
         is_large = prepared.n_ratings > (task_rows if blocks <= _FEW_BLOCKS else 0)
+        draw_start = partial(self._start, prepared)
 
         def decoded(users: DataFrame, items: DataFrame) -> FactorModel:
             return FactorModel(
@@ -80,10 +82,10 @@ class Als:
             )
 
         if is_large and has_small_catalog(prepared, self.rank):
-            fitted = fit_small_catalog(prepared, self._start(prepared), step, self.rank, stops)
+            fitted = fit_small_catalog(prepared, draw_start, step, self.rank, stops)
             models = [decoded(*fitted[n]) for n in stops]
         elif is_large and self.implicit_alpha is None and prepared.fits_packs:
-            fitted = fit_in_blocks(prepared, self._start(prepared), step, self.rank, stops)
+            fitted = fit_in_blocks(prepared, draw_start, step, self.rank, stops)
             models = [decoded(*fitted[n]) for n in stops]
         elif prepared.has_hot_ids or prepared.n_ratings > blocks * _MAX_BLOCK_RATINGS:
             start = self.starting_users(prepared)
@@ -102,11 +104,13 @@ class Als:
 
     def starting_users(self, prepared: AlsInput) -> VectorTable:
         """The random vectors that a fit starts from. Spark draws them by the set of users alone."""
-        return prepared.users.vectors(self._start(prepared), self.rank)
+        users = prepared.coded.select(F.col("user_id").alias("id")).distinct()
+        return prepared.users.vectors(self._start(prepared, users), self.rank)
 
-    def _start(self, prepared: AlsInput) -> DataFrame:
-        users = prepared.coded.select("user_id").distinct()
-        one_rating_each = users.withColumns({"item_id": F.col("user_id"), "rating": F.lit(1.0)})
+    def _start(self, prepared: AlsInput, users: DataFrame) -> DataFrame:
+        # ALS first peeks at one row, which would cut off a Python worker that lists the users.
+        stored = materialize(users)
+        one_rating_each = stored.select("id", "id", F.lit(1.0)).toDF("user_id", "item_id", "rating")
         return self._fit_codes(prepared, one_rating_each, iterations=0)[0]
 
     def _fit_codes(

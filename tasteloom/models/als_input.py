@@ -6,7 +6,7 @@ spread evenly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -24,6 +24,9 @@ from tasteloom.operators.skew import KeyProfile, lookup_join
 from tasteloom.operators.vector_table import VectorTable, type_of
 from tasteloom.session import map_concurrently, materialize
 
+# Gives each coded user of a table of ``id`` the ``features`` that a fit starts from.
+DrawStart = Callable[[DataFrame], DataFrame]
+
 
 class IdCodec(Protocol):
     def encode(self, ratings: DataFrame) -> DataFrame:

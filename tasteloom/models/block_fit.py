@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tasteloom.kernels.packs import HalfStep
-from tasteloom.models.als_input import AlsInput
+from tasteloom.models.als_input import AlsInput, DrawStart
 from tasteloom.operators.rating_blocks import vector_rows
 from tasteloom.operators.replicated_blocks import can_replicate
 from tasteloom.session import materialize
@@ -18,7 +18,7 @@ _ITERATIONS_PER_CHECKPOINT = 2
 
 
 def fit_in_blocks(
-    prepared: AlsInput, start: DataFrame, step: HalfStep, rank: int, stops: Sequence[int]
+    prepared: AlsInput, start: DrawStart, step: HalfStep, rank: int, stops: Sequence[int]
 ) -> dict[int, tuple[DataFrame, ...]]:
     """The coded user and item vectors after each number of iterations in ``stops``.
 
@@ -32,7 +32,7 @@ def fit_in_blocks(
         return vectors if replicated else materialize(vectors)
 
     with prepared.in_blocks(vector_bytes, replicated) as (by_user, by_item):
-        users = by_user.pack_vectors(start, np.float32)
+        users = by_user.pack_vectors(start(by_user.own_ids()), np.float32)
         for done in range(1, max(stops) + 1):
             items = by_item.apply(users, step, np.float32)
             items = stored(items) if done in stops else items

@@ -18,7 +18,7 @@ from tasteloom.kernels.arrays import as_array, as_lists
 from tasteloom.kernels.least_squares import unpack_terms
 from tasteloom.kernels.packs import HalfStep, Pack, packed_row, unpacked
 from tasteloom.limits import Limits
-from tasteloom.models.als_input import AlsInput
+from tasteloom.models.als_input import AlsInput, DrawStart
 from tasteloom.operators.rating_blocks import (
     PACKED_VECTORS,
     OwnKernel,
@@ -46,18 +46,18 @@ def has_small_catalog(prepared: AlsInput, rank: int) -> bool:
 
 
 def fit_small_catalog(
-    prepared: AlsInput, start: DataFrame, step: HalfStep, rank: int, stops: Sequence[int]
+    prepared: AlsInput, start: DrawStart, step: HalfStep, rank: int, stops: Sequence[int]
 ) -> dict[int, tuple[DataFrame, DataFrame]]:
     """The coded user and item vectors after each number of iterations in ``stops``."""
     spark, n_ratings, fitted = prepared.coded.sparkSession, prepared.n_ratings, {}
     limits = Limits.of(spark)
     busy_cores = min(limits.cores, math.ceil(2 * n_ratings / limits.task_rows))
     n_blocks = max(busy_cores, fewest_blocks(n_ratings, limits))
-    catalog = np.sort(as_array(prepared.coded.select("item_id").distinct().toArrow()[0]))
-    sum_items = partial(_item_sums, catalog, rank, min(n_blocks, len(catalog)))
     # A pack has more bytes than this, so a task gets one at a time, however large its block is.
     with prepared.by_user(n_blocks) as blocks, batches_of(spark, limits.task_rows):
-        sums = blocks.apply_with_own(start, sum_items, _SUMS)
+        catalog = np.sort(as_array(blocks.other_ids().toArrow()["id"]))
+        sum_items = partial(_item_sums, catalog, rank, min(n_blocks, len(catalog)))
+        sums = blocks.apply_with_own(start(blocks.own_ids()), sum_items, _SUMS)
         for done in range(1, max(stops) + 1):
             items = _solve_items(sums, step, rank, n_blocks)
             with_users = partial(_apply_with_users, blocks, step, catalog, items)

@@ -92,6 +92,14 @@ class RatingBlocks:
     def __exit__(self, *error) -> None:
         self.packs.unpersist()
 
+    def own_ids(self) -> DataFrame:
+        """Each ``id`` of this side once, read from the packs without a shuffle."""
+        return self._listed("ids")
+
+    def other_ids(self) -> DataFrame:
+        """Each ``id`` of the other side once."""
+        return self._listed("others").distinct()
+
     def apply_with_own(self, vectors: DataFrame, kernel: OwnKernel, schema: str) -> DataFrame:
         """Give the kernel each pack of a block with the single-precision vectors of its own ids.
 
@@ -148,6 +156,14 @@ class RatingBlocks:
         sent = others.mapInArrow(send, f"{PACKED_VECTORS}, block int")
         return self._meet(sent, run, _ROUTED_VECTORS)
 
+    def _listed(self, column: str) -> DataFrame:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for ids in unpacked(batch[column], np.int32):
+                    yield pa.record_batch({"id": ids})
+
+        return self.packs.select(column).mapInArrow(unpack, "id int")
+
     def _in_blocks(self, bundles: DataFrame, pack_up: Callable, schema: str) -> DataFrame:
         """The packs, dealt anew so that Spark knows their blocks and joins them in place."""
         packs = materialize(self._row_per_pack(bundles, "pack", pack_up, schema))

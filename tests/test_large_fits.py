@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tasteloom import Als, GridSearch, als_grid
 from tasteloom.limits import TASK_ROWS
 from tasteloom.models import als, catalog_fit
+from tasteloom.models.als_input import AlsInput
 from tasteloom.operators.rating_blocks import RatingBlocks
 from tests.brute_force import as_vectors, assert_same_vectors
 from tests.support import frame, planted_rating, ratings_table, settings
@@ -79,3 +81,24 @@ def test_a_grid_packs_its_ratings_once_and_frees_them(spark, monkeypatch, n_item
         assert_same_model(search(ratings), by_spark)
     assert len(packed) == n_sides
     assert not any(blocks.packs.storageLevel.useMemory for blocks in packed)
+
+
+def scans_in_a_fit(spark, ratings) -> float:
+    """How often a large fit computes its coded ratings."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    with settings(spark, {TASK_ROWS: "1000"}):
+        prepared = AlsInput.of(ratings)
+        coded = prepared.coded.mapInArrow(counted, prepared.coded.schema)
+        Als(3, 1, 0.05).fit(replace(prepared, coded=coded))
+    return n_read.value / prepared.n_ratings
+
+
+@pytest.mark.parametrize(("n_items", "n_sides"), [(12, 1), (200, 2)])
+def test_a_fit_scans_its_ratings_only_to_pack_them(spark, n_items, n_sides):
+    assert scans_in_a_fit(spark, random_ratings(spark, 300, n_items)) == n_sides
