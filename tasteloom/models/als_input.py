@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -161,13 +162,16 @@ class AlsInput:
         n_blocks = count_blocks(self.n_ratings, self.larger_side, vector_bytes, Limits.of(spark))
         n_others = {"user_id": self.items.profile.n_keys, "item_id": self.users.profile.n_keys}
 
-        def dealt_by(side: str) -> RatingBlocks:
+        def dealt_by(coded: DataFrame, side: str) -> RatingBlocks:
             if replicated:
-                return ReplicatedBlocks(self.coded, side, self.n_ratings, n_blocks, n_others[side])
-            return RatingBlocks(self.coded, side, self.n_ratings, n_blocks)
+                return ReplicatedBlocks(coded, side, self.n_ratings, n_blocks, n_others[side])
+            return RatingBlocks(coded, side, self.n_ratings, n_blocks)
 
         def deal() -> list[RatingBlocks]:
-            return list(map_concurrently(spark, dealt_by, PAIR))
+            # Looking codes up may shuffle every rating twice, so the two sides share the result.
+            looks_up = any(isinstance(side.codec, NumberedIds) for side in (self.users, self.items))
+            coded = materialize(self.coded) if looks_up else self.coded
+            return list(map_concurrently(spark, partial(dealt_by, coded), PAIR))
 
         with self._keeping() as kept:
             yield kept.get((*PAIR, n_blocks, replicated), deal)

@@ -102,3 +102,7 @@ def scans_in_a_fit(spark, ratings) -> float:
 @pytest.mark.parametrize(("n_items", "n_sides"), [(12, 1), (200, 2)])
 def test_a_fit_scans_its_ratings_only_to_pack_them(spark, n_items, n_sides):
     assert scans_in_a_fit(spark, random_ratings(spark, 300, n_items)) == n_sides
+
+
+def test_text_ids_are_looked_up_once_for_both_sides(spark):
+    assert scans_in_a_fit(spark, random_ratings(spark, 300, 200, "string")) == 1
