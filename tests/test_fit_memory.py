@@ -8,6 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tasteloom import Als
 from tasteloom.limits import TASK_ROWS
 from tasteloom.plans.jobs import run_training
+from tasteloom.recommend.implicit import recommend_next_items
 from tasteloom.session import batches_of
 from tests.support import planted_rating, settings
 from tests.test_large_fits import random_ratings
@@ -54,3 +55,10 @@ def test_the_movie_job_takes_its_packs_one_at_a_time(spark, packs_per_batch, tmp
     lines.write_text("".join(f"{u}\t{i}\t{planted_rating(u, i)}\n" for u, i in pairs))
     run_training(spark, "movielens-v2", str(lines), str(tmp_path / "base"))
     assert packs_per_batch() == 1
+
+
+def test_lists_from_choices_take_their_packs_one_at_a_time(spark, packs_per_batch):
+    history, trainer = random_ratings(spark, 1000, 12), Als(4, 2, 0.1, implicit_alpha=1.0)
+    lists = recommend_next_items(history, 1, trainer)
+    assert lists.count() == history.select("user_id").distinct().count()
+    assert packs_per_batch() == 1
