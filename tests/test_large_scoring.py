@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tasteloom.evaluation.breakdowns import item_errors
 from tasteloom.limits import TASK_ROWS
 from tasteloom.recommend.neighbors import recommend_by_neighbors
@@ -48,3 +50,15 @@ def test_neighbors_votes_are_summed_and_ranked_without_a_shuffle(spark):
         assert rows_of(lists) == [(1, 1, 30, 3.0), (2, 1, 20, 0.5)]
     with settings(spark, cluster_sized(task_rows=1)):
         assert rows_of(recommend_by_neighbors(matrix, neighbors)) == rows_of(lists)
+
+
+@pytest.mark.parametrize(("id_type", "n_shuffles"), [("bigint", 1), ("int", 2)])
+def test_user_vectors_go_straight_to_their_block_if_ids_hash_alike(spark, id_type, n_shuffles):
+    pairs = [(user, item, 0.0) for user in (1, 2, 3, 9, None) for item in (10, 30)]
+    model, ratings = toy_model(spark), ratings_table(spark, pairs, id_type)
+    expected = rows_of(model.predict(ratings))
+    with settings(spark, cluster_sized(task_rows=2)):
+        predicted = model.predict(ratings)
+        shuffles = re.findall(r"Exchange\nInput.*user_vector#", physical_plan(predicted))
+        assert len(shuffles) == n_shuffles
+        assert rows_of(predicted) == expected
